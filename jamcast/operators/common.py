@@ -1,0 +1,20 @@
+"""Small helpers shared by operators."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension tables (neighbour layouts, model registries) are broadcast only under this
+# many rows; above it the join falls back to a shuffle join, which AQE may still turn
+# into a broadcast once it has measured the real size.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast only after checking that the table has at most max_rows rows.
+
+    The check reads at most max_rows + 1 rows of the (small) dimension table.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
