@@ -124,3 +124,180 @@ def sliding_window_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def reference_window_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last non-empty 20 s / 10 s window ending in each minute, per monitor (batch form)."""
     return B.last_window_per_minute(B.sliding_windows(readings(spark, data_dir), 20, 10))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of what the jobs above return, over the input tables registered
+# as views under their own names.  Times are handled as naive UTC and returned as
+# TIMESTAMPTZ, so the result does not depend on the DuckDB session time zone.
+
+# Every distinct message with its outcome; valid rows carry monitor_id, speed and event time.
+CLASSIFIED_MESSAGES_CTE = r"""
+msg AS (
+  SELECT DISTINCT topic, topic_partition, record_offset, payload, arrival_ts FROM sensor_messages
+),
+parsed AS (
+  SELECT *, CASE WHEN json_valid(payload) THEN CASE WHEN json_type(payload) = 'OBJECT' THEN payload END END AS doc
+  FROM msg
+),
+fields AS (
+  SELECT *,
+    json_type(doc, '$.monitorId') AS m_type, json_extract_string(doc, '$.monitorId') AS m_text,
+    json_type(doc, '$.speed') AS s_type, json_extract_string(doc, '$.speed') AS s_text,
+    CASE WHEN json_type(doc, '$.eventTime') = 'VARCHAR' THEN json_extract_string(doc, '$.eventTime') END AS t_text
+  FROM parsed
+),
+typed AS (
+  SELECT *,
+    CASE WHEN s_type IN ('UBIGINT', 'BIGINT', 'VARCHAR') AND regexp_full_match(s_text, '-?[0-9]+') THEN s_text END AS int_text
+  FROM fields
+),
+digits AS (
+  SELECT *, ltrim(ltrim(int_text, '-'), '0') AS mag, (int_text LIKE '-%' AND ltrim(ltrim(int_text, '-'), '0') <> '') AS neg
+  FROM typed
+),
+classified AS (
+  SELECT topic, topic_partition, record_offset, payload, arrival_ts,
+    CASE
+      WHEN doc IS NULL THEN 'not_json'
+      WHEN m_type IS DISTINCT FROM 'VARCHAR' OR m_text = '' THEN 'no_monitor'
+      WHEN s_type IS NULL OR s_type = 'NULL' THEN 'no_speed'
+      WHEN int_text IS NULL OR length(mag) > 18 OR (NOT neg AND mag <> '' AND TRY_CAST(mag AS BIGINT) > 2147483647) THEN 'bad_speed'
+      WHEN neg THEN 'negative_speed'
+    END AS reason,
+    m_text AS monitor_id,
+    CAST(CASE WHEN mag = '' THEN 0 ELSE TRY_CAST(mag AS BIGINT) END AS INTEGER) AS speed_value,
+    CASE WHEN regexp_full_match(t_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z')
+      THEN try_strptime(left(t_text, 19), '%Y-%m-%dT%H:%M:%S')
+           + to_microseconds(CAST(rpad(regexp_extract(t_text, '\.([0-9]+)Z', 1), 6, '0') AS BIGINT))
+    END AS payload_utc,
+    timezone('UTC', arrival_ts) AS arrival_utc
+  FROM digits
+)"""
+
+READINGS_CTE = CLASSIFIED_MESSAGES_CTE + r""",
+readings AS (
+  SELECT topic, topic_partition, record_offset, monitor_id, speed_value AS speed,
+    coalesce(payload_utc, arrival_utc) AS event_utc, arrival_utc, payload_utc IS NOT NULL AS timed
+  FROM classified WHERE reason IS NULL
+)"""
+
+MINUTE_BUCKETS_CTE = READINGS_CTE + r""",
+buckets AS (
+  SELECT monitor_id, date_trunc('minute', event_utc) AS bucket_utc,
+    CAST(sum(speed) AS BIGINT) AS speed_sum, count(*) AS vehicle_count
+  FROM readings GROUP BY ALL
+),
+cmap AS (
+  SELECT *, speed_sum / vehicle_count AS avg_speed,
+    CAST(least(floor(speed_sum / vehicle_count / 10.0), 10) AS INTEGER) AS speed_class
+  FROM buckets
+)"""
+
+DECODE_READINGS_SQL = "WITH" + READINGS_CTE + r"""
+SELECT topic, topic_partition, record_offset, monitor_id, speed,
+  timezone('UTC', event_utc) AS event_ts, timezone('UTC', arrival_utc) AS arrival_ts
+FROM readings"""
+
+QUARANTINE_MESSAGES_SQL = "WITH" + CLASSIFIED_MESSAGES_CTE + r"""
+SELECT topic, topic_partition, record_offset, payload, arrival_ts, reason FROM classified WHERE reason IS NOT NULL"""
+
+MESSAGE_QUALITY_DAILY_SQL = "WITH" + CLASSIFIED_MESSAGES_CTE + r"""
+SELECT CAST(arrival_utc AS DATE) AS arrival_day, coalesce(reason, 'valid') AS outcome, count(*) AS messages
+FROM classified GROUP BY ALL"""
+
+DUPLICATE_DELIVERY_REPORT_SQL = r"""
+SELECT topic, topic_partition, record_offset, count(*) AS copies,
+  CAST(timezone('UTC', min(arrival_ts)) AS DATE) AS arrival_day
+FROM sensor_messages GROUP BY ALL HAVING count(*) > 1"""
+
+LATE_READING_REPORT_SQL = "WITH" + READINGS_CTE + r""",
+scan AS (
+  SELECT *, max(event_utc) OVER (PARTITION BY topic, topic_partition ORDER BY record_offset
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_utc
+  FROM readings
+)
+SELECT topic, topic_partition, record_offset, monitor_id, timezone('UTC', event_utc) AS event_ts,
+  timezone('UTC', prior_utc) AS prior_max,
+  (epoch_us(prior_utc) - epoch_us(event_utc)) / 1e6 AS lateness_seconds
+FROM scan WHERE prior_utc IS NOT NULL AND event_utc < prior_utc - INTERVAL 60 SECOND"""
+
+CLOCK_SKEW_REPORT_SQL = "WITH" + READINGS_CTE + r"""
+SELECT monitor_id, count(*) AS timed_readings,
+  count(*) FILTER (WHERE event_utc > arrival_utc) AS ahead_readings,
+  greatest(max(epoch_us(event_utc) - epoch_us(arrival_utc)) / 1e6, 0.0) AS max_ahead_seconds,
+  greatest(max(epoch_us(arrival_utc) - epoch_us(event_utc)) / 1e6, 0.0) AS max_behind_seconds
+FROM readings WHERE timed GROUP BY monitor_id"""
+
+BACKFILL_MINUTE_BUCKETS_SQL = "WITH" + MINUTE_BUCKETS_CTE + r"""
+SELECT monitor_id, timezone('UTC', bucket_utc) AS bucket_ts, speed_sum, vehicle_count,
+  CAST(bucket_utc AS DATE) AS bucket_day
+FROM buckets"""
+
+HOURLY_SPEED_SUMMARY_SQL = "WITH" + READINGS_CTE + r""",
+hourly AS (
+  SELECT monitor_id, date_trunc('hour', event_utc) AS hour_utc, CAST(sum(speed) AS BIGINT) AS speed_sum,
+    count(*) AS vehicle_count
+  FROM readings GROUP BY ALL
+)
+SELECT monitor_id, timezone('UTC', hour_utc) AS hour_ts, speed_sum, vehicle_count,
+  speed_sum / vehicle_count AS avg_speed,
+  CAST(least(floor(speed_sum / vehicle_count / 10.0), 10) AS INTEGER) AS speed_class,
+  least(floor(speed_sum / vehicle_count / 10.0), 10) >= 4 AS is_clear
+FROM hourly"""
+
+MINUTE_CONGESTION_MAP_SQL = "WITH" + MINUTE_BUCKETS_CTE + r"""
+SELECT monitor_id, timezone('UTC', bucket_utc) AS bucket_ts, vehicle_count, avg_speed, speed_class,
+  speed_class >= 4 AS is_clear
+FROM cmap"""
+
+CONGESTION_EPISODES_SQL = "WITH" + MINUTE_BUCKETS_CTE + r""",
+jammed AS (
+  SELECT *, epoch(bucket_utc) // 60 - row_number() OVER (PARTITION BY monitor_id ORDER BY bucket_utc) AS grp
+  FROM cmap WHERE speed_class < 4
+)
+SELECT monitor_id, timezone('UTC', min(bucket_utc)) AS start_ts, timezone('UTC', max(bucket_utc)) AS end_ts,
+  count(*) AS minutes, CAST(sum(vehicle_count) AS BIGINT) AS vehicles, sum(speed_sum) / sum(vehicle_count) AS avg_speed
+FROM jammed GROUP BY monitor_id, grp"""
+
+SENSOR_SILENCE_GAPS_SQL = "WITH" + MINUTE_BUCKETS_CTE + r""",
+framed AS (
+  SELECT monitor_id, bucket_utc, lag(bucket_utc) OVER (PARTITION BY monitor_id ORDER BY bucket_utc) AS prev_utc
+  FROM buckets
+)
+SELECT monitor_id, timezone('UTC', prev_utc) AS last_seen, timezone('UTC', bucket_utc) AS next_seen,
+  CAST((epoch(bucket_utc) - epoch(prev_utc)) // 60 - 1 AS BIGINT) AS silent_minutes
+FROM framed WHERE prev_utc IS NOT NULL AND bucket_utc - prev_utc > INTERVAL 15 MINUTE"""
+
+CONGESTION_SHARE_BY_HOUR_SQL = "WITH" + MINUTE_BUCKETS_CTE + r"""
+SELECT monitor_id, CAST(hour(bucket_utc) AS INTEGER) AS hour_of_day, count(*) AS observed_minutes,
+  count(*) FILTER (WHERE speed_class < 4) AS congested_minutes,
+  count(*) FILTER (WHERE speed_class < 4) / count(*) AS congested_share
+FROM cmap GROUP BY ALL"""
+
+SLIDING_WINDOW_SPEEDS_SQL = "WITH" + READINGS_CTE + r""",
+starts AS (
+  SELECT monitor_id, speed, unnest([0, -10]) + (epoch_us(event_utc) // 10000000) * 10 AS start_s FROM readings
+)
+SELECT monitor_id, timezone('UTC', make_timestamp(start_s * 1000000)) AS window_start,
+  timezone('UTC', make_timestamp((start_s + 20) * 1000000)) AS window_end,
+  CAST(sum(speed) AS BIGINT) AS speed_sum, count(*) AS vehicle_count
+FROM starts GROUP BY monitor_id, start_s"""
+
+REFERENCE_WINDOW_BUCKETS_SQL = "WITH" + READINGS_CTE + r""",
+starts AS (
+  SELECT monitor_id, speed, unnest([0, -10]) + (epoch_us(event_utc) // 10000000) * 10 AS start_s FROM readings
+),
+windows AS (
+  SELECT monitor_id, start_s + 20 AS end_s, CAST(sum(speed) AS BIGINT) AS speed_sum, count(*) AS vehicle_count
+  FROM starts GROUP BY monitor_id, start_s
+),
+ranked AS (
+  SELECT *, (end_s // 60) * 60 AS minute_s,
+    row_number() OVER (PARTITION BY monitor_id, end_s // 60 ORDER BY end_s DESC) AS rk
+  FROM windows
+)
+SELECT monitor_id, timezone('UTC', make_timestamp(minute_s * 1000000)) AS bucket_ts,
+  timezone('UTC', make_timestamp(end_s * 1000000)) AS window_end, speed_sum, vehicle_count,
+  CAST(make_timestamp(minute_s * 1000000) AS DATE) AS bucket_day
+FROM ranked WHERE rk = 1"""
