@@ -12,7 +12,9 @@ from jamcast.operators import requests as RQ
 from jamcast.operators.buckets import bucket_averages
 from jamcast.plans import defaults
 from jamcast.plans.features import neighbors
-from jamcast.plans.ingest import minute_buckets
+from jamcast.plans.features import VALID_LISTS_CTE
+from jamcast.plans.ingest import MINUTE_BUCKETS_CTE, minute_buckets
+from jamcast.plans.models import REGISTRY_CTE, scored_sql
 from jamcast.session import run_folder
 from jamcast.sources import store
 from jamcast.sources.tables import forecast_requests, model_runs
@@ -74,3 +76,70 @@ def console_verdict_report(spark: SparkSession, data_dir: str, out_dir: str | No
     path = f"{out_dir or run_folder(spark, 'verdicts')}/verdict_lines"
     lines.select("verdict_line").write.mode("overwrite").text(path)
     return lines
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+PARSED_REQUESTS_CTE = r""",
+req AS (SELECT DISTINCT * FROM forecast_requests),
+req_parsed AS (
+  SELECT request_id, monitor_id,
+    CASE WHEN regexp_full_match(target_time, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}')
+         THEN date_trunc('minute', try_strptime(target_time, '%Y-%m-%d %H:%M:%S')) END AS target_utc
+  FROM req
+),
+requests_checked AS (
+  SELECT *, CASE WHEN monitor_id IS NULL OR monitor_id = '' THEN 'no_monitor' WHEN target_utc IS NULL THEN 'bad_time' END AS reason
+  FROM req_parsed
+),
+request_minutes AS (
+  SELECT DISTINCT monitor_id, target_utc AS bucket_utc FROM requests_checked WHERE reason IS NULL
+)"""
+
+PARSE_REQUESTS_SQL = "WITH x AS (SELECT 1)" + PARSED_REQUESTS_CTE + r"""
+SELECT request_id, monitor_id, timezone('UTC', target_utc) AS target_ts, reason FROM requests_checked"""
+
+REQUEST_FEATURES_SQL = "WITH" + MINUTE_BUCKETS_CTE + VALID_LISTS_CTE + PARSED_REQUESTS_CTE + r""",
+slots AS (
+  SELECT a.monitor_id, a.bucket_utc, nb.pos, nb.neighbor_id, nb.n, unnest([1, 2, 3]) AS k
+  FROM request_minutes a JOIN nb ON nb.target_id = a.monitor_id
+),
+filled AS (
+  SELECT s.*, coalesce(c.avg_speed, 60.0) AS v, (3 - s.k) * s.n + s.pos AS slot
+  FROM slots s LEFT JOIN cmap c ON c.monitor_id = s.neighbor_id AND c.bucket_utc = s.bucket_utc - INTERVAL (s.k) MINUTE
+)
+SELECT monitor_id, timezone('UTC', bucket_utc) AS target_ts, list(v ORDER BY slot) AS features
+FROM filled GROUP BY monitor_id, bucket_utc"""
+
+FORECASTS_CTE = MINUTE_BUCKETS_CTE + REGISTRY_CTE + PARSED_REQUESTS_CTE + scored_sql("request_minutes") + r""",
+forecasts AS (
+  SELECT a.monitor_id, a.bucket_utc, r.model_version, s.predicted_class
+  FROM request_minutes a LEFT JOIN registry r ON r.monitor_id = a.monitor_id
+  LEFT JOIN scored s ON s.monitor_id = a.monitor_id AND s.bucket_utc = a.bucket_utc
+)"""
+
+PREDICT_CONGESTION_SQL = "WITH" + FORECASTS_CTE + r"""
+SELECT monitor_id, timezone('UTC', bucket_utc) AS target_ts, model_version, predicted_class,
+  predicted_class >= 4 AS is_clear
+FROM forecasts"""
+
+# target minute 2019-01-26 21:00 UTC for every registered monitor.
+NETWORK_FORECAST_SQL = "WITH" + MINUTE_BUCKETS_CTE + REGISTRY_CTE + r""",
+net AS (SELECT monitor_id, TIMESTAMP '2019-01-26 21:00:00' AS bucket_utc FROM registry)""" + scored_sql("net") + r"""
+SELECT n.monitor_id, timezone('UTC', n.bucket_utc) AS target_ts, r.model_version, s.predicted_class,
+  s.predicted_class >= 4 AS is_clear
+FROM net n JOIN registry r USING (monitor_id) LEFT JOIN scored s USING (monitor_id, bucket_utc)"""
+
+FORECAST_VERIFICATION_SQL = "WITH" + FORECASTS_CTE + r"""
+SELECT f.monitor_id, count(*) AS forecasts, count(*) FILTER (WHERE f.predicted_class = c.speed_class) AS class_hits,
+  count(*) FILTER (WHERE (f.predicted_class >= 4) = (c.speed_class >= 4)) AS verdict_hits,
+  count(*) FILTER (WHERE f.predicted_class = c.speed_class) / count(*) AS accuracy
+FROM forecasts f JOIN cmap c ON c.monitor_id = f.monitor_id AND c.bucket_utc = f.bucket_utc
+WHERE f.predicted_class IS NOT NULL GROUP BY f.monitor_id"""
+
+CONSOLE_VERDICT_REPORT_SQL = "WITH" + FORECASTS_CTE + r"""
+SELECT monitor_id, timezone('UTC', bucket_utc) AS target_ts,
+  CASE WHEN predicted_class IS NULL THEN monitor_id || ' ' || strftime(bucket_utc, '%Y-%m-%d %H:%M') || ' no model'
+       ELSE monitor_id || ' ' || strftime(bucket_utc, '%Y-%m-%d %H:%M') || ' class ' || predicted_class
+            || CASE WHEN predicted_class >= 4 THEN ' clear' ELSE ' congested' END END AS verdict_line
+FROM forecasts"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jamcast.operators import legacy as LG
 from jamcast.plans import defaults
-from jamcast.plans.ingest import minute_buckets
+from jamcast.plans.ingest import MINUTE_BUCKETS_CTE, minute_buckets
 from jamcast.session import run_folder
 from jamcast.sources import store
 from jamcast.sources.tables import legacy_buckets
@@ -40,3 +40,65 @@ def merge_legacy_buckets(spark: SparkSession, data_dir: str, store_dir: str | No
 def scan_day_series(spark: SparkSession, data_dir: str, day: str = defaults.SERIES_DAY,
                     monitor_ids=defaults.SERIES_MONITORS) -> DataFrame:
     return LG.day_series(minute_buckets(spark, data_dir), day, list(monitor_ids))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# Every distinct export row with its reason (null when valid) and, when valid, its typed bucket.
+LEGACY_PARSED_CTE = r"""
+legacy AS (SELECT DISTINCT hash_key, hash_field, hash_value FROM legacy_buckets),
+checked AS (
+  SELECT *,
+    coalesce(regexp_matches(hash_key, '^[0-9]{8}_') AND length(hash_key) > 9
+             AND try_strptime(left(hash_key, 8), '%Y%m%d') IS NOT NULL, false) AS key_ok,
+    coalesce(regexp_full_match(hash_field, '[0-9]{4}') AND CAST(left(hash_field, 2) AS INTEGER) <= 23
+             AND CAST(right(hash_field, 2) AS INTEGER) <= 59, false) AS field_ok,
+    CASE WHEN regexp_full_match(hash_value, '[0-9]+_[0-9]+')
+         THEN TRY_CAST(split_part(hash_value, '_', 1) AS BIGINT) END AS total,
+    CASE WHEN regexp_full_match(hash_value, '[0-9]+_[0-9]+')
+         THEN TRY_CAST(split_part(hash_value, '_', 2) AS BIGINT) END AS cnt
+  FROM legacy
+),
+reasons AS (
+  SELECT *,
+    CASE WHEN NOT key_ok THEN 'bad_key' WHEN NOT field_ok THEN 'bad_field'
+         WHEN total IS NULL OR cnt IS NULL THEN 'bad_value' WHEN cnt < 1 THEN 'zero_count' END AS reason
+  FROM checked
+)"""
+
+LEGACY_UNPACK_CTE = LEGACY_PARSED_CTE + r""",
+unpacked AS (
+  SELECT substr(hash_key, 10) AS monitor_id,
+    strptime(left(hash_key, 8), '%Y%m%d') + to_hours(CAST(left(hash_field, 2) AS INTEGER))
+      + to_minutes(CAST(right(hash_field, 2) AS INTEGER)) AS bucket_utc,
+    total AS speed_sum, cnt AS vehicle_count
+  FROM reasons WHERE reason IS NULL
+)"""
+
+UNPACK_LEGACY_BUCKETS_SQL = "WITH" + LEGACY_UNPACK_CTE + r"""
+SELECT monitor_id, timezone('UTC', bucket_utc) AS bucket_ts, speed_sum, vehicle_count, CAST(bucket_utc AS DATE) AS bucket_day
+FROM unpacked"""
+
+LEGACY_BUCKET_REJECTS_SQL = "WITH" + LEGACY_PARSED_CTE + r"""
+SELECT hash_key, hash_field, hash_value, reason FROM reasons WHERE reason IS NOT NULL"""
+
+PACK_SPEED_BUCKETS_SQL = "WITH" + MINUTE_BUCKETS_CTE + r"""
+SELECT strftime(bucket_utc, '%Y%m%d') || '_' || monitor_id AS hash_key, strftime(bucket_utc, '%H%M') AS hash_field,
+  CAST(speed_sum AS VARCHAR) || '_' || CAST(vehicle_count AS VARCHAR) AS hash_value
+FROM buckets"""
+
+MERGE_LEGACY_BUCKETS_SQL = "WITH" + MINUTE_BUCKETS_CTE + "," + LEGACY_UNPACK_CTE + r""",
+both_sources AS (
+  SELECT monitor_id, bucket_utc, speed_sum, vehicle_count, 'messages' AS origin, 1 AS rnk FROM buckets
+  UNION ALL
+  SELECT monitor_id, bucket_utc, speed_sum, vehicle_count, 'legacy' AS origin, 0 AS rnk FROM unpacked
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY monitor_id, bucket_utc ORDER BY rnk DESC) AS rk FROM both_sources)
+SELECT monitor_id, timezone('UTC', bucket_utc) AS bucket_ts, speed_sum, vehicle_count, CAST(bucket_utc AS DATE) AS bucket_day, origin
+FROM ranked WHERE rk = 1"""
+
+# bucket_day 2019-01-26, monitors of target 0005's list.
+SCAN_DAY_SERIES_SQL = "WITH" + MINUTE_BUCKETS_CTE + r"""
+SELECT monitor_id, timezone('UTC', bucket_utc) AS bucket_ts, speed_sum, vehicle_count, CAST(bucket_utc AS DATE) AS bucket_day
+FROM buckets
+WHERE CAST(bucket_utc AS DATE) = DATE '2019-01-26' AND monitor_id IN ('0003', '0004', '0005', '0006', '0007')"""

@@ -13,7 +13,8 @@ from jamcast.operators import models as M
 from jamcast.operators import neighbors as NB
 from jamcast.plans import defaults
 from jamcast.plans.features import history_samples, neighbors
-from jamcast.plans.ingest import minute_buckets
+from jamcast.plans.features import HISTORY_SAMPLES_SQL, TRAINING_SAMPLES_SQL
+from jamcast.plans.ingest import MINUTE_BUCKETS_CTE, minute_buckets
 from jamcast.session import run_folder
 from jamcast.sources import store
 from jamcast.sources.tables import model_runs, monitor_links
@@ -162,3 +163,132 @@ def train_and_register_models(spark: SparkSession, data_dir: str, as_of: str = d
         spark, minute_buckets(spark, data_dir), monitor_links(spark, data_dir), model_runs(spark, data_dir),
         root, as_of, when, min_accuracy,
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# Model runs with acceptance (min_accuracy 0.0) and layout issue; registry = newest accepted run.
+REGISTRY_CTE = r""",
+runs_checked AS (
+  SELECT *,
+    coalesce(accuracy IS NOT NULL AND NOT isnan(accuracy) AND accuracy > 0.0, false) AS accepted,
+    CASE
+      WHEN len(neighbor_ids) < 1 OR len(list_filter(neighbor_ids, lambda x: x IS NULL)) > 0 THEN 'bad_neighbors'
+      WHEN lags IS NULL OR lags < 1 OR bucket_seconds IS DISTINCT FROM 60 OR num_classes IS DISTINCT FROM 11 THEN 'bad_layout'
+      WHEN len(weights) <> 10
+        OR len(list_filter(weights, lambda r: r IS NULL OR len(r) <> lags * len(neighbor_ids)
+                                     OR len(list_filter(r, lambda x: x IS NULL)) > 0)) > 0 THEN 'bad_weights'
+      WHEN len(intercepts) <> 10 OR len(list_filter(intercepts, lambda x: x IS NULL)) > 0 THEN 'bad_intercepts'
+    END AS issue
+  FROM model_runs
+),
+registry AS (
+  SELECT * EXCLUDE (rk) FROM (
+    SELECT *, row_number() OVER (PARTITION BY monitor_id ORDER BY trained_at DESC, run_id DESC) AS rk
+    FROM runs_checked WHERE accepted
+  ) WHERE rk = 1
+)"""
+
+
+def scored_sql(anchors: str) -> str:
+    """CTEs scoring every row of `anchors` (monitor_id, bucket_utc) with its usable registered model.
+
+    Needs `cmap` (monitor_id, bucket_utc, avg_speed, ...) and `registry`; defines `scored`
+    (monitor_id, bucket_utc, model_version, predicted_class).
+    """
+    return rf""",
+mslots AS (
+  SELECT monitor_id, unnest(neighbor_ids) AS neighbor_id, unnest(range(len(neighbor_ids))) AS pos,
+    len(neighbor_ids) AS n, lags, default_speed
+  FROM registry WHERE issue IS NULL
+),
+aslots AS (
+  SELECT a.monitor_id, a.bucket_utc, m.neighbor_id, m.pos, m.n, m.lags, m.default_speed,
+    unnest(range(1, m.lags + 1)) AS k
+  FROM {anchors} a JOIN mslots m ON m.monitor_id = a.monitor_id
+),
+afilled AS (
+  SELECT s.*, coalesce(c.avg_speed, s.default_speed) AS v, (s.lags - s.k) * s.n + s.pos AS slot
+  FROM aslots s LEFT JOIN cmap c ON c.monitor_id = s.neighbor_id AND c.bucket_utc = s.bucket_utc - INTERVAL (s.k) MINUTE
+),
+vectors AS (
+  SELECT monitor_id, bucket_utc, list(v ORDER BY slot) AS x FROM afilled GROUP BY monitor_id, bucket_utc
+),
+margins AS (
+  SELECT v.monitor_id, v.bucket_utc, r.model_version,
+    list_concat([0.0], list_transform(range(1, 11), lambda c: list_inner_product(r.weights[c], v.x) + r.intercepts[c])) AS m
+  FROM vectors v JOIN registry r ON r.monitor_id = v.monitor_id
+),
+scored AS (
+  SELECT monitor_id, bucket_utc, model_version,
+    CAST(list_position(list_transform(m, lambda z: z >= list_max(m) - 1e-9), true) - 1 AS INTEGER) AS predicted_class
+  FROM margins
+)"""
+
+
+ACCURACY_GATE_SQL = "WITH x AS (SELECT 1)" + REGISTRY_CTE + r"""
+SELECT run_id, monitor_id, model_version, accuracy, accepted FROM runs_checked"""
+
+LATEST_MODELS_SQL = "WITH x AS (SELECT 1)" + REGISTRY_CTE + r"""
+SELECT monitor_id, run_id, model_version, trained_at, accuracy FROM registry"""
+
+MODEL_RUN_ISSUES_SQL = "WITH x AS (SELECT 1)" + REGISTRY_CTE + r"""
+SELECT run_id, monitor_id, issue AS reason FROM runs_checked WHERE issue IS NOT NULL"""
+
+MODEL_HISTORY_REPORT_SQL = "WITH x AS (SELECT 1)" + REGISTRY_CTE + r""",
+summary AS (
+  SELECT monitor_id, count(*) AS runs, count(*) FILTER (WHERE accepted) AS accepted_runs,
+    max(accuracy) FILTER (WHERE accuracy IS NOT NULL AND NOT isnan(accuracy)) AS best_accuracy,
+    arg_max(model_version, (trained_at, run_id)) AS latest_version
+  FROM runs_checked GROUP BY monitor_id
+)
+SELECT s.*, r.model_version AS registered_version FROM summary s LEFT JOIN registry r USING (monitor_id)"""
+
+STALE_MODEL_LAYOUTS_SQL = "WITH x AS (SELECT 1)" + REGISTRY_CTE + r""",
+cur AS (
+  SELECT target_id, neighbor_ids,
+    len(list_filter(neighbor_ids, lambda x: x IS NULL)) = 0 AND len(list_distinct(neighbor_ids)) = len(neighbor_ids)
+      AND list_contains(neighbor_ids, target_id) AS valid
+  FROM monitor_links
+),
+j AS (
+  SELECT r.monitor_id, r.model_version, r.neighbor_ids AS model_neighbors, c.neighbor_ids AS current_neighbors,
+    CASE WHEN c.target_id IS NULL THEN 'no_current' WHEN NOT c.valid THEN 'invalid_current'
+         WHEN r.neighbor_ids IS DISTINCT FROM c.neighbor_ids THEN 'changed' END AS layout_status
+  FROM registry r LEFT JOIN cur c ON c.target_id = r.monitor_id
+)
+SELECT * FROM j WHERE layout_status IS NOT NULL"""
+
+SCORE_SAMPLES_CTE = MINUTE_BUCKETS_CTE + REGISTRY_CTE + r""",
+anchors AS (
+  SELECT c.monitor_id, c.bucket_utc, c.speed_class FROM cmap c
+  JOIN registry r ON r.monitor_id = c.monitor_id WHERE r.issue IS NULL
+)""" + scored_sql("anchors") + r""",
+score_rows AS (
+  SELECT s.monitor_id, s.bucket_utc, s.model_version, a.speed_class, s.predicted_class,
+    (('0x' || left(md5('11|' || s.monitor_id || '|' || strftime(s.bucket_utc, '%Y%m%d%H%M')), 8))::UBIGINT % 100) < 60 AS in_train
+  FROM scored s JOIN anchors a USING (monitor_id, bucket_utc)
+)"""
+
+SCORE_SAMPLES_SQL = "WITH" + SCORE_SAMPLES_CTE + r"""
+SELECT monitor_id, timezone('UTC', bucket_utc) AS bucket_ts, model_version, speed_class, predicted_class FROM score_rows"""
+
+MODEL_ACCURACY_SQL = "WITH" + SCORE_SAMPLES_CTE + r"""
+SELECT monitor_id, any_value(model_version) AS model_version, count(*) FILTER (WHERE NOT in_train) AS n_test,
+  count(*) FILTER (WHERE NOT in_train AND predicted_class = speed_class) AS correct,
+  CASE WHEN count(*) FILTER (WHERE NOT in_train) > 0
+       THEN count(*) FILTER (WHERE NOT in_train AND predicted_class = speed_class) / count(*) FILTER (WHERE NOT in_train) END AS accuracy
+FROM score_rows GROUP BY monitor_id"""
+
+MODEL_CONFUSION_SQL = "WITH" + SCORE_SAMPLES_CTE + r"""
+SELECT monitor_id, speed_class, predicted_class, any_value(model_version) AS model_version, count(*) AS samples
+FROM score_rows GROUP BY monitor_id, speed_class, predicted_class"""
+
+_SPLIT = r"""(('0x' || left(md5('11|' || monitor_id || '|' || strftime(timezone('UTC', bucket_ts), '%Y%m%d%H%M')), 8))::UBIGINT % 100) < 60"""
+
+TRAIN_TEST_SPLIT_SQL = "SELECT monitor_id, bucket_ts, " + _SPLIT + " AS in_train FROM (" + HISTORY_SAMPLES_SQL + ")"
+
+TRAINABLE_MONITORS_SQL = r"""
+SELECT monitor_id, count(*) FILTER (WHERE in_train) AS n_train, count(*) FILTER (WHERE NOT in_train) AS n_test
+FROM (SELECT monitor_id, """ + _SPLIT + " AS in_train FROM (" + TRAINING_SAMPLES_SQL + r"""))
+GROUP BY monitor_id HAVING count(*) FILTER (WHERE in_train) > 0"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from jamcast.functions.messages import encode_legacy_payload
 from jamcast.operators import models as M
-from jamcast.plans.ingest import readings
+from jamcast.plans.ingest import BACKFILL_MINUTE_BUCKETS_SQL, READINGS_CTE, readings
 from jamcast.session import run_folder
 from jamcast.sources import store
 from jamcast.sources.tables import model_runs
@@ -97,3 +97,20 @@ def publish_readings(spark: SparkSession, data_dir: str, out_dir: str | None = N
     out = publish(readings(spark, data_dir))
     write_messages(out, text_dir=f"{out_dir or run_folder(spark, 'publish')}/messages")
     return out
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# Read in one micro-batch, the streamed bucket table equals the batch one.
+STREAM_MINUTE_BUCKETS_SQL = BACKFILL_MINUTE_BUCKETS_SQL
+
+ARCHIVE_RAW_MESSAGES_SQL = r"""
+SELECT DISTINCT topic, topic_partition, record_offset, record_key, payload, arrival_ts,
+  CAST(timezone('UTC', arrival_ts) AS DATE) AS arrival_day
+FROM sensor_messages"""
+
+PUBLISH_READINGS_SQL = "WITH" + READINGS_CTE + r"""
+SELECT topic AS source_topic, topic_partition AS source_partition, record_offset AS source_offset,
+  '{"monitorId":' || to_json(monitor_id) || ',"speed":"' || printf('%03d', speed) || '"}' AS payload,
+  timezone('UTC', event_utc) AS event_ts
+FROM readings"""

@@ -32,3 +32,48 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, sf001, name, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
+
+
+CASES_MORE = [
+    ("neighbor_table", features.neighbor_table, features.NEIGHBOR_TABLE_SQL),
+    ("neighbor_list_issues", features.neighbor_list_issues, features.NEIGHBOR_LIST_ISSUES_SQL),
+    ("radius_neighbor_table", features.radius_neighbor_table, features.RADIUS_NEIGHBOR_TABLE_SQL),
+    ("history_samples", features.history_samples, features.HISTORY_SAMPLES_SQL),
+    ("training_samples", features.training_samples, features.TRAINING_SAMPLES_SQL),
+    ("hourly_history_samples", features.hourly_history_samples, features.HOURLY_HISTORY_SAMPLES_SQL),
+    ("legacy_training_samples", features.legacy_training_samples, features.LEGACY_TRAINING_SAMPLES_SQL),
+    ("neighbor_series", features.neighbor_series, features.NEIGHBOR_SERIES_SQL),
+    ("lag_slots", features.lag_slots, features.LAG_SLOTS_SQL),
+    ("minute_labels", features.minute_labels, features.MINUTE_LABELS_SQL),
+    ("own_lag_frames", features.own_lag_frames, features.OWN_LAG_FRAMES_SQL),
+    ("feature_coverage", features.feature_coverage, features.FEATURE_COVERAGE_SQL),
+    ("label_class_counts", features.label_class_counts, features.LABEL_CLASS_COUNTS_SQL),
+    ("persistence_baseline_accuracy", features.persistence_baseline_accuracy, features.PERSISTENCE_BASELINE_ACCURACY_SQL),
+    ("corridor_minute_speed", features.corridor_minute_speed, features.CORRIDOR_MINUTE_SPEED_SQL),
+    ("pack_speed_buckets", legacy.pack_speed_buckets, legacy.PACK_SPEED_BUCKETS_SQL),
+    ("unpack_legacy_buckets", legacy.unpack_legacy_buckets, legacy.UNPACK_LEGACY_BUCKETS_SQL),
+    ("legacy_bucket_rejects", legacy.legacy_bucket_rejects, legacy.LEGACY_BUCKET_REJECTS_SQL),
+    ("merge_legacy_buckets", legacy.merge_legacy_buckets, legacy.MERGE_LEGACY_BUCKETS_SQL),
+    ("scan_day_series", legacy.scan_day_series, legacy.SCAN_DAY_SERIES_SQL),
+    ("accuracy_gate", models.accuracy_gate, models.ACCURACY_GATE_SQL),
+    ("latest_models", models.latest_models, models.LATEST_MODELS_SQL),
+    ("model_history_report", models.model_history_report, models.MODEL_HISTORY_REPORT_SQL),
+    ("model_run_issues", models.model_run_issues, models.MODEL_RUN_ISSUES_SQL),
+    ("stale_model_layouts", models.stale_model_layouts, models.STALE_MODEL_LAYOUTS_SQL),
+    ("score_samples", models.score_samples, models.SCORE_SAMPLES_SQL),
+    ("model_accuracy", models.model_accuracy, models.MODEL_ACCURACY_SQL),
+    ("model_confusion", models.model_confusion, models.MODEL_CONFUSION_SQL),
+    ("train_test_split", models.train_test_split, models.TRAIN_TEST_SPLIT_SQL),
+    ("trainable_monitors", models.trainable_monitors, models.TRAINABLE_MONITORS_SQL),
+    ("parse_requests", forecasts.parse_requests, forecasts.PARSE_REQUESTS_SQL),
+    ("request_features", forecasts.request_features, forecasts.REQUEST_FEATURES_SQL),
+    ("predict_congestion", forecasts.predict_congestion, forecasts.PREDICT_CONGESTION_SQL),
+    ("network_forecast", forecasts.network_forecast, forecasts.NETWORK_FORECAST_SQL),
+    ("forecast_verification", forecasts.forecast_verification, forecasts.FORECAST_VERIFICATION_SQL),
+    ("console_verdict_report", forecasts.console_verdict_report, forecasts.CONSOLE_VERDICT_REPORT_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", CASES_MORE, ids=[c[0] for c in CASES_MORE])
+def test_matches_reference_sql_more(spark, sf001, name, job, sql):
+    assert_same(job(spark, sf001), sf001, sql)
