@@ -55,17 +55,47 @@ def _slot(lags, k, n, pos):
     return (lags - k) * n + pos
 
 
-def _assemble(grouped: DataFrame, params: DataFrame) -> DataFrame:
-    """Turn (owner_id, anchor_ts, slots map) into the dense vector, filling gaps with the default."""
+# Layouts up to this many slots are assembled with one aggregate column per slot, which
+# stays inside whole-stage codegen; wider ones fall back to a slot map.
+MAX_UNROLLED_SLOTS = 64
+
+
+def slot_width(layout: DataFrame) -> int:
+    """Largest vector length (lags x list length) of a layout table (a small dimension table)."""
+    width = layout.agg(F.max(F.col("lags") * F.col("n_neighbors"))).first()[0]
+    return int(width or 0)
+
+
+def _slot_aggregates(width: int) -> list:
+    """Aggregates that collect the observed slot values of one anchor.
+
+    Each (anchor, slot) has at most one contribution, so max() just picks it; partial
+    aggregation combines contributions map-side before the shuffle.
+    """
+    if width <= MAX_UNROLLED_SLOTS:
+        return [F.max(F.when(F.col("slot") == j, F.col("avg_speed"))).alias(f"_s{j}") for j in range(width)]
+    return [F.map_from_entries(F.collect_list(F.when(F.col("slot").isNotNull(), F.struct("slot", "avg_speed")))).alias("_slots")]
+
+
+def _assemble(grouped: DataFrame, params: DataFrame, width: int) -> DataFrame:
+    """Dense vector per anchor, gaps filled with the owner's default speed."""
     p = broadcast_if_small(params)
     size = F.col("lags") * F.col("n_neighbors")
+    joined = grouped.join(p, "owner_id")
+    if width <= MAX_UNROLLED_SLOTS:
+        slots = [F.col(f"_s{j}") for j in range(width)]
+        vec = F.slice(F.array(*[F.coalesce(c, F.col("default_speed")) for c in slots]), 1, size) if width else F.array().cast("array<double>")
+        observed = sum((c.isNotNull().cast("long") for c in slots), F.lit(0).cast("long"))
+        return joined.withColumn("features", vec).withColumn("observed_slots", observed).drop(
+            *[f"_s{j}" for j in range(width)]
+        )
     vec = F.transform(
         F.sequence(F.lit(0), size - 1),
         lambda i: F.coalesce(F.try_element_at(F.col("_slots"), i), F.col("default_speed")),
     )
-    return grouped.join(p, "owner_id").withColumn("features", vec).withColumn(
+    return joined.withColumn("features", vec).withColumn(
         "observed_slots", F.coalesce(F.size(F.col("_slots")), F.lit(0)).cast("long")
-    )
+    ).drop("_slots")
 
 
 def forward_features(avgs: DataFrame, layout: DataFrame, labels: DataFrame, bucket_seconds: int = 60) -> DataFrame:
@@ -76,6 +106,7 @@ def forward_features(avgs: DataFrame, layout: DataFrame, labels: DataFrame, buck
     Returns (owner_id, anchor_ts, label_avg, features, observed_slots, n_neighbors, lags).
     """
     lay = broadcast_if_small(layout)
+    width = slot_width(layout)
     k = F.explode(F.sequence(F.lit(1), F.col("lags"))).alias("k")
     contrib = (
         avgs.join(lay, avgs["monitor_id"] == lay["neighbor_id"])
@@ -98,16 +129,10 @@ def forward_features(avgs: DataFrame, layout: DataFrame, labels: DataFrame, buck
     grouped = (
         contrib.unionByName(lab)
         .groupBy("owner_id", "anchor_ts")
-        .agg(
-            F.max("label_avg").alias("label_avg"),
-            F.count("label_avg").alias("_labelled"),
-            F.map_from_entries(F.collect_list(F.when(F.col("slot").isNotNull(), F.struct("slot", "avg_speed")))).alias(
-                "_slots"
-            ),
-        )
+        .agg(F.max("label_avg").alias("label_avg"), F.count("label_avg").alias("_labelled"), *_slot_aggregates(width))
         .where(F.col("_labelled") > 0)
     )
-    return _assemble(grouped, owner_params(layout)).select(
+    return _assemble(grouped, owner_params(layout), width).select(
         "owner_id", "anchor_ts", "label_avg", "features", "observed_slots", "n_neighbors", "lags"
     )
 
@@ -119,6 +144,7 @@ def anchored_features(anchors: DataFrame, layout: DataFrame, avgs: DataFrame, bu
     Returns (owner_id, anchor_ts, features, observed_slots, n_neighbors, lags).
     """
     lay = broadcast_if_small(layout)
+    width = slot_width(layout)
     k = F.explode(F.sequence(F.lit(1), F.col("lags"))).alias("k")
     lookups = (
         anchors.select("owner_id", "anchor_ts")
@@ -133,11 +159,9 @@ def anchored_features(anchors: DataFrame, layout: DataFrame, avgs: DataFrame, bu
         )
     )
     found = lookups.join(avgs, ["monitor_id", "bucket_ts"], "inner")
-    grouped = found.groupBy("owner_id", "anchor_ts").agg(
-        F.map_from_entries(F.collect_list(F.struct("slot", "avg_speed"))).alias("_slots")
-    )
+    grouped = found.groupBy("owner_id", "anchor_ts").agg(*_slot_aggregates(width))
     with_all = anchors.select("owner_id", "anchor_ts").join(grouped, ["owner_id", "anchor_ts"], "left")
-    return _assemble(with_all, owner_params(layout)).select(
+    return _assemble(with_all, owner_params(layout), width).select(
         "owner_id", "anchor_ts", "features", "observed_slots", "n_neighbors", "lags"
     )
 

@@ -142,7 +142,10 @@ def stale_model_layouts(runs: DataFrame, links: DataFrame, min_accuracy: float =
 
 
 def predicted_class(features: Column, weights: Column, intercepts: Column, tolerance: float = TIE_TOLERANCE) -> Column:
-    """argmax over classes of [0, w_c . x + b_c]; the lowest class wins margins within tolerance."""
+    """argmax over classes of [0, w_c . x + b_c]; the lowest class wins margins within tolerance.
+
+    Generic form with array lambdas, for layouts of any width.
+    """
     dots = F.transform(
         weights,
         lambda row: F.aggregate(F.zip_with(row, features, lambda w, x: w * x), F.lit(0.0), lambda acc, y: acc + y),
@@ -153,13 +156,60 @@ def predicted_class(features: Column, weights: Column, intercepts: Column, toler
     return F.when(pos > 0, (pos - 1).cast("int"))
 
 
+def predicted_class_unrolled(features: Column, weights: Column, intercepts: Column, width: int,
+                             num_classes: int = NUM_CLASSES, tolerance: float = TIE_TOLERANCE) -> Column:
+    """The same argmax with every product spelled out for vectors of at most `width` slots.
+
+    Plain arithmetic on array elements compiles into whole-stage code, unlike lambdas.
+    Vectors shorter than `width` contribute nothing past their end.
+    """
+    x = [F.try_element_at(features, F.lit(j + 1)) for j in range(width)]
+    margins = [F.lit(0.0)]
+    for c in range(1, num_classes):
+        row = F.try_element_at(weights, F.lit(c))
+        terms = [F.coalesce(F.try_element_at(row, F.lit(j + 1)) * x[j], F.lit(0.0)) for j in range(width)]
+        total = terms[0] if terms else F.lit(0.0)
+        for term in terms[1:]:
+            total = total + term
+        margins.append(total + F.try_element_at(intercepts, F.lit(c)))
+    best = F.greatest(*margins)
+    choice = F.when(margins[0] >= best - F.lit(tolerance), F.lit(0))
+    for c in range(1, num_classes):
+        choice = choice.when(margins[c] >= best - F.lit(tolerance), F.lit(c))
+    return choice.cast("int")
+
+
+def _model_width(registry: DataFrame) -> int:
+    w = registry.where(F.col("usable")).agg(F.max(F.col("lags") * F.size("neighbor_ids"))).first()[0]
+    return int(w or 0)
+
+
+def scorer(width: int | None):
+    """Scoring expression builder for vectors of at most `width` slots (None: unknown width)."""
+    from jamcast.operators.features import MAX_UNROLLED_SLOTS
+
+    if width is None or width > MAX_UNROLLED_SLOTS:
+        return predicted_class
+
+    def unrolled(f: Column, w: Column, b: Column) -> Column:
+        return predicted_class_unrolled(f, w, b, width)
+
+    return unrolled
+
+
+def class_expression(registry: DataFrame):
+    """Scoring expression builder sized to the registry's widest usable layout."""
+    return scorer(_model_width(registry))
+
+
 def score_vectors(vectors: DataFrame, registry: DataFrame) -> DataFrame:
     """Attach model_version and predicted_class to (owner_id, anchor_ts, features) rows."""
     models = broadcast_if_small(
         registry.where(F.col("usable")).select(F.col("monitor_id").alias("owner_id"), "model_version", "weights", "intercepts")
     )
+    score = class_expression(registry)
     return vectors.join(models, "owner_id").withColumn(
-        "predicted_class", predicted_class(F.col("features"), F.col("weights"), F.col("intercepts"))
+        "predicted_class", score(F.col("features"), F.col("weights"), F.col("intercepts"))
     ).drop("weights", "intercepts")
 
 
@@ -322,13 +372,21 @@ def fit_models(train_rows: DataFrame, num_classes: int = NUM_CLASSES, fit_interc
         row.update(weights=[list(map(float, r)) for r in W], intercepts=list(map(float, b)), n_train=len(pdf))
         return pd.DataFrame([row])
 
-    return train_rows.select(*keys, "features", "speed_class").groupBy(*keys).applyInPandas(fit_group, schema)
+    # An explicit hash partitioning on the group keys: AQE would otherwise coalesce the
+    # (small) training rows into a few tasks, leaving the CPU-heavy fits unparallelised.
+    parts = int(train_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = train_rows.select(*keys, "features", "speed_class").repartition(parts, *keys)
+    return rows.groupBy(*keys).applyInPandas(fit_group, schema)
 
 
-def evaluate(test_vectors: DataFrame, fitted: DataFrame, keys: list[str]) -> DataFrame:
-    """Accuracy per fitted model on its test rows: (keys, n_test, correct, accuracy)."""
+def evaluate(test_vectors: DataFrame, fitted: DataFrame, keys: list[str], width: int | None = None) -> DataFrame:
+    """Right predictions per fitted model on its test rows: (keys, n_test, correct).
+
+    width, when known (the widest feature vector), lets scoring use the unrolled form.
+    """
+    score = scorer(width)
     scored = test_vectors.join(fitted.select(*keys, "weights", "intercepts"), keys).withColumn(
-        "predicted_class", predicted_class(F.col("features"), F.col("weights"), F.col("intercepts"))
+        "predicted_class", score(F.col("features"), F.col("weights"), F.col("intercepts"))
     )
     return scored.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_test"),

@@ -76,7 +76,8 @@ def fit_and_evaluate(split: DataFrame, valid_lists: DataFrame, trained_at: dt.da
     split = split.persist()
     fitted = M.fit_models(split.where(F.col("in_train")), M.NUM_CLASSES, fit_intercept, reg_param)
     test = split.where(~F.col("in_train")).select("monitor_id", "features", "speed_class")
-    scores = M.evaluate(test, fitted, ["monitor_id"])
+    width = lags * int(valid_lists.agg(F.max(F.size("neighbor_ids"))).first()[0] or 0)
+    scores = M.evaluate(test, fitted, ["monitor_id"], width)
     ts = F.lit(trained_at).cast("timestamp")
     lists = valid_lists.select(F.col("target_id").alias("monitor_id"), "neighbor_ids")
     models = (

@@ -29,14 +29,16 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, fit_intercept: boo
     hour of one target's samples.  Returns one row per target and scored hour:
     (monitor_id, test_hour, train_hour, n_train, n_test, correct, accuracy).
     """
-    samples = FT.history_samples(minute_buckets(spark, data_dir), neighbors(spark, data_dir))
+    nb = neighbors(spark, data_dir)
+    samples = FT.history_samples(minute_buckets(spark, data_dir), nb)
     hourly = samples.withColumn("hour", F.date_trunc("hour", "bucket_ts")).persist()
     train = hourly.withColumnRenamed("hour", "train_hour")
     fitted = M.fit_models(train, M.NUM_CLASSES, fit_intercept, reg_param, group_cols=("monitor_id", "train_hour"))
     test = hourly.select(
         "monitor_id", F.timestamp_add("HOUR", F.lit(-1), F.col("hour")).alias("train_hour"), "features", "speed_class"
     )
-    scores = M.evaluate(test, fitted, ["monitor_id", "train_hour"])
+    width = FT.DEFAULT_LAGS * int(nb.agg(F.max("n_neighbors")).first()[0] or 0)
+    scores = M.evaluate(test, fitted, ["monitor_id", "train_hour"], width)
     return (
         fitted.select("monitor_id", "train_hour", F.col("n_train").cast("long").alias("n_train"))
         .join(scores, ["monitor_id", "train_hour"])
