@@ -64,35 +64,67 @@ def parsed_fields(raw: DataFrame) -> DataFrame:
     )
     s_type = F.col("_s_type")
     s_text = F.when(s_type.isin("STRING", *_INTEGER_TYPES), F.col("_s_text"))
-    is_int_text = F.coalesce(F.regexp_like(s_text, F.lit(_INTEGER_TEXT)), F.lit(False))
-    digits = F.regexp_extract(s_text, r"^-?0*([0-9]*)\z", 1)
-    negative = s_text.startswith("-") & (digits != "")
-    fits = F.length(digits) <= 18
-    magnitude = F.when(is_int_text & fits, F.when(digits == "", F.lit(0)).otherwise(digits.cast("long")))
-    monitor_ok = (F.col("_m_type") == "STRING") & (F.length(F.col("_m_text")) > 0)
-    speed_present = F.col("_s_type").isNotNull() & (F.col("_s_type") != "VOID")
-    reason = (
-        F.when(~F.col("_parsed") | ~F.col("_is_object"), F.lit(NOT_JSON))
-        .when(~F.coalesce(monitor_ok, F.lit(False)), F.lit(NO_MONITOR))
-        .when(~speed_present, F.lit(NO_SPEED))
-        .when(~is_int_text | ~fits | (~negative & (magnitude > MAX_SPEED)), F.lit(BAD_SPEED))
-        .when(negative, F.lit(NEGATIVE_SPEED))
-    )
     t_text = F.col("_t_text")
-    t_ok = F.coalesce(F.regexp_like(t_text, F.lit(_EVENT_TIME)), F.lit(False))
     t_base = F.try_to_timestamp(F.concat(F.substring(t_text, 1, 19), F.lit("Z")), F.lit("yyyy-MM-dd'T'HH:mm:ssX"))
+    t_ok = F.coalesce(F.regexp_like(t_text, F.lit(_EVENT_TIME)), F.lit(False)) & t_base.isNotNull()
     t_frac = F.rpad(F.regexp_extract(t_text, r"\.([0-9]{1,6})Z\z", 1), 6, "0").cast("long")
-    payload_ts = F.when(t_ok & t_base.isNotNull(), F.timestamp_micros(F.unix_micros(t_base) + t_frac))
-    return _materialize(
+    simple = _materialize(
         staged,
         keep,
         {
-            "monitor_id": F.when(monitor_ok, F.col("_m_text")),
-            "speed": F.when(reason.isNull(), magnitude.cast("int")),
-            "payload_event_ts": payload_ts,
-            "reason": reason,
+            "_parsed": F.col("_parsed") & F.col("_is_object"),
+            "_monitor_ok": F.coalesce((F.col("_m_type") == "STRING") & (F.length(F.col("_m_text")) > 0), F.lit(False)),
+            "_m_text": F.col("_m_text"),
+            "_speed_present": s_type.isNotNull() & (s_type != "VOID"),
+            "_int_text": F.coalesce(F.regexp_like(s_text, F.lit(_INTEGER_TEXT)), F.lit(False)),
+            "_digits": F.regexp_extract(s_text, r"^-?0*([0-9]*)\z", 1),
+            "_minus": F.coalesce(s_text.startswith("-"), F.lit(False)),
+            "_payload_ts": F.when(t_ok, F.timestamp_micros(F.unix_micros(t_base) + t_frac)),
+        },
+    )
+    digits = F.col("_digits")
+    negative = F.col("_minus") & (digits != "")
+    fits = F.length(digits) <= 18
+    magnitude = F.when(F.col("_int_text") & fits, F.when(digits == "", F.lit(0)).otherwise(digits.cast("long")))
+    staged = _materialize(
+        simple,
+        keep,
+        {
+            "_parsed": F.col("_parsed"),
+            "_monitor_ok": F.col("_monitor_ok"),
+            "_m_text": F.col("_m_text"),
+            "_speed_present": F.col("_speed_present"),
+            "_int_ok": F.col("_int_text") & fits,
+            "_negative": negative,
+            "_magnitude": magnitude,
+            "_payload_ts": F.col("_payload_ts"),
         },
     )
+    reason = (
+        F.when(~F.col("_parsed"), F.lit(NOT_JSON))
+        .when(~F.col("_monitor_ok"), F.lit(NO_MONITOR))
+        .when(~F.col("_speed_present"), F.lit(NO_SPEED))
+        .when(~F.col("_int_ok") | (~F.col("_negative") & (F.col("_magnitude") > MAX_SPEED)), F.lit(BAD_SPEED))
+        .when(F.col("_negative"), F.lit(NEGATIVE_SPEED))
+    )
+    decided = _materialize(
+        staged,
+        keep,
+        {
+            "_reason": reason,
+            "_monitor_ok": F.col("_monitor_ok"),
+            "_m_text": F.col("_m_text"),
+            "_magnitude": F.col("_magnitude"),
+            "_payload_ts": F.col("_payload_ts"),
+        },
+    )
+    return decided.select(
+        *keep,
+        F.when(F.col("_monitor_ok"), F.col("_m_text")).alias("monitor_id"),
+        F.when(F.col("_reason").isNull(), F.col("_magnitude").cast("int")).alias("speed"),
+        F.col("_payload_ts").alias("payload_event_ts"),
+        F.col("_reason").alias("reason"),
+    )
 
 
 def encode_legacy_payload(monitor_id: Column, speed: Column) -> Column:

@@ -18,7 +18,8 @@ MESSAGE_KEY = ["topic", "topic_partition", "record_offset"]
 READING_COLUMNS = ["topic", "topic_partition", "record_offset", "monitor_id", "speed", "event_ts", "arrival_ts"]
 
 
-def classified_messages(raw: DataFrame, keep_payload: bool | str = False, only: str | None = None) -> DataFrame:
+def classified_messages(raw: DataFrame, keep_payload: bool | str = False, only: str | None = None,
+                        columns: list[str] | None = None) -> DataFrame:
     """One row per distinct message with its parsed fields and reason (null when valid).
 
     Columns: message key, monitor_id, speed, event_ts, arrival_ts, timed (event_ts came
@@ -47,21 +48,26 @@ def classified_messages(raw: DataFrame, keep_payload: bool | str = False, only:
         parsed = parsed.where(F.col("reason").isNull())
     elif only == "rejects":
         parsed = parsed.where(F.col("reason").isNotNull())
-    return parsed.select(*out).dropDuplicates(MESSAGE_KEY)
+    # Copies of a record are identical rows, so every derived column is identical too and
+    # a distinct over the projected row equals a dedup on the message key.  Unlike a
+    # key-only dedup (first() of string columns, a sort-based aggregate), this is a plain
+    # hash aggregate with map-side combining.
+    projected = parsed.select(*out)
+    if columns is not None:
+        projected = projected.select(*columns)
+    return projected.distinct()
 
 
 def decode_readings(raw: DataFrame, with_timed_flag: bool = False) -> DataFrame:
     """Valid readings, one row per distinct message, event time from the payload when valid."""
-    valid = classified_messages(raw, only="valid")
     cols = READING_COLUMNS + (["timed"] if with_timed_flag else [])
-    return valid.select(*cols)
+    return classified_messages(raw, only="valid", columns=cols)
 
 
 def quarantine_messages(raw: DataFrame) -> DataFrame:
     """Every distinct message that yields no reading, kept byte for byte with one reason."""
-    return (
-        classified_messages(raw, keep_payload=True, only="rejects")
-        .select(*MESSAGE_KEY, "payload", "arrival_ts", "reason")
+    return classified_messages(
+        raw, keep_payload=True, only="rejects", columns=[*MESSAGE_KEY, "payload", "arrival_ts", "reason"]
     )
 
 
@@ -69,7 +75,7 @@ def message_quality_daily(raw: DataFrame) -> DataFrame:
     """Distinct messages per arrival day and outcome ('valid' or the rejection reason)."""
     outcome = F.coalesce(F.col("reason"), F.lit(VALID))
     return (
-        classified_messages(raw)
+        classified_messages(raw, columns=[*MESSAGE_KEY, "arrival_ts", "reason"])
         .groupBy(utc_date(F.col("arrival_ts")).alias("arrival_day"), outcome.alias("outcome"))
         .agg(F.count(F.lit(1)).alias("messages"))
     )

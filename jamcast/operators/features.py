@@ -98,39 +98,45 @@ def _assemble(grouped: DataFrame, params: DataFrame, width: int) -> DataFrame:
     ).drop("_slots")
 
 
-def forward_features(avgs: DataFrame, layout: DataFrame, labels: DataFrame, bucket_seconds: int = 60) -> DataFrame:
-    """Vectors for every labelled anchor, by pushing buckets forward to the slots that read them.
+def forward_features(avgs: DataFrame, layout: DataFrame, label_owners: DataFrame, bucket_seconds: int = 60) -> DataFrame:
+    """Vectors for every owner's own buckets, by pushing each bucket to the places that read it.
 
-    avgs: (monitor_id, bucket_ts, avg_speed); layout: owner layout rows;
-    labels: (owner_id, anchor_ts, label_avg), one row per anchor.
+    avgs: (monitor_id, bucket_ts, avg_speed); layout: owner layout rows; label_owners:
+    (owner_id) whose own buckets are the anchors.  One join against a small role table
+    sends every bucket both to the feature slots it fills (k = 1..lags buckets later) and,
+    for owners, to its own label (k = 0), so the bucket table is read once.
     Returns (owner_id, anchor_ts, label_avg, features, observed_slots, n_neighbors, lags).
     """
-    lay = broadcast_if_small(layout)
     width = slot_width(layout)
-    k = F.explode(F.sequence(F.lit(1), F.col("lags"))).alias("k")
-    contrib = (
-        avgs.join(lay, avgs["monitor_id"] == lay["neighbor_id"])
-        .select("owner_id", "pos", "n_neighbors", "lags", "bucket_ts", "avg_speed", k)
+    roles = layout.select(
+        "owner_id", F.col("neighbor_id").alias("role_monitor"), "pos", "n_neighbors", "lags", F.lit(False).alias("is_label")
+    ).unionByName(
+        label_owners.select(
+            "owner_id",
+            F.col("owner_id").alias("role_monitor"),
+            F.lit(None).cast("int").alias("pos"),
+            F.lit(None).cast("int").alias("n_neighbors"),
+            F.lit(0).alias("lags"),
+            F.lit(True).alias("is_label"),
+        )
+    )
+    r = broadcast_if_small(roles)
+    k = F.explode(F.sequence(F.when(F.col("is_label"), 0).otherwise(1), F.col("lags"))).alias("k")
+    fanned = (
+        avgs.join(r, avgs["monitor_id"] == r["role_monitor"])
+        .select("owner_id", "pos", "n_neighbors", "lags", "is_label", "bucket_ts", "avg_speed", k)
         .select(
             "owner_id",
             F.timestamp_add("SECOND", F.col("k") * F.lit(bucket_seconds), F.col("bucket_ts")).alias("anchor_ts"),
-            _slot(F.col("lags"), F.col("k"), F.col("n_neighbors"), F.col("pos")).alias("slot"),
-            "avg_speed",
-            F.lit(None).cast("double").alias("label_avg"),
+            F.when(~F.col("is_label"), _slot(F.col("lags"), F.col("k"), F.col("n_neighbors"), F.col("pos"))).alias("slot"),
+            F.when(~F.col("is_label"), F.col("avg_speed")).alias("avg_speed"),
+            F.when(F.col("is_label"), F.col("avg_speed")).alias("label_avg"),
         )
     )
-    lab = labels.select(
-        "owner_id",
-        "anchor_ts",
-        F.lit(None).cast("int").alias("slot"),
-        F.lit(None).cast("double").alias("avg_speed"),
-        F.col("label_avg").cast("double"),
-    )
     grouped = (
-        contrib.unionByName(lab)
-        .groupBy("owner_id", "anchor_ts")
-        .agg(F.max("label_avg").alias("label_avg"), F.count("label_avg").alias("_labelled"), *_slot_aggregates(width))
-        .where(F.col("_labelled") > 0)
+        fanned.groupBy("owner_id", "anchor_ts")
+        .agg(F.max("label_avg").alias("label_avg"), *_slot_aggregates(width))
+        .where(F.col("label_avg").isNotNull())
     )
     return _assemble(grouped, owner_params(layout), width).select(
         "owner_id", "anchor_ts", "label_avg", "features", "observed_slots", "n_neighbors", "lags"
@@ -166,6 +172,11 @@ def anchored_features(anchors: DataFrame, layout: DataFrame, avgs: DataFrame, bu
     )
 
 
+def target_owners(neighbors: DataFrame) -> DataFrame:
+    """(owner_id) of every valid target."""
+    return neighbors.select(F.col("target_id").alias("owner_id")).distinct()
+
+
 def target_labels(avgs: DataFrame, targets: DataFrame) -> DataFrame:
     """(owner_id, anchor_ts, label_avg): each valid target's own buckets."""
     t = broadcast_if_small(targets.select(F.col("target_id").alias("monitor_id")).distinct())
@@ -184,8 +195,7 @@ def history_features(
     """Labelled vectors for every valid target and every bucket it has, plus bookkeeping columns."""
     avgs = bucket_averages(buckets)
     layout = target_layout(neighbors, lags, default_speed)
-    labels = target_labels(avgs, neighbors)
-    return forward_features(avgs, layout, labels, bucket_seconds)
+    return forward_features(avgs, layout, target_owners(neighbors), bucket_seconds)
 
 
 def history_samples(buckets: DataFrame, neighbors: DataFrame, lags: int = DEFAULT_LAGS,

@@ -220,11 +220,8 @@ def score_samples(buckets: DataFrame, runs: DataFrame, min_accuracy: float = 0.0
 
     registry = usable_registry(runs, min_accuracy)
     avgs = bucket_averages(buckets)
-    owners = broadcast_if_small(registry.where(F.col("usable")).select("monitor_id"))
-    labels = avgs.join(owners, "monitor_id").select(
-        F.col("monitor_id").alias("owner_id"), F.col("bucket_ts").alias("anchor_ts"), F.col("avg_speed").alias("label_avg")
-    )
-    vectors = forward_features(avgs, model_layout(registry), labels, bucket_seconds)
+    owners = registry.where(F.col("usable")).select(F.col("monitor_id").alias("owner_id"))
+    vectors = forward_features(avgs, model_layout(registry), owners, bucket_seconds)
     return score_vectors(vectors, registry).select(
         F.col("owner_id").alias("monitor_id"),
         F.col("anchor_ts").alias("bucket_ts"),
