@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Dimension tables (neighbour layouts, model registries) are broadcast only under this
@@ -18,3 +18,21 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def dimension_check(df: DataFrame, width: Column | None = None, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[bool, int]:
+    """(is it small enough to broadcast, max of `width`) with one bounded job when it is small.
+
+    Reads at most max_rows + 1 rows; only a table above the bound is read in full for the width.
+    """
+    w = width if width is not None else F.lit(0)
+    head = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.max(w).alias("w")).first()
+    small = head["n"] <= max_rows
+    if small:
+        return True, int(head["w"] or 0)
+    return False, int(df.agg(F.max(w)).first()[0] or 0)
+
+
+def broadcast_when(df: DataFrame, small: bool) -> DataFrame:
+    """Broadcast hint for a table whose size was already checked."""
+    return F.broadcast(df) if small else df

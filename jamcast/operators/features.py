@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from jamcast.functions.speed import FREE_FLOW_SPEED, speed_class
 from jamcast.operators.buckets import bucket_averages
-from jamcast.operators.common import broadcast_if_small
+from jamcast.operators.common import broadcast_if_small, broadcast_when, dimension_check
 
 DEFAULT_LAGS = 3
 SAMPLE_COLUMNS = ["monitor_id", "bucket_ts", "features", "speed_class"]
@@ -77,9 +77,12 @@ def _slot_aggregates(width: int) -> list:
     return [F.map_from_entries(F.collect_list(F.when(F.col("slot").isNotNull(), F.struct("slot", "avg_speed")))).alias("_slots")]
 
 
-def _assemble(grouped: DataFrame, params: DataFrame, width: int) -> DataFrame:
-    """Dense vector per anchor, gaps filled with the owner's default speed."""
-    p = broadcast_if_small(params)
+def _assemble(grouped: DataFrame, params: DataFrame, width: int, small: bool) -> DataFrame:
+    """Dense vector per anchor, gaps filled with the owner's default speed.
+
+    params has at most as many rows as the checked layout, so `small` carries over.
+    """
+    p = broadcast_when(params, small)
     size = F.col("lags") * F.col("n_neighbors")
     joined = grouped.join(p, "owner_id")
     if width <= MAX_UNROLLED_SLOTS:
@@ -107,7 +110,6 @@ def forward_features(avgs: DataFrame, layout: DataFrame, label_owners: DataFrame
     for owners, to its own label (k = 0), so the bucket table is read once.
     Returns (owner_id, anchor_ts, label_avg, features, observed_slots, n_neighbors, lags).
     """
-    width = slot_width(layout)
     roles = layout.select(
         "owner_id", F.col("neighbor_id").alias("role_monitor"), "pos", "n_neighbors", "lags", F.lit(False).alias("is_label")
     ).unionByName(
@@ -120,7 +122,8 @@ def forward_features(avgs: DataFrame, layout: DataFrame, label_owners: DataFrame
             F.lit(True).alias("is_label"),
         )
     )
-    r = broadcast_if_small(roles)
+    small, width = dimension_check(roles, F.col("lags") * F.col("n_neighbors"))
+    r = broadcast_when(roles, small)
     k = F.explode(F.sequence(F.when(F.col("is_label"), 0).otherwise(1), F.col("lags"))).alias("k")
     fanned = (
         avgs.join(r, avgs["monitor_id"] == r["role_monitor"])
@@ -138,7 +141,7 @@ def forward_features(avgs: DataFrame, layout: DataFrame, label_owners: DataFrame
         .agg(F.max("label_avg").alias("label_avg"), *_slot_aggregates(width))
         .where(F.col("label_avg").isNotNull())
     )
-    return _assemble(grouped, owner_params(layout), width).select(
+    return _assemble(grouped, owner_params(layout), width, small).select(
         "owner_id", "anchor_ts", "label_avg", "features", "observed_slots", "n_neighbors", "lags"
     )
 
@@ -149,8 +152,8 @@ def anchored_features(anchors: DataFrame, layout: DataFrame, avgs: DataFrame, bu
     Every anchor whose owner has a layout gets a row, even with no data at all.
     Returns (owner_id, anchor_ts, features, observed_slots, n_neighbors, lags).
     """
-    lay = broadcast_if_small(layout)
-    width = slot_width(layout)
+    small, width = dimension_check(layout, F.col("lags") * F.col("n_neighbors"))
+    lay = broadcast_when(layout, small)
     k = F.explode(F.sequence(F.lit(1), F.col("lags"))).alias("k")
     lookups = (
         anchors.select("owner_id", "anchor_ts")
@@ -167,7 +170,7 @@ def anchored_features(anchors: DataFrame, layout: DataFrame, avgs: DataFrame, bu
     found = lookups.join(avgs, ["monitor_id", "bucket_ts"], "inner")
     grouped = found.groupBy("owner_id", "anchor_ts").agg(*_slot_aggregates(width))
     with_all = anchors.select("owner_id", "anchor_ts").join(grouped, ["owner_id", "anchor_ts"], "left")
-    return _assemble(with_all, owner_params(layout), width).select(
+    return _assemble(with_all, owner_params(layout), width, small).select(
         "owner_id", "anchor_ts", "features", "observed_slots", "n_neighbors", "lags"
     )
 

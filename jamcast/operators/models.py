@@ -23,7 +23,7 @@ from pyspark.sql.types import (
 )
 
 from jamcast.functions.speed import speed_class
-from jamcast.operators.common import broadcast_if_small
+from jamcast.operators.common import broadcast_when, dimension_check
 
 NUM_CLASSES = 11
 BUCKET_SECONDS = 60
@@ -90,8 +90,12 @@ def model_run_issues(runs: DataFrame) -> DataFrame:
 
 
 def usable_registry(runs: DataFrame, min_accuracy: float = 0.0) -> DataFrame:
-    """Registered model rows plus `usable` (the layout can score a vector)."""
-    return registered_runs(runs, min_accuracy).withColumn("usable", run_issue().isNull())
+    """Registered model rows plus `usable` (the layout can score a vector).
+
+    One row per monitor; it is kept in memory because a job reads it several times
+    (size checks, layout, scoring).
+    """
+    return registered_runs(runs, min_accuracy).withColumn("usable", run_issue().isNull()).persist()
 
 
 def model_layout(registry: DataFrame) -> DataFrame:
@@ -156,27 +160,33 @@ def predicted_class(features: Column, weights: Column, intercepts: Column, toler
     return F.when(pos > 0, (pos - 1).cast("int"))
 
 
-def predicted_class_unrolled(features: Column, weights: Column, intercepts: Column, width: int,
-                             num_classes: int = NUM_CLASSES, tolerance: float = TIE_TOLERANCE) -> Column:
-    """The same argmax with every product spelled out for vectors of at most `width` slots.
+def with_predicted_class(df: DataFrame, features: str, weights: str, intercepts: str, width: int | None,
+                         out: str = "predicted_class", num_classes: int = NUM_CLASSES,
+                         tolerance: float = TIE_TOLERANCE) -> DataFrame:
+    """Add argmax over classes of [0, w_c . x + b_c] (lowest class on ties within tolerance).
 
-    Plain arithmetic on array elements compiles into whole-stage code, unlike lambdas.
-    Vectors shorter than `width` contribute nothing past their end.
+    For vectors of at most `width` slots every product is spelled out and computed in
+    stages (vector elements, margins, best margin, choice), so each value is computed once
+    and the whole thing compiles into whole-stage code; wider or unknown layouts use the
+    lambda form.  Vectors shorter than `width` contribute nothing past their end.
     """
-    x = [F.try_element_at(features, F.lit(j + 1)) for j in range(width)]
-    margins = [F.lit(0.0)]
-    for c in range(1, num_classes):
-        row = F.try_element_at(weights, F.lit(c))
-        terms = [F.coalesce(F.try_element_at(row, F.lit(j + 1)) * x[j], F.lit(0.0)) for j in range(width)]
-        total = terms[0] if terms else F.lit(0.0)
-        for term in terms[1:]:
-            total = total + term
-        margins.append(total + F.try_element_at(intercepts, F.lit(c)))
-    best = F.greatest(*margins)
-    choice = F.when(margins[0] >= best - F.lit(tolerance), F.lit(0))
+    from jamcast.operators.features import MAX_UNROLLED_SLOTS
+
+    if width is None or width > MAX_UNROLLED_SLOTS:
+        return df.withColumn(out, predicted_class(F.col(features), F.col(weights), F.col(intercepts), tolerance))
+    keep = [f"`{c}`" for c in df.columns]
+    xs = [f"_x{j}" for j in range(width)]
+    # Built as SQL text: one call per stage instead of a JVM round trip per term.
+    staged = df.selectExpr(*keep, *[f"try_element_at(`{features}`, {j + 1}) AS {x}" for j, x in enumerate(xs)])
+    margins = ["0D AS _m0"]
     for c in range(1, num_classes):
-        choice = choice.when(margins[c] >= best - F.lit(tolerance), F.lit(c))
-    return choice.cast("int")
+        terms = [f"coalesce(try_element_at(try_element_at(`{weights}`, {c}), {j + 1}) * {x}, 0D)" for j, x in enumerate(xs)]
+        margins.append(f"({' + '.join(terms) or '0D'} + try_element_at(`{intercepts}`, {c})) AS _m{c}")
+    ms = [f"_m{c}" for c in range(num_classes)]
+    staged = staged.selectExpr(*keep, *margins)
+    staged = staged.selectExpr(*keep, *ms, f"greatest({', '.join(ms)}) AS _best")
+    cases = " ".join(f"WHEN _m{c} >= _best - {tolerance!r} THEN {c}" for c in range(num_classes))
+    return staged.selectExpr(*keep, f"CAST(CASE {cases} END AS INT) AS `{out}`")
 
 
 def _model_width(registry: DataFrame) -> int:
@@ -184,33 +194,16 @@ def _model_width(registry: DataFrame) -> int:
     return int(w or 0)
 
 
-def scorer(width: int | None):
-    """Scoring expression builder for vectors of at most `width` slots (None: unknown width)."""
-    from jamcast.operators.features import MAX_UNROLLED_SLOTS
-
-    if width is None or width > MAX_UNROLLED_SLOTS:
-        return predicted_class
-
-    def unrolled(f: Column, w: Column, b: Column) -> Column:
-        return predicted_class_unrolled(f, w, b, width)
-
-    return unrolled
-
-
-def class_expression(registry: DataFrame):
-    """Scoring expression builder sized to the registry's widest usable layout."""
-    return scorer(_model_width(registry))
-
-
 def score_vectors(vectors: DataFrame, registry: DataFrame) -> DataFrame:
     """Attach model_version and predicted_class to (owner_id, anchor_ts, features) rows."""
-    models = broadcast_if_small(
-        registry.where(F.col("usable")).select(F.col("monitor_id").alias("owner_id"), "model_version", "weights", "intercepts")
+    models = registry.where(F.col("usable")).select(
+        F.col("monitor_id").alias("owner_id"), "model_version", "weights", "intercepts"
     )
-    score = class_expression(registry)
-    return vectors.join(models, "owner_id").withColumn(
-        "predicted_class", score(F.col("features"), F.col("weights"), F.col("intercepts"))
-    ).drop("weights", "intercepts")
+    small, width = dimension_check(
+        registry.where(F.col("usable")), F.col("lags") * F.size("neighbor_ids")
+    )
+    joined = vectors.join(broadcast_when(models, small), "owner_id")
+    return with_predicted_class(joined, "features", "weights", "intercepts", width).drop("weights", "intercepts")
 
 
 def score_samples(buckets: DataFrame, runs: DataFrame, min_accuracy: float = 0.0, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
@@ -381,10 +374,8 @@ def evaluate(test_vectors: DataFrame, fitted: DataFrame, keys: list[str], width:
 
     width, when known (the widest feature vector), lets scoring use the unrolled form.
     """
-    score = scorer(width)
-    scored = test_vectors.join(fitted.select(*keys, "weights", "intercepts"), keys).withColumn(
-        "predicted_class", score(F.col("features"), F.col("weights"), F.col("intercepts"))
-    )
+    joined = test_vectors.join(fitted.select(*keys, "weights", "intercepts"), keys)
+    scored = with_predicted_class(joined, "features", "weights", "intercepts", width)
     return scored.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_test"),
         F.count(F.when(F.col("predicted_class") == F.col("speed_class"), 1)).alias("correct"),

@@ -62,11 +62,8 @@ def test_unrolled_scoring_equals_lambda_scoring(spark):
     rows.append((1000, [1.0] * 6, [[0.0] * 6] * 10, [0.0] * 10))  # all margins tie: class 0
     rows.append((1001, [1.0] * 6, [[0.0] * 6] * 3 + [[1.0] * 6] * 7, [0.0] * 10))  # classes 4..10 tie: class 4
     df = spark.createDataFrame(rows, "id int, x array<double>, w array<array<double>>, b array<double>")
-    out = df.select(
-        "id",
-        M.predicted_class(F.col("x"), F.col("w"), F.col("b")).alias("a"),
-        M.predicted_class_unrolled(F.col("x"), F.col("w"), F.col("b"), 6).alias("u"),
-    ).collect()
+    both = M.with_predicted_class(df, "x", "w", "b", None, out="a")
+    out = M.with_predicted_class(both, "x", "w", "b", 6, out="u").select("id", "a", "u").collect()
     assert all(r.a == r.u for r in out)
     got = {r.id: r.u for r in out}
     assert got[1000] == 0 and got[1001] == 4
