@@ -186,7 +186,9 @@ def with_predicted_class(df: DataFrame, features: str, weights: str, intercepts:
     staged = staged.selectExpr(*keep, *margins)
     staged = staged.selectExpr(*keep, *ms, f"greatest({', '.join(ms)}) AS _best")
     cases = " ".join(f"WHEN _m{c} >= _best - {tolerance!r} THEN {c}" for c in range(num_classes))
-    return staged.selectExpr(*keep, f"CAST(CASE {cases} END AS INT) AS `{out}`")
+    # The class leaves through a one-row generator: a later filter on it cannot be pushed
+    # down into (and multiplied through) the margin expressions.
+    return staged.selectExpr(*keep, f"inline(array(named_struct('{out}', CAST(CASE {cases} END AS INT))))")
 
 
 def _model_width(registry: DataFrame) -> int:
