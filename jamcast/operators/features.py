@@ -341,6 +341,30 @@ def persistence_baseline(labels: DataFrame, bucket_seconds: int = 60) -> DataFra
     )
 
 
+def class_transition_counts(labels: DataFrame, bucket_seconds: int = 60) -> DataFrame:
+    """Per target, how often its class moves from one value to another between adjacent buckets.
+
+    Only buckets exactly one bucket apart form a transition; a gap breaks the chain.  This
+    is the transition table behind persistence and Markov-chain baselines.
+    """
+    from pyspark.sql import Window
+
+    order = Window.partitionBy("monitor_id").orderBy("bucket_ts")
+    framed = labels.select(
+        "monitor_id",
+        "bucket_ts",
+        "speed_class",
+        F.lag("bucket_ts").over(order).alias("_prev_ts"),
+        F.lag("speed_class").over(order).alias("from_class"),
+    )
+    adjacent = F.unix_seconds("bucket_ts") - F.unix_seconds("_prev_ts") == F.lit(bucket_seconds)
+    return (
+        framed.where(adjacent)
+        .groupBy("monitor_id", "from_class", F.col("speed_class").alias("to_class"))
+        .agg(F.count(F.lit(1)).alias("transitions"))
+    )
+
+
 def corridor_minute_speed(buckets: DataFrame, neighbors: DataFrame) -> DataFrame:
     """Traffic per valid target and bucket over every listed monitor that has a bucket."""
     lay = broadcast_if_small(neighbors.select("target_id", "neighbor_id"))

@@ -77,6 +77,10 @@ def persistence_baseline_accuracy(spark: SparkSession, data_dir: str) -> DataFra
     return FT.persistence_baseline(minute_labels(spark, data_dir))
 
 
+def class_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FT.class_transition_counts(minute_labels(spark, data_dir))
+
+
 def corridor_minute_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     return FT.corridor_minute_speed(minute_buckets(spark, data_dir), neighbors(spark, data_dir))
 
@@ -210,3 +214,9 @@ CORRIDOR_MINUTE_SPEED_SQL = "WITH" + MINUTE_BUCKETS_CTE + VALID_LISTS_CTE + r"""
 SELECT nb.target_id, timezone('UTC', b.bucket_utc) AS bucket_ts, CAST(count(*) AS INTEGER) AS reporting_monitors,
   CAST(sum(b.vehicle_count) AS BIGINT) AS vehicles, sum(b.speed_sum) / sum(b.vehicle_count) AS avg_speed
 FROM nb JOIN buckets b ON b.monitor_id = nb.neighbor_id GROUP BY nb.target_id, b.bucket_utc"""
+
+CLASS_TRANSITION_COUNTS_SQL = "WITH" + MINUTE_BUCKETS_CTE + VALID_LISTS_CTE + r""",
+lab AS (SELECT c.* FROM cmap c JOIN valid_lists v ON c.monitor_id = v.target_id)
+SELECT a.monitor_id, b.speed_class AS from_class, a.speed_class AS to_class, count(*) AS transitions
+FROM lab a JOIN lab b ON a.monitor_id = b.monitor_id AND b.bucket_utc = a.bucket_utc - INTERVAL 1 MINUTE
+GROUP BY ALL"""

@@ -50,6 +50,7 @@ CASES_MORE = [
     ("label_class_counts", features.label_class_counts, features.LABEL_CLASS_COUNTS_SQL),
     ("persistence_baseline_accuracy", features.persistence_baseline_accuracy, features.PERSISTENCE_BASELINE_ACCURACY_SQL),
     ("corridor_minute_speed", features.corridor_minute_speed, features.CORRIDOR_MINUTE_SPEED_SQL),
+    ("class_transition_counts", features.class_transition_counts, features.CLASS_TRANSITION_COUNTS_SQL),
     ("pack_speed_buckets", legacy.pack_speed_buckets, legacy.PACK_SPEED_BUCKETS_SQL),
     ("unpack_legacy_buckets", legacy.unpack_legacy_buckets, legacy.UNPACK_LEGACY_BUCKETS_SQL),
     ("legacy_bucket_rejects", legacy.legacy_bucket_rejects, legacy.LEGACY_BUCKET_REJECTS_SQL),
