@@ -31,6 +31,29 @@ def bucket_averages(buckets: DataFrame) -> DataFrame:
     )
 
 
+def with_exact_lags(df: DataFrame, values: list[str], lags: list[int], bucket_seconds: int = 60,
+                    key: str = "monitor_id", ts: str = "bucket_ts") -> DataFrame:
+    """Each row with the same key's values exactly k buckets earlier (`<value>_lag<k>`, null when absent).
+
+    Every row sends its values to itself and forward to the buckets that look back at it,
+    and one aggregate keyed by (key, bucket) collects them.  The key includes the bucket,
+    so one busy monitor spreads over many tasks, and map-side combining keeps the
+    shuffle small.  Earlier rows at other distances are never used.
+    """
+    ks = [0] + list(lags)
+    fanned = df.select(key, ts, *values, F.explode(F.array(*[F.lit(k) for k in ks])).alias("_k")).select(
+        key,
+        F.timestamp_add("SECOND", F.col("_k") * F.lit(bucket_seconds), F.col(ts)).alias(ts),
+        "_k",
+        *values,
+    )
+    aggs = [F.max(F.when(F.col("_k") == 0, F.lit(1))).alias("_own")]
+    for k in ks:
+        suffix = "" if k == 0 else f"_lag{k}"
+        aggs += [F.max(F.when(F.col("_k") == k, F.col(v))).alias(f"{v}{suffix}") for v in values]
+    return fanned.groupBy(key, ts).agg(*aggs).where(F.col("_own").isNotNull()).drop("_own")
+
+
 def congestion_map(buckets: DataFrame) -> DataFrame:
     """Average speed, class and verdict for every observed bucket."""
     avg = average_speed("speed_sum", "vehicle_count")
@@ -99,30 +122,71 @@ def last_window_per_minute(windows: DataFrame) -> DataFrame:
 def congestion_episodes(cmap: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     """Maximal runs of consecutive congested buckets per monitor (gaps-and-islands).
 
-    A run is identified by bucket index minus congested-row number, so one window pass
-    (partitioned by monitor, whose bucket count is bounded by the time span) and one
-    aggregate find every episode.
+    Islands are found inside each (monitor, day) with one window pass (bucket index minus
+    row number), so no task holds more than one day of one monitor.  Only islands that touch
+    a day boundary can continue into the next day; those few are chained with a second
+    gaps-and-islands over island rows and merged.
     """
-    congested = cmap.where(~F.col("is_clear")).withColumn(
-        "_idx", F.floor(F.unix_seconds("bucket_ts") / F.lit(bucket_seconds)).cast("long")
+    per_day = 86400 // bucket_seconds
+    congested = cmap.where(~F.col("is_clear")).select(
+        "monitor_id",
+        F.floor(F.unix_seconds("bucket_ts") / F.lit(bucket_seconds)).cast("long").alias("_idx"),
+        "vehicle_count",
+        "speed_sum",
+    ).withColumn("_day", F.floor(F.col("_idx") / F.lit(per_day)))
+    in_day = Window.partitionBy("monitor_id", "_day").orderBy("_idx")
+    islands = (
+        congested.withColumn("_grp", F.col("_idx") - F.row_number().over(in_day))
+        .groupBy("monitor_id", "_day", "_grp")
+        .agg(
+            F.min("_idx").alias("_start"),
+            F.max("_idx").alias("_end"),
+            F.count(F.lit(1)).alias("minutes"),
+            F.sum("vehicle_count").cast("long").alias("vehicles"),
+            F.sum("speed_sum").cast("long").alias("_speed_sum"),
+        )
+    )
+    edge = (F.pmod(F.col("_start"), F.lit(per_day)) == 0) | (F.pmod(F.col("_end"), F.lit(per_day)) == per_day - 1)
+    chain_order = Window.partitionBy("monitor_id").orderBy("_start")
+    edges = islands.where(edge).withColumn(
+        "_new", F.coalesce(F.lag("_end").over(chain_order) + 1 != F.col("_start"), F.lit(True)).cast("int")
+    ).withColumn("_chain", F.sum("_new").over(chain_order.rowsBetween(Window.unboundedPreceding, 0)))
+    stitched = edges.groupBy("monitor_id", "_chain").agg(
+        F.min("_start").alias("_start"),
+        F.max("_end").alias("_end"),
+        F.sum("minutes").alias("minutes"),
+        F.sum("vehicles").alias("vehicles"),
+        F.sum("_speed_sum").alias("_speed_sum"),
+    )
+    cols = ["monitor_id", "_start", "_end", "minutes", "vehicles", "_speed_sum"]
+    every = islands.where(~edge).select(*cols).unionByName(stitched.select(*cols))
+    return every.select(
+        "monitor_id",
+        F.timestamp_seconds(F.col("_start") * F.lit(bucket_seconds)).alias("start_ts"),
+        F.timestamp_seconds(F.col("_end") * F.lit(bucket_seconds)).alias("end_ts"),
+        F.col("minutes").cast("long").alias("minutes"),
+        F.col("vehicles").cast("long").alias("vehicles"),
+        (F.col("_speed_sum") / F.col("vehicles")).cast("double").alias("avg_speed"),
     )
-    order = Window.partitionBy("monitor_id").orderBy("_idx")
-    islands = congested.withColumn("_grp", F.col("_idx") - F.row_number().over(order))
-    return islands.groupBy("monitor_id", "_grp").agg(
-        F.min("bucket_ts").alias("start_ts"),
-        F.max("bucket_ts").alias("end_ts"),
-        F.count(F.lit(1)).alias("minutes"),
-        F.sum("vehicle_count").alias("vehicles"),
-        (F.sum("speed_sum") / F.sum("vehicle_count")).cast("double").alias("avg_speed"),
-    ).drop("_grp")
 
 
 def sensor_silence_gaps(buckets: DataFrame, min_gap_minutes: int = 15) -> DataFrame:
-    """Stretches longer than min_gap_minutes between consecutive buckets of a monitor."""
-    order = Window.partitionBy("monitor_id").orderBy("bucket_ts")
-    prev = buckets.select("monitor_id", "bucket_ts").withColumn("last_seen", F.lag("bucket_ts").over(order))
+    """Stretches longer than min_gap_minutes between consecutive buckets of a monitor.
+
+    Consecutive pairs inside a day come from a window over (monitor, day); pairs that span
+    days link a day's first bucket to the last bucket of the monitor's previous reporting
+    day, found on a one-row-per-monitor-day summary.  No task holds a monitor's whole
+    history.
+    """
+    b = buckets.select("monitor_id", "bucket_ts", utc_date(F.col("bucket_ts")).alias("_day"))
+    in_day = Window.partitionBy("monitor_id", "_day").orderBy("bucket_ts")
+    within = b.select("monitor_id", F.lag("bucket_ts").over(in_day).alias("last_seen"), "bucket_ts")
+    days = b.groupBy("monitor_id", "_day").agg(F.min("bucket_ts").alias("_first"), F.max("bucket_ts").alias("_last"))
+    by_day = Window.partitionBy("monitor_id").orderBy("_day")
+    across = days.select("monitor_id", F.lag("_last").over(by_day).alias("last_seen"), F.col("_first").alias("bucket_ts"))
+    pairs = within.unionByName(across).where(F.col("last_seen").isNotNull())
     gap_minutes = (F.unix_seconds("bucket_ts") - F.unix_seconds("last_seen")) / F.lit(60)
-    return prev.where(F.col("last_seen").isNotNull() & (gap_minutes > min_gap_minutes)).select(
+    return pairs.where(gap_minutes > min_gap_minutes).select(
         "monitor_id",
         "last_seen",
         F.col("bucket_ts").alias("next_seen"),
@@ -144,17 +208,8 @@ def congestion_share_by_hour(cmap: DataFrame) -> DataFrame:
 
 def congestion_onsets(cmap: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     """Minutes where a monitor turns from clear (the bucket exactly one minute before) to congested."""
-    order = Window.partitionBy("monitor_id").orderBy("bucket_ts")
-    framed = cmap.select(
-        "monitor_id",
-        "bucket_ts",
-        "avg_speed",
-        "is_clear",
-        F.lag("bucket_ts").over(order).alias("_prev_ts"),
-        F.lag("avg_speed").over(order).alias("prev_avg_speed"),
-        F.lag("is_clear").over(order).alias("_prev_clear"),
-    )
-    adjacent = F.unix_seconds("bucket_ts") - F.unix_seconds("_prev_ts") == F.lit(bucket_seconds)
-    return framed.where(adjacent & F.col("_prev_clear") & ~F.col("is_clear")).select(
-        "monitor_id", F.col("bucket_ts").alias("alert_ts"), "prev_avg_speed", "avg_speed"
+    framed = with_exact_lags(cmap.select("monitor_id", "bucket_ts", "avg_speed", "is_clear"),
+                             ["avg_speed", "is_clear"], [1], bucket_seconds)
+    return framed.where(F.col("is_clear_lag1") & ~F.col("is_clear")).select(
+        "monitor_id", F.col("bucket_ts").alias("alert_ts"), F.col("avg_speed_lag1").alias("prev_avg_speed"), "avg_speed"
     )

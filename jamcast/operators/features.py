@@ -302,41 +302,28 @@ def label_class_counts(labels: DataFrame) -> DataFrame:
 
 
 def own_lag_frames(buckets: DataFrame, lags: int = DEFAULT_LAGS, bucket_seconds: int = 60) -> DataFrame:
-    """A monitor's average in each bucket beside its averages exactly 1..lags buckets earlier.
+    """A monitor's average in each bucket beside its averages exactly 1..lags buckets earlier."""
+    from jamcast.operators.buckets import with_exact_lags
 
-    The previous `lags` rows of the monitor's ordered series are the only candidates for the
-    previous `lags` buckets, so a window with row offsets and an exact time check suffices.
-    """
-    from pyspark.sql import Window
-
-    avgs = bucket_averages(buckets)
-    order = Window.partitionBy("monitor_id").orderBy("bucket_ts")
-    cols = [F.lag(F.struct("bucket_ts", "avg_speed"), i).over(order).alias(f"_p{i}") for i in range(1, lags + 1)]
-    framed = avgs.select("monitor_id", "bucket_ts", "avg_speed", *cols)
-    out = ["monitor_id", "bucket_ts", "avg_speed"]
-    for k in range(1, lags + 1):
-        want = F.timestamp_add("SECOND", F.lit(-k * bucket_seconds), F.col("bucket_ts"))
-        pick = F.coalesce(*[F.when(F.col(f"_p{i}.bucket_ts") == want, F.col(f"_p{i}.avg_speed")) for i in range(1, lags + 1)])
-        out.append(pick.alias(f"avg_lag{k}"))
-    return framed.select(*out)
+    framed = with_exact_lags(bucket_averages(buckets), ["avg_speed"], list(range(1, lags + 1)), bucket_seconds)
+    return framed.select(
+        "monitor_id", "bucket_ts", "avg_speed",
+        *[F.col(f"avg_speed_lag{k}").alias(f"avg_lag{k}") for k in range(1, lags + 1)],
+    )
 
 
 def persistence_baseline(labels: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     """How often a target's class equals its class exactly one bucket earlier."""
-    from pyspark.sql import Window
+    from jamcast.operators.buckets import with_exact_lags
 
-    order = Window.partitionBy("monitor_id").orderBy("bucket_ts")
-    framed = labels.select(
-        "monitor_id",
-        "bucket_ts",
-        "speed_class",
-        F.lag("bucket_ts").over(order).alias("_prev_ts"),
-        F.lag("speed_class").over(order).alias("_prev_class"),
-    )
-    pairs = framed.where(F.unix_seconds("bucket_ts") - F.unix_seconds("_prev_ts") == F.lit(bucket_seconds))
+    pairs = with_exact_lags(labels.select("monitor_id", "bucket_ts", "speed_class"), ["speed_class"], [1], bucket_seconds)
+    pairs = pairs.where(F.col("speed_class_lag1").isNotNull())
     return (
         pairs.groupBy("monitor_id")
-        .agg(F.count(F.lit(1)).alias("pairs"), F.count(F.when(F.col("speed_class") == F.col("_prev_class"), 1)).alias("hits"))
+        .agg(
+            F.count(F.lit(1)).alias("pairs"),
+            F.count(F.when(F.col("speed_class") == F.col("speed_class_lag1"), 1)).alias("hits"),
+        )
         .withColumn("accuracy", (F.col("hits") / F.col("pairs")).cast("double"))
     )
 
@@ -347,20 +334,12 @@ def class_transition_counts(labels: DataFrame, bucket_seconds: int = 60) -> Data
     Only buckets exactly one bucket apart form a transition; a gap breaks the chain.  This
     is the transition table behind persistence and Markov-chain baselines.
     """
-    from pyspark.sql import Window
+    from jamcast.operators.buckets import with_exact_lags
 
-    order = Window.partitionBy("monitor_id").orderBy("bucket_ts")
-    framed = labels.select(
-        "monitor_id",
-        "bucket_ts",
-        "speed_class",
-        F.lag("bucket_ts").over(order).alias("_prev_ts"),
-        F.lag("speed_class").over(order).alias("from_class"),
-    )
-    adjacent = F.unix_seconds("bucket_ts") - F.unix_seconds("_prev_ts") == F.lit(bucket_seconds)
+    pairs = with_exact_lags(labels.select("monitor_id", "bucket_ts", "speed_class"), ["speed_class"], [1], bucket_seconds)
     return (
-        framed.where(adjacent)
-        .groupBy("monitor_id", "from_class", F.col("speed_class").alias("to_class"))
+        pairs.where(F.col("speed_class_lag1").isNotNull())
+        .groupBy("monitor_id", F.col("speed_class_lag1").alias("from_class"), F.col("speed_class").alias("to_class"))
         .agg(F.count(F.lit(1)).alias("transitions"))
     )
 

@@ -67,3 +67,24 @@ def test_episodes_and_gaps(spark):
     assert gaps == [("10:05", 24)]
     onsets = sorted(r.alert_ts.strftime("%H:%M") for r in B.congestion_onsets(B.congestion_map(b)).collect())
     assert onsets == ["10:03"]
+
+
+def test_episodes_and_gaps_across_midnight(spark):
+    from .helpers import buckets_df
+
+    # Made-up buckets: a jam from 23:58 through 00:01 and a silence spanning midnight.
+    b = buckets_df(spark, [
+        ("0005", "2019-01-25 23:58", 10, 1), ("0005", "2019-01-25 23:59", 20, 2), ("0005", "2019-01-26 00:00", 30, 1),
+        ("0005", "2019-01-26 00:01", 5, 1), ("0005", "2019-01-26 00:02", 90, 1),
+        ("0006", "2019-01-25 23:50", 10, 1), ("0006", "2019-01-27 00:10", 10, 1),
+        ("0007", "2019-01-25 23:59", 10, 1), ("0007", "2019-01-26 00:00", 10, 1), ("0007", "2019-01-26 23:59", 10, 1),
+        ("0007", "2019-01-27 00:00", 10, 1),
+    ])
+    eps = sorted((r.monitor_id, r.start_ts.strftime("%d %H:%M"), r.end_ts.strftime("%d %H:%M"), r.minutes, r.vehicles)
+                 for r in B.congestion_episodes(B.congestion_map(b)).collect())
+    assert eps == [
+        ("0005", "25 23:58", "26 00:01", 4, 5), ("0006", "25 23:50", "25 23:50", 1, 1), ("0006", "27 00:10", "27 00:10", 1, 1),
+        ("0007", "25 23:59", "26 00:00", 2, 2), ("0007", "26 23:59", "27 00:00", 2, 2),
+    ]
+    gaps = sorted((r.monitor_id, r.last_seen.strftime("%d %H:%M"), r.silent_minutes) for r in B.sensor_silence_gaps(b, 15).collect())
+    assert gaps == [("0006", "25 23:50", 1459), ("0007", "26 00:00", 1438)]
