@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from jamcast.functions.speed import is_clear
 from jamcast.operators.buckets import bucket_averages
-from jamcast.operators.common import broadcast_if_small
+from jamcast.operators.common import broadcast_if_small, broadcast_when, dimension_check
 from jamcast.operators.features import anchored_features
 from jamcast.operators.models import model_layout, score_vectors, usable_registry
 
@@ -80,3 +80,28 @@ def verdict_lines(forecasts: DataFrame) -> DataFrame:
         )
     )
     return forecasts.select("monitor_id", "target_ts", line.alias("verdict_line"))
+
+
+def next_minute_anchors(buckets: DataFrame, registry: DataFrame, bucket_seconds: int = 60) -> DataFrame:
+    """(monitor_id, target_ts) of every registered monitor and minute whose model reads at least one bucket."""
+    layout = registry.select(
+        F.col("monitor_id").alias("owner_id"), F.explode("neighbor_ids").alias("neighbor_id"), F.col("lags")
+    ).where(F.col("neighbor_id").isNotNull() & (F.col("lags") >= 1))
+    small, _ = dimension_check(layout)
+    k = F.explode(F.sequence(F.lit(1), F.col("lags"))).alias("k")
+    return (
+        buckets.select("monitor_id", "bucket_ts")
+        .join(broadcast_when(layout, small), F.col("monitor_id") == F.col("neighbor_id"))
+        .select("owner_id", "bucket_ts", k)
+        .select(
+            F.col("owner_id").alias("monitor_id"),
+            F.timestamp_add("SECOND", F.col("k") * F.lit(bucket_seconds), F.col("bucket_ts")).alias("target_ts"),
+        )
+        .distinct()
+    )
+
+
+def next_minute_forecasts(buckets: DataFrame, runs: DataFrame, min_accuracy: float = 0.0) -> DataFrame:
+    """Batch form of the streaming forecasts: every minute any input of a registered model is observed."""
+    registry = usable_registry(runs, min_accuracy)
+    return predict(buckets, runs, next_minute_anchors(buckets, registry), min_accuracy)

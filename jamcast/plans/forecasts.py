@@ -143,3 +143,18 @@ SELECT monitor_id, timezone('UTC', bucket_utc) AS target_ts,
        ELSE monitor_id || ' ' || strftime(bucket_utc, '%Y-%m-%d %H:%M') || ' class ' || predicted_class
             || CASE WHEN predicted_class >= 4 THEN ' clear' ELSE ' congested' END END AS verdict_line
 FROM forecasts"""
+
+# Batch twin of the streaming next-minute forecasts.
+NEXT_MINUTE_FORECAST_SQL = "WITH" + MINUTE_BUCKETS_CTE + REGISTRY_CTE + r""",
+reads AS (
+  SELECT monitor_id, unnest(neighbor_ids) AS neighbor_id, lags FROM registry WHERE lags >= 1
+),
+targets AS (
+  SELECT DISTINCT monitor_id, bucket_utc + INTERVAL (k) MINUTE AS bucket_utc FROM (
+    SELECT r.monitor_id, c.bucket_utc, unnest(range(1, r.lags + 1)) AS k
+    FROM reads r JOIN cmap c ON c.monitor_id = r.neighbor_id
+  )
+)""" + scored_sql("targets") + r"""
+SELECT t.monitor_id, timezone('UTC', t.bucket_utc) AS target_ts, r.model_version, s.predicted_class,
+  s.predicted_class >= 4 AS is_clear
+FROM targets t JOIN registry r USING (monitor_id) LEFT JOIN scored s USING (monitor_id, bucket_utc)"""

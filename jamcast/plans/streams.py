@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from jamcast.functions.messages import encode_legacy_payload
 from jamcast.operators import models as M
-from jamcast.plans.ingest import BACKFILL_MINUTE_BUCKETS_SQL, READINGS_CTE, readings
+from jamcast.plans.forecasts import NEXT_MINUTE_FORECAST_SQL
+from jamcast.plans.ingest import BACKFILL_MINUTE_BUCKETS_SQL, MINUTE_BUCKETS_CTE, READINGS_CTE, readings
 from jamcast.session import run_folder
 from jamcast.sources import store
 from jamcast.sources.tables import model_runs
@@ -114,3 +115,11 @@ SELECT topic AS source_topic, topic_partition AS source_partition, record_offset
   '{"monitorId":' || to_json(monitor_id) || ',"speed":"' || printf('%03d', speed) || '"}' AS payload,
   timezone('UTC', event_utc) AS event_ts
 FROM readings"""
+
+# Read in one micro-batch, the streamed forecasts equal the batch forecasts of every touched minute.
+STREAM_NEXT_MINUTE_FORECAST_SQL = NEXT_MINUTE_FORECAST_SQL
+
+CONGESTION_ONSET_ALERTS_SQL = "WITH" + MINUTE_BUCKETS_CTE + r"""
+SELECT a.monitor_id, timezone('UTC', a.bucket_utc) AS alert_ts, b.avg_speed AS prev_avg_speed, a.avg_speed
+FROM cmap a JOIN cmap b ON b.monitor_id = a.monitor_id AND b.bucket_utc = a.bucket_utc - INTERVAL 1 MINUTE
+WHERE b.speed_class >= 4 AND a.speed_class < 4"""

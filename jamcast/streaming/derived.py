@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamcast.operators import buckets as B
-from jamcast.operators.common import broadcast_if_small
-from jamcast.operators.forecast import FORECAST_COLUMNS, predict
+from jamcast.operators.forecast import FORECAST_COLUMNS, next_minute_anchors, predict
 from jamcast.sources import store
 
 
@@ -62,21 +61,7 @@ def read_alerts(spark: SparkSession, path: str) -> DataFrame:
 
 def forecast_anchors(batch: DataFrame, registry: DataFrame) -> DataFrame:
     """(monitor_id, target_ts) of every registered monitor whose inputs the batch touched."""
-    layout = registry.select(
-        F.col("monitor_id").alias("owner_id"), F.explode("neighbor_ids").alias("neighbor_id"), F.col("lags")
-    ).where(F.col("neighbor_id").isNotNull() & (F.col("lags") >= 1))
-    lay = broadcast_if_small(layout)
-    k = F.explode(F.sequence(F.lit(1), F.col("lags"))).alias("k")
-    return (
-        batch.select("monitor_id", "bucket_ts")
-        .join(lay, F.col("monitor_id") == F.col("neighbor_id"))
-        .select("owner_id", "bucket_ts", k)
-        .select(
-            F.col("owner_id").alias("monitor_id"),
-            F.timestamp_add("MINUTE", F.col("k"), F.col("bucket_ts")).alias("target_ts"),
-        )
-        .distinct()
-    )
+    return next_minute_anchors(batch, registry)
 
 
 def forecasts_for_batch(batch: DataFrame, buckets: DataFrame, runs: DataFrame, registry: DataFrame,
