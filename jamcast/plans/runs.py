@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jamcast.functions.timekeys import utc_date
 from jamcast.operators import features as FT
 from jamcast.operators import models as M
 from jamcast.operators.requests import parse_requests
@@ -69,7 +68,10 @@ def daily_forecast_run(spark: SparkSession, data_dir: str, day: str = defaults.S
     """
     root = store_dir or run_folder(spark, "daily")
     when = trained_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-    raw = sensor_messages(spark, data_dir).where(utc_date(F.col("arrival_ts")) == F.lit(day).cast("date"))
+    start = F.lit(day).cast("timestamp")
+    raw = sensor_messages(spark, data_dir).where(
+        (F.col("arrival_ts") >= start) & (F.col("arrival_ts") < F.timestamp_add("DAY", F.lit(1), start))
+    )
     paths = ingest_messages(raw, root)
     buckets = store.read_buckets(spark, paths["speed_buckets"])
     train_and_register(spark, buckets, monitor_links(spark, data_dir), model_runs(spark, data_dir), root, cutoff, when)
