@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jamcast.schemas import SPEED_PAYLOAD
+
 # Rejection reasons, in the order they are tested.
 NOT_JSON = "not_json"
 NO_MONITOR = "no_monitor"
@@ -24,6 +26,7 @@ _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _INTEGER_TEXT = r"^-?[0-9]+\z"
 _EVENT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z\z"
 _OBJECT_START = r"^[ \t\n\r]*\{"
+MONITOR_FIELD, SPEED_FIELD, TIME_FIELD = (f"$.{f.name}" for f in SPEED_PAYLOAD.fields)
 
 
 def _materialize(df: DataFrame, keep: list[str], fields: dict[str, Column]) -> DataFrame:
@@ -47,8 +50,8 @@ def parsed_fields(raw: DataFrame) -> DataFrame:
     keep = list(raw.columns)
     with_v = _materialize(raw, keep, {"_v": F.try_parse_json(F.col("payload"))})
     jv = F.col("_v")
-    m_val = F.try_variant_get(jv, "$.monitorId", "variant")
-    s_val = F.try_variant_get(jv, "$.speed", "variant")
+    m_val = F.try_variant_get(jv, MONITOR_FIELD, "variant")
+    s_val = F.try_variant_get(jv, SPEED_FIELD, "variant")
     staged = _materialize(
         with_v,
         keep,
@@ -56,10 +59,10 @@ def parsed_fields(raw: DataFrame) -> DataFrame:
             "_parsed": jv.isNotNull(),
             "_is_object": F.coalesce(F.regexp_like(F.col("payload"), F.lit(_OBJECT_START)), F.lit(False)),
             "_m_type": F.schema_of_variant(m_val),
-            "_m_text": F.try_variant_get(jv, "$.monitorId", "string"),
+            "_m_text": F.try_variant_get(jv, MONITOR_FIELD, "string"),
             "_s_type": F.schema_of_variant(s_val),
-            "_s_text": F.try_variant_get(jv, "$.speed", "string"),
-            "_t_text": F.try_variant_get(jv, "$.eventTime", "string"),
+            "_s_text": F.try_variant_get(jv, SPEED_FIELD, "string"),
+            "_t_text": F.try_variant_get(jv, TIME_FIELD, "string"),
         },
     )
     s_type = F.col("_s_type")

@@ -25,6 +25,17 @@ RAW_MESSAGES = StructType(
     ]
 )
 
+# Fields of a speed message payload.  Older units send speed as zero-padded text and no
+# eventTime; newer ones send an integer speed and an ISO-8601 UTC eventTime.  Types are
+# checked on the parsed JSON value, so speed is declared as text here and validated after.
+SPEED_PAYLOAD = StructType(
+    [
+        StructField("monitorId", StringType()),
+        StructField("speed", StringType()),
+        StructField("eventTime", StringType()),
+    ]
+)
+
 MONITOR_LINKS = StructType(
     [
         StructField("target_id", StringType()),
