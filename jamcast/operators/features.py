@@ -60,12 +60,6 @@ def _slot(lags, k, n, pos):
 MAX_UNROLLED_SLOTS = 64
 
 
-def slot_width(layout: DataFrame) -> int:
-    """Largest vector length (lags x list length) of a layout table (a small dimension table)."""
-    width = layout.agg(F.max(F.col("lags") * F.col("n_neighbors"))).first()[0]
-    return int(width or 0)
-
-
 def _slot_aggregates(width: int) -> list:
     """Aggregates that collect the observed slot values of one anchor.
 

@@ -191,11 +191,6 @@ def with_predicted_class(df: DataFrame, features: str, weights: str, intercepts:
     return staged.selectExpr(*keep, f"inline(array(named_struct('{out}', CAST(CASE {cases} END AS INT))))")
 
 
-def _model_width(registry: DataFrame) -> int:
-    w = registry.where(F.col("usable")).agg(F.max(F.col("lags") * F.size("neighbor_ids"))).first()[0]
-    return int(w or 0)
-
-
 def score_vectors(vectors: DataFrame, registry: DataFrame) -> DataFrame:
     """Attach model_version and predicted_class to (owner_id, anchor_ts, features) rows."""
     models = registry.where(F.col("usable")).select(
