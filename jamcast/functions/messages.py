@@ -28,6 +28,21 @@ _EVENT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1
 _OBJECT_START = r"^[ \t\n\r]*\{"
 MONITOR_FIELD, SPEED_FIELD, TIME_FIELD = (f"$.{f.name}" for f in SPEED_PAYLOAD.fields)
 
+# The units' three exact message shapes.  A payload that matches one in full is provably a
+# JSON object whose monitorId is a non-empty string, whose speed is a digit string or a
+# JSON integer without leading zeros, and whose eventTime (if any) is a string, so its
+# fields can be read with the pattern instead of a JSON parse; anything else is parsed.
+_ID = r'"([0-9A-Za-z]+)"'
+_TEXT_SPEED = r'"([0-9]{1,9})"'
+_INT_SPEED = r"(0|[1-9][0-9]{0,8})"
+_TIME = r'"([0-9T:.Z-]+)"'
+_LANE = r'"[0-9A-Za-z]*"'
+OLD_SHAPE = r"^\{" + r'"monitorId":' + _ID + r',"speed":' + _TEXT_SPEED + r"\}\z"
+NEW_SHAPE = r"^\{" + r'"monitorId":' + _ID + r',"speed":' + _INT_SPEED + r',"lane":' + _LANE + r',"eventTime":' + _TIME + r"\}\z"
+NEW_SHAPE_TIME_FIRST = (
+    r"^\{" + r'"eventTime":' + _TIME + r',"speed":' + _INT_SPEED + r',"monitorId":' + _ID + r',"lane":' + _LANE + r"\}\z"
+)
+
 
 def _materialize(df: DataFrame, keep: list[str], fields: dict[str, Column]) -> DataFrame:
     """Compute `fields` once per row behind a one-element generator.
@@ -48,21 +63,47 @@ def parsed_fields(raw: DataFrame) -> DataFrame:
     The payload is parsed once per row.
     """
     keep = list(raw.columns)
-    with_v = _materialize(raw, keep, {"_v": F.try_parse_json(F.col("payload"))})
+    payload = F.col("payload")
+    shape = (
+        F.when(F.regexp_like(payload, F.lit(OLD_SHAPE)), F.lit(1))
+        .when(F.regexp_like(payload, F.lit(NEW_SHAPE)), F.lit(2))
+        .when(F.regexp_like(payload, F.lit(NEW_SHAPE_TIME_FIRST)), F.lit(3))
+    )
+    shaped = _materialize(raw, keep, {"_shape": shape})
+    fast_fields = _materialize(
+        shaped,
+        keep,
+        {
+            "_shape": F.col("_shape"),
+            "_f_m": F.when(F.col("_shape") == 1, F.regexp_extract(payload, OLD_SHAPE, 1))
+            .when(F.col("_shape") == 2, F.regexp_extract(payload, NEW_SHAPE, 1))
+            .when(F.col("_shape") == 3, F.regexp_extract(payload, NEW_SHAPE_TIME_FIRST, 3)),
+            "_f_s": F.when(F.col("_shape") == 1, F.regexp_extract(payload, OLD_SHAPE, 2))
+            .when(F.col("_shape") == 2, F.regexp_extract(payload, NEW_SHAPE, 2))
+            .when(F.col("_shape") == 3, F.regexp_extract(payload, NEW_SHAPE_TIME_FIRST, 2)),
+            "_f_t": F.when(F.col("_shape") == 2, F.regexp_extract(payload, NEW_SHAPE, 3))
+            .when(F.col("_shape") == 3, F.regexp_extract(payload, NEW_SHAPE_TIME_FIRST, 1)),
+            "_v": F.when(F.col("_shape").isNull(), F.try_parse_json(payload)),
+        },
+    )
+    keep_fast = keep + ["_shape", "_f_m", "_f_s", "_f_t"]
+    with_v = fast_fields.select(*keep_fast, "_v")
     jv = F.col("_v")
+    fast = F.col("_shape").isNotNull()
     m_val = F.try_variant_get(jv, MONITOR_FIELD, "variant")
     s_val = F.try_variant_get(jv, SPEED_FIELD, "variant")
     staged = _materialize(
         with_v,
         keep,
         {
-            "_parsed": jv.isNotNull(),
-            "_is_object": F.coalesce(F.regexp_like(F.col("payload"), F.lit(_OBJECT_START)), F.lit(False)),
-            "_m_type": F.schema_of_variant(m_val),
-            "_m_text": F.try_variant_get(jv, MONITOR_FIELD, "string"),
-            "_s_type": F.schema_of_variant(s_val),
-            "_s_text": F.try_variant_get(jv, SPEED_FIELD, "string"),
-            "_t_text": F.try_variant_get(jv, TIME_FIELD, "string"),
+            "_parsed": fast | jv.isNotNull(),
+            "_is_object": fast | F.coalesce(F.regexp_like(F.col("payload"), F.lit(_OBJECT_START)), F.lit(False)),
+            "_m_type": F.when(fast, F.lit("STRING")).otherwise(F.schema_of_variant(m_val)),
+            "_m_text": F.when(fast, F.col("_f_m")).otherwise(F.try_variant_get(jv, MONITOR_FIELD, "string")),
+            "_s_type": F.when(F.col("_shape") == 1, F.lit("STRING")).when(fast, F.lit("BIGINT"))
+            .otherwise(F.schema_of_variant(s_val)),
+            "_s_text": F.when(fast, F.col("_f_s")).otherwise(F.try_variant_get(jv, SPEED_FIELD, "string")),
+            "_t_text": F.when(fast, F.col("_f_t")).otherwise(F.try_variant_get(jv, TIME_FIELD, "string")),
         },
     )
     s_type = F.col("_s_type")
