@@ -100,3 +100,22 @@ def test_late_readings_against_running_maximum(spark):
     raw = spark.createDataFrame(rows, schemas.RAW_MESSAGES)
     late = D.late_reading_report(D.decode_readings(raw), 60, offsets_per_chunk=2).collect()
     assert [(r.record_offset, r.lateness_seconds) for r in late] == [(12, 60.5)]
+
+
+def test_pattern_path_equals_json_path(spark):
+    # Made-up messages in the units' exact shapes, and the same with spaces, which forces a JSON parse.
+    exact = [
+        '{"monitorId":"0015","speed":"035"}',
+        '{"monitorId":"0006","speed":44,"lane":"1","eventTime":"2019-01-26T02:04:03.343Z"}',
+        '{"eventTime":"2019-01-26T19:12:10.170Z","speed":0,"monitorId":"0014","lane":"3"}',
+        '{"eventTime":"2019-13-26T19:12:10.170Z","speed":50,"monitorId":"0014","lane":"3"}',
+        '{"monitorId":"0006","speed":999,"lane":"","eventTime":"2019-01-26T02:04:03Z"}',
+    ]
+    spaced = [p.replace(",", ", ").replace(":", ": ", 1) for p in exact]
+    a = sorted((r.record_offset, r.monitor_id, r.speed, r.event_ts, r.reason)
+               for r in D.classified_messages(_raw(spark, exact)).collect())
+    b = sorted((r.record_offset, r.monitor_id, r.speed, r.event_ts, r.reason)
+               for r in D.classified_messages(_raw(spark, spaced)).collect())
+    assert a == b
+    assert [x[4] for x in a] == [None] * 5
+    assert a[3][3] == dt.datetime(2019, 1, 26, 21, 0)
