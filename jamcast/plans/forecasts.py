@@ -36,15 +36,17 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_predictions(buckets: DataFrame, runs: DataFrame, requests: DataFrame, store_dir: str) -> DataFrame:
     """The prediction job: parse requests, keep the rejected ones, score, upsert and read back.
 
-    Rejected requests go to `<store>/rejected_requests`; forecasts are appended to
+    Rejected requests go to `<store>/rejected_requests` under the run's id; forecasts are appended to
     `<store>/forecasts` under a new run id and read back as the latest run per
     (monitor_id, target_ts), so a later run replaces an earlier one.
     """
     spark = buckets.sparkSession
     parsed = RQ.parse_requests(requests)
-    parsed.where(F.col("reason").isNotNull()).write.mode("append").parquet(f"{store_dir}/rejected_requests")
+    run_id = store.new_run_id()
+    rejected = parsed.where(F.col("reason").isNotNull()).withColumn("run_id", F.lit(run_id).cast("long"))
+    store.overwrite_partitions(rejected, f"{store_dir}/rejected_requests", ["run_id"])
     forecasts = FC.predict(buckets, runs, RQ.valid_request_minutes(parsed))
-    store.upsert_forecasts(forecasts, f"{store_dir}/forecasts")
+    store.upsert_forecasts(forecasts, f"{store_dir}/forecasts", run_id)
     return store.read_forecasts(spark, f"{store_dir}/forecasts").select(*FC.FORECAST_COLUMNS)
 
 

@@ -147,12 +147,18 @@ def train_and_register(spark: SparkSession, buckets: DataFrame, links: DataFrame
     runs_path = f"{store_dir}/model_runs"
     eval_path = f"{store_dir}/evaluations"
     history.write.mode("ignore").parquet(runs_path)
-    store.append(evaluations, eval_path)
+    # One partition per training run: re-running the same run replaces its log rows.
+    run_key = F.date_format(F.lit(trained_at).cast("timestamp"), "yyyyMMddHHmmss")
+    store.overwrite_partitions(evaluations.withColumn("run", run_key), eval_path, ["run"])
     accepted = models.where(M.accepted(F.col("accuracy"), min_accuracy)).withColumn(
         "run_id", F.xxhash64("model_version")
     )
     store.append(accepted.select(*history.columns), runs_path)
-    return spark.read.parquet(eval_path).where(F.col("trained_at") == F.lit(trained_at).cast("timestamp"))
+    return (
+        spark.read.parquet(eval_path)
+        .where(F.col("trained_at") == F.lit(trained_at).cast("timestamp"))
+        .select(*evaluations.columns)
+    )
 
 
 def train_and_register_models(spark: SparkSession, data_dir: str, as_of: str = defaults.AS_OF,

@@ -66,3 +66,14 @@ def test_training_job_logs_every_trainable_target(spark, sf001):
             assert r.accuracy is None and not r.accepted
         else:
             assert 0.0 <= r.accuracy <= 1.0 and r.accepted == (r.accuracy > 0.0)
+
+
+def test_training_job_rerun_replaces_its_log(spark, sf001):
+    import tempfile
+
+    root = tempfile.mkdtemp(prefix="train-", dir=spark.sparkContext.getCheckpointDir().replace("file:", ""))
+    when = dt.datetime(2019, 1, 26, 23, 0, tzinfo=dt.timezone.utc)
+    first = models.train_and_register_models(spark, sf001, store_dir=root, trained_at=when).count()
+    second = models.train_and_register_models(spark, sf001, store_dir=root, trained_at=when).count()
+    assert first == second > 0
+    assert spark.read.parquet(f"{root}/evaluations").count() == first
