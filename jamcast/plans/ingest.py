@@ -121,9 +121,17 @@ def sliding_window_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.sliding_windows(readings(spark, data_dir), 20, 10)
 
 
-def reference_window_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Last non-empty 20 s / 10 s window ending in each minute, per monitor (batch form)."""
-    return B.last_window_per_minute(B.sliding_windows(readings(spark, data_dir), 20, 10))
+def reference_window_buckets(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Last non-empty 20 s / 10 s window ending in each minute, per monitor.
+
+    Upserted into a bucket table partitioned by day (a re-run replaces those days) and read back.
+    """
+    path = f"{store_dir or run_folder(spark, 'window-buckets')}/window_buckets"
+    buckets = B.last_window_per_minute(B.sliding_windows(readings(spark, data_dir), 20, 10))
+    store.overwrite_partitions(buckets, path, ["bucket_day"])
+    return spark.read.parquet(path).select(
+        "monitor_id", "bucket_ts", "window_end", "speed_sum", "vehicle_count", "bucket_day"
+    )
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
