@@ -92,7 +92,7 @@ def fit_language_filter(labelled: DataFrame) -> LanguageFilter:
     """
     known = labelled.filter(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", "lang")
     count = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    languages = sorted(count)
+    languages = sorted(count, key=lambda lang: (-count[lang], lang))
     if not languages:
         return LanguageFilter([], np.zeros((1, SLOTS), np.uint64), np.zeros(0))
     limit = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, SAMPLE_DOCUMENTS / count[lang]))])
@@ -116,7 +116,7 @@ def identify_language(documents: DataFrame, model: LanguageFilter) -> DataFrame:
     """doc_id, lang_pred and score (0 to 1) of every document from its text alone.
 
     A text that is null or has no letter, and any text under a model without languages, is
-    und with score 0.  Ties go to the first language in alphabetical order.
+    und with score 0.  Ties, as of very short texts, go to the more common language.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 

@@ -60,10 +60,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def severity_model(spark: SparkSession, documents: DataFrame, data_dir: str) -> toxicity.SeverityModel:
-    """Grade 1 is a toxic text, grade 2 a toxic text that was also labelled as worthless."""
-    labels = read(spark, data_dir, "labels")
-    grade = F.when(F.col("toxic") == 0, 0).when(F.col("toxic") == 1, F.when(F.col("quality") == 0, 2).otherwise(1))
-    return toxicity.fit_severity(documents, labels.select("doc_id", grade.alias("grade")))
+    """The labels only say whether a text is toxic; its words say how much."""
+    labels = read(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("grade"))
+    return toxicity.fit_severity(documents, labels, graded=False)
 
 
 def document_severity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,9 +21,9 @@ from jamcast.llm.words import NOT_ALPHANUMERIC, lower, map_texts, slices, split,
 SAMPLE_DOCUMENTS = 20_000
 MAX_FEATURES = 2000
 # A word is a feature if toxic texts use it more often than chance by this many deviations.
-LEAST_DEVIATIONS = 5.0
-RIDGE = 0.02
-REJECT_CHANCE = 0.5
+LEAST_DEVIATIONS = 6.0
+RIDGE = 0.001
+REJECT_CHANCE = 0.3
 
 
 def term_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -89,16 +89,27 @@ def fit_ordinal(rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, n_fea
     return theta[:n_features], theta[n_features] + np.concatenate([[0.0], np.cumsum(np.exp(theta[n_features + 1:]))])
 
 
-def fit_severity(documents: DataFrame, grades: DataFrame) -> SeverityModel:
+def graded_by_features(grades: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Grades for labels that only tell toxic from clean texts.
+
+    A toxic text has grade 1 with up to one of the words that mark toxic texts, grade 2 with
+    up to three and grade 3 with more.
+    """
+    marks = np.bincount(rows, minlength=len(grades))
+    return np.where(grades > 0, 1 + (marks > 1) + (marks > 3), 0)
+
+
+def fit_severity(documents: DataFrame, grades: DataFrame, graded: bool = True) -> SeverityModel:
     """Fit on a bounded sample of the graded documents.
 
-    grades: doc_id and grade, an integer from 0 (clean) up.  Null grades are ignored.
+    grades: doc_id and grade, an integer from 0 (clean) up; with graded=False it is 0 or 1
+    only, and graded_by_features tells how bad a toxic text is.  Null grades are ignored.
     Without a document above grade 0 the model rejects nothing.
     """
-    graded = grades.filter(F.col("grade").isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("grade").cast("long").alias("grade"))
-    share = min(1.0, SAMPLE_DOCUMENTS / max(1, graded.count()))
+    labelled = grades.filter(F.col("grade").isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("grade").cast("long").alias("grade"))
+    share = min(1.0, SAMPLE_DOCUMENTS / max(1, labelled.count()))
     chance = F.pmod(F.xxhash64("doc_id", F.lit("severity")), F.lit(1 << 20)) / float(1 << 20)
-    sample = documents.select("doc_id", "text").join(F.broadcast(graded.filter(chance < share)), "doc_id")
+    sample = documents.select("doc_id", "text").join(F.broadcast(labelled.filter(chance < share)), "doc_id")
 
     def distinct_terms(batch: pa.RecordBatch) -> pa.RecordBatch:
         terms, owner = term_hashes(batch.column("text"))
@@ -131,9 +142,9 @@ def fit_severity(documents: DataFrame, grades: DataFrame) -> SeverityModel:
     finally:
         texts.unpersist()
     ids = grade.column("doc_id").to_numpy()
-    weights, thresholds = fit_ordinal(
-        np.searchsorted(ids, pairs.column("doc_id").to_numpy()), np.searchsorted(features, pairs.column("term").to_numpy()),
-        grade.column("grade").to_numpy().astype(np.int64), len(features))
+    rows, columns = np.searchsorted(ids, pairs.column("doc_id").to_numpy()), np.searchsorted(features, pairs.column("term").to_numpy())
+    target = grade.column("grade").to_numpy()
+    weights, thresholds = fit_ordinal(rows, columns, target if graded else graded_by_features(target, rows), len(features))
     return SeverityModel(features, weights, thresholds)
 
 
