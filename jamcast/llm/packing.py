@@ -9,7 +9,10 @@ into random groups that are packed independently, so no task needs the whole cor
 from __future__ import annotations
 
 import os
+import re
+import string
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,16 +27,17 @@ CAPACITY = 4096
 END_OF_DOCUMENT = 2
 GROUP_PIECES = 8192
 # Words whose ids a worker remembers; beyond that it starts afresh.
-REMEMBERED_WORDS = 400_000
-_PROBE = ["token", "Thndatrewh", "élèveÉtioné", "Straßenbahn", "ñandúción"]
+REMEMBERED_WORDS = 1_000_000
+_PROBE = ["token", "Thndatrewh,", "élèveÉtioné.", "Straßenbahn###", "ñandúción!?'"]
 
 
 class WordTokenizer:
     """Ids of whole texts from a tokenizers file, remembered word by word.
 
-    Most tokens of a corpus repeat, and the tokenizer drops white space, so a text's ids
-    are those of its words.  Both this and the shortcut for plain Latin words are checked
-    against the tokenizer when it is loaded; otherwise whole texts are encoded.
+    Most words of a corpus repeat, and the tokenizer drops white space, so a text's ids are
+    those of its words.  A word of plain Latin letters, with or without punctuation behind
+    it, is looked up in the tokenizer's model directly.  Both shortcuts are checked against
+    the tokenizer when it is loaded; otherwise whole texts are encoded.
     """
 
     def __init__(self, path: str):
@@ -43,41 +47,45 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[bytes, bytes] = {}
+        self.letters: dict[str, bytes] = {}
         self.spelling: dict[int, str] = {}
-        joined = self._encode([" ".join(_PROBE), " \n"])
-        self.by_word = joined == [b"".join(self._encode(_PROBE)), b""]
+        self.plain = re.compile(r"(?!)")
+        self.by_word = self._encode([" ".join(_PROBE), " \n"]) == [b"".join(self._encode(_PROBE)), b""]
         if self.by_word and self.tokenizer.normalizer and self.tokenizer.pre_tokenizer:
             for letter in filter(str.isalpha, map(chr, range(0x250))):
                 parts = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(letter))
                 if len(parts) == 1:
                     self.spelling[ord(letter)] = parts[0][0]
-            if [self._letters(word) for word in _PROBE] != self._encode(_PROBE) or self._encode(["ab,"]) != [self._letters("ab") + self._encode([","])[0]]:
-                self.spelling = {}
+            self.plain = re.compile(f"([{''.join(map(chr, self.spelling))}]+)([{re.escape(string.punctuation)}]*)")
+            if [self._plain_word(*self.plain.fullmatch(word).groups()) for word in _PROBE] != self._encode(_PROBE):
+                self.plain = re.compile(r"(?!)")
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _letters(self, word: str) -> bytes:
-        return np.array([t.id for t in self.tokenizer.model.tokenize(word.translate(self.spelling))], "<u4").tobytes()
+    def _plain_word(self, core: str, tail: str) -> bytes:
+        spelled = core.translate(self.spelling)
+        if spelled not in self.letters:
+            self.letters[spelled] = array("I", [t.id for t in self.tokenizer.model.tokenize(spelled)]).tobytes()
+        if tail and tail not in self.letters:
+            self.letters[tail] = self._encode([tail])[0]
+        return self.letters[spelled] + self.letters[tail] if tail else self.letters[spelled]
 
     def _learn(self, words: list[bytes]) -> None:
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
+            self.letters.clear()
         rest = []
-        for word in {w for w in words if w not in self.known}:
+        for word in set(words).difference(self.known):
             text = word.decode()
-            core = text.rstrip(",.!?;:") if self.spelling else ""
-            if core and core.isalpha() and all(ord(c) in self.spelling for c in set(core)):
-                tail = text[len(core):].encode()
-                if tail not in self.known:
-                    self.known[tail] = self._encode([tail.decode()])[0] if tail else b""
-                self.known[word] = self._letters(core) + self.known[tail]
+            if match := self.plain.fullmatch(text):
+                self.known[word] = self._plain_word(*match.groups())
             else:
-                rest.append(word)
-        self.known.update(zip(rest, self._encode([w.decode() for w in rest]), strict=True))
+                rest.append(text)
+        self.known.update(zip(map(str.encode, rest), self._encode(rest), strict=True))
 
     def encode(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
+        """The ids as unsigned 32-bit integers, little-endian as the workers are."""
         if not self.by_word:
             return self._encode([text])[0]
         words = text.encode().split()
