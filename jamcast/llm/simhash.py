@@ -95,8 +95,10 @@ def near_links(prints: DataFrame, components: DataFrame) -> DataFrame:
     """
     sizes = components.groupBy("component").agg(F.count("*").alias("size"))
     known = components.join(sizes, "component").withColumnRenamed("node", "print")
+    # A fingerprint becomes some fifty rows, so even a small table is spread over all tasks first.
+    partitions = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     nodes = settled(prints.join(known, "print", "left").select(
-        "print", F.coalesce("component", "print").alias("component"), F.coalesce("size", F.lit(1)).alias("size")))
+        "print", F.coalesce("component", "print").alias("component"), F.coalesce("size", F.lit(1)).alias("size")).repartition(partitions, "print"))
     members = nodes.select("print", "component", "size", F.explode(_cells(F.col("print"))).alias("cell")).filter("cell IS NOT NULL")
     largest = members.groupBy("cell").agg(F.max(F.struct("size", "component")).alias("top"), F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
     shared = members.join(largest.select("cell", F.col("top.component").alias("top")), "cell")
