@@ -26,7 +26,10 @@ _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _INTEGER_TEXT = r"^-?[0-9]+\z"
 _EVENT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z\z"
 _OBJECT_START = r"^[ \t\n\r]*\{"
-MONITOR_FIELD, SPEED_FIELD, TIME_FIELD = (f"$.{f.name}" for f in SPEED_PAYLOAD.fields)
+# The parser stops after the first JSON value, so a payload is parsed as the first element of an
+# array that ends in this mark; text behind the payload's value then leaves no mark in place two.
+_END = "<end of payload>"
+MONITOR_FIELD, SPEED_FIELD, TIME_FIELD = (f"$[0].{f.name}" for f in SPEED_PAYLOAD.fields)
 
 # The units' three exact message shapes.  A payload that matches one in full is provably a
 # JSON object whose monitorId is a non-empty string, whose speed is a digit string or a
@@ -83,7 +86,7 @@ def parsed_fields(raw: DataFrame) -> DataFrame:
             .when(F.col("_shape") == 3, F.regexp_extract(payload, NEW_SHAPE_TIME_FIRST, 2)),
             "_f_t": F.when(F.col("_shape") == 2, F.regexp_extract(payload, NEW_SHAPE, 3))
             .when(F.col("_shape") == 3, F.regexp_extract(payload, NEW_SHAPE_TIME_FIRST, 1)),
-            "_v": F.when(F.col("_shape").isNull(), F.try_parse_json(payload)),
+            "_v": F.when(F.col("_shape").isNull(), F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{_END}"]')))),
         },
     )
     keep_fast = keep + ["_shape", "_f_m", "_f_s", "_f_t"]
@@ -96,7 +99,7 @@ def parsed_fields(raw: DataFrame) -> DataFrame:
         with_v,
         keep,
         {
-            "_parsed": fast | jv.isNotNull(),
+            "_parsed": fast | F.coalesce(F.try_variant_get(jv, "$[1]", "string") == _END, F.lit(False)),
             "_is_object": fast | F.coalesce(F.regexp_like(F.col("payload"), F.lit(_OBJECT_START)), F.lit(False)),
             "_m_type": F.when(fast, F.lit("STRING")).otherwise(F.schema_of_variant(m_val)),
             "_m_text": F.when(fast, F.col("_f_m")).otherwise(F.try_variant_get(jv, MONITOR_FIELD, "string")),

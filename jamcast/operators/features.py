@@ -23,12 +23,11 @@ Neither uses a dense monitor-by-time grid, a range join or a pivot on ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jamcast.functions.speed import FREE_FLOW_SPEED, speed_class
 from jamcast.operators.buckets import bucket_averages
-from jamcast.operators.common import broadcast_if_small, broadcast_when, dimension_check
 
 DEFAULT_LAGS = 3
 SAMPLE_COLUMNS = ["monitor_id", "bucket_ts", "features", "speed_class"]
@@ -55,44 +54,19 @@ def _slot(lags, k, n, pos):
     return (lags - k) * n + pos
 
 
-# Layouts up to this many slots are assembled with one aggregate column per slot, which
-# stays inside whole-stage codegen; wider ones fall back to a slot map.
-MAX_UNROLLED_SLOTS = 64
+def _observed_slots() -> Column:
+    """The observed (slot, average) pairs of one anchor as a map; a slot has at most one value."""
+    return F.map_from_entries(F.collect_list(F.when(F.col("slot").isNotNull(), F.struct("slot", "avg_speed")))).alias("_slots")
 
 
-def _slot_aggregates(width: int) -> list:
-    """Aggregates that collect the observed slot values of one anchor.
-
-    Each (anchor, slot) has at most one contribution, so max() just picks it; partial
-    aggregation combines contributions map-side before the shuffle.
-    """
-    if width <= MAX_UNROLLED_SLOTS:
-        return [F.max(F.when(F.col("slot") == j, F.col("avg_speed"))).alias(f"_s{j}") for j in range(width)]
-    return [F.map_from_entries(F.collect_list(F.when(F.col("slot").isNotNull(), F.struct("slot", "avg_speed")))).alias("_slots")]
-
-
-def _assemble(grouped: DataFrame, params: DataFrame, width: int, small: bool) -> DataFrame:
-    """Dense vector per anchor, gaps filled with the owner's default speed.
-
-    params has at most as many rows as the checked layout, so `small` carries over.
-    """
-    p = broadcast_when(params, small)
-    size = F.col("lags") * F.col("n_neighbors")
-    joined = grouped.join(p, "owner_id")
-    if width <= MAX_UNROLLED_SLOTS:
-        slots = [F.col(f"_s{j}") for j in range(width)]
-        vec = F.slice(F.array(*[F.coalesce(c, F.col("default_speed")) for c in slots]), 1, size) if width else F.array().cast("array<double>")
-        observed = sum((c.isNotNull().cast("long") for c in slots), F.lit(0).cast("long"))
-        return joined.withColumn("features", vec).withColumn("observed_slots", observed).drop(
-            *[f"_s{j}" for j in range(width)]
-        )
+def _assemble(grouped: DataFrame, params: DataFrame) -> DataFrame:
+    """Dense vector per anchor, gaps filled with the owner's default speed."""
     vec = F.transform(
-        F.sequence(F.lit(0), size - 1),
+        F.sequence(F.lit(0), F.col("lags") * F.col("n_neighbors") - 1),
         lambda i: F.coalesce(F.try_element_at(F.col("_slots"), i), F.col("default_speed")),
     )
-    return joined.withColumn("features", vec).withColumn(
-        "observed_slots", F.coalesce(F.size(F.col("_slots")), F.lit(0)).cast("long")
-    ).drop("_slots")
+    observed = F.coalesce(F.size(F.col("_slots")), F.lit(0)).cast("long")
+    return grouped.join(params, "owner_id").withColumns({"features": vec, "observed_slots": observed}).drop("_slots")
 
 
 def forward_features(avgs: DataFrame, layout: DataFrame, label_owners: DataFrame, bucket_seconds: int = 60) -> DataFrame:
@@ -116,11 +90,9 @@ def forward_features(avgs: DataFrame, layout: DataFrame, label_owners: DataFrame
             F.lit(True).alias("is_label"),
         )
     )
-    small, width = dimension_check(roles, F.col("lags") * F.col("n_neighbors"))
-    r = broadcast_when(roles, small)
     k = F.explode(F.sequence(F.when(F.col("is_label"), 0).otherwise(1), F.col("lags"))).alias("k")
     fanned = (
-        avgs.join(r, avgs["monitor_id"] == r["role_monitor"])
+        avgs.join(roles, avgs["monitor_id"] == roles["role_monitor"])
         .select("owner_id", "pos", "n_neighbors", "lags", "is_label", "bucket_ts", "avg_speed", k)
         .select(
             "owner_id",
@@ -132,10 +104,10 @@ def forward_features(avgs: DataFrame, layout: DataFrame, label_owners: DataFrame
     )
     grouped = (
         fanned.groupBy("owner_id", "anchor_ts")
-        .agg(F.max("label_avg").alias("label_avg"), *_slot_aggregates(width))
+        .agg(F.max("label_avg").alias("label_avg"), _observed_slots())
         .where(F.col("label_avg").isNotNull())
     )
-    return _assemble(grouped, owner_params(layout), width, small).select(
+    return _assemble(grouped, owner_params(layout)).select(
         "owner_id", "anchor_ts", "label_avg", "features", "observed_slots", "n_neighbors", "lags"
     )
 
@@ -146,12 +118,10 @@ def anchored_features(anchors: DataFrame, layout: DataFrame, avgs: DataFrame, bu
     Every anchor whose owner has a layout gets a row, even with no data at all.
     Returns (owner_id, anchor_ts, features, observed_slots, n_neighbors, lags).
     """
-    small, width = dimension_check(layout, F.col("lags") * F.col("n_neighbors"))
-    lay = broadcast_when(layout, small)
     k = F.explode(F.sequence(F.lit(1), F.col("lags"))).alias("k")
     lookups = (
         anchors.select("owner_id", "anchor_ts")
-        .join(lay, "owner_id")
+        .join(layout, "owner_id")
         .select("owner_id", "anchor_ts", "neighbor_id", "pos", "n_neighbors", "lags", k)
         .select(
             "owner_id",
@@ -162,9 +132,9 @@ def anchored_features(anchors: DataFrame, layout: DataFrame, avgs: DataFrame, bu
         )
     )
     found = lookups.join(avgs, ["monitor_id", "bucket_ts"], "inner")
-    grouped = found.groupBy("owner_id", "anchor_ts").agg(*_slot_aggregates(width))
+    grouped = found.groupBy("owner_id", "anchor_ts").agg(_observed_slots())
     with_all = anchors.select("owner_id", "anchor_ts").join(grouped, ["owner_id", "anchor_ts"], "left")
-    return _assemble(with_all, owner_params(layout), width, small).select(
+    return _assemble(with_all, owner_params(layout)).select(
         "owner_id", "anchor_ts", "features", "observed_slots", "n_neighbors", "lags"
     )
 
@@ -176,7 +146,7 @@ def target_owners(neighbors: DataFrame) -> DataFrame:
 
 def target_labels(avgs: DataFrame, targets: DataFrame) -> DataFrame:
     """(owner_id, anchor_ts, label_avg): each valid target's own buckets."""
-    t = broadcast_if_small(targets.select(F.col("target_id").alias("monitor_id")).distinct())
+    t = targets.select(F.col("target_id").alias("monitor_id")).distinct()
     return avgs.join(t, "monitor_id").select(
         F.col("monitor_id").alias("owner_id"), F.col("bucket_ts").alias("anchor_ts"), F.col("avg_speed").alias("label_avg")
     )
@@ -213,16 +183,6 @@ def lookback_filter(samples: DataFrame, as_of, lookback_minutes: int = 60, lags:
     return samples.where((F.col(ts_col) >= start) & (F.col(ts_col) <= F.lit(as_of).cast("timestamp")))
 
 
-def bucket_window(buckets: DataFrame, start, end) -> DataFrame:
-    """Buckets with bucket_ts in [start, end]; the day predicate lets a day-partitioned table prune folders."""
-    s = F.lit(start).cast("timestamp")
-    e = F.lit(end).cast("timestamp")
-    return buckets.where(
-        (F.col("bucket_day") >= F.to_date(s)) & (F.col("bucket_day") <= F.to_date(e))
-        & (F.col("bucket_ts") >= s) & (F.col("bucket_ts") <= e)
-    )
-
-
 def training_samples(buckets: DataFrame, neighbors: DataFrame, as_of, lookback_minutes: int = 60,
                      lags: int = DEFAULT_LAGS, default_speed: float = FREE_FLOW_SPEED) -> DataFrame:
     """History samples over the lookback before as_of.  Only buckets from as_of - lookback are read."""
@@ -250,7 +210,7 @@ def lag_slots(buckets: DataFrame, neighbors: DataFrame, lags: int = DEFAULT_LAGS
         F.pmod(F.col("slot"), F.col("n_neighbors")).cast("int").alias("pos"),
         F.when(~F.isnan("value"), F.col("value")).alias("avg_speed"),
     )
-    names = broadcast_if_small(neighbors.select(F.col("target_id").alias("monitor_id"), "pos", "neighbor_id"))
+    names = neighbors.select(F.col("target_id").alias("monitor_id"), "pos", "neighbor_id")
     return long_form.join(names, ["monitor_id", "pos"]).select(
         "monitor_id", "bucket_ts", "lag_minutes", "pos", "neighbor_id", "avg_speed"
     )
@@ -273,7 +233,7 @@ def feature_coverage(buckets: DataFrame, neighbors: DataFrame, lags: int = DEFAU
 def neighbor_series(buckets: DataFrame, neighbors: DataFrame) -> DataFrame:
     """Each valid target's neighbours' bucket series, with the neighbour's list position."""
     avgs = bucket_averages(buckets)
-    lay = broadcast_if_small(neighbors.select("target_id", "pos", "neighbor_id"))
+    lay = neighbors.select("target_id", "pos", "neighbor_id")
     return avgs.join(lay, avgs["monitor_id"] == lay["neighbor_id"]).select(
         "target_id", "pos", "neighbor_id", "bucket_ts", "avg_speed"
     )
@@ -340,7 +300,7 @@ def class_transition_counts(labels: DataFrame, bucket_seconds: int = 60) -> Data
 
 def corridor_minute_speed(buckets: DataFrame, neighbors: DataFrame) -> DataFrame:
     """Traffic per valid target and bucket over every listed monitor that has a bucket."""
-    lay = broadcast_if_small(neighbors.select("target_id", "neighbor_id"))
+    lay = neighbors.select("target_id", "neighbor_id")
     b = buckets.where(F.col("vehicle_count") > 0).select("monitor_id", "bucket_ts", "speed_sum", "vehicle_count")
     return (
         b.join(lay, b["monitor_id"] == lay["neighbor_id"])

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from jamcast.functions.speed import is_clear
 from jamcast.operators.buckets import bucket_averages
-from jamcast.operators.common import broadcast_if_small, broadcast_when, dimension_check
 from jamcast.operators.features import anchored_features
 from jamcast.operators.models import model_layout, score_vectors, usable_registry
 
@@ -24,7 +23,7 @@ def predict(buckets: DataFrame, runs: DataFrame, anchors: DataFrame, min_accurac
     """
     registry = usable_registry(runs, min_accuracy)
     keys = anchors.select("monitor_id", "target_ts").distinct()
-    reg = broadcast_if_small(registry.select("monitor_id", "model_version"))
+    reg = registry.select("monitor_id", "model_version")
     with_model = keys.join(reg, "monitor_id", "left")
     vectors = anchored_features(
         keys.select(F.col("monitor_id").alias("owner_id"), F.col("target_ts").alias("anchor_ts")),
@@ -87,11 +86,10 @@ def next_minute_anchors(buckets: DataFrame, registry: DataFrame, bucket_seconds:
     layout = registry.select(
         F.col("monitor_id").alias("owner_id"), F.explode("neighbor_ids").alias("neighbor_id"), F.col("lags")
     ).where(F.col("neighbor_id").isNotNull() & (F.col("lags") >= 1))
-    small, _ = dimension_check(layout)
     k = F.explode(F.sequence(F.lit(1), F.col("lags"))).alias("k")
     return (
         buckets.select("monitor_id", "bucket_ts")
-        .join(broadcast_when(layout, small), F.col("monitor_id") == F.col("neighbor_id"))
+        .join(layout, F.col("monitor_id") == F.col("neighbor_id"))
         .select("owner_id", "bucket_ts", k)
         .select(
             F.col("owner_id").alias("monitor_id"),
@@ -99,9 +97,3 @@ def next_minute_anchors(buckets: DataFrame, registry: DataFrame, bucket_seconds:
         )
         .distinct()
     )
-
-
-def next_minute_forecasts(buckets: DataFrame, runs: DataFrame, min_accuracy: float = 0.0) -> DataFrame:
-    """Batch form of the streaming forecasts: every minute any input of a registered model is observed."""
-    registry = usable_registry(runs, min_accuracy)
-    return predict(buckets, runs, next_minute_anchors(buckets, registry), min_accuracy)

@@ -23,7 +23,6 @@ from pyspark.sql.types import (
 )
 
 from jamcast.functions.speed import speed_class
-from jamcast.operators.common import broadcast_when, dimension_check
 
 NUM_CLASSES = 11
 BUCKET_SECONDS = 60
@@ -90,12 +89,11 @@ def model_run_issues(runs: DataFrame) -> DataFrame:
 
 
 def usable_registry(runs: DataFrame, min_accuracy: float = 0.0) -> DataFrame:
-    """Registered model rows plus `usable` (the layout can score a vector).
+    """Registered model rows plus `usable` (the layout can score a vector), one row per monitor.
 
-    One row per monitor; it is kept in memory because a job reads it several times
-    (size checks, layout, scoring).
+    Never cached: Spark would go on serving the cached rows after another job registered a model.
     """
-    return registered_runs(runs, min_accuracy).withColumn("usable", run_issue().isNull()).persist()
+    return registered_runs(runs, min_accuracy).withColumn("usable", run_issue().isNull())
 
 
 def model_layout(registry: DataFrame) -> DataFrame:
@@ -146,10 +144,7 @@ def stale_model_layouts(runs: DataFrame, links: DataFrame, min_accuracy: float =
 
 
 def predicted_class(features: Column, weights: Column, intercepts: Column, tolerance: float = TIE_TOLERANCE) -> Column:
-    """argmax over classes of [0, w_c . x + b_c]; the lowest class wins margins within tolerance.
-
-    Generic form with array lambdas, for layouts of any width.
-    """
+    """argmax over classes of [0, w_c . x + b_c]; the lowest class wins margins within tolerance."""
     dots = F.transform(
         weights,
         lambda row: F.aggregate(F.zip_with(row, features, lambda w, x: w * x), F.lit(0.0), lambda acc, y: acc + y),
@@ -160,35 +155,14 @@ def predicted_class(features: Column, weights: Column, intercepts: Column, toler
     return F.when(pos > 0, (pos - 1).cast("int"))
 
 
-def with_predicted_class(df: DataFrame, features: str, weights: str, intercepts: str, width: int | None,
-                         out: str = "predicted_class", num_classes: int = NUM_CLASSES,
-                         tolerance: float = TIE_TOLERANCE) -> DataFrame:
-    """Add argmax over classes of [0, w_c . x + b_c] (lowest class on ties within tolerance).
+def with_predicted_class(df: DataFrame, features: str, weights: str, intercepts: str, out: str = "predicted_class") -> DataFrame:
+    """Add the predicted class as a column that is computed once per row.
 
-    For vectors of at most `width` slots every product is spelled out and computed in
-    stages (vector elements, margins, best margin, choice), so each value is computed once
-    and the whole thing compiles into whole-stage code; wider or unknown layouts use the
-    lambda form.  Vectors shorter than `width` contribute nothing past their end.
+    The class leaves through a one-row generator: a later filter on it cannot be pushed down
+    into (and multiplied through) the margin expressions.
     """
-    from jamcast.operators.features import MAX_UNROLLED_SLOTS
-
-    if width is None or width > MAX_UNROLLED_SLOTS:
-        return df.withColumn(out, predicted_class(F.col(features), F.col(weights), F.col(intercepts), tolerance))
-    keep = [f"`{c}`" for c in df.columns]
-    xs = [f"_x{j}" for j in range(width)]
-    # Built as SQL text: one call per stage instead of a JVM round trip per term.
-    staged = df.selectExpr(*keep, *[f"try_element_at(`{features}`, {j + 1}) AS {x}" for j, x in enumerate(xs)])
-    margins = ["0D AS _m0"]
-    for c in range(1, num_classes):
-        terms = [f"coalesce(try_element_at(try_element_at(`{weights}`, {c}), {j + 1}) * {x}, 0D)" for j, x in enumerate(xs)]
-        margins.append(f"({' + '.join(terms) or '0D'} + try_element_at(`{intercepts}`, {c})) AS _m{c}")
-    ms = [f"_m{c}" for c in range(num_classes)]
-    staged = staged.selectExpr(*keep, *margins)
-    staged = staged.selectExpr(*keep, *ms, f"greatest({', '.join(ms)}) AS _best")
-    cases = " ".join(f"WHEN _m{c} >= _best - {tolerance!r} THEN {c}" for c in range(num_classes))
-    # The class leaves through a one-row generator: a later filter on it cannot be pushed
-    # down into (and multiplied through) the margin expressions.
-    return staged.selectExpr(*keep, f"inline(array(named_struct('{out}', CAST(CASE {cases} END AS INT))))")
+    chosen = predicted_class(F.col(features), F.col(weights), F.col(intercepts))
+    return df.select("*", F.inline(F.array(F.struct(chosen.alias(out)))))
 
 
 def score_vectors(vectors: DataFrame, registry: DataFrame) -> DataFrame:
@@ -196,11 +170,8 @@ def score_vectors(vectors: DataFrame, registry: DataFrame) -> DataFrame:
     models = registry.where(F.col("usable")).select(
         F.col("monitor_id").alias("owner_id"), "model_version", "weights", "intercepts"
     )
-    small, width = dimension_check(
-        registry.where(F.col("usable")), F.col("lags") * F.size("neighbor_ids")
-    )
-    joined = vectors.join(broadcast_when(models, small), "owner_id")
-    return with_predicted_class(joined, "features", "weights", "intercepts", width).drop("weights", "intercepts")
+    joined = vectors.join(models, "owner_id")
+    return with_predicted_class(joined, "features", "weights", "intercepts").drop("weights", "intercepts")
 
 
 def score_samples(buckets: DataFrame, runs: DataFrame, min_accuracy: float = 0.0, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
@@ -366,13 +337,10 @@ def fit_models(train_rows: DataFrame, num_classes: int = NUM_CLASSES, fit_interc
     return rows.groupBy(*keys).applyInPandas(fit_group, schema)
 
 
-def evaluate(test_vectors: DataFrame, fitted: DataFrame, keys: list[str], width: int | None = None) -> DataFrame:
-    """Right predictions per fitted model on its test rows: (keys, n_test, correct).
-
-    width, when known (the widest feature vector), lets scoring use the unrolled form.
-    """
+def evaluate(test_vectors: DataFrame, fitted: DataFrame, keys: list[str]) -> DataFrame:
+    """Right predictions per fitted model on its test rows: (keys, n_test, correct)."""
     joined = test_vectors.join(fitted.select(*keys, "weights", "intercepts"), keys)
-    scored = with_predicted_class(joined, "features", "weights", "intercepts", width)
+    scored = with_predicted_class(joined, "features", "weights", "intercepts")
     return scored.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_test"),
         F.count(F.when(F.col("predicted_class") == F.col("speed_class"), 1)).alias("correct"),

@@ -52,12 +52,12 @@ def ingest_messages(raw: DataFrame, store_dir: str) -> dict[str, str]:
     """Batch ingest into a store folder: one parse and one dedup shuffle for all outputs.
 
     1. Every distinct message is classified once and written to `messages` partitioned by
-       arrival_day and outcome; rejected messages keep their payload (the quarantine),
-       valid ones keep only the typed fields.
-    2. Minute buckets are aggregated from the valid partition and written to
+       arrival_day; rejected messages keep their payload (the quarantine), valid ones keep
+       only the typed fields.
+    2. Minute buckets are aggregated from all valid messages and written to
        `speed_buckets` partitioned by bucket_day.
-    Both writes replace only the partitions they produce, so re-running a day replaces
-    that day's rows and never adds to them.
+    Re-running an arrival day replaces all its messages, whatever their outcome was before,
+    and never adds to them.
     """
     classified = D.classified_messages(raw, keep_payload="rejects")
     staged = classified.select(
@@ -73,7 +73,7 @@ def ingest_messages(raw: DataFrame, store_dir: str) -> dict[str, str]:
     )
     messages_path = f"{store_dir}/messages"
     buckets_path = f"{store_dir}/speed_buckets"
-    store.overwrite_partitions(staged, messages_path, ["arrival_day", "outcome"])
+    store.overwrite_partitions(staged, messages_path, ["arrival_day"])
     spark = raw.sparkSession
     valid = spark.read.parquet(messages_path).where(F.col("outcome") == VALID)
     store.overwrite_partitions(B.speed_buckets(valid, 60), buckets_path, ["bucket_day"])
@@ -124,12 +124,12 @@ def sliding_window_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def reference_window_buckets(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Last non-empty 20 s / 10 s window ending in each minute, per monitor.
 
-    Upserted into a bucket table partitioned by day (a re-run replaces those days) and read back.
+    Upserted into a bucket table partitioned by day and read back; a re-run replaces its own minutes.
     """
     path = f"{store_dir or run_folder(spark, 'window-buckets')}/window_buckets"
     buckets = B.last_window_per_minute(B.sliding_windows(readings(spark, data_dir), 20, 10))
-    store.overwrite_partitions(buckets, path, ["bucket_day"])
-    return spark.read.parquet(path).select(
+    store.upsert(buckets, path, ["bucket_day"])
+    return store.read_upserted(spark, path, ["bucket_day", "monitor_id", "bucket_ts"]).select(
         "monitor_id", "bucket_ts", "window_end", "speed_sum", "vehicle_count", "bucket_day"
     )
 

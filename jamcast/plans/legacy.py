@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jamcast.operators import legacy as LG
 from jamcast.plans import defaults
@@ -28,11 +29,15 @@ def legacy_bucket_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_legacy_buckets(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Merge legacy and message buckets into one day-partitioned history and read it back."""
+    """Merge legacy and message buckets into one day-partitioned history and read it back.
+
+    Minutes that this input lacks stay as stored; values from messages win over legacy ones.
+    """
     path = f"{store_dir or run_folder(spark, 'merge')}/bucket_history"
     merged = LG.merge_buckets(minute_buckets(spark, data_dir), LG.unpack_legacy_buckets(legacy_buckets(spark, data_dir)))
-    store.overwrite_partitions(merged, path, ["bucket_day"])
-    return spark.read.parquet(path).select(
+    store.upsert(merged, path, ["bucket_day"])
+    history = store.read_upserted(spark, path, ["bucket_day", "monitor_id", "bucket_ts"], F.col("origin") == "messages")
+    return history.select(
         "monitor_id", "bucket_ts", "speed_sum", "vehicle_count", "bucket_day", "origin"
     )
 

@@ -15,7 +15,7 @@ from jamcast.plans import defaults
 from jamcast.plans.features import history_samples, neighbors
 from jamcast.plans.features import HISTORY_SAMPLES_SQL, TRAINING_SAMPLES_SQL
 from jamcast.plans.ingest import MINUTE_BUCKETS_CTE, minute_buckets
-from jamcast.session import run_folder
+from jamcast.session import run_folder, settled
 from jamcast.sources import store
 from jamcast.sources.tables import model_runs, monitor_links
 
@@ -73,11 +73,10 @@ def fit_and_evaluate(split: DataFrame, valid_lists: DataFrame, trained_at: dt.da
     Returns (models, evaluations).  models has the stored model-row layout plus n_test and
     accuracy; evaluations has one row per fitted model with `accepted`.
     """
-    split = split.persist()
-    fitted = M.fit_models(split.where(F.col("in_train")), M.NUM_CLASSES, fit_intercept, reg_param)
+    split = settled(split)
+    fitted = settled(M.fit_models(split.where(F.col("in_train")), M.NUM_CLASSES, fit_intercept, reg_param))
     test = split.where(~F.col("in_train")).select("monitor_id", "features", "speed_class")
-    width = lags * int(valid_lists.agg(F.max(F.size("neighbor_ids"))).first()[0] or 0)
-    scores = M.evaluate(test, fitted, ["monitor_id"], width)
+    scores = M.evaluate(test, fitted, ["monitor_id"])
     ts = F.lit(trained_at).cast("timestamp")
     lists = valid_lists.select(F.col("target_id").alias("monitor_id"), "neighbor_ids")
     models = (
@@ -143,7 +142,6 @@ def train_and_register(spark: SparkSession, buckets: DataFrame, links: DataFrame
         split, NB.valid_targets(links), trained_at, min_accuracy=min_accuracy,
         fit_intercept=fit_intercept, reg_param=reg_param,
     )
-    models = models.persist()
     runs_path = f"{store_dir}/model_runs"
     eval_path = f"{store_dir}/evaluations"
     history.write.mode("ignore").parquet(runs_path)
@@ -153,7 +151,9 @@ def train_and_register(spark: SparkSession, buckets: DataFrame, links: DataFrame
     accepted = models.where(M.accepted(F.col("accuracy"), min_accuracy)).withColumn(
         "run_id", F.xxhash64("model_version")
     )
-    store.append(accepted.select(*history.columns), runs_path)
+    # A repeated run finds its models in the history and adds nothing.
+    stored = settled(spark.read.parquet(runs_path).select("run_id"))
+    store.append(accepted.join(stored, "run_id", "left_anti").select(*history.columns), runs_path)
     return (
         spark.read.parquet(eval_path)
         .where(F.col("trained_at") == F.lit(trained_at).cast("timestamp"))

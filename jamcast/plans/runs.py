@@ -15,7 +15,7 @@ from jamcast.plans.features import neighbors
 from jamcast.plans.forecasts import run_predictions
 from jamcast.plans.ingest import ingest_messages, minute_buckets
 from jamcast.plans.models import train_and_register
-from jamcast.session import run_folder
+from jamcast.session import run_folder, settled
 from jamcast.sources import store
 from jamcast.sources.tables import forecast_requests, model_runs, monitor_links, sensor_messages
 
@@ -30,14 +30,14 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, fit_intercept: boo
     """
     nb = neighbors(spark, data_dir)
     samples = FT.history_samples(minute_buckets(spark, data_dir), nb)
-    hourly = samples.withColumn("hour", F.date_trunc("hour", "bucket_ts")).persist()
+    hourly = samples.withColumn("hour", F.date_trunc("hour", "bucket_ts"))
+    hourly = settled(hourly)
     train = hourly.withColumnRenamed("hour", "train_hour")
-    fitted = M.fit_models(train, M.NUM_CLASSES, fit_intercept, reg_param, group_cols=("monitor_id", "train_hour"))
+    fitted = settled(M.fit_models(train, M.NUM_CLASSES, fit_intercept, reg_param, group_cols=("monitor_id", "train_hour")))
     test = hourly.select(
         "monitor_id", F.timestamp_add("HOUR", F.lit(-1), F.col("hour")).alias("train_hour"), "features", "speed_class"
     )
-    width = FT.DEFAULT_LAGS * int(nb.agg(F.max("n_neighbors")).first()[0] or 0)
-    scores = M.evaluate(test, fitted, ["monitor_id", "train_hour"], width)
+    scores = M.evaluate(test, fitted, ["monitor_id", "train_hour"])
     return (
         fitted.select("monitor_id", "train_hour", F.col("n_train").cast("long").alias("n_train"))
         .join(scores, ["monitor_id", "train_hour"])

@@ -49,7 +49,7 @@ def congestion_onset_alerts(spark: SparkSession, data_dir: str, store_dir: str |
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         rows = derived.alerts_for_batch(batch, SI.read_bucket_log(spark, log_path))
         if rows is not None:
-            store.append(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), alerts_path)
+            derived.write_alert_changes(rows, batch_id, alerts_path)
 
     _await(SI.start_bucket_ingest(table_stream(spark, data_dir), root, f"{root}/_checkpoints", ONCE, on_batch, False))
     return derived.read_alerts(spark, alerts_path)
@@ -58,11 +58,12 @@ def congestion_onset_alerts(spark: SparkSession, data_dir: str, store_dir: str |
 def stream_next_minute_forecast(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     root = store_dir or run_folder(spark, "stream-forecast")
     log_path, out_path = f"{root}/bucket_log", f"{root}/forecasts"
-    runs = model_runs(spark, data_dir)
-    registry = M.registered_runs(runs).persist()
-    max_lags = registry.agg(F.max("lags")).first()[0] or 1
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        # Read anew, so a model registered while the stream runs is used from the next batch on.
+        runs = model_runs(spark, data_dir)
+        registry = M.registered_runs(runs)
+        max_lags = registry.agg(F.max("lags")).first()[0] or 1
         rows = derived.forecasts_for_batch(batch, SI.read_bucket_log(spark, log_path), runs, registry, max_lags)
         if rows is not None:
             store.append(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), out_path)

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # All bucket, day and hour arithmetic is defined in UTC.
 SESSION_TIME_ZONE = "UTC"
@@ -59,8 +58,11 @@ def state_root(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A new, empty folder under the shared state root for one run of a job."""
-    path = f"{state_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """A new folder name under the shared state root for one run of a job; its writers create it."""
+    return f"{state_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def settled(frame: DataFrame) -> DataFrame:
+    """Compute a frame once and keep it in the shared checkpoint folder, free of its lineage."""
+    state_root(frame.sparkSession)
+    return frame.checkpoint()

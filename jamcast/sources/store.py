@@ -12,12 +12,19 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jamcast import schemas
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Replace exactly the partitions present in df; other partitions stay as they are."""
     (
@@ -58,6 +65,20 @@ def latest_per_key(df: DataFrame, keys: list[str], run_col: str = "run_id") -> D
     return df.withColumn("_latest", latest).where(F.col(run_col) == F.col("_latest")).drop("_latest")
 
 
+def upsert(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+    """Append a run of rows; read_upserted keeps one row per key."""
+    append(df.withColumn("run_id", F.lit(new_run_id()).cast("long")), path, partition_cols)
+
+
+def read_upserted(spark: SparkSession, path: str, keys: list[str], prefer: Column | None = None) -> DataFrame:
+    """One row per key: the one that `prefer` ranks highest, then that of the latest run."""
+    rows = spark.read.parquet(path)
+    values = [c for c in rows.columns if c not in (*keys, "run_id")]
+    rank = F.struct(*([prefer.alias("prefer")] if prefer is not None else []), "run_id")
+    best = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), rank).alias("_best"))
+    return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in values])
+
+
 def upsert_forecasts(forecasts: DataFrame, path: str, run_id: int | None = None) -> int:
     """Append a run of forecasts keyed by (monitor_id, target_ts); readers keep the latest run."""
     rid = new_run_id() if run_id is None else run_id

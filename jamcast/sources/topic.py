@@ -47,5 +47,8 @@ def archive_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet
 
 
 def table_stream(spark: SparkSession, data_dir: str, table: str = "sensor_messages") -> DataFrame:
-    """The archived topic table under data_dir read as a stream."""
-    return archive_stream(spark, data_dir, f"{table}.parquet")
+    """The archived topic table under data_dir, one file or a folder of part files, as a stream.
+
+    The path is written as a pattern, since a stream takes a single file only through one.
+    """
+    return archive_stream(spark, f"{data_dir}/{table}.parque[t]")

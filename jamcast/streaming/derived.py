@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from jamcast.operators import buckets as B
 from jamcast.operators.forecast import FORECAST_COLUMNS, next_minute_anchors, predict
+from jamcast.session import settled
 from jamcast.sources import store
+from jamcast.sources.store import path_exists
 
 
 def _touched_range(batch: DataFrame, before_minutes: int, after_minutes: int):
@@ -52,6 +54,23 @@ def alerts_for_batch(batch: DataFrame, buckets: DataFrame) -> DataFrame:
     )
 
 
+def write_alert_changes(rows: DataFrame, batch_id: int, path: str) -> None:
+    """Store the alerts of a micro-batch that are new, and withdrawals of stored ones that no longer hold.
+
+    The batch's own rows are replaced, not added to, when it is written again.
+    """
+    spark = rows.sparkSession
+    schema = "monitor_id string, alert_ts timestamp, prev_avg_speed double, avg_speed double, active boolean, batch_id long"
+    if path_exists(spark, path):
+        stored = spark.read.schema(schema).parquet(path).where(F.col("batch_id") < batch_id)
+    else:
+        stored = spark.createDataFrame([], schema)
+    keys = ["monitor_id", "alert_ts"]
+    standing = store.latest_per_key(stored, keys, "batch_id").select(*keys, F.col("active").alias("_was"))
+    changed = rows.join(standing, keys, "left").where(F.col("active") != F.coalesce("_was", F.lit(False))).drop("_was")
+    store.overwrite_partitions(settled(changed).withColumn("batch_id", F.lit(batch_id).cast("long")), path, ["batch_id"])
+
+
 def read_alerts(spark: SparkSession, path: str) -> DataFrame:
     latest = store.latest_per_key(spark.read.parquet(path), ["monitor_id", "alert_ts"], "batch_id")
     return latest.where(F.col("active")).dropDuplicates(["monitor_id", "alert_ts"]).select(

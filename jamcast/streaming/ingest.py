@@ -15,6 +15,9 @@ from jamcast.sources import store
 
 WATERMARK_DELAY = "60 seconds"
 TRIGGER_INTERVAL = "5 seconds"
+BUCKET_KEY = ["bucket_day", "monitor_id", "bucket_ts"]
+# With several stateful steps Spark otherwise drops late rows by the watermark of the batch before.
+ONE_WATERMARK = "spark.sql.streaming.statefulOperator.allowMultiple"
 
 
 def decoded_stream(raw: DataFrame, with_rejects: bool = False) -> DataFrame:
@@ -53,9 +56,12 @@ def write_bucket_batch(batch: DataFrame, batch_id: int, log_path: str) -> None:
 
 
 def read_bucket_log(spark: SparkSession, log_path: str) -> DataFrame:
-    """The bucket table: for each (monitor_id, bucket_ts) the values of its latest micro-batch."""
+    """The bucket table: for each (monitor_id, bucket_ts) the values of its latest micro-batch.
+
+    The day is part of the key, so a filter on it reaches the day folders.
+    """
     log = spark.read.parquet(log_path)
-    latest = store.latest_per_key(log, ["monitor_id", "bucket_ts"], "batch_id").dropDuplicates(["monitor_id", "bucket_ts"])
+    latest = store.latest_per_key(log, BUCKET_KEY, "batch_id").dropDuplicates(BUCKET_KEY)
     return latest.select("monitor_id", "bucket_ts", "speed_sum", "vehicle_count", "bucket_day")
 
 
@@ -83,10 +89,16 @@ def start_bucket_ingest(raw: DataFrame, store_dir: str, checkpoint_dir: str, tri
             on_batch(batch, batch_id)
         batch.unpersist()
 
-    buckets = (
-        bucket_stream(raw).writeStream.outputMode("update").foreachBatch(handle)
-        .option("checkpointLocation", f"{checkpoint_dir}/buckets").trigger(**trig).start()
-    )
+    conf = raw.sparkSession.conf
+    before = conf.get(ONE_WATERMARK)
+    conf.set(ONE_WATERMARK, "false")
+    try:
+        buckets = (
+            bucket_stream(raw).writeStream.outputMode("update").foreachBatch(handle)
+            .option("checkpointLocation", f"{checkpoint_dir}/buckets").trigger(**trig).start()
+        )
+    finally:
+        conf.set(ONE_WATERMARK, before)
     if not with_quarantine:
         return [buckets]
     rejects = (
@@ -118,7 +130,7 @@ def archive_batch(batch: DataFrame, batch_id: int, path: str) -> None:
         rows.unpersist()
         return
     fresh = rows
-    if _exists(spark, path):
+    if store.path_exists(spark, path):
         ranges = rows.groupBy("topic", "topic_partition").agg(
             F.min("record_offset").alias("_lo"), F.max("record_offset").alias("_hi")
         )
@@ -135,13 +147,6 @@ def archive_batch(batch: DataFrame, batch_id: int, path: str) -> None:
     rows.unpersist()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def start_archive(raw: DataFrame, archive_path: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
     trig = trigger or {"processingTime": TRIGGER_INTERVAL}
     return (

@@ -22,6 +22,9 @@ CASES = [
     ("", None, None, "not_json"),
     (None, None, None, "not_json"),
     ("[1,2]", None, None, "not_json"),
+    ('{"monitorId":"0005","speed": 35}{"a":1}', None, None, "not_json"),
+    ('{"monitorId":"0005","speed": 35}}', None, None, "not_json"),
+    ('{"monitorId":"0005","speed": 35},{"a":1}', None, None, "not_json"),
     ('{"monitorId":"0005","speed":"fast"}', None, None, "bad_speed"),
     ('{"monitorId":"0005","speed":"035 km/h"}', None, None, "bad_speed"),
     ('{"monitorId":"0005","speed":""}', None, None, "bad_speed"),

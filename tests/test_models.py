@@ -50,7 +50,7 @@ def test_layout_issues(spark):
     assert got == {2: "bad_neighbors", 3: "bad_layout", 4: "bad_weights", 5: "bad_weights", 6: "bad_intercepts"}
 
 
-def test_unrolled_scoring_equals_lambda_scoring(spark):
+def test_scoring_equals_numpy(spark):
     rng = np.random.default_rng(7)
     rows = []
     for i in range(300):
@@ -62,11 +62,9 @@ def test_unrolled_scoring_equals_lambda_scoring(spark):
     rows.append((1000, [1.0] * 6, [[0.0] * 6] * 10, [0.0] * 10))  # all margins tie: class 0
     rows.append((1001, [1.0] * 6, [[0.0] * 6] * 3 + [[1.0] * 6] * 7, [0.0] * 10))  # classes 4..10 tie: class 4
     df = spark.createDataFrame(rows, "id int, x array<double>, w array<array<double>>, b array<double>")
-    both = M.with_predicted_class(df, "x", "w", "b", None, out="a")
-    out = M.with_predicted_class(both, "x", "w", "b", 6, out="u").select("id", "a", "u").collect()
-    assert all(r.a == r.u for r in out)
-    got = {r.id: r.u for r in out}
-    assert got[1000] == 0 and got[1001] == 4
+    found = {r["id"]: r["predicted_class"] for r in M.with_predicted_class(df, "x", "w", "b").collect()}
+    expected = {i: int(np.argmax([0.0, *(np.array(w) @ np.array(x) + np.array(b)).round(9)])) for i, x, w, b in rows}
+    assert found == expected and found[1000] == 0 and found[1001] == 4
 
 
 def test_hash_split_is_fixed(spark):

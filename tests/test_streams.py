@@ -1,11 +1,14 @@
 """Continuous ingest: equality with batch, restarts, replays and the watermark."""
 
+import datetime
 import os
 import tempfile
 
 from jamcast.operators import buckets as B
 from jamcast.operators import decode as D
+from jamcast.plans import streams
 from jamcast.sources.topic import archive_stream
+from jamcast.streaming import derived
 from jamcast.streaming import ingest as SI
 
 from .helpers import raw_df, raw_rows
@@ -101,3 +104,35 @@ def test_archive_lands_each_record_once(spark):
     batch = spark.read.parquet(f"{root}/src/b")
     SI.archive_batch(batch, 1, f"{root}/archive")
     assert SI.read_archive(spark, f"{root}/archive").count() == len(rows)
+
+
+def test_a_table_of_part_files_streams_like_one_file(spark):
+    root = tempfile.mkdtemp(prefix="parts-", dir=spark.sparkContext.getCheckpointDir().replace("file:", ""))
+    rows = raw_df(spark, raw_rows([r for b in BATCHES for r in b]))
+    rows.repartition(3).write.parquet(f"{root}/many/sensor_messages.parquet")
+    rows.coalesce(1).write.parquet(f"{root}/one/part")
+    os.makedirs(f"{root}/single")
+    part = next(f for f in os.listdir(f"{root}/one/part") if f.endswith(".parquet"))
+    os.link(f"{root}/one/part/{part}", f"{root}/single/sensor_messages.parquet")
+    many, single = (sorted(streams.stream_minute_buckets(spark, f"{root}/{d}").collect()) for d in ("many", "single"))
+    assert many == single and len(many) == 3
+
+
+def test_a_stale_reading_in_the_next_batch_is_dropped(spark):
+    root = tempfile.mkdtemp(prefix="next-", dir=spark.sparkContext.getCheckpointDir().replace("file:", ""))
+    _write_batches(spark, f"{root}/src", [[("0005", 50, "2019-01-26 21:10:00")], [("0005", 30, "2019-01-26 20:59:00"), ("0005", 40, "2019-01-26 21:09:30")]])
+    got = _run(spark, f"{root}/src", f"{root}/store", f"{root}/ck")
+    assert got == {("0005", "21:10"): (50, 1), ("0005", "21:09"): (40, 1)}
+
+
+def test_each_alert_is_stored_once(spark):
+    root = tempfile.mkdtemp(prefix="alerts-", dir=spark.sparkContext.getCheckpointDir().replace("file:", ""))
+    schema = "monitor_id string, alert_ts timestamp, prev_avg_speed double, avg_speed double, active boolean"
+    at = datetime.datetime(2019, 1, 26, 21, 0)
+    alert, none = [("0005", at, 60.0, 20.0, True)], [("0005", at, None, None, False)]
+    for batch_id, rows in enumerate([none, alert, alert, alert]):
+        derived.write_alert_changes(spark.createDataFrame(rows, schema), batch_id, f"{root}/alerts")
+    derived.write_alert_changes(spark.createDataFrame(alert, schema), 1, f"{root}/alerts")
+    assert spark.read.parquet(f"{root}/alerts").count() == 1 == derived.read_alerts(spark, f"{root}/alerts").count()
+    derived.write_alert_changes(spark.createDataFrame(none, schema), 4, f"{root}/alerts")
+    assert derived.read_alerts(spark, f"{root}/alerts").count() == 0
