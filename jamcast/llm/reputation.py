@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jamcast.session import settled
+
 # Blocked above this share of bad pages, by the lower end of the posterior interval.
 BAD_SHARE_LIMIT = 0.5
 INTERVAL_DEVIATIONS = 1.645
@@ -82,12 +84,14 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     without labelled pages have the share of their domain; an empty host is a host.
     """
     hosts = outcomes.groupBy("host").agg(F.count("bad").cast("double").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).cast("double").alias("bad"))
-    hosts = hosts.withColumns({"domain": registered_domain(F.col("host")), "suffix": suffix(F.col("host"))})
+    # One row a host from here on.  Every level is kept once computed: the next ones use it in
+    # several places, and their plans would otherwise repeat it each time.
+    hosts = settled(hosts.withColumns({"domain": registered_domain(F.col("host")), "suffix": suffix(F.col("host"))}))
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     suffixes = domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     overall = suffixes.agg((F.sum("bad") + 1) / (F.sum("n") + 2)).scalar()
-    suffixes = _shrunk(suffixes.withColumn("overall_share", overall), "suffix", "overall_share").select("suffix", "suffix_share")
-    domains = _shrunk(domains.join(suffixes, "suffix"), "domain", "suffix_share").select("domain", "domain_share")
+    suffixes = settled(_shrunk(suffixes.withColumn("overall_share", overall), "suffix", "overall_share").select("suffix", "suffix_share"))
+    domains = settled(_shrunk(domains.join(suffixes, "suffix"), "domain", "suffix_share").select("domain", "domain_share"))
     a, b = F.col("alpha"), F.col("beta")
     lower = F.col("host_share") - INTERVAL_DEVIATIONS * F.sqrt(a * b / ((a + b) * (a + b) * (a + b + 1)))
     return (
