@@ -143,26 +143,26 @@ def stale_model_layouts(runs: DataFrame, links: DataFrame, min_accuracy: float =
 # ---------------------------------------------------------------- scoring
 
 
-def predicted_class(features: Column, weights: Column, intercepts: Column, tolerance: float = TIE_TOLERANCE) -> Column:
-    """argmax over classes of [0, w_c . x + b_c]; the lowest class wins margins within tolerance."""
-    dots = F.transform(
-        weights,
-        lambda row: F.aggregate(F.zip_with(row, features, lambda w, x: w * x), F.lit(0.0), lambda acc, y: acc + y),
-    )
-    margins = F.concat(F.array(F.lit(0.0)), F.zip_with(dots, intercepts, lambda d, b: d + b))
-    best = F.array_max(margins)
-    pos = F.array_position(F.transform(margins, lambda m: m >= best - F.lit(tolerance)), True)
-    return F.when(pos > 0, (pos - 1).cast("int"))
+def _once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once per row, however often it is used or filtered on.
 
+    It leaves through a one-row generator, into which the optimizer copies nothing.
+    """
+    return df.select("*", F.inline(F.array(F.struct(value.alias(name)))))
 
-def with_predicted_class(df: DataFrame, features: str, weights: str, intercepts: str, out: str = "predicted_class") -> DataFrame:
-    """Add the predicted class as a column that is computed once per row.
 
-    The class leaves through a one-row generator: a later filter on it cannot be pushed down
-    into (and multiplied through) the margin expressions.
-    """
-    chosen = predicted_class(F.col(features), F.col(weights), F.col(intercepts))
-    return df.select("*", F.inline(F.array(F.struct(chosen.alias(out)))))
+def with_predicted_class(df: DataFrame, features: str, weights: str, intercepts: str, out: str = "predicted_class",
+                         tolerance: float = TIE_TOLERANCE) -> DataFrame:
+    """Add argmax over classes of [0, w_c . x + b_c]; the lowest class wins margins within tolerance."""
+    dots = F.transform(
+        F.col(weights),
+        lambda row: F.aggregate(F.zip_with(row, F.col(features), lambda w, x: w * x), F.lit(0.0), lambda acc, y: acc + y),
+    )
+    margins = F.concat(F.array(F.lit(0.0)), F.zip_with(dots, F.col(intercepts), lambda d, b: d + b))
+    scored = _once(_once(df, "_margins", margins), "_best", F.array_max("_margins"))
+    near_best = F.transform("_margins", lambda m: m >= F.col("_best") - F.lit(tolerance))
+    position = F.array_position(near_best, True)
+    return _once(scored, out, F.when(position > 0, (position - 1).cast("int"))).drop("_margins", "_best")
 
 
 def score_vectors(vectors: DataFrame, registry: DataFrame) -> DataFrame:

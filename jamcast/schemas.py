@@ -91,15 +91,3 @@ SPEED_BUCKETS = StructType(
         StructField("bucket_day", DateType()),
     ]
 )
-
-EVALUATIONS = StructType(
-    [
-        StructField("monitor_id", StringType()),
-        StructField("model_version", StringType()),
-        StructField("trained_at", TimestampType()),
-        StructField("n_train", LongType()),
-        StructField("n_test", LongType()),
-        StructField("accuracy", DoubleType()),
-        StructField("accepted", BooleanType()),
-    ]
-)
