@@ -27,7 +27,7 @@ CAPACITY = 4096
 END_OF_DOCUMENT = 2
 GROUP_PIECES = 8192
 # Words whose ids a worker remembers; beyond that it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 _PROBE = ["token", "Thndatrewh,", "élèveÉtioné.", "Straßenbahn###", "ñandúción!?'"]
 
 
