@@ -213,3 +213,18 @@ def congestion_onsets(cmap: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     return framed.where(F.col("is_clear_lag1") & ~F.col("is_clear")).select(
         "monitor_id", F.col("bucket_ts").alias("alert_ts"), F.col("avg_speed_lag1").alias("prev_avg_speed"), "avg_speed"
     )
+
+
+def speed_against_history(buckets: DataFrame) -> DataFrame:
+    """Each monitor's speed in an hour beside its speed at that hour of day on all earlier dates.
+
+    Hours without an earlier date have no row.  A window holds one row per day of one
+    monitor's hour.
+    """
+    hourly = buckets.groupBy("monitor_id", F.date_trunc("hour", "bucket_ts").alias("hour_ts")).agg(
+        F.sum("speed_sum").alias("speeds"), F.sum("vehicle_count").alias("vehicles"))
+    earlier = Window.partitionBy("monitor_id", F.hour("hour_ts")).orderBy("hour_ts").rowsBetween(Window.unboundedPreceding, -1)
+    compared = hourly.select(
+        "monitor_id", "hour_ts", average_speed("speeds", "vehicles").alias("avg_speed"), F.count("*").over(earlier).alias("earlier_days"),
+        average_speed(F.sum("speeds").over(earlier), F.sum("vehicles").over(earlier)).alias("typical_speed"))
+    return compared.where("earlier_days > 0").withColumn("speed_ratio", F.try_divide("avg_speed", "typical_speed"))

@@ -23,7 +23,7 @@ Neither uses a dense monitor-by-time grid, a range join or a pivot on ids.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jamcast.functions.speed import FREE_FLOW_SPEED, speed_class
@@ -139,6 +139,28 @@ def anchored_features(anchors: DataFrame, layout: DataFrame, avgs: DataFrame, bu
     )
 
 
+def features_as_known(anchors: DataFrame, layout: DataFrame, readings: DataFrame) -> DataFrame:
+    """Vectors for anchors (owner_id, anchor_ts, known_at) from the readings that had arrived by known_at.
+
+    Lookups and readings of one monitor and minute are put in order of time, and a running
+    sum gives each lookup the bucket as it stood then; no reading is paired with a lookup.
+    Every anchor whose owner has a layout gets a row.  Returns (owner_id, features).
+    """
+    k = F.explode(F.sequence(F.lit(1), F.col("lags"))).alias("k")
+    lookups = anchors.join(layout, "owner_id").select("*", k).select(
+        F.col("neighbor_id").alias("monitor_id"), F.timestamp_add("MINUTE", -F.col("k"), F.col("anchor_ts")).alias("minute"),
+        F.col("known_at").alias("at"), F.lit(None).cast("int").alias("speed"), "owner_id",
+        _slot(F.col("lags"), F.col("k"), F.col("n_neighbors"), F.col("pos")).alias("slot"))
+    arrived = readings.select(
+        "monitor_id", F.date_trunc("minute", "event_ts").alias("minute"), F.col("arrival_ts").alias("at"), "speed",
+        F.lit(None).cast(lookups.schema["owner_id"].dataType).alias("owner_id"), F.lit(None).cast("int").alias("slot"))
+    needed = arrived.join(lookups.select("monitor_id", "minute").distinct(), ["monitor_id", "minute"], "left_semi")
+    so_far = Window.partitionBy("monitor_id", "minute").orderBy("at")  # takes in readings of the same instant
+    found = lookups.union(needed.select(*lookups.columns)).withColumn("avg_speed", F.avg("speed").over(so_far))
+    grouped = found.where("slot IS NOT NULL AND avg_speed IS NOT NULL").groupBy("owner_id").agg(_observed_slots())
+    return _assemble(anchors.select("owner_id").join(grouped, "owner_id", "left"), owner_params(layout)).select("owner_id", "features")
+
+
 def target_owners(neighbors: DataFrame) -> DataFrame:
     """(owner_id) of every valid target."""
     return neighbors.select(F.col("target_id").alias("owner_id")).distinct()

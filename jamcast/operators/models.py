@@ -365,3 +365,19 @@ def model_confusion(scored: DataFrame) -> DataFrame:
     return scored.groupBy("monitor_id", "speed_class", "predicted_class").agg(
         F.first("model_version").alias("model_version"), F.count(F.lit(1)).alias("samples")
     )
+
+
+def model_drift_report(registry: DataFrame, scored: DataFrame) -> DataFrame:
+    """Each registered model's accuracy on minutes after its training beside its training accuracy.
+
+    registry: rows of latest_models; scored: rows of score_samples.  Stored accuracies are
+    rounded, so only a fall of more than 1e-6 asks for retraining.
+    """
+    trained = registry.select("monitor_id", "trained_at")
+    new = scored.join(trained, "monitor_id").where(F.col("bucket_ts") > F.col("trained_at")).groupBy("monitor_id").agg(
+        F.count("*").alias("new_minutes"), F.count_if(F.col("predicted_class") == F.col("speed_class")).alias("correct"))
+    count = {c: F.coalesce(c, F.lit(0)).cast("long") for c in ("new_minutes", "correct")}
+    compared = registry.join(new, "monitor_id", "left").withColumns(count).withColumn("recent_accuracy", F.try_divide("correct", "new_minutes"))
+    return compared.select(
+        "monitor_id", "model_version", F.col("accuracy").alias("training_accuracy"), "new_minutes", "correct", "recent_accuracy",
+        (F.col("accuracy") - F.col("recent_accuracy") > 1e-6).alias("needs_retraining"))

@@ -3,9 +3,11 @@ and the radius form derived from reporting monitors."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jamcast.operators.buckets import bucket_averages
+
 NULL_ENTRY = "null_entry"
 REPEATED_ID = "repeated_id"
 MISSING_TARGET = "missing_target"
@@ -54,3 +56,35 @@ def radius_neighbor_table(readings: DataFrame, radius: int = 2) -> DataFrame:
         F.posexplode("_ids").alias("pos", "_v"),
         F.size("_ids").cast("int").alias("n_neighbors"),
     ).select("target_id", F.format_string("%04d", F.col("_v")).alias("neighbor_id"), F.col("pos").cast("int"), "n_neighbors")
+
+
+def suggest_neighbor_lists(buckets: DataFrame, places: int = 4, reach: int = 10, min_observations: int = 30) -> DataFrame:
+    """The nearby monitors whose speed best foretells each monitor's own one minute later.
+
+    Nearby means that the four-digit ids differ by at most `reach`.  Ids are cut into blocks
+    of that width, so a bucket is sent to three blocks instead of to every candidate, and
+    a join key holds one minute of at most some thirty monitors.  Correlations closer than
+    1e-9 tie; the smaller id goes first.
+    """
+    number = F.col("monitor_id").cast("int")
+    averages = bucket_averages(buckets).where(F.regexp_like("monitor_id", F.lit(r"^[0-9]{4}\z"))).withColumn("block", F.floor(number / reach))
+    own = averages.select("monitor_id", "bucket_ts", "block", F.col("avg_speed").alias("own_speed"))
+    earlier = averages.select(
+        F.col("monitor_id").alias("neighbor_id"), F.timestamp_add("MINUTE", F.lit(1), F.col("bucket_ts")).alias("bucket_ts"),
+        F.explode(F.sequence(F.col("block") - 1, F.col("block") + 1)).alias("block"), F.col("avg_speed").alias("neighbor_speed"))
+    distance = F.abs(F.col("monitor_id").cast("int") - F.col("neighbor_id").cast("int"))
+    varies = (F.col("own_low") < F.col("own_high")) & (F.col("neighbor_low") < F.col("neighbor_high"))
+    pairs = (
+        own.join(earlier, ["block", "bucket_ts"]).where(distance.between(1, reach))
+        .groupBy("monitor_id", "neighbor_id")
+        .agg(F.count("*").alias("observations"), F.corr("own_speed", "neighbor_speed").alias("correlation"),
+             F.min("own_speed").alias("own_low"), F.max("own_speed").alias("own_high"),
+             F.min("neighbor_speed").alias("neighbor_low"), F.max("neighbor_speed").alias("neighbor_high"))
+        .where((F.col("observations") >= min_observations) & varies)
+    )
+    best_first = Window.partitionBy("monitor_id").orderBy(F.desc("correlation"), "neighbor_id")
+    drop = F.coalesce(F.lag("correlation").over(best_first) - F.col("correlation") >= 1e-9, F.lit(False)).cast("int")
+    ranked = pairs.withColumn("drop", drop).withColumn("tier", F.sum("drop").over(best_first.rowsBetween(Window.unboundedPreceding, 0)))
+    place = F.row_number().over(Window.partitionBy("monitor_id").orderBy("tier", "neighbor_id"))
+    return ranked.withColumn("place", place).where(F.col("place") <= places).select(
+        "monitor_id", "place", "neighbor_id", "observations", "correlation")

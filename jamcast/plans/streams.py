@@ -9,15 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jamcast import schemas
 from jamcast.functions.messages import encode_legacy_payload
 from jamcast.operators import models as M
 from jamcast.plans.forecasts import NEXT_MINUTE_FORECAST_SQL
-from jamcast.plans.ingest import BACKFILL_MINUTE_BUCKETS_SQL, MINUTE_BUCKETS_CTE, READINGS_CTE, readings
+from jamcast.plans.ingest import BACKFILL_MINUTE_BUCKETS_SQL, MINUTE_BUCKETS_CTE, READINGS_CTE, REFERENCE_WINDOW_BUCKETS_SQL, readings
+from jamcast.plans.models import REGISTRY_CTE
 from jamcast.session import run_folder
 from jamcast.sources import store
 from jamcast.sources.tables import model_runs
-from jamcast.sources.topic import table_stream
-from jamcast.streaming import derived
+from jamcast.sources.topic import archive_stream, table_stream
+from jamcast.streaming import answers, derived
 from jamcast.streaming import ingest as SI
 
 ONCE = {"availableNow": True}
@@ -36,6 +38,13 @@ def stream_minute_buckets(spark: SparkSession, data_dir: str, store_dir: str | N
     return SI.read_bucket_log(spark, f"{root}/bucket_log")
 
 
+def stream_reference_windows(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Sliding windows from the live topic; the last one of each minute is the minute's bucket."""
+    root = store_dir or run_folder(spark, "stream-windows")
+    _await([SI.start_window_ingest(table_stream(spark, data_dir), root, f"{root}/_checkpoints", ONCE)])
+    return SI.read_window_log(spark, f"{root}/window_log")
+
+
 def archive_raw_messages(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     root = store_dir or run_folder(spark, "archive")
     _await([SI.start_archive(table_stream(spark, data_dir), f"{root}/archive", f"{root}/_checkpoints", ONCE)])
@@ -72,6 +81,20 @@ def stream_next_minute_forecast(spark: SparkSession, data_dir: str, store_dir: s
     return derived.read_stream_forecasts(spark, out_path)
 
 
+def answer_live_requests(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Each live request answered once, from the models and readings known when it was submitted."""
+    root = store_dir or run_folder(spark, "answers")
+    schema, path = schemas.LIVE_REQUESTS, f"{root}/answers"
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        # Both tables are read anew, so a model registered while the stream runs is used from then on.
+        answers.answer_batch(batch, batch_id, readings(spark, data_dir), model_runs(spark, data_dir), path)
+
+    requests = archive_stream(spark, f"{data_dir}/live_requests.parque[t]", schema=schema)
+    _await([requests.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{root}/_checkpoints/answers").trigger(**ONCE).start()])
+    return answers.read_answers(spark, path)
+
+
 def publish(readings_df: DataFrame) -> DataFrame:
     """(source_topic, source_partition, source_offset, payload, event_ts) in the older units' message format."""
     return readings_df.select(
@@ -106,6 +129,8 @@ def publish_readings(spark: SparkSession, data_dir: str, out_dir: str | None = N
 # Read in one micro-batch, the streamed bucket table equals the batch one.
 STREAM_MINUTE_BUCKETS_SQL = BACKFILL_MINUTE_BUCKETS_SQL
 
+STREAM_REFERENCE_WINDOWS_SQL = REFERENCE_WINDOW_BUCKETS_SQL
+
 ARCHIVE_RAW_MESSAGES_SQL = r"""
 SELECT DISTINCT topic, topic_partition, record_offset, record_key, payload, arrival_ts,
   CAST(timezone('UTC', arrival_ts) AS DATE) AS arrival_day
@@ -124,3 +149,38 @@ CONGESTION_ONSET_ALERTS_SQL = "WITH" + MINUTE_BUCKETS_CTE + r"""
 SELECT a.monitor_id, timezone('UTC', a.bucket_utc) AS alert_ts, b.avg_speed AS prev_avg_speed, a.avg_speed
 FROM cmap a JOIN cmap b ON b.monitor_id = a.monitor_id AND b.bucket_utc = a.bucket_utc - INTERVAL 1 MINUTE
 WHERE b.speed_class >= 4 AND a.speed_class < 4"""
+
+ANSWER_LIVE_REQUESTS_SQL = "WITH" + READINGS_CTE + REGISTRY_CTE + r""",
+live AS (
+  SELECT DISTINCT request_id, monitor_id, date_trunc('minute', timezone('UTC', target_ts)) AS target_utc, submitted_at
+  FROM live_requests
+),
+known AS (
+  SELECT l.*, r.model_version, r.neighbor_ids, r.lags, r.default_speed, r.weights, r.intercepts, r.issue
+  FROM live l LEFT JOIN runs_checked r ON r.monitor_id = l.monitor_id AND r.accepted AND r.trained_at <= l.submitted_at
+  QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY r.trained_at DESC NULLS LAST, r.run_id DESC) = 1
+),
+places AS (
+  SELECT request_id, target_utc, timezone('UTC', submitted_at) AS sent_utc, default_speed, lags, len(neighbor_ids) AS n,
+    unnest(neighbor_ids) AS neighbor_id, unnest(range(len(neighbor_ids))) AS pos
+  FROM known WHERE issue IS NULL AND model_version IS NOT NULL AND target_utc IS NOT NULL
+),
+slots AS (SELECT *, unnest(range(1, lags + 1)) AS k FROM places),
+filled AS (
+  SELECT s.request_id, (s.lags - s.k) * s.n + s.pos AS slot, coalesce(sum(r.speed) / count(r.speed), any_value(s.default_speed)) AS v
+  FROM slots s LEFT JOIN readings r ON r.monitor_id = s.neighbor_id AND r.arrival_utc <= s.sent_utc
+    AND date_trunc('minute', r.event_utc) = s.target_utc - INTERVAL (s.k) MINUTE
+  GROUP BY ALL
+),
+vectors AS (SELECT request_id, list(v ORDER BY slot) AS x FROM filled GROUP BY request_id),
+margins AS (
+  SELECT request_id,
+    list_concat([0.0], list_transform(range(1, 11), lambda c: list_inner_product(k.weights[c], v.x) + k.intercepts[c])) AS m
+  FROM vectors v JOIN known k USING (request_id)
+),
+scored AS (
+  SELECT request_id, CAST(list_position(list_transform(m, lambda z: z >= list_max(m) - 1e-9), true) - 1 AS INTEGER) AS predicted_class
+  FROM margins
+)
+SELECT request_id, monitor_id, timezone('UTC', target_utc) AS target_ts, model_version, predicted_class, predicted_class >= 4 AS is_clear
+FROM known LEFT JOIN scored USING (request_id)"""

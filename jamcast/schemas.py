@@ -81,6 +81,16 @@ FORECAST_REQUESTS = StructType(
     ]
 )
 
+# Requests sent by programs, which name their minute as a timestamp.
+LIVE_REQUESTS = StructType(
+    [
+        StructField("request_id", LongType()),
+        StructField("monitor_id", StringType()),
+        StructField("target_ts", TimestampType()),
+        StructField("submitted_at", TimestampType()),
+    ]
+)
+
 # Per-monitor, per-bucket speed sums and vehicle counts: the mergeable core table.
 SPEED_BUCKETS = StructType(
     [

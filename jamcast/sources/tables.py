@@ -13,6 +13,7 @@ _SCHEMAS = {
     "legacy_buckets": schemas.LEGACY_BUCKETS,
     "model_runs": schemas.MODEL_RUNS,
     "forecast_requests": schemas.FORECAST_REQUESTS,
+    "live_requests": schemas.LIVE_REQUESTS,
 }
 
 
@@ -47,3 +48,7 @@ def model_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "forecast_requests")
+
+
+def live_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "live_requests")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from jamcast import schemas
 from jamcast.session import configure
@@ -37,10 +38,10 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str, starti
 
 
 def archive_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw records from Parquet files landing in a folder (declared schema, no inference)."""
+                   max_files_per_trigger: int | None = None, schema: StructType = schemas.RAW_MESSAGES) -> DataFrame:
+    """Records, raw ones by default, from Parquet files landing in a folder (declared schema, no inference)."""
     configure(spark)
-    reader = spark.readStream.schema(schemas.RAW_MESSAGES).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)

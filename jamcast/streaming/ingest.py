@@ -29,19 +29,22 @@ def decoded_stream(raw: DataFrame, with_rejects: bool = False) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).select(*cols)
 
 
-def bucket_stream(raw: DataFrame, bucket: str = "1 minute", delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Running (speed_sum, vehicle_count) per monitor and event-time bucket.
+def _window_sums(raw: DataFrame, delay: str, *window: str) -> DataFrame:
+    """Running (speed_sum, vehicle_count) per monitor and event-time window `w`.
 
     The watermark is the greatest event time of earlier micro-batches minus `delay`; a
-    reading whose bucket ends at or before it is dropped.  Copies of a record (same
-    message key, hence the same bucket) are removed by a watermark-bounded dedup, so state
+    reading is left out of each window that ends at or before it.  Copies of a record (same
+    message key, hence the same windows) are removed by a watermark-bounded dedup, so state
     never grows with the length of the stream.
     """
-    readings = decoded_stream(raw).withWatermark("event_ts", delay).withColumn("w", F.window("event_ts", bucket))
+    readings = decoded_stream(raw).withWatermark("event_ts", delay).withColumn("w", F.window("event_ts", *window))
     unique = readings.dropDuplicates([*MESSAGE_KEY, "w"])
-    return unique.groupBy("monitor_id", "w").agg(
-        F.sum("speed").cast("long").alias("speed_sum"), F.count(F.lit(1)).alias("vehicle_count")
-    ).select(
+    return unique.groupBy("monitor_id", "w").agg(F.sum("speed").cast("long").alias("speed_sum"), F.count(F.lit(1)).alias("vehicle_count"))
+
+
+def bucket_stream(raw: DataFrame, bucket: str = "1 minute", delay: str = WATERMARK_DELAY) -> DataFrame:
+    """Running buckets of each monitor, as rows of the bucket table."""
+    return _window_sums(raw, delay, bucket).select(
         "monitor_id",
         F.col("w.start").alias("bucket_ts"),
         "speed_sum",
@@ -50,6 +53,14 @@ def bucket_stream(raw: DataFrame, bucket: str = "1 minute", delay: str = WATERMA
     )
 
 
+def window_stream(raw: DataFrame, size: str = "20 seconds", slide: str = "10 seconds", delay: str = WATERMARK_DELAY) -> DataFrame:
+    """Running sliding windows of each monitor, each under the minute in which it ends."""
+    minute = F.date_trunc("minute", "w.end")
+    return _window_sums(raw, delay, size, slide).select(
+        "monitor_id", minute.alias("bucket_ts"), F.col("w.end").alias("window_end"), "speed_sum", "vehicle_count", utc_date(minute).alias("bucket_day")
+    )
+
+
 def write_bucket_batch(batch: DataFrame, batch_id: int, log_path: str) -> None:
     """Append one micro-batch of updated buckets, tagged with its batch id (replays are harmless)."""
     store.append(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), log_path, ["bucket_day"])
@@ -72,6 +83,29 @@ def write_rejects_batch(batch: DataFrame, batch_id: int, path: str) -> None:
     store.overwrite_partitions(rejects.withColumn("batch_id", F.lit(batch_id).cast("long")), path, ["arrival_day", "batch_id"])
 
 
+def _start(sums: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict) -> StreamingQuery:
+    conf = sums.sparkSession.conf
+    before = conf.get(ONE_WATERMARK)
+    conf.set(ONE_WATERMARK, "false")
+    try:
+        return sums.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    finally:
+        conf.set(ONE_WATERMARK, before)
+
+
+def start_window_ingest(raw: DataFrame, store_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start the sliding-window ingest into `<store>/window_log`."""
+    return _start(window_stream(raw), lambda batch, i: write_bucket_batch(batch, i, f"{store_dir}/window_log"),
+                  f"{checkpoint_dir}/windows", trigger or {"processingTime": TRIGGER_INTERVAL})
+
+
+def read_window_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """The last window of each monitor and minute, with the values of its latest micro-batch."""
+    newest = F.max_by(F.struct("window_end", "speed_sum", "vehicle_count"), F.struct("window_end", "batch_id"))
+    return spark.read.parquet(log_path).groupBy(*BUCKET_KEY).agg(newest.alias("last")).select(
+        "monitor_id", "bucket_ts", "last.window_end", "last.speed_sum", "last.vehicle_count", "bucket_day")
+
+
 def start_bucket_ingest(raw: DataFrame, store_dir: str, checkpoint_dir: str, trigger: dict | None = None,
                         on_batch: Callable[[DataFrame, int], None] | None = None,
                         with_quarantine: bool = True) -> list[StreamingQuery]:
@@ -89,16 +123,7 @@ def start_bucket_ingest(raw: DataFrame, store_dir: str, checkpoint_dir: str, tri
             on_batch(batch, batch_id)
         batch.unpersist()
 
-    conf = raw.sparkSession.conf
-    before = conf.get(ONE_WATERMARK)
-    conf.set(ONE_WATERMARK, "false")
-    try:
-        buckets = (
-            bucket_stream(raw).writeStream.outputMode("update").foreachBatch(handle)
-            .option("checkpointLocation", f"{checkpoint_dir}/buckets").trigger(**trig).start()
-        )
-    finally:
-        conf.set(ONE_WATERMARK, before)
+    buckets = _start(bucket_stream(raw), handle, f"{checkpoint_dir}/buckets", trig)
     if not with_quarantine:
         return [buckets]
     rejects = (

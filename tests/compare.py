@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("sensor_messages", "monitor_links", "legacy_buckets", "model_runs", "forecast_requests")
+TABLES = ("sensor_messages", "monitor_links", "legacy_buckets", "model_runs", "forecast_requests", "live_requests")
 
 
 def _norm(v, digits: int):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from jamcast.plans import features, forecasts, ingest, legacy, models, reports
+from jamcast.plans import features, forecasts, ingest, legacy, models, monitoring, reports, streams
 
 from .compare import assert_same
 
@@ -71,6 +71,12 @@ CASES_MORE = [
     ("predict_congestion", forecasts.predict_congestion, forecasts.PREDICT_CONGESTION_SQL),
     ("network_forecast", forecasts.network_forecast, forecasts.NETWORK_FORECAST_SQL),
     ("forecast_verification", forecasts.forecast_verification, forecasts.FORECAST_VERIFICATION_SQL),
+    ("speed_against_history", monitoring.speed_against_history, monitoring.SPEED_AGAINST_HISTORY_SQL),
+    ("suggest_neighbor_lists", monitoring.suggest_neighbor_lists, monitoring.SUGGEST_NEIGHBOR_LISTS_SQL),
+    ("model_drift_report", monitoring.model_drift_report, monitoring.MODEL_DRIFT_REPORT_SQL),
+    ("request_latency_report", monitoring.request_latency_report, monitoring.REQUEST_LATENCY_REPORT_SQL),
+    ("stream_reference_windows", streams.stream_reference_windows, streams.STREAM_REFERENCE_WINDOWS_SQL),
+    ("answer_live_requests", streams.answer_live_requests, streams.ANSWER_LIVE_REQUESTS_SQL),
     ("console_verdict_report", forecasts.console_verdict_report, forecasts.CONSOLE_VERDICT_REPORT_SQL),
 ]
 
