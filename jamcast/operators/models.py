@@ -314,8 +314,8 @@ def fit_models(train_rows: DataFrame, num_classes: int = NUM_CLASSES, fit_interc
                reg_param: float = 0.0, max_iter: int = 100, group_cols: tuple[str, ...] = ("monitor_id",)) -> DataFrame:
     """Fit one classifier per group of (group_cols, features, speed_class) training rows, all groups in one job.
 
-    Each group is one monitor's samples inside a bounded lookback, so a group never grows
-    with the size of the whole input.
+    Each group is one monitor's samples, at most one a minute: some half a million for a
+    year of history, however many vehicles passed.
     """
     keys = list(group_cols)
     schema = StructType([f for f in MODEL_FIT_SCHEMA.fields if f.name != "monitor_id"])

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import itertools
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jamcast.functions.timekeys import model_version
@@ -15,6 +17,7 @@ from jamcast.plans import defaults
 from jamcast.plans.features import history_samples, neighbors
 from jamcast.plans.features import HISTORY_SAMPLES_SQL, TRAINING_SAMPLES_SQL
 from jamcast.plans.ingest import MINUTE_BUCKETS_CTE, minute_buckets
+from jamcast.plans.legacy import merge_legacy_buckets
 from jamcast.session import run_folder, settled
 from jamcast.sources import store
 from jamcast.sources.tables import model_runs, monitor_links
@@ -73,7 +76,13 @@ def fit_and_evaluate(split: DataFrame, valid_lists: DataFrame, trained_at: dt.da
     Returns (models, evaluations).  models has the stored model-row layout plus n_test and
     accuracy; evaluations has one row per fitted model with `accepted`.
     """
-    split = settled(split)
+    return fit_and_evaluate_stored(settled(split), valid_lists, trained_at, lags, default_speed, bucket_seconds, fit_intercept, reg_param, min_accuracy)
+
+
+def fit_and_evaluate_stored(split: DataFrame, valid_lists: DataFrame, trained_at: dt.datetime, lags: int = defaults.LAGS,
+                            default_speed: float = 60.0, bucket_seconds: int = 60, fit_intercept: bool = False,
+                            reg_param: float = 0.0, min_accuracy: float = defaults.MIN_ACCURACY) -> tuple[DataFrame, DataFrame]:
+    """fit_and_evaluate over samples that are already stored, so that several fits can share them."""
     fitted = settled(M.fit_models(split.where(F.col("in_train")), M.NUM_CLASSES, fit_intercept, reg_param))
     test = split.where(~F.col("in_train")).select("monitor_id", "features", "speed_class")
     scores = M.evaluate(test, fitted, ["monitor_id"])
@@ -142,6 +151,13 @@ def train_and_register(spark: SparkSession, buckets: DataFrame, links: DataFrame
         split, NB.valid_targets(links), trained_at, min_accuracy=min_accuracy,
         fit_intercept=fit_intercept, reg_param=reg_param,
     )
+    return register_models(models, evaluations, history, store_dir, trained_at, min_accuracy)
+
+
+def register_models(models: DataFrame, evaluations: DataFrame, history: DataFrame, store_dir: str, trained_at: dt.datetime,
+                    min_accuracy: float = defaults.MIN_ACCURACY) -> DataFrame:
+    """Log every run and add the accepted models to the model history; returns this run's evaluation rows."""
+    spark = models.sparkSession
     runs_path = f"{store_dir}/model_runs"
     eval_path = f"{store_dir}/evaluations"
     history.write.mode("ignore").parquet(runs_path)
@@ -172,6 +188,63 @@ def train_and_register_models(spark: SparkSession, data_dir: str, as_of: str = d
     )
 
 
+def flagged_models(runs: DataFrame, links: DataFrame, scored: DataFrame) -> DataFrame:
+    """Registered models to retrain: monitor_id, old_version and the first reason that applies."""
+    registry = M.latest_models(runs)
+    unusable = M.model_run_issues(runs).select("run_id", F.lit("unusable").alias("unusable"))
+    layout = M.stale_model_layouts(runs, links).select("monitor_id", F.lit("layout").alias("layout"))
+    drift = M.model_drift_report(registry, scored).where("needs_retraining").select("monitor_id", F.lit("drift").alias("drift"))
+    checked = registry.join(unusable, "run_id", "left").join(layout, "monitor_id", "left").join(drift, "monitor_id", "left")
+    return checked.select("monitor_id", F.col("model_version").alias("old_version"), F.coalesce("unusable", "layout", "drift").alias("reason")).where("reason IS NOT NULL")
+
+
+def retrain_flagged_models(spark: SparkSession, data_dir: str, store_dir: str | None = None,
+                           trained_at: dt.datetime | None = None) -> DataFrame:
+    """The maintenance job: retrain only models that are unusable, outdated or drifting, on all their history.
+
+    A new model that passes the accuracy gate replaces the old one, even when it is less
+    accurate; otherwise the old one stays.
+    """
+    when = trained_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    runs, links = model_runs(spark, data_dir), monitor_links(spark, data_dir)
+    buckets = settled(minute_buckets(spark, data_dir))
+    scored = settled(M.score_samples(buckets, runs))
+    flagged = settled(flagged_models(runs, links, scored))
+    samples = FT.history_samples(buckets, NB.neighbor_table(links)).join(flagged.select("monitor_id"), "monitor_id", "left_semi")
+    split = settled(M.train_test_split(samples))
+    models, evaluations = fit_and_evaluate_stored(split, NB.valid_targets(links), when)
+    logged = register_models(models, evaluations, runs, store_dir or run_folder(spark, "retrain"), when)
+    counts = split.groupBy("monitor_id").agg(F.count_if("in_train").alias("n_train"), F.count_if(~F.col("in_train")).alias("n_test"))
+    old = M.model_accuracy(scored).select("monitor_id", F.col("accuracy").alias("old_accuracy"))
+    new = logged.select("monitor_id", F.col("accuracy").alias("new_accuracy"), "accepted")
+    return flagged.join(counts, "monitor_id", "left").join(old, "monitor_id", "left").join(new, "monitor_id", "left").select(
+        "monitor_id", "old_version", "reason", F.coalesce("n_train", F.lit(0)).alias("n_train"), F.coalesce("n_test", F.lit(0)).alias("n_test"),
+        "old_accuracy", "new_accuracy", F.coalesce("accepted", F.lit(False)).alias("registered"))
+
+
+def tune_monitor_models(spark: SparkSession, data_dir: str, store_dir: str | None = None,
+                        trained_at: dt.datetime | None = None) -> DataFrame:
+    """Fit every target with each setting on its stored history, and register the most accurate model.
+
+    Ties go to models without an intercept, then to the weaker penalty.
+    """
+    when = trained_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    root, links = store_dir or run_folder(spark, "tune"), monitor_links(spark, data_dir)
+    history = merge_legacy_buckets(spark, data_dir, root)
+    split = settled(M.train_test_split(FT.history_samples(history, NB.neighbor_table(links))))
+    tried = []
+    for intercept, penalty in itertools.product((False, True), (0.0, 0.01, 0.1)):
+        models, _ = fit_and_evaluate_stored(split, NB.valid_targets(links), when, fit_intercept=intercept, reg_param=penalty)
+        tried.append(models.withColumns({"fit_intercept": F.lit(intercept), "reg_param": F.lit(penalty)}))
+    best_first = Window.partitionBy("monitor_id").orderBy(F.desc_nulls_last("accuracy"), "fit_intercept", "reg_param")
+    ranked = settled(functools.reduce(DataFrame.union, tried).withColumn("chosen", F.row_number().over(best_first) == 1))
+    chosen = ranked.where("chosen").drop("fit_intercept", "reg_param", "chosen")
+    evaluations = chosen.select("monitor_id", "model_version", "trained_at", F.col("n_train").cast("long"), F.col("n_test").cast("long"),
+                                "accuracy", M.accepted(F.col("accuracy")).alias("accepted"))
+    register_models(chosen, evaluations, model_runs(spark, data_dir), root, when)
+    return ranked.select("monitor_id", "fit_intercept", "reg_param", F.col("n_train").cast("long"), F.col("n_test").cast("long"), "accuracy", "chosen")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 # Model runs with acceptance (min_accuracy 0.0) and layout issue; registry = newest accepted run.
