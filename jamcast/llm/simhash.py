@@ -2,9 +2,10 @@
 
 Fingerprints are compared through their segment popcounts.  Counting the bits of every
 two-bit segment maps a fingerprint to a point whose Manhattan distance to another point is
-never more than the number of differing bits.  With at most four differing bits, one half
-of the 32 counts is at most two apart, so both points have a grid cell of that half within
-one step in common.  Fingerprints that meet in a cell are then compared bit by bit.
+never more than the number of differing bits.  The segments are dealt into three parts.
+With at most four differing bits, the part that differs most can be left out so that the
+other two are at most two apart, and both points have a grid cell of those two within one
+step in common.  Fingerprints that meet in a cell are then compared bit by bit.
 
 A dense group of near copies would fill cells with pairs that are already known to belong
 together.  Sure links are therefore found first, without pairs: fingerprints that agree
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from jamcast.llm.words import map_texts
 from jamcast.operators.components import connected_components
-from jamcast.session import settled
+from jamcast.session import run_folder, settled
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4  # the grid and the sure links are built for this distance
@@ -76,17 +77,21 @@ def _sure_links(prints: DataFrame) -> DataFrame:
     return groups.select(F.array_min("members").alias("a"), F.explode("members").alias("b"))
 
 
-def _cells(value: Column) -> Column:
-    """Grid cells within one step of the segment popcounts of each half, some of them null."""
-    cells = []
-    for half in range(2):
-        bits, even = F.shiftrightunsigned(value, 32 * half), F.lit(0x55555555)
-        point = bits.bitwiseAND(even) + F.shiftright(bits, 1).bitwiseAND(even)
-        cells.append(point * 2 + half)  # the lowest bit of a cell's number names its half
-        for i in range(16):
-            here, step = F.shiftright(point, 2 * i).bitwiseAND(F.lit(3)), 1 << 2 * i
-            cells += [F.when(here < 2, (point + step) * 2 + half), F.when(here > 0, (point - step) * 2 + half)]
-    return F.array(*cells)
+def _members(nodes: DataFrame) -> DataFrame:
+    """The rows of nodes with every grid cell within one step of their print's points.
+
+    There is a point for each of the three parts that can be left out, bits 44 to 63, 0 to
+    21 and 22 to 43.  It holds a count of 0 to 2 in every two bits, above the part's number.
+    """
+    value, even = F.col("print"), F.lit(int("01" * 22, 2))
+    outer = value.bitwiseAND(F.lit((1 << 22) - 1)) + F.shiftleft(F.shiftrightunsigned(value, 44), 22)
+    kept = [value.bitwiseAND(F.lit((1 << 44) - 1)), F.shiftrightunsigned(value, 22), outer]
+    points = [(bits.bitwiseAND(even) + F.shiftright(bits, 1).bitwiseAND(even)) * 4 + part for part, bits in enumerate(kept)]
+    steps = [0] + [sign * 4 ** i for i in range(1, 23) for sign in (1, -1)]
+    point, step = F.col("point"), F.col("step")
+    inside = (step == 0) | ((step > 0) & (point.bitwiseAND(step * 2) == 0)) | ((step < 0) & (point.bitwiseAND(step * -3) != 0))
+    walked = nodes.withColumn("point", F.explode(F.array(*points))).withColumn("step", F.explode(F.array(*map(F.lit, steps))))
+    return walked.filter(inside).select(*nodes.columns, (point + step).alias("cell"))
 
 
 def near_links(prints: DataFrame, components: DataFrame) -> DataFrame:
@@ -94,16 +99,20 @@ def near_links(prints: DataFrame, components: DataFrame) -> DataFrame:
 
     prints: distinct print; components: node, component of those already linked.
     """
+    spark = prints.sparkSession
     sizes = components.groupBy("component").agg(F.count("*").alias("size"))
     known = components.join(sizes, "component").withColumnRenamed("node", "print")
-    # A fingerprint becomes some fifty rows, so even a small table is spread over all tasks first.
-    partitions = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A fingerprint becomes some hundred rows, so even a small table is spread over all tasks first.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     nodes = settled(prints.join(known, "print", "left").select(
         "print", F.coalesce("component", "print").alias("component"), F.coalesce("size", F.lit(1)).alias("size")).repartition(partitions, "print"))
-    members = nodes.select("print", "component", "size", F.explode(_cells(F.col("print"))).alias("cell")).filter("cell IS NOT NULL")
-    largest = members.groupBy("cell").agg(F.max(F.struct("size", "component")).alias("top"), F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
-    shared = members.join(largest.select("cell", F.col("top.component").alias("top")), "cell")
-    outside = shared.filter("component != top").select("cell", F.col("print").alias("a"), F.col("component").alias("component_a"))
+    members = _members(nodes)
+    # Few cells hold several components.  As a table of known size they can reach the members without a shuffle.
+    folder = run_folder(spark, "near-copy-cells")
+    members.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high").select("cell").write.parquet(folder)
+    shared = settled(members.join(spark.read.schema("cell long").parquet(folder), "cell"))
+    largest = shared.groupBy("cell").agg(F.max(F.struct("size", "component")).alias("top"))
+    outside = shared.join(largest, "cell").filter("component != top.component").select("cell", F.col("print").alias("a"), F.col("component").alias("component_a"))
     others = shared.select("cell", F.col("print").alias("b"), F.col("component").alias("component_b"))
     close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_DISTANCE
     return outside.join(others, "cell").filter((F.col("component_a") != F.col("component_b")) & close).select("a", "b").distinct()

@@ -3,7 +3,7 @@ import random
 import pytest
 import xxhash
 
-from jamcast.llm.simhash import drop_near_duplicates, fingerprint, near_duplicates
+from jamcast.llm.simhash import drop_near_duplicates, fingerprint, near_duplicates, near_links
 from jamcast.operators.components import connected_components
 
 
@@ -62,6 +62,20 @@ def test_groups_equal_all_pairs(spark, texts):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(expected.values()))
 
 
+def test_links_are_all_pairs_within_four_bits(spark):
+    rng = random.Random(8)
+    prints = {0, (1 << 64) - 1}
+    for base in [0, (1 << 64) - 1, *(rng.getrandbits(64) for _ in range(150))]:
+        for flips in range(1, 7):
+            prints.add(base ^ sum(1 << bit for bit in rng.sample(range(64), flips)))
+        prints.add(base)
+    signed = sorted(p - (1 << 64) if p >> 63 else p for p in prints)
+    none = spark.createDataFrame([], "node long, component long")
+    found = near_links(spark.createDataFrame([(p,) for p in signed], "print long"), none)
+    close = {(a, b) for i, a in enumerate(signed) for b in signed[i + 1:] if ((a ^ b) & (1 << 64) - 1).bit_count() <= 4}
+    assert {tuple(sorted(row)) for row in found.collect()} == close
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
