@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from jamcast.llm.words import map_texts
 from jamcast.operators.components import connected_components
-from jamcast.session import run_folder, settled
+from jamcast.session import settled
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4  # the grid and the sure links are built for this distance
@@ -99,18 +99,15 @@ def near_links(prints: DataFrame, components: DataFrame) -> DataFrame:
 
     prints: distinct print; components: node, component of those already linked.
     """
-    spark = prints.sparkSession
     sizes = components.groupBy("component").agg(F.count("*").alias("size"))
     known = components.join(sizes, "component").withColumnRenamed("node", "print")
     # A fingerprint becomes some hundred rows, so even a small table is spread over all tasks first.
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     nodes = settled(prints.join(known, "print", "left").select(
         "print", F.coalesce("component", "print").alias("component"), F.coalesce("size", F.lit(1)).alias("size")).repartition(partitions, "print"))
     members = _members(nodes)
-    # Few cells hold several components.  As a table of known size they can reach the members without a shuffle.
-    folder = run_folder(spark, "near-copy-cells")
-    members.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high").select("cell").write.parquet(folder)
-    shared = settled(members.join(spark.read.schema("cell long").parquet(folder), "cell"))
+    several = members.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
+    shared = settled(members.join(several.select("cell"), "cell"))
     largest = shared.groupBy("cell").agg(F.max(F.struct("size", "component")).alias("top"))
     outside = shared.join(largest, "cell").filter("component != top.component").select("cell", F.col("print").alias("a"), F.col("component").alias("component_a"))
     others = shared.select("cell", F.col("print").alias("b"), F.col("component").alias("component_b"))
