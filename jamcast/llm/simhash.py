@@ -103,11 +103,14 @@ def near_links(prints: DataFrame, components: DataFrame) -> DataFrame:
     known = components.join(sizes, "component").withColumnRenamed("node", "print")
     # A fingerprint becomes some hundred rows, so even a small table is spread over all tasks first.
     partitions = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    nodes = settled(prints.join(known, "print", "left").select(
-        "print", F.coalesce("component", "print").alias("component"), F.coalesce("size", F.lit(1)).alias("size")).repartition(partitions, "print"))
+    # Those without a link keep nulls up to the join, which take next to no room in a shuffle.
+    nodes = settled(prints.join(known, "print", "left").select("print", "component", "size").repartition(partitions, "print"))
     members = _members(nodes)
-    several = members.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
-    shared = settled(members.join(several.select("cell"), "cell"))
+    several = members.groupBy("cell").agg(
+        F.count("*").alias("all"), F.count("component").alias("linked"), F.min("component").alias("low"), F.max("component").alias("high"))
+    several = several.filter((F.col("all") > 1) & ((F.col("linked") < F.col("all")) | (F.col("low") != F.col("high"))))
+    shared = settled(members.join(several.select("cell"), "cell").select(
+        "cell", "print", F.coalesce("component", "print").alias("component"), F.coalesce("size", F.lit(1)).alias("size")))
     largest = shared.groupBy("cell").agg(F.max(F.struct("size", "component")).alias("top"))
     outside = shared.join(largest, "cell").filter("component != top.component").select("cell", F.col("print").alias("a"), F.col("component").alias("component_a"))
     others = shared.select("cell", F.col("print").alias("b"), F.col("component").alias("component_b"))
