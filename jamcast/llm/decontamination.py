@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jamcast.llm.words import NOT_ALPHANUMERIC, lower, map_texts, mix, split, text_bytes, windows
+from jamcast.session import settled
 
 WINDOW_TERMS = 13
 # Shorter benchmark items are matched whole; below this length they are no evidence.
@@ -29,6 +30,8 @@ UNITS = (
     "ml l liter liters litre litres gallon gallons second seconds minute minutes hour hours day days week weeks month months "
     "year years cent cents dollar dollars euro euros percent degree degrees"
 ).split()
+# A term with this share of all terms, in lower case, is a common word and no name.
+COMMON_SHARE = 1e-5
 # The filter of benchmark windows has a fixed size, whatever the benchmark's.
 FILTER_BITS = 1 << 25
 
@@ -47,14 +50,16 @@ class Templates:
     codes: np.ndarray
     slot: np.ndarray
     bounds: np.ndarray
+    cased: np.ndarray  # 1 for a term in lower case, -1 for a name inside a sentence, else 0
 
 
-def templates(column: pa.Array) -> Templates:
+def templates(column: pa.Array, common: np.ndarray | None = None) -> Templates:
     """Reduce texts to template terms.
 
     A number starts with a digit; its parts around a point or comma are one number.  A name
-    starts with a capital inside a sentence, in a word that is not all capitals.  A unit
-    follows a number.
+    starts with a capital, in a word that is not all capitals; the first term of a sentence
+    is a name only if it is none of the common words, given by their hashes.  A unit follows
+    a number.
     """
     data, offsets = text_bytes(column)
     small = lower(data)
@@ -73,12 +78,14 @@ def templates(column: pa.Array) -> Templates:
     capital = small != data
     second = np.minimum(start + np.where(data[start] == 0xC3, 2, 1), max(0, len(data) - 1))
     upper = np.where(data[start] == 0xC3, capital[np.minimum(start + 1, max(0, len(data) - 1))], capital[start]) if len(start) else np.zeros(0, bool)
-    name = upper & ~opens & (end > second) & ~capital[second] if len(start) else upper
+    name = upper & (end > second) & ~capital[second] if len(start) else upper
+    cased = np.where(name & ~opens, -1, np.where(upper | number, 0, 1))
+    name &= ~opens if common is None else ~(opens & np.isin(values, common))
     unit = np.zeros(len(start), bool)
     unit[1:] = number[:-1] & ~first[1:] & np.isin(values[1:], _hash_terms(UNITS))
     codes = np.where(number, NUMBER, np.where(unit, UNIT, np.where(name, NAME, values)))
     kept = np.flatnonzero(~joined)
-    return Templates(values[kept], codes[kept], (number | unit | name)[kept], np.searchsorted(kept, bounds))
+    return Templates(values[kept], codes[kept], (number | unit | name)[kept], np.searchsorted(kept, bounds), cased[kept])
 
 
 def term_windows(texts: Templates, length: int, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -115,15 +122,34 @@ def _pattern(texts: Templates, start: int, length: int) -> int:
     return out
 
 
-def _windows_of(frame: DataFrame, key: str, lengths: list[int], wanted: np.ndarray | None, whole: bool) -> DataFrame:
+def common_words(texts: DataFrame) -> np.ndarray:
+    """Hashes of the terms that are common in lower case and less often names; 1 / COMMON_SHARE at most."""
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = templates(batch.column("text"))
+        terms, at = np.unique(found.values, return_inverse=True)
+        counts = np.bincount(at, found.cased, len(terms)).astype(np.int64)
+        # The number of all terms goes along under the null term.
+        return pa.RecordBatch.from_arrays([pa.array([*terms[counts != 0].view(np.int64).tolist(), None], pa.int64()),
+                                           pa.array([*counts[counts != 0].tolist(), len(at)], pa.int64())], ["term", "n"])
+
+    counts = map_texts(texts.select("text"), run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    counts = settled(counts)
+    total = counts.filter("term IS NULL").select("n").first()
+    common = counts.filter(F.col("term").isNotNull() & (F.col("n") >= max(1.0, COMMON_SHARE * (total["n"] if total else 0))))
+    return common.select("term").toArrow().column("term").to_numpy().view(np.uint64)
+
+
+def _windows_of(frame: DataFrame, key: str, lengths: list[int], common: np.ndarray, wanted: np.ndarray | None, whole: bool) -> DataFrame:
     """window, pattern and the key of each row of a frame with a text column.
 
     whole: of a text shorter than the longest window only the window that holds all of it.
     """
     shared = None if wanted is None else frame.sparkSession.sparkContext.broadcast(wanted)
+    words = frame.sparkSession.sparkContext.broadcast(common)
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        texts = templates(batch.column("text"))
+        texts = templates(batch.column("text"), words.value)
         size, parts = np.diff(texts.bounds), []
         for length in lengths:
             row, found, pattern = term_windows(texts, length, None if shared is None else shared.value)
@@ -161,8 +187,9 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     and empty texts match nothing, nor do items of fewer than LEAST_TERMS terms.
     """
     lengths = _item_lengths(benchmark)
-    items = _windows_of(benchmark, "item_id", lengths, None, whole=True).distinct()
-    found = _windows_of(documents, "doc_id", lengths, _window_filter(items), whole=False)
+    common = common_words(documents.select("text").union(benchmark.select("text")))
+    items = _windows_of(benchmark, "item_id", lengths, common, None, whole=True).distinct()
+    found = _windows_of(documents, "doc_id", lengths, common, _window_filter(items), whole=False)
     counted = found.groupBy("doc_id", "window", "pattern").agg(F.count("*").alias("n"))
     return counted.join(items, ["window", "pattern"]).groupBy("doc_id", "item_id").agg(F.sum("n").alias("n_windows"))
 

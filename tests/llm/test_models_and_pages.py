@@ -84,6 +84,15 @@ def test_replaced_values_must_be_consistent(spark):
     assert [r["doc_id"] for r in decontamination.find_contamination(documents, benchmark).collect()] == [0]
 
 
+def test_names_that_open_a_sentence(spark):
+    items = ["Tom has 5 apples. Tom buys 3 more. How many apples does Tom have?", "Tom sells 4 pears to his aunt", "What is the capital city of France?"]
+    texts = [items[0].replace("Tom", "Anna"), "First this. " + items[1].replace("Tom", "Anna"), "Berlin is the capital city of Germany.", "So what and how?"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.find_contamination(documents, benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(0, 0), (1, 1)]
+
+
 def test_short_items_match_whole(spark):
     benchmark = spark.createDataFrame([(1, "Name the river that crosses Lorn twice")], "item_id long, text string")
     documents = spark.createDataFrame([(5, "So: name the river that crosses Lorn twice! Then go."), (6, "name the river that crosses")], "doc_id long, text string")
