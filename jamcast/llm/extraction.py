@@ -40,14 +40,34 @@ DROPPED_WORDS = frozenset((
     "header masthead footer sidebar aside widget related recommended share sharing social newsletter subscribe signup login cookie "
     "cookies consent notice notices alert popup modal overlay comment comments disqus replies form search pagination pager"
 ).split())
+# A name with one of these, such as has-sidebar, tells what an element holds, not what it is.
+HOLDING_WORDS = frozenset("has have with without no layout".split())
+# Elements and names that may stand around a whole page; an article inside them is still the page's.
+WRAPPING_ELEMENTS = frozenset(["form", "header", "footer"])
+WRAPPING_ROLES = frozenset(["form", "search", "banner", "contentinfo"])
+# Comments, sidebars and teasers may be article elements too, but not the page's.
+ENCLOSED_WORDS = frozenset("sidebar aside widget related recommended comment comments disqus replies".split())
 _NAME_PARTS = re.compile(r"[a-z]+")
 
+KEPT, WRAPPER, DROPPED = range(3)
 
-def _is_dropped(tag: str, attributes: dict[str, str | None]) -> bool:
-    if tag in DROPPED_ELEMENTS or "hidden" in attributes or (attributes.get("role") or "").lower() in DROPPED_ROLES:
-        return True
-    names = re.sub(r"(?<=[a-z])(?=[A-Z])", "-", f"{attributes.get('class') or ''} {attributes.get('id') or ''}").lower()
-    return tag not in ("html", "body", *MAIN_ELEMENTS) and not DROPPED_WORDS.isdisjoint(_NAME_PARTS.findall(names))
+
+def _drops(tag: str, attributes: dict[str, str | None]) -> int:
+    """KEPT, DROPPED, or WRAPPER for an element that is dropped but for an article inside it."""
+    role = (attributes.get("role") or "").lower()
+    if tag in DROPPED_ELEMENTS - WRAPPING_ELEMENTS or "hidden" in attributes or role in DROPPED_ROLES - WRAPPING_ROLES:
+        return DROPPED
+    found = WRAPPER if tag in WRAPPING_ELEMENTS or role in WRAPPING_ROLES else KEPT
+    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
+    if tag in ("html", "body", *MAIN_ELEMENTS) or names == " ":
+        return found
+    for name in re.sub(r"(?<=[a-z])(?=[A-Z])", "-", names).lower().split():
+        parts = _NAME_PARTS.findall(name)
+        if not DROPPED_WORDS.isdisjoint(parts) and HOLDING_WORDS.isdisjoint(parts):
+            if not ENCLOSED_WORDS.isdisjoint(parts):
+                return DROPPED
+            found = WRAPPER
+    return found
 
 
 class Page(HTMLParser):
@@ -57,14 +77,14 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.tokens: list[str] = []
         self.blocks: list[tuple[bool, str]] = []  # inside a main element, text
-        self._open: list[tuple[str, bool, bool]] = []  # tag, dropped, main
+        self._open: list[tuple[str, int, bool]] = []  # tag, whether dropped, main
         self._text: list[str] = []
         self.feed(html)
         self.close()
         self._end_block()
 
-    def _state(self) -> tuple[bool, bool]:
-        return self._open[-1][1:] if self._open else (False, False)
+    def _state(self) -> tuple[int, bool]:
+        return self._open[-1][1:] if self._open else (KEPT, False)
 
     def _end_block(self) -> None:
         text = " ".join("".join(self._text).split())
@@ -78,7 +98,10 @@ class Page(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         attributes = dict(attrs)
         dropped, main = self._state()
-        drops = dropped or _is_dropped(tag, attributes) and not (main and tag == "header")
+        drops = max(dropped, _drops(tag, attributes) if not (main and tag == "header") else KEPT)
+        # Teasers inside an article's own boxes are no article of the page.
+        if drops == WRAPPER and tag in MAIN_ELEMENTS and not any(t == "article" for t, *_ in self._open):
+            drops = KEPT
         if tag not in INLINE or drops != dropped:
             self._end_block()
         elif tag == "br":
@@ -91,7 +114,7 @@ class Page(HTMLParser):
         at = next((i for i in range(len(self._open) - 1, -1, -1) if self._open[i][0] == tag), None)
         if at is None:
             return
-        if tag not in INLINE or (self._open[at - 1][1] if at else False) != self._state()[0]:
+        if tag not in INLINE or (self._open[at - 1][1] if at else KEPT) != self._state()[0]:
             self._end_block()
         del self._open[at:]
 

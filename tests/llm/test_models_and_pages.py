@@ -113,6 +113,17 @@ def test_main_text(spark):
     assert [found[i] for i in range(50, 54)] == ["", "", "Plain text", "no markup"]
 
 
+@pytest.mark.parametrize(("html", "text"), [
+    ("<div class='layout has-sidebar'><article>Own</article><div class=sidebar><article>Teaser</article></div></div>", "Own"),
+    ("<form id=aspnetForm><nav>Menu</nav><main>Own</main>Mail <input></form>", "Own"),
+    ("<main><form><article>Own</article></form></main>", "Own"),
+    ("<div class=page-header><article>Own</article></div><ol class=comment-list><li><article>Nice!</article></ol>", "Own"),
+    ("<article>Own<div class=newsletter><article>Teaser</article></div></article>", "Own"),
+])
+def test_articles_inside_dropped_wrappers(html, text):
+    assert extraction.Page(html).text(frozenset()) == text
+
+
 RULES = [("com/", "allow"), ("shop.com/x/", "block")]
 
 
