@@ -6,7 +6,8 @@ form an equivalence class; classes that span the host's pages and hold tags are
 template.  The template's elements nest and leave slots between them.  A slot's role
 follows from the template elements around it: menus, headers, footers, sidebars, notices,
 adverts, forms, scripts, styles and reader comments are dropped, template text inside the
-remaining slots is dropped too, and the rest is the page's text.
+remaining slots is dropped too, and the rest is the page's text.  Text that only copies of
+one article share is no template.
 
 Occurrence vectors are compared as sums of hashes over pages, so a host may have any number
 of pages and none of them meet in one task.
@@ -28,6 +29,9 @@ from jamcast.llm.words import map_texts
 
 # Fewer pages of a host do not show what is template and what is content.
 LEAST_PAGES = 8
+# Copies of one article share all its text.  Template text stands beside more long blocks
+# than the two of one article and the two of another that quotes it.
+COPIED_BLOCKS = 4
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -121,10 +125,14 @@ class Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         self._text.append(data)
 
+    def main_blocks(self) -> list[str]:
+        """The text blocks of the main slots."""
+        only_main = any(main for main, _ in self.blocks)
+        return [t for main, t in self.blocks if main >= only_main]
+
     def text(self, template: frozenset[int]) -> str:
         """The blocks of the main slots, without the template's own text."""
-        only_main = any(main for main, _ in self.blocks)
-        return "\n".join(t for main, t in self.blocks if main >= only_main and not (template and token_hash(t) in template))
+        return "\n".join(t for t in self.main_blocks() if not (template and token_hash(t) in template))
 
 
 def token_hash(token: str) -> int:
@@ -142,29 +150,34 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
         sums: dict[tuple[str, int, bool], list[int]] = {}
         for page_id, host, html in zip(*(batch.column(c).to_pylist() for c in ("page_id", "host", "html")), strict=True):
             counts: dict[str, int] = {}
-            for token in Page(html or "").tokens:
+            page, beside = Page(html or ""), 0
+            for block in sorted(set(page.main_blocks()), key=lambda t: (-len(t), t))[:2]:
+                beside |= 1 << token_hash(block) % 63
+            for token in page.tokens:
                 counts[token] = counts.get(token, 0) + 1
             counts["<page>"] = 1
             for token, n in counts.items():
-                entry = sums.setdefault((host, token_hash(token), token.startswith("<")), [0, 0])
+                entry = sums.setdefault((host, token_hash(token), token.startswith("<")), [0, 0, 0])
                 entry[0] += 1
                 entry[1] = (entry[1] + xxhash.xxh3_64_intdigest(f"{page_id}:{n}")) & (1 << 62) - 1
+                entry[2] |= beside
         hosts, tokens, tags = zip(*sums, strict=True)
-        pages_with, vector = np.array(list(sums.values()), np.int64).T
+        pages_with, vector, beside = np.array(list(sums.values()), np.int64).T
         return pa.RecordBatch.from_arrays(
-            [pa.array(hosts, pa.string()), pa.array(tokens, pa.int64()), pa.array(tags), pa.array(pages_with), pa.array(vector)],
-            ["host", "token", "tag", "pages", "vector"])
+            [pa.array(hosts, pa.string()), pa.array(tokens, pa.int64()), pa.array(tags), pa.array(pages_with), pa.array(vector), pa.array(beside)],
+            ["host", "token", "tag", "pages", "vector", "beside"])
 
-    found = map_texts(pages.select("page_id", "host", "html"), vectors, "host string, token long, tag boolean, pages long, vector long", "html")
+    found = map_texts(pages.select("page_id", "host", "html"), vectors, "host string, token long, tag boolean, pages long, vector long, beside long", "html")
     # The sum over pages is taken modulo 2**62 in steps that cannot overflow.
     low, high = F.col("vector").bitwiseAND(F.lit((1 << 31) - 1)), F.shiftright("vector", 31)
-    merged = found.groupBy("host", "token", "tag").agg(F.sum("pages").alias("pages"), F.sum(low).alias("low"), F.sum(high).alias("high"))
+    merged = found.groupBy("host", "token", "tag").agg(F.sum("pages").alias("pages"), F.sum(low).alias("low"), F.sum(high).alias("high"),
+                                                      F.bit_or("beside").alias("beside"))
     vector = F.pmod(F.shiftright("low", 31) + F.col("high"), F.lit(1 << 31)), F.col("low").bitwiseAND(F.lit((1 << 31) - 1))
     classes = merged.filter(F.col("pages") >= LEAST_PAGES).withColumns({"vector_high": vector[0], "vector_low": vector[1]})
     # The class of <page>, once on every page, is the outermost template; only text in it is
     # surely no content, as copied articles repeat on some pages but not on all.
     outermost = F.max(F.when(F.col("token") == token_hash("<page>"), F.struct("pages", "vector_high", "vector_low")))
-    text = F.collect_list(F.when(~F.col("tag"), F.struct("token", F.struct("pages", "vector_high", "vector_low").alias("vector"))))
+    text = F.collect_list(F.when(~F.col("tag") & (F.bit_count("beside") > COPIED_BLOCKS), F.struct("token", F.struct("pages", "vector_high", "vector_low").alias("vector"))))
     by_host = classes.groupBy("host").agg(outermost.alias("outermost"), text.alias("text"))
     template = F.expr("transform(filter(text, t -> t.vector = outermost), t -> t.token)")
     return by_host.select("host", template.alias("template")).filter(F.size("template") > 0)

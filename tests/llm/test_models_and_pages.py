@@ -113,6 +113,15 @@ def test_main_text(spark):
     assert [found[i] for i in range(50, 54)] == ["", "", "Plain text", "no markup"]
 
 
+def test_copies_of_one_article_keep_their_text(spark):
+    article = "<article><h1>One title</h1><p>The first paragraph.<p>The second paragraph.<p>Seen: {i}</article>"
+    pages = [(i, f"http://a.org/1?ref={i}", article.replace("{i}", str(i))) for i in range(12)]
+    pages += [(20 + i, f"http://b.org/1?ref={i}", article) for i in range(12)]
+    found = {r["page_id"]: r["text"] for r in extraction.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    text = "One title\nThe first paragraph.\nThe second paragraph.\nSeen: "
+    assert found == {i: f"{text}{i}" for i in range(12)} | {20 + i: f"{text}{{i}}" for i in range(12)}
+
+
 @pytest.mark.parametrize(("html", "text"), [
     ("<div class='layout has-sidebar'><article>Own</article><div class=sidebar><article>Teaser</article></div></div>", "Own"),
     ("<form id=aspnetForm><nav>Menu</nav><main>Own</main>Mail <input></form>", "Own"),
