@@ -26,6 +26,8 @@ from jamcast.llm.words import map_texts
 CAPACITY = 4096
 END_OF_DOCUMENT = 2
 GROUP_PIECES = 8192
+# Pieces handed on at once, as each may hold all ids of a sequence.
+BATCH_PIECES = 1024
 # Words whose ids a worker remembers; beyond that it starts afresh.
 REMEMBERED_WORDS = 500_000
 _PROBE = ["token", "Thndatrewh,", "élèveÉtioné.", "Straßenbahn###", "ñandúción!?'"]
@@ -174,7 +176,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int =
             bins, offsets = first_fit_decreasing(group.column("length").to_numpy(), capacity)
             group = group.append_column("sequence_id", pa.array(bins + next_id)).append_column("offset", pa.array(offsets))
             next_id += int(bins.max()) + 1
-            yield from group.combine_chunks().to_batches()
+            yield from group.to_batches(BATCH_PIECES)
 
         for batch in batches:
             while batch.num_rows:
@@ -192,6 +194,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int =
     return shuffled.mapInArrow(pack, f"{schema}, sequence_id long, offset long")
 
 
-def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
-    """Every token of every document in exactly one piece of one sequence."""
-    return pack_pieces(token_pieces(documents, tokenizer_file, capacity), capacity)
+def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, with_ids: bool = True) -> DataFrame:
+    """Every token of every document in exactly one piece of one sequence.
+
+    A sequence is the ids of its pieces by offset.  Without ids, only their places and
+    checksums are returned.
+    """
+    return pack_pieces(token_pieces(documents, tokenizer_file, capacity, with_ids=with_ids), capacity)

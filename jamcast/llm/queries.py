@@ -28,7 +28,7 @@ def tokenizer_file(name: str) -> str:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return packing.pack_documents(read(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return packing.pack_documents(read(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"), with_ids=False)
 
 
 def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
