@@ -2,7 +2,8 @@
 
 A vocabulary learnt from ordinary text spends few tokens on words and many on random
 strings.  A long run of key characters that needs a token for every two characters or so
-is therefore a likely credential, unless it is a known kind of digest or identifier.
+is therefore a likely credential, unless it is a known kind of digest or identifier.  Runs
+such as paths are judged part by part, so that their words do not hide a credential.
 """
 
 from __future__ import annotations
@@ -27,9 +28,17 @@ MIN_ASSIGNED, MIN_ACCESS = 12, 18
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 # Random base64 has about 1.3 characters a token, words and paths have 2.5 and more.
 MAX_CHARS_PER_TOKEN = 1.9
-# Digests (MD5, SHA-1, SHA-224, SHA-256, SHA-384, SHA-512), UUIDs and plain numbers.
-KNOWN = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
-                   r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9+/_=-]+)")
+# Rare compound words come close to that; they have no digits.
+MAX_CHARS_PER_TOKEN_OF_LETTERS = 1.7
+LEAST_CHARS = 20
+# A key may hold a part that looks like a word, at a cost of so many characters.
+WORD_IN_KEY = 6
+PART = re.compile(r"[A-Za-z0-9]+")
+# Digests (MD5, SHA-1, SHA-224, SHA-256, SHA-384, SHA-512) and UUIDs.
+DIGEST = re.compile(r"(?<![A-Za-z0-9])(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
+                    r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12})(?![A-Za-z0-9])")
+# Plain numbers and nucleotides.
+KNOWN = re.compile(r"[0-9+/_=-]+|[ACGTUN]+|[acgtun]+")
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 Span = tuple[int, int, int]  # start, kind, end, in code points
@@ -49,10 +58,41 @@ def encoding(rank_file: str):
 
 
 def is_random(text: str, vocabulary) -> bool:
-    """Whether a run of key characters is neither words nor a known digest or identifier."""
-    if KNOWN.fullmatch(text) or not re.search(r"[0-9]", text) or not re.search(r"[A-Za-z]", text):
+    """Whether a run of key characters is neither words nor numbers."""
+    if len(text) < LEAST_CHARS or KNOWN.fullmatch(text):
         return False
-    return len(text) <= MAX_CHARS_PER_TOKEN * len(vocabulary.encode_ordinary(text))
+    limit = MAX_CHARS_PER_TOKEN if re.search(r"[0-9]", text) else MAX_CHARS_PER_TOKEN_OF_LETTERS
+    return len(text) <= limit * len(vocabulary.encode_ordinary(text))
+
+
+def random_parts(run: str, vocabulary) -> list[tuple[int, int]]:
+    """Ranges of a run of key characters that are random, without the words before and after.
+
+    Parts between separators score by their tokens above the limit; a range grows while its
+    score does not fall far below its best.
+    """
+    found, start, end, score, best = [], 0, 0, 0.0, 0.0
+
+    def close() -> None:
+        stop = len(run) if not run[end:].strip("=") else end  # padding belongs to the key
+        if best > 0 and is_random(run[start:stop], vocabulary):
+            found.append((start, stop))
+
+    for part in PART.finditer(run):
+        gain = MAX_CHARS_PER_TOKEN * len(vocabulary.encode_ordinary(part.group())) - len(part.group()) - 1
+        if score + gain <= max(0.0, best - WORD_IN_KEY):
+            close()
+            score = best = 0.0
+            if gain <= 0:
+                continue
+        if best == 0:
+            start = part.start()
+        score += gain
+        if score > best - 1:  # a last single letter belongs to the key
+            best, end = max(best, score), part.end()
+    close()
+    # A short key with separators may only be random as a whole.
+    return found or [(0, len(run))] * is_random(run, vocabulary)
 
 
 def find_spans(text: str, vocabulary) -> list[Span]:
@@ -63,11 +103,17 @@ def find_spans(text: str, vocabulary) -> list[Span]:
     spans.sort()
     found, at, reached = [], 0, 0
     for m in CANDIDATE.finditer(text):
+        # What the patterns found, and digests, cut the run into pieces.
+        cuts = [(d.start(), d.end()) for d in DIGEST.finditer(text, m.start(), m.end())]
         while at < len(spans) and spans[at][0] < m.end():
-            reached = max(reached, spans[at][2])
+            cuts.append((spans[at][0], spans[at][2]))
             at += 1
-        if reached <= m.start() and is_random(m.group(), vocabulary):
-            found.append((m.start(), 3, m.end()))
+        begin = max(m.start(), reached)
+        for start, end in [*sorted(cuts), (m.end(), m.end())]:
+            if start - begin >= LEAST_CHARS:
+                found += [(begin + a, 3, begin + b) for a, b in random_parts(text[begin:start], vocabulary)]
+            begin = max(begin, end)
+        reached = max(reached, begin)
     return sorted(spans + found)
 
 
