@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jamcast.llm import decontamination, extraction, language, packing, repeats, repetition, reputation, secrets, simhash, toxicity
+from jamcast.llm import alignment, decontamination, divergence, extraction, language, packing, repeats, repetition, reputation, secrets, simhash, toxicity, warc
+from jamcast.session import run_folder
 
 URL_RULES = (
     ("com/", "allow"),
@@ -85,3 +86,26 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return repetition.repetition_rules(read(spark, data_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A byte-level and a sentencepiece tokenizer side by side: where they agree, and how usual their pairs are."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    aligned = alignment.align_documents(read(spark, data_dir, "documents"), *files)
+    digest = F.when(F.col("n_first") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    stored = alignment.stored_alignment(aligned.select("doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups", "n_links",
+                                                       digest, "link_first", "link_second", "link_times"))
+    return alignment.score_links(stored, alignment.link_counts(stored))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages written as WARC archives and read back from them."""
+    path = run_folder(spark, "warc")
+    warc.write_archives(read(spark, data_dir, "pages"), path, "2024-01-01T00:00:00Z")
+    records = warc.read_archives(spark, path).filter("problem IS NULL")
+    return records.select(warc.page_number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                          warc.page_number("refers_to").alias("refers_to"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    return divergence.audit_sources(read(spark, data_dir, "documents"))
