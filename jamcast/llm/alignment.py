@@ -13,10 +13,13 @@ to be sent to every worker.
 
 from __future__ import annotations
 
+import json
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,18 +30,44 @@ from jamcast.llm.words import map_texts
 from jamcast.session import run_folder
 
 # Bytes of text spans whose tokens a worker remembers; beyond that it starts afresh.
-REMEMBERED_BYTES = 96 << 20
+REMEMBERED_BYTES = 160 << 20
 # White_Space characters of Unicode.
 _WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # A span starts with the space or line feed behind a visible character.
 _SPANS = re.compile(f"(?<=[^{_WHITE}])(?=[ \n])")
+# How byte-level vocabularies cut a text before merging.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-def _byte_level() -> dict[str, int]:
-    """The byte behind each character of a byte-level vocabulary: printable Latin-1 stands for itself."""
+def byte_level_bpe(path: str) -> tuple[Callable[[list[str]], list[list[int]]], list[bytes]]:
+    """A function that encodes texts, special tokens as plain text, and the bytes of every id.
+
+    In a byte-level vocabulary whose ids rise with the order of merges, the entries alone
+    say how to merge, and tiktoken does it several times faster than the file's own library.
+    """
+    import tiktoken
+    from tokenizers import Tokenizer
+
+    # Printable Latin-1 characters stand for their own byte, the next ones for the others.
     kept = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in kept]
-    return {chr(b): b for b in kept} | {chr(256 + i): b for i, b in enumerate(others)}
+    byte_of = {chr(b): b for b in kept} | {chr(256 + i): b for i, b in enumerate(others)}
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+    special = {token.content for token in tokenizer.get_added_tokens_decoder().values()}
+    ranks = {bytes(byte_of[c] for c in entry): i for entry, i in vocabulary.items() if entry not in special}
+    entries = [b""] * tokenizer.get_vocab_size()
+    for entry, i in ranks.items():
+        entries[i] = entry
+    with open(path, encoding="utf-8") as file:
+        model = json.load(file)["model"]
+    merged = ["".join(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
+    if [vocabulary[m] for m in merged] == list(range(256, 256 + len(merged))):
+        fast = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        return lambda texts: list(map(fast.encode_ordinary, texts)), entries
+    return lambda texts: [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], entries
 
 
 class TokenizerPair:
@@ -51,20 +80,12 @@ class TokenizerPair:
 
     def __init__(self, first_file: str, second_file: str):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
 
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.first = Tokenizer.from_file(first_file)
-        self.first.encode_special_tokens = True
+        self.first, entries = byte_level_bpe(first_file)
         self.second = SentencePieceProcessor(model_file=second_file)
-        byte_of, entries = _byte_level(), self.first.get_vocab()
-        first_bytes = [b""] * (max(entries.values()) + 1)
-        for entry, i in entries.items():
-            first_bytes[i] = bytes(byte_of[c] for c in entry) if all(c in byte_of for c in entry) else entry.encode()
         pieces = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
-        second_bytes = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
-        self.bytes = first_bytes, second_bytes
-        self.lengths = np.array([len(b) for b in first_bytes]), np.array([len(b) for b in second_bytes])
+        self.bytes = entries, [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.lengths = tuple(np.array([len(b) for b in table]) for table in self.bytes)
         self.by_span = not any(re.search(r"[^▁\n][▁\n]", p) for p in pieces)
         self.known: tuple[dict[str, bytes], dict[str, bytes]] = {}, {}
         self.unclean: set[str] = set()
@@ -73,20 +94,20 @@ class TokenizerPair:
         self.labels = [f"{i}{separator}" for i in range(max(map(len, self.bytes))) for separator in ",|;"]
 
     def _learn(self, spans: list[str]) -> None:
-        new = list(set(spans).difference(self.known[0]))
         if self.size > REMEMBERED_BYTES:
             for table in (*self.known, self.unclean):
                 table.clear()
-            self.size, new = 0, list(set(spans))
-        first = [x.ids for x in self.first.encode_batch_fast(new, add_special_tokens=False)]
+            self.size = 0
+        new = list(set(spans).difference(self.known[0]))
+        text = "".join(new)
+        self.size += 4 * len(text) + 200 * len(new)
         # The second tokenizer puts a space before a text; a letter in front takes it away again.
-        second = [ids[1:] for ids in self.second.encode([f"a{span}" for span in new], num_threads=1)]
-        for span, *both in zip(new, first, second, strict=True):
-            self.size += 4 * len(span) + 200
-            for table, ids in zip(self.known, both, strict=True):
-                table[span] = np.array(ids, np.int32).tobytes()
-            if any(b"".join(map(table.__getitem__, ids)) != span.encode() for table, ids in zip(self.bytes, both, strict=True)):
-                self.unclean.add(span)
+        both = self.first(new), [ids[1:] for ids in self.second.encode([f"a{span}" for span in new], num_threads=1)]
+        for table, found in zip(self.known, both, strict=True):
+            table.update(zip(new, [array("i", ids).tobytes() for ids in found], strict=True))
+        if any(b"".join(map(table.__getitem__, chain.from_iterable(found))) != text.encode() for table, found in zip(self.bytes, both, strict=True)):
+            self.unclean.update(span for span, *ids in zip(new, *both, strict=True) if any(
+                b"".join(map(table.__getitem__, i)) != span.encode() for table, i in zip(self.bytes, ids, strict=True)))
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
         """Both lists of ids, or None where the tokens of either don't spell the text."""

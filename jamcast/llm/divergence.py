@@ -30,6 +30,8 @@ SCALE = 1_000_000_000
 PACKED_BYTES = 16
 BLOCK_TERMS = 4096
 TILE_SOURCES = 64
+# Larger slices repeat fewer terms.
+SLICE_BYTES = 8 << 20
 # Everything in ASCII but letters; other scripts count as letters.
 NOT_LETTER = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 
@@ -117,7 +119,7 @@ def count_terms(documents: DataFrame) -> DataFrame:
         names = [pa.array(part, pa.string()).take(pa.array(group[document[token]])) for part in zip(*groups, strict=True)]
         return pa.RecordBatch.from_arrays([*names, terms, pa.array(occurrences), pa.array(seen)], ["lang", "source", "term", "occurrences", "documents"])
 
-    return map_texts(documents.select("lang", "source", "text"), count, "lang string, source string, term string, occurrences long, documents long")
+    return map_texts(documents.select("lang", "source", "text"), count, "lang string, source string, term string, occurrences long, documents long", limit=SLICE_BYTES)
 
 
 def share(count: str, total: str, terms: str) -> Column:

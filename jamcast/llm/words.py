@@ -145,12 +145,12 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
 
 
 def map_texts(frame: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str,
-              column: str = "text") -> DataFrame:
+              column: str = "text", limit: int = SLICE_BYTES) -> DataFrame:
     """Apply a batch function to slices of bounded size; Spark keeps the partitions."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in slices(batch, column):
+            for piece in slices(batch, column, limit):
                 yield function(piece)
 
     return frame.mapInArrow(run, schema)
