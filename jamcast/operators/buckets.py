@@ -24,6 +24,12 @@ def speed_buckets(readings: DataFrame, bucket_seconds: int = 60, ts_col: str = "
     )
 
 
+def minute_parts(readings: DataFrame) -> DataFrame:
+    """Speed sum and vehicle count per monitor, minute of the event and minute of arrival."""
+    minute, arrival = F.date_trunc("minute", "event_ts").alias("bucket_ts"), F.date_trunc("minute", "arrival_ts").alias("arrival_minute")
+    return readings.groupBy("monitor_id", minute, arrival).agg(F.sum("speed").cast("long").alias("speed_sum"), F.count(F.lit(1)).alias("vehicle_count"))
+
+
 def bucket_averages(buckets: DataFrame) -> DataFrame:
     """(monitor_id, bucket_ts, avg_speed) for non-empty buckets."""
     return buckets.where(F.col("vehicle_count") > 0).select(

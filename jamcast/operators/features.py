@@ -26,8 +26,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jamcast.functions.speed import FREE_FLOW_SPEED, speed_class
-from jamcast.operators.buckets import bucket_averages
+from jamcast.functions.speed import FREE_FLOW_SPEED, average_speed, speed_class
+from jamcast.operators.buckets import bucket_averages, minute_parts
 
 DEFAULT_LAGS = 3
 SAMPLE_COLUMNS = ["monitor_id", "bucket_ts", "features", "speed_class"]
@@ -139,24 +139,54 @@ def anchored_features(anchors: DataFrame, layout: DataFrame, avgs: DataFrame, bu
     )
 
 
-def features_as_known(anchors: DataFrame, layout: DataFrame, readings: DataFrame) -> DataFrame:
+# Minutes this far apart share a number, so a set of numbers has at most a million members.
+MINUTE_NUMBERS = 1 << 20
+
+
+def _minute_number(ts: Column | str) -> Column:
+    return F.pmod(F.floor(F.unix_seconds(ts) / F.lit(60)), F.lit(MINUTE_NUMBERS)).cast("int")
+
+
+def needed_minutes(anchors: DataFrame, layout: DataFrame, nearest_lag: int = 1) -> DataFrame:
+    """Numbers of the minutes that the vectors of these anchors (owner_id, anchor_ts) read.
+
+    nearest_lag=0 adds the anchors' own minutes.  Two years apart, minutes share a number:
+    the set is for filtering, and its size is bounded whatever is asked for.
+    """
+    lags = F.explode(F.sequence(F.lit(nearest_lag), F.greatest("lags", F.lit(nearest_lag)))).alias("k")
+    read = anchors.join(owner_params(layout), "owner_id").select("anchor_ts", lags)
+    return read.select(_minute_number(F.timestamp_add("MINUTE", -F.col("k"), F.col("anchor_ts"))).alias("needed")).distinct()
+
+
+def at_minutes(frame: DataFrame, ts: str, minutes: DataFrame) -> DataFrame:
+    """Rows whose time lies in one of the needed minutes, and some two years before or after."""
+    return frame.join(F.broadcast(minutes), _minute_number(ts) == F.col("needed"), "left_semi")
+
+
+def features_as_known(anchors: DataFrame, layout: DataFrame, readings: DataFrame, parts: DataFrame | None = None) -> DataFrame:
     """Vectors for anchors (owner_id, anchor_ts, known_at) from the readings that had arrived by known_at.
 
-    Lookups and readings of one monitor and minute are put in order of time, and a running
-    sum gives each lookup the bucket as it stood then; no reading is paired with a lookup.
+    parts are the readings summed by minute of arrival (see sources.minutes), by default
+    computed here.  Single readings are only needed from the minutes in which a lookup was
+    made.  Lookups and arrivals of one monitor and minute are put in order of time, and a
+    running sum gives each lookup the bucket as it stood then; no arrival is paired with a lookup.
     Every anchor whose owner has a layout gets a row.  Returns (owner_id, features).
     """
     k = F.explode(F.sequence(F.lit(1), F.col("lags"))).alias("k")
     lookups = anchors.join(layout, "owner_id").select("*", k).select(
-        F.col("neighbor_id").alias("monitor_id"), F.timestamp_add("MINUTE", -F.col("k"), F.col("anchor_ts")).alias("minute"),
-        F.col("known_at").alias("at"), F.lit(None).cast("int").alias("speed"), "owner_id",
+        F.col("neighbor_id").alias("monitor_id"), F.timestamp_add("MINUTE", -F.col("k"), F.col("anchor_ts")).alias("bucket_ts"),
+        F.col("known_at").alias("at"), F.lit(None).cast("long").alias("speed_sum"), F.lit(None).cast("long").alias("vehicle_count"), "owner_id",
         _slot(F.col("lags"), F.col("k"), F.col("n_neighbors"), F.col("pos")).alias("slot"))
-    arrived = readings.select(
-        "monitor_id", F.date_trunc("minute", "event_ts").alias("minute"), F.col("arrival_ts").alias("at"), "speed",
-        F.lit(None).cast(lookups.schema["owner_id"].dataType).alias("owner_id"), F.lit(None).cast("int").alias("slot"))
-    needed = arrived.join(lookups.select("monitor_id", "minute").distinct(), ["monitor_id", "minute"], "left_semi")
-    so_far = Window.partitionBy("monitor_id", "minute").orderBy("at")  # takes in readings of the same instant
-    found = lookups.union(needed.select(*lookups.columns)).withColumn("avg_speed", F.avg("speed").over(so_far))
+    bucket = ["monitor_id", "bucket_ts"]
+    asked = lookups.select(*bucket, F.date_trunc("minute", "at").alias("arrival_minute")).distinct()
+    whole = (minute_parts(readings) if parts is None else parts).join(asked.select(*bucket).distinct(), bucket, "left_semi").join(
+        asked, [*bucket, "arrival_minute"], "left_anti").select(*bucket, F.col("arrival_minute").alias("at"), "speed_sum", "vehicle_count")
+    single = readings.select("monitor_id", F.date_trunc("minute", "event_ts").alias("bucket_ts"), F.date_trunc("minute", "arrival_ts").alias("arrival_minute"),
+                             F.col("arrival_ts").alias("at"), F.col("speed").cast("long").alias("speed_sum"), F.lit(1).cast("long").alias("vehicle_count"))
+    single = single.join(asked, [*bucket, "arrival_minute"], "left_semi").drop("arrival_minute")
+    so_far = Window.partitionBy(*bucket).orderBy("at")  # takes in readings of the same instant
+    average = average_speed(F.sum("speed_sum").over(so_far), F.sum("vehicle_count").over(so_far))
+    found = lookups.unionByName(whole.unionByName(single), allowMissingColumns=True).withColumn("avg_speed", average)
     grouped = found.where("slot IS NOT NULL AND avg_speed IS NOT NULL").groupBy("owner_id").agg(_observed_slots())
     return _assemble(anchors.select("owner_id").join(grouped, "owner_id", "left"), owner_params(layout)).select("owner_id", "features")
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from jamcast.operators import buckets as B
 from jamcast.operators import features as FT
 from jamcast.operators import forecast as FC
+from jamcast.operators import models as M
 from jamcast.operators import requests as RQ
 from jamcast.operators.buckets import bucket_averages
 from jamcast.plans import defaults
@@ -29,7 +30,8 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     minutes = RQ.valid_request_minutes(parse_requests(spark, data_dir))
     layout = FT.target_layout(neighbors(spark, data_dir))
     anchors = minutes.select(F.col("monitor_id").alias("owner_id"), F.col("target_ts").alias("anchor_ts"))
-    vectors = FT.anchored_features(anchors, layout, bucket_averages(minute_buckets(spark, data_dir)))
+    buckets = minute_buckets(spark, data_dir, only=FT.needed_minutes(anchors, layout))
+    vectors = FT.anchored_features(anchors, layout, bucket_averages(buckets))
     return vectors.select(F.col("owner_id").alias("monitor_id"), F.col("anchor_ts").alias("target_ts"), "features")
 
 
@@ -50,26 +52,38 @@ def run_predictions(buckets: DataFrame, runs: DataFrame, requests: DataFrame, st
     return store.read_forecasts(spark, f"{store_dir}/forecasts").select(*FC.FORECAST_COLUMNS)
 
 
+def requested_buckets(spark: SparkSession, data_dir: str, anchors: DataFrame, runs: DataFrame, store_dir: str | None = None,
+                      nearest_lag: int = 1) -> DataFrame:
+    """The buckets that the registered models read for these (monitor_id, target_ts) anchors."""
+    owners = anchors.select(F.col("monitor_id").alias("owner_id"), F.col("target_ts").alias("anchor_ts"))
+    needed = FT.needed_minutes(owners, M.model_layout(M.usable_registry(runs)), nearest_lag)
+    return minute_buckets(spark, data_dir, store_dir, needed)
+
+
 def predict_congestion(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The prediction job; with a store_dir that an ingest has filled, it reads the buckets stored there."""
     root = store_dir or run_folder(spark, "predict")
-    return run_predictions(minute_buckets(spark, data_dir), model_runs(spark, data_dir),
-                           forecast_requests(spark, data_dir), root)
+    runs, requests = model_runs(spark, data_dir), forecast_requests(spark, data_dir)
+    minutes = RQ.valid_request_minutes(RQ.parse_requests(requests))
+    return run_predictions(requested_buckets(spark, data_dir, minutes, runs, root), runs, requests, root)
 
 
 def forecasts_now(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts for the valid requests, computed without storing them."""
-    minutes = RQ.valid_request_minutes(parse_requests(spark, data_dir))
-    return FC.predict(minute_buckets(spark, data_dir), model_runs(spark, data_dir), minutes)
+    minutes, runs = RQ.valid_request_minutes(parse_requests(spark, data_dir)), model_runs(spark, data_dir)
+    return FC.predict(requested_buckets(spark, data_dir, minutes, runs), runs, minutes)
 
 
 def network_forecast(spark: SparkSession, data_dir: str, target_ts: str = defaults.TARGET_MINUTE) -> DataFrame:
     runs = model_runs(spark, data_dir)
-    return FC.predict(minute_buckets(spark, data_dir), runs, FC.network_anchors(runs, target_ts))
+    anchors = FC.network_anchors(runs, target_ts)
+    return FC.predict(requested_buckets(spark, data_dir, anchors, runs), runs, anchors)
 
 
 def forecast_verification(spark: SparkSession, data_dir: str) -> DataFrame:
-    cmap = B.congestion_map(minute_buckets(spark, data_dir))
-    return FC.forecast_verification(forecasts_now(spark, data_dir), cmap)
+    minutes, runs = RQ.valid_request_minutes(parse_requests(spark, data_dir)), model_runs(spark, data_dir)
+    buckets = requested_buckets(spark, data_dir, minutes, runs, nearest_lag=0)
+    return FC.forecast_verification(FC.predict(buckets, runs, minutes), B.congestion_map(buckets))
 
 
 def console_verdict_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,9 @@ from jamcast.functions.messages import VALID
 from jamcast.functions.timekeys import utc_date
 from jamcast.operators import buckets as B
 from jamcast.operators import decode as D
+from jamcast.operators.features import at_minutes
 from jamcast.session import run_folder
-from jamcast.sources import store
+from jamcast.sources import minutes, store
 from jamcast.sources.tables import sensor_messages
 
 
@@ -19,9 +22,18 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.decode_readings(sensor_messages(spark, data_dir))
 
 
-def minute_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-monitor, per-minute buckets computed from the archived topic (not stored)."""
-    return B.speed_buckets(readings(spark, data_dir), 60)
+def minute_buckets(spark: SparkSession, data_dir: str, store_dir: str | None = None, only: DataFrame | None = None) -> DataFrame:
+    """Per-monitor, per-minute buckets, all or those of some minutes (see features.needed_minutes).
+
+    They are read from the store if an ingest has filled it, else computed from the archived topic.
+    """
+    path = f"{store_dir}/speed_buckets"
+    if store_dir and store.path_exists(spark, path):
+        stored = store.read_buckets(spark, path)
+        return stored if only is None else at_minutes(stored, "bucket_ts", only)
+    known = readings(spark, data_dir)
+    # Spark moves this filter below the removal of copies, so other minutes are never shuffled.
+    return B.speed_buckets(known if only is None else at_minutes(known, "event_ts", only), 60)
 
 
 def decode_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,11 +66,18 @@ def ingest_messages(raw: DataFrame, store_dir: str) -> dict[str, str]:
     1. Every distinct message is classified once and written to `messages` partitioned by
        arrival_day; rejected messages keep their payload (the quarantine), valid ones keep
        only the typed fields.
-    2. Minute buckets are aggregated from all valid messages and written to
-       `speed_buckets` partitioned by bucket_day.
+    2. What the run's arrival days add to each minute replaces what they added before, in
+       `minute_parts`; messages of other days are not read.
+    3. The buckets of the days this touches are added up anew in `speed_buckets`.
     Re-running an arrival day replaces all its messages, whatever their outcome was before,
-    and never adds to them.
+    and never adds to them.  A bucket that loses its last reading goes.
     """
+    _ingest(raw, store_dir)
+    return {"messages": f"{store_dir}/messages", "speed_buckets": f"{store_dir}/speed_buckets", "minute_parts": f"{store_dir}/minute_parts"}
+
+
+def _ingest(raw: DataFrame, store_dir: str) -> list[dt.date]:
+    """Ingest and return the bucket days that changed."""
     classified = D.classified_messages(raw, keep_payload="rejects")
     staged = classified.select(
         *D.MESSAGE_KEY,
@@ -71,13 +90,29 @@ def ingest_messages(raw: DataFrame, store_dir: str) -> dict[str, str]:
         utc_date(F.col("arrival_ts")).alias("arrival_day"),
         F.coalesce(F.col("reason"), F.lit(VALID)).alias("outcome"),
     )
-    messages_path = f"{store_dir}/messages"
-    buckets_path = f"{store_dir}/speed_buckets"
-    store.overwrite_partitions(staged, messages_path, ["arrival_day"])
-    spark = raw.sparkSession
-    valid = spark.read.parquet(messages_path).where(F.col("outcome") == VALID)
-    store.overwrite_partitions(B.speed_buckets(valid, 60), buckets_path, ["bucket_day"])
-    return {"messages": messages_path, "speed_buckets": buckets_path}
+    spark, parts_path = raw.sparkSession, f"{store_dir}/minute_parts"
+    arrival_days = minutes.days_of(raw, utc_date(F.col("arrival_ts")))
+    store.overwrite_partitions(staged, f"{store_dir}/messages", ["arrival_day"])
+    arrived = stored_readings(spark, f"{store_dir}/messages").where(F.col("arrival_day").isin(arrival_days))
+    touched = minutes.replace_parts(arrived, arrival_days, parts_path)
+    minutes.replace_buckets(minutes.read_parts(spark, parts_path), touched, f"{store_dir}/speed_buckets")
+    return touched
+
+
+def stored_readings(spark: SparkSession, messages_path: str) -> DataFrame:
+    """Valid readings of the stored messages, typed and without copies."""
+    return spark.read.parquet(messages_path).where(F.col("outcome") == VALID).drop("outcome", "payload")
+
+
+def bucket_revisions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Every state the stored minutes went through as readings arrived.
+
+    The revisions of the days that this run's messages touch are stored anew; a re-run changes nothing.
+    """
+    root = store_dir or run_folder(spark, "revisions")
+    touched = _ingest(sensor_messages(spark, data_dir), root)
+    minutes.replace_revisions(minutes.read_parts(spark, f"{root}/minute_parts"), touched, f"{root}/bucket_revisions")
+    return minutes.read_revisions(spark, f"{root}/bucket_revisions").drop("bucket_day")
 
 
 def read_quarantine(spark: SparkSession, messages_path: str) -> DataFrame:
@@ -95,6 +130,12 @@ def backfill_minute_buckets(spark: SparkSession, data_dir: str, store_dir: str |
     return store.read_buckets(spark, paths["speed_buckets"])
 
 
+def stored_buckets(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The bucket table kept in store_dir; the archived topic is ingested first if it isn't there yet."""
+    path = f"{store_dir}/speed_buckets"
+    return store.read_buckets(spark, path) if store_dir and store.path_exists(spark, path) else backfill_minute_buckets(spark, data_dir, store_dir)
+
+
 def hourly_speed_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.hourly_speed_summary(readings(spark, data_dir))
 
@@ -309,3 +350,15 @@ SELECT monitor_id, timezone('UTC', make_timestamp(minute_s * 1000000)) AS bucket
   timezone('UTC', make_timestamp(end_s * 1000000)) AS window_end, speed_sum, vehicle_count,
   CAST(make_timestamp(minute_s * 1000000) AS DATE) AS bucket_day
 FROM ranked WHERE rk = 1"""
+
+BUCKET_REVISIONS_SQL = "WITH" + READINGS_CTE + r""",
+parts AS (
+  SELECT monitor_id, date_trunc('minute', event_utc) AS bucket_utc, date_trunc('minute', arrival_utc) + INTERVAL 1 MINUTE AS known_utc
+  FROM readings GROUP BY ALL
+)
+SELECT p.monitor_id, timezone('UTC', p.bucket_utc) AS bucket_ts, timezone('UTC', known_utc) AS known_from,
+  timezone('UTC', (SELECT min(q.known_utc) FROM parts q
+    WHERE q.monitor_id = p.monitor_id AND q.bucket_utc = p.bucket_utc AND q.known_utc > p.known_utc)) AS known_until,
+  CAST(sum(r.speed) AS BIGINT) AS speed_sum, count(*) AS vehicle_count
+FROM parts p JOIN readings r ON r.monitor_id = p.monitor_id AND date_trunc('minute', r.event_utc) = p.bucket_utc AND r.arrival_utc < p.known_utc
+GROUP BY p.monitor_id, p.bucket_utc, p.known_utc"""

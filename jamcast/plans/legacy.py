@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from jamcast.operators import legacy as LG
 from jamcast.plans import defaults
-from jamcast.plans.ingest import MINUTE_BUCKETS_CTE, minute_buckets
+from jamcast.plans.ingest import MINUTE_BUCKETS_CTE, minute_buckets, stored_buckets
 from jamcast.session import run_folder
 from jamcast.sources import store
 from jamcast.sources.tables import legacy_buckets
@@ -34,17 +34,26 @@ def merge_legacy_buckets(spark: SparkSession, data_dir: str, store_dir: str | No
     Minutes that this input lacks stay as stored; values from messages win over legacy ones.
     """
     path = f"{store_dir or run_folder(spark, 'merge')}/bucket_history"
-    merged = LG.merge_buckets(minute_buckets(spark, data_dir), LG.unpack_legacy_buckets(legacy_buckets(spark, data_dir)))
+    merged = LG.merge_buckets(minute_buckets(spark, data_dir, store_dir), LG.unpack_legacy_buckets(legacy_buckets(spark, data_dir)))
     store.upsert(merged, path, ["bucket_day"])
+    return read_history(spark, path)
+
+
+def read_history(spark: SparkSession, path: str) -> DataFrame:
     history = store.read_upserted(spark, path, ["bucket_day", "monitor_id", "bucket_ts"], F.col("origin") == "messages")
-    return history.select(
-        "monitor_id", "bucket_ts", "speed_sum", "vehicle_count", "bucket_day", "origin"
-    )
+    return history.select("monitor_id", "bucket_ts", "speed_sum", "vehicle_count", "bucket_day", "origin")
+
+
+def stored_history(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The merged bucket history kept in store_dir; merged now if it isn't there yet."""
+    path = f"{store_dir}/bucket_history"
+    return read_history(spark, path) if store_dir and store.path_exists(spark, path) else merge_legacy_buckets(spark, data_dir, store_dir)
 
 
 def scan_day_series(spark: SparkSession, data_dir: str, day: str = defaults.SERIES_DAY,
-                    monitor_ids=defaults.SERIES_MONITORS) -> DataFrame:
-    return LG.day_series(minute_buckets(spark, data_dir), day, list(monitor_ids))
+                    monitor_ids=defaults.SERIES_MONITORS, store_dir: str | None = None) -> DataFrame:
+    """One day of some monitors from the stored bucket table, which is filled first if it isn't there yet."""
+    return LG.day_series(stored_buckets(spark, data_dir, store_dir), day, list(monitor_ids))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -12,8 +12,8 @@ from jamcast.operators import neighbors as NB
 from jamcast.operators import requests as RQ
 from jamcast.plans.features import VALID_LISTS_CTE, neighbors
 from jamcast.plans.forecasts import PARSED_REQUESTS_CTE
-from jamcast.plans.ingest import MINUTE_BUCKETS_CTE, backfill_minute_buckets, minute_buckets, readings
-from jamcast.plans.legacy import MERGE_LEGACY_BUCKETS_SQL, merge_legacy_buckets
+from jamcast.plans.ingest import MINUTE_BUCKETS_CTE, minute_buckets, readings, stored_buckets
+from jamcast.plans.legacy import MERGE_LEGACY_BUCKETS_SQL, stored_history
 from jamcast.plans.models import SCORE_SAMPLES_CTE, latest_models, score_samples
 from jamcast.sources.tables import forecast_requests, live_requests
 
@@ -25,12 +25,12 @@ def congestion_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def speed_against_history(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Hourly speeds beside the usual ones, read from the stored bucket history."""
-    return B.speed_against_history(merge_legacy_buckets(spark, data_dir, store_dir))
+    return B.speed_against_history(stored_history(spark, data_dir, store_dir))
 
 
 def suggest_neighbor_lists(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Neighbour lists proposed from the stored minute buckets."""
-    return NB.suggest_neighbor_lists(backfill_minute_buckets(spark, data_dir, store_dir))
+    return NB.suggest_neighbor_lists(stored_buckets(spark, data_dir, store_dir))
 
 
 def model_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:

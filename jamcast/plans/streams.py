@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 
 from jamcast import schemas
 from jamcast.functions.messages import encode_legacy_payload
+from jamcast.functions.timekeys import utc_date
 from jamcast.operators import models as M
 from jamcast.plans.forecasts import NEXT_MINUTE_FORECAST_SQL
-from jamcast.plans.ingest import BACKFILL_MINUTE_BUCKETS_SQL, MINUTE_BUCKETS_CTE, READINGS_CTE, REFERENCE_WINDOW_BUCKETS_SQL, readings
+from jamcast.plans.ingest import (
+    BACKFILL_MINUTE_BUCKETS_SQL, MINUTE_BUCKETS_CTE, READINGS_CTE, REFERENCE_WINDOW_BUCKETS_SQL, ingest_messages, readings, stored_readings,
+)
 from jamcast.plans.models import REGISTRY_CTE
 from jamcast.session import run_folder
-from jamcast.sources import store
-from jamcast.sources.tables import model_runs
+from jamcast.sources import minutes, store
+from jamcast.sources.tables import model_runs, sensor_messages
 from jamcast.sources.topic import archive_stream, table_stream
 from jamcast.streaming import answers, derived
 from jamcast.streaming import ingest as SI
@@ -82,13 +85,22 @@ def stream_next_minute_forecast(spark: SparkSession, data_dir: str, store_dir: s
 
 
 def answer_live_requests(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Each live request answered once, from the models and readings known when it was submitted."""
+    """Each live request answered once, from the models and readings known when it was submitted.
+
+    Readings come from the minute store in store_dir, which an ingest keeps up to date; the
+    archived topic is only ingested here when the store is still empty.
+    """
     root = store_dir or run_folder(spark, "answers")
     schema, path = schemas.LIVE_REQUESTS, f"{root}/answers"
+    if not store.path_exists(spark, f"{root}/minute_parts"):
+        ingest_messages(sensor_messages(spark, data_dir), root)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        # Both tables are read anew, so a model registered while the stream runs is used from then on.
-        answers.answer_batch(batch, batch_id, readings(spark, data_dir), model_runs(spark, data_dir), path)
+        # All tables are read anew, so a model registered while the stream runs is used from then on.
+        days = minutes.days_of(batch, utc_date(F.col("submitted_at")))
+        arrived = stored_readings(spark, f"{root}/messages").where(F.col("arrival_day").isin(days))
+        parts = minutes.read_parts(spark, f"{root}/minute_parts").where("vehicle_count > 0")
+        answers.answer_batch(batch, batch_id, arrived, model_runs(spark, data_dir), path, parts)
 
     requests = archive_stream(spark, f"{data_dir}/live_requests.parque[t]", schema=schema)
     _await([requests.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{root}/_checkpoints/answers").trigger(**ONCE).start()])

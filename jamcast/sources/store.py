@@ -44,7 +44,7 @@ def append(df: DataFrame, path: str, partition_cols: list[str] | None = None) ->
 
 def read_buckets(spark: SparkSession, path: str, start=None, end=None) -> DataFrame:
     """Read a day-partitioned bucket table, pruning day folders when a time range is given."""
-    df = spark.read.schema(schemas.SPEED_BUCKETS).parquet(path)
+    df = spark.read.schema(schemas.SPEED_BUCKETS).parquet(path).where("vehicle_count > 0")
     if start is not None:
         s = F.lit(start).cast("timestamp")
         df = df.where((F.col("bucket_day") >= F.to_date(s)) & (F.col("bucket_ts") >= s))

@@ -25,18 +25,19 @@ def models_as_known(requests: DataFrame, runs: DataFrame, min_accuracy: float =
     return requests.join(history, "monitor_id", "left").withColumn("run_id", newest.run_id).drop("history")
 
 
-def answer_requests(requests: DataFrame, readings: DataFrame, runs: DataFrame) -> DataFrame:
+def answer_requests(requests: DataFrame, readings: DataFrame, runs: DataFrame, parts: DataFrame | None = None) -> DataFrame:
     """One answer per row of requests (request_id once each).
 
     Class and verdict are null without a target minute, without a model, or with a model
-    that cannot score.  Later models and later messages never change an answer.
+    that cannot score.  Later models and later messages never change an answer.  With the
+    stored parts of all readings, readings need only hold the days of submission.
     """
     asked = requests.withColumn("target_ts", F.date_trunc("minute", "target_ts"))
     known = settled(models_as_known(asked, runs))
     models = runs.withColumn("usable", run_issue().isNull()).drop("monitor_id")
     answerable = known.where("target_ts IS NOT NULL").select(F.col("request_id").alias("monitor_id"), "run_id", "target_ts", "submitted_at").join(models, "run_id")
     anchors = answerable.select(F.col("monitor_id").alias("owner_id"), F.col("target_ts").alias("anchor_ts"), F.col("submitted_at").alias("known_at"))
-    vectors = features_as_known(anchors, model_layout(answerable), readings).withColumnRenamed("owner_id", "request_id")
+    vectors = features_as_known(anchors, model_layout(answerable), readings, parts).withColumnRenamed("owner_id", "request_id")
     weights = runs.select("run_id", "weights", "intercepts")
     scored = with_predicted_class(vectors.join(known.select("request_id", "run_id"), "request_id").join(weights, "run_id"), "features", "weights", "intercepts")
     versions = known.join(runs.select("run_id", "model_version"), "run_id", "left")
@@ -44,7 +45,8 @@ def answer_requests(requests: DataFrame, readings: DataFrame, runs: DataFrame) -
         "request_id", "monitor_id", "target_ts", "model_version", "predicted_class", is_clear("predicted_class").alias("is_clear"))
 
 
-def answer_batch(batch: DataFrame, batch_id: int, readings: DataFrame, runs: DataFrame, path: str) -> None:
+def answer_batch(batch: DataFrame, batch_id: int, readings: DataFrame, runs: DataFrame, path: str,
+                 parts: DataFrame | None = None) -> None:
     """Answer a micro-batch's requests that no earlier one answered.
 
     The batch has its own partition, which is replaced when the batch is written again.
@@ -53,7 +55,7 @@ def answer_batch(batch: DataFrame, batch_id: int, readings: DataFrame, runs: Dat
     if store.path_exists(batch.sparkSession, path):
         earlier = batch.sparkSession.read.schema(f"{ANSWERS}, batch_id long").parquet(path).where(F.col("batch_id") < batch_id)
         requests = requests.join(earlier.select("request_id"), "request_id", "left_anti")
-    answers = answer_requests(requests, readings, runs)
+    answers = answer_requests(requests, readings, runs, parts)
     store.overwrite_partitions(answers.withColumn("batch_id", F.lit(batch_id).cast("long")), path, ["batch_id"])
 
 

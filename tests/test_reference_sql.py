@@ -14,6 +14,7 @@ CASES = [
     ("late_reading_report", ingest.late_reading_report, ingest.LATE_READING_REPORT_SQL),
     ("clock_skew_report", ingest.clock_skew_report, ingest.CLOCK_SKEW_REPORT_SQL),
     ("backfill_minute_buckets", ingest.backfill_minute_buckets, ingest.BACKFILL_MINUTE_BUCKETS_SQL),
+    ("bucket_revisions", ingest.bucket_revisions, ingest.BUCKET_REVISIONS_SQL),
     ("hourly_speed_summary", ingest.hourly_speed_summary, ingest.HOURLY_SPEED_SUMMARY_SQL),
     ("minute_congestion_map", ingest.minute_congestion_map, ingest.MINUTE_CONGESTION_MAP_SQL),
     ("congestion_episodes", ingest.congestion_episodes, ingest.CONGESTION_EPISODES_SQL),
