@@ -78,7 +78,8 @@ def stream_next_minute_forecast(spark: SparkSession, data_dir: str, store_dir: s
         max_lags = registry.agg(F.max("lags")).first()[0] or 1
         rows = derived.forecasts_for_batch(batch, SI.read_bucket_log(spark, log_path), runs, registry, max_lags)
         if rows is not None:
-            store.append(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), out_path)
+            # A batch that is written again replaces its forecasts, whatever model made them.
+            store.overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), out_path, ["batch_id"])
 
     _await(SI.start_bucket_ingest(table_stream(spark, data_dir), root, f"{root}/_checkpoints", ONCE, on_batch, False))
     return derived.read_stream_forecasts(spark, out_path)

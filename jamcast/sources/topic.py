@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 from jamcast import schemas
 from jamcast.session import configure
 
+# Files read in one micro-batch, so that a first run over a large archive stays within the cluster's memory.
+BATCH_BYTES = 64 << 30
+
 
 def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str, starting_offsets: str = "earliest",
                  max_offsets_per_trigger: int | None = None) -> DataFrame:
@@ -38,10 +41,16 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str, starti
 
 
 def archive_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                   max_files_per_trigger: int | None = None, schema: StructType = schemas.RAW_MESSAGES) -> DataFrame:
-    """Records, raw ones by default, from Parquet files landing in a folder (declared schema, no inference)."""
+                   max_files_per_trigger: int | None = None, schema: StructType = schemas.RAW_MESSAGES,
+                   max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
+    """Records, raw ones by default, from Parquet files landing in a folder (declared schema, no inference).
+
+    A micro-batch takes whole files, in order of time, up to a number of bytes.
+    """
     configure(spark)
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    if not max_files_per_trigger:  # the source takes only one of the two limits
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,16 @@ TRIGGER_INTERVAL = "5 seconds"
 BUCKET_KEY = ["bucket_day", "monitor_id", "bucket_ts"]
 # With several stateful steps Spark otherwise drops late rows by the watermark of the batch before.
 ONE_WATERMARK = "spark.sql.streaming.statefulOperator.allowMultiple"
+# Settings of a stream with state.  The state holds a key per message until the watermark
+# passes it, so it lives on the executors' disks and only its changes are checkpointed.
+STREAM_SETTINGS = {
+    ONE_WATERMARK: "false",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# Micro-batches between two merges of a log, and how far a bucket must lie behind the newest to be final.
+MERGE_EVERY = 100
+FINAL_AFTER = "10 MINUTES"
 
 
 def decoded_stream(raw: DataFrame, with_rejects: bool = False) -> DataFrame:
@@ -61,9 +72,64 @@ def window_stream(raw: DataFrame, size: str = "20 seconds", slide: str = "10 sec
     )
 
 
-def write_bucket_batch(batch: DataFrame, batch_id: int, log_path: str) -> None:
-    """Append one micro-batch of updated buckets, tagged with its batch id (replays are harmless)."""
-    store.append(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), log_path, ["bucket_day"])
+def write_bucket_batch(batch: DataFrame, batch_id: int, log_path: str, merge_every: int = MERGE_EVERY) -> None:
+    """Append one micro-batch of updated buckets, tagged with its batch id (replays are harmless).
+
+    Now and then the hours that the watermark has closed are merged (see merge_final_hours),
+    so that readers never open more than the files of some hundred micro-batches.
+    """
+    rows = batch.withColumns({"bucket_hour": F.hour("bucket_ts"), "batch_id": F.lit(batch_id).cast("long")})
+    store.append(rows, log_path, ["bucket_day", "bucket_hour"])
+    if batch_id % merge_every == merge_every - 1:
+        merge_final_hours(batch.sparkSession, log_path)
+
+
+def _final_until(spark: SparkSession, log_path: str) -> dt.datetime | None:
+    """Buckets before this hour are merged."""
+    path = f"{log_path}_final_until"
+    return spark.read.parquet(path).agg(F.max("until")).first()[0] if store.path_exists(spark, path) else None
+
+
+def _from_hour(log: DataFrame, hour: dt.datetime | None) -> DataFrame:
+    """The log from an hour on; only its folders are read."""
+    if hour is None:
+        return log
+    day, start = F.lit(hour).cast("date"), F.hour(F.lit(hour))
+    return log.where((F.col("bucket_day") > day) | (F.col("bucket_day") == day) & (F.col("bucket_hour") >= start))
+
+
+def _last_states(log: DataFrame) -> DataFrame:
+    """The row of each monitor and minute that holds: the latest window, if there are several, of the latest micro-batch."""
+    values = [c for c in log.columns if c not in (*BUCKET_KEY, "bucket_hour", "batch_id")]
+    order = [c for c in ("window_end", "batch_id") if c in log.columns]
+    newest = F.max_by(F.struct(*values), F.struct(*order)).alias("newest")
+    return log.groupBy(*BUCKET_KEY, "bucket_hour").agg(newest).select(*BUCKET_KEY, "bucket_hour", "newest.*")
+
+
+def merge_final_hours(spark: SparkSession, log_path: str) -> None:
+    """Store the last state of every bucket that can't change any more in `<log>_final`, one set of files per hour.
+
+    Later micro-batches drop what lies behind the watermark, so hours well before the newest
+    bucket are final.  Readers use the merged hours as soon as all of them are written.
+    """
+    merged = _final_until(spark, log_path)
+    log = _from_hour(spark.read.parquet(log_path), merged)
+    until = log.agg(F.date_trunc("hour", F.max("bucket_ts") - F.expr(f"INTERVAL {FINAL_AFTER}"))).first()[0]
+    if until is None or merged is not None and until <= merged:
+        return
+    final = _last_states(log.where(F.col("bucket_ts") < F.lit(until)))
+    store.overwrite_partitions(final.hint("rebalance", "bucket_day", "bucket_hour"), f"{log_path}_final", ["bucket_day", "bucket_hour"])
+    store.append(spark.createDataFrame([(until,)], "until timestamp"), f"{log_path}_final_until")
+
+
+def _read_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """The merged hours, and the last states of the open ones."""
+    until = _final_until(spark, log_path)
+    open_hours = _last_states(_from_hour(spark.read.parquet(log_path), until))
+    if until is None:
+        return open_hours
+    final = spark.read.parquet(f"{log_path}_final").where(F.col("bucket_ts") < F.lit(until))
+    return final.unionByName(open_hours)
 
 
 def read_bucket_log(spark: SparkSession, log_path: str) -> DataFrame:
@@ -71,26 +137,24 @@ def read_bucket_log(spark: SparkSession, log_path: str) -> DataFrame:
 
     The day is part of the key, so a filter on it reaches the day folders.
     """
-    log = spark.read.parquet(log_path)
-    latest = store.latest_per_key(log, BUCKET_KEY, "batch_id").dropDuplicates(BUCKET_KEY)
-    return latest.select("monitor_id", "bucket_ts", "speed_sum", "vehicle_count", "bucket_day")
+    return _read_log(spark, log_path).select("monitor_id", "bucket_ts", "speed_sum", "vehicle_count", "bucket_day")
 
 
 def write_rejects_batch(batch: DataFrame, batch_id: int, path: str) -> None:
-    rejects = batch.where(F.col("reason").isNotNull()).select(
-        *MESSAGE_KEY, "payload", "arrival_ts", "reason", utc_date(F.col("arrival_ts")).alias("arrival_day")
-    ).dropDuplicates(MESSAGE_KEY)
-    store.overwrite_partitions(rejects.withColumn("batch_id", F.lit(batch_id).cast("long")), path, ["arrival_day", "batch_id"])
+    """Store the rejected messages of a micro-batch that no earlier one brought."""
+    land_once(batch.where(F.col("reason").isNotNull()).select(*MESSAGE_KEY, "payload", "arrival_ts", "reason"), batch_id, path)
 
 
 def _start(sums: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict) -> StreamingQuery:
     conf = sums.sparkSession.conf
-    before = conf.get(ONE_WATERMARK)
-    conf.set(ONE_WATERMARK, "false")
+    before = {name: conf.get(name, None) for name in STREAM_SETTINGS}
+    for name, value in STREAM_SETTINGS.items():
+        conf.set(name, value)
     try:
         return sums.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(**trigger).start()
     finally:
-        conf.set(ONE_WATERMARK, before)
+        for name, value in before.items():
+            conf.unset(name) if value is None else conf.set(name, value)
 
 
 def start_window_ingest(raw: DataFrame, store_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
@@ -101,16 +165,17 @@ def start_window_ingest(raw: DataFrame, store_dir: str, checkpoint_dir: str, tri
 
 def read_window_log(spark: SparkSession, log_path: str) -> DataFrame:
     """The last window of each monitor and minute, with the values of its latest micro-batch."""
-    newest = F.max_by(F.struct("window_end", "speed_sum", "vehicle_count"), F.struct("window_end", "batch_id"))
-    return spark.read.parquet(log_path).groupBy(*BUCKET_KEY).agg(newest.alias("last")).select(
-        "monitor_id", "bucket_ts", "last.window_end", "last.speed_sum", "last.vehicle_count", "bucket_day")
+    return _read_log(spark, log_path).select("monitor_id", "bucket_ts", "window_end", "speed_sum", "vehicle_count", "bucket_day")
 
 
 def start_bucket_ingest(raw: DataFrame, store_dir: str, checkpoint_dir: str, trigger: dict | None = None,
                         on_batch: Callable[[DataFrame, int], None] | None = None,
-                        with_quarantine: bool = True) -> list[StreamingQuery]:
+                        with_quarantine: bool = True, delay: str = WATERMARK_DELAY) -> list[StreamingQuery]:
     """Start the ingest: buckets upserted into `<store>/bucket_log`, rejects into `<store>/quarantine`.
 
+    A first run over an archive takes several micro-batches; with a delay as long as the
+    latest readings trail, none of them is dropped.
+
     on_batch, if given, runs after each bucket micro-batch is stored (alerts, forecasts).
     """
     trig = trigger or {"processingTime": TRIGGER_INTERVAL}
@@ -123,7 +188,7 @@ def start_bucket_ingest(raw: DataFrame, store_dir: str, checkpoint_dir: str, tri
             on_batch(batch, batch_id)
         batch.unpersist()
 
-    buckets = _start(bucket_stream(raw), handle, f"{checkpoint_dir}/buckets", trig)
+    buckets = _start(bucket_stream(raw, delay=delay), handle, f"{checkpoint_dir}/buckets", trig)
     if not with_quarantine:
         return [buckets]
     rejects = (
@@ -137,19 +202,17 @@ def start_bucket_ingest(raw: DataFrame, store_dir: str, checkpoint_dir: str, tri
 # ---------------------------------------------------------------- raw archive
 
 
-def archive_batch(batch: DataFrame, batch_id: int, path: str) -> None:
-    """Land one micro-batch of raw records exactly once.
+def land_once(records: DataFrame, batch_id: int, path: str) -> None:
+    """Store the records of one micro-batch exactly once, by day of arrival.
 
-    Copies inside the batch collapse on the message key; records already archived by an
+    Copies inside the batch collapse on the message key; records already stored by an
     earlier batch are removed with an anti-join that reads only the arrival days and
     offset ranges this batch touches.  The batch is written to its own
     (arrival_day, batch_id) partitions with dynamic overwrite, so replaying it rewrites
     the same rows instead of adding them.
     """
-    spark = batch.sparkSession
-    rows = batch.select(
-        *MESSAGE_KEY, "record_key", "payload", "arrival_ts", utc_date(F.col("arrival_ts")).alias("arrival_day")
-    ).dropDuplicates(MESSAGE_KEY).persist()
+    spark = records.sparkSession
+    rows = records.withColumn("arrival_day", utc_date(F.col("arrival_ts"))).dropDuplicates(MESSAGE_KEY).persist()
     days = [r["arrival_day"] for r in rows.select("arrival_day").distinct().collect()]
     if not days:
         rows.unpersist()
@@ -172,6 +235,11 @@ def archive_batch(batch: DataFrame, batch_id: int, path: str) -> None:
     rows.unpersist()
 
 
+def archive_batch(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Land one micro-batch of raw records."""
+    land_once(batch.select(*MESSAGE_KEY, "record_key", "payload", "arrival_ts"), batch_id, path)
+
+
 def start_archive(raw: DataFrame, archive_path: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
     trig = trigger or {"processingTime": TRIGGER_INTERVAL}
     return (

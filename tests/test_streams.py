@@ -136,3 +136,43 @@ def test_each_alert_is_stored_once(spark):
     assert spark.read.parquet(f"{root}/alerts").count() == 1 == derived.read_alerts(spark, f"{root}/alerts").count()
     derived.write_alert_changes(spark.createDataFrame(none, schema), 4, f"{root}/alerts")
     assert derived.read_alerts(spark, f"{root}/alerts").count() == 0
+
+
+def test_merged_hours_change_nothing_and_bound_the_files(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="merge-", dir=spark.sparkContext.getCheckpointDir().replace("file:", ""))
+    hours = [[("0005", 10 * h + i, f"2019-01-26 {8 + h:02}:{10 * i:02}:05") for i in range(6)] for h in range(4)]
+    batches = [hour[i:i + 2] for hour in hours for i in (0, 2, 4)]
+    monkeypatch.setattr(SI.write_bucket_batch, "__defaults__", (3,))
+    _write_batches(spark, f"{root}/src", batches)
+    assert _run(spark, f"{root}/src", f"{root}/store", f"{root}/ck") == _batch_result(spark, batches)
+    before = sorted(SI.read_bucket_log(spark, f"{root}/store/bucket_log").collect())
+    # Made-up rows in the folders of the merged hours: they must not be read any more.
+    log = spark.read.parquet(f"{root}/store/bucket_log").where("bucket_hour < 11").selectExpr("* EXCEPT (speed_sum, batch_id)", "-1L AS speed_sum", "99L AS batch_id")
+    assert log.count() >= 18
+    log.select(*spark.read.parquet(f"{root}/store/bucket_log").columns).write.mode("append").partitionBy("bucket_day", "bucket_hour").parquet(f"{root}/store/bucket_log")
+    assert sorted(SI.read_bucket_log(spark, f"{root}/store/bucket_log").collect()) == before
+    plan = SI.read_bucket_log(spark, f"{root}/store/bucket_log")._jdf.queryExecution().executedPlan().toString()
+    assert any("PartitionFilters" in line and "bucket_hour" in line.split("PartitionFilters")[1].split("]")[0] for line in plan.splitlines())
+
+
+def test_a_rejected_record_is_quarantined_once(spark):
+    root = tempfile.mkdtemp(prefix="rejects-", dir=spark.sparkContext.getCheckpointDir().replace("file:", ""))
+    good, bad = raw_rows(BATCHES[0])[:2]
+    bad = (*bad[:4], "{broken", bad[5])
+    raw_df(spark, [good, bad]).coalesce(1).write.parquet(f"{root}/src/a")
+    raw_df(spark, [bad]).coalesce(1).write.parquet(f"{root}/src/b")
+    _run(spark, f"{root}/src", f"{root}/store", f"{root}/ck")
+    assert [r.reason for r in spark.read.parquet(f"{root}/store/quarantine").collect()] == ["not_json"]
+
+
+def test_an_archive_read_in_parts_equals_the_batch_result(spark):
+    """Readings trail by up to two hours; state and micro-batches stay bounded."""
+    root = tempfile.mkdtemp(prefix="first-", dir=spark.sparkContext.getCheckpointDir().replace("file:", ""))
+    batches = [[("0005", 40 + h, f"2019-01-26 {8 + h:02}:30:05"), ("0006", 50, f"2019-01-26 {max(8, 6 + h):02}:45:05")] for h in range(5)]
+    _write_batches(spark, f"{root}/src", batches)
+    raw = archive_stream(spark, f"{root}/src/*", max_bytes_per_trigger=1)
+    (query,) = SI.start_bucket_ingest(raw, f"{root}/store", f"{root}/ck", {"availableNow": True}, with_quarantine=False, delay="3 hours")
+    query.awaitTermination()
+    assert len([p for p in query.recentProgress if p["numInputRows"]]) == len(batches)
+    found = {(r.monitor_id, r.bucket_ts.strftime("%H:%M")): (r.speed_sum, r.vehicle_count) for r in SI.read_bucket_log(spark, f"{root}/store/bucket_log").collect()}
+    assert found == _batch_result(spark, batches)
