@@ -91,8 +91,7 @@ def _ingest(raw: DataFrame, store_dir: str) -> list[dt.date]:
         F.coalesce(F.col("reason"), F.lit(VALID)).alias("outcome"),
     )
     spark, parts_path = raw.sparkSession, f"{store_dir}/minute_parts"
-    arrival_days = minutes.days_of(raw, utc_date(F.col("arrival_ts")))
-    store.overwrite_partitions(staged, f"{store_dir}/messages", ["arrival_day"])
+    arrival_days = minutes.write_days(staged, f"{store_dir}/messages", ["arrival_day"], "arrival_day")
     arrived = stored_readings(spark, f"{store_dir}/messages").where(F.col("arrival_day").isin(arrival_days))
     touched = minutes.replace_parts(arrived, arrival_days, parts_path)
     minutes.replace_buckets(minutes.read_parts(spark, parts_path), touched, f"{store_dir}/speed_buckets")

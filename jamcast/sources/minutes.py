@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jamcast.functions.timekeys import utc_date
@@ -29,6 +29,13 @@ def days_of(frame: DataFrame, day: Column) -> list[dt.date]:
     return sorted(r[0] for r in frame.select(day).where(day.isNotNull()).distinct().collect())
 
 
+def write_days(frame: DataFrame, path: str, partition_cols: list[str], day: str) -> list[dt.date]:
+    """Replace the partitions present in the frame; returns its different values of `day`, seen while writing."""
+    seen = Observation()
+    store.overwrite_partitions(frame.observe(seen, F.collect_set(day).alias("days")), path, partition_cols)
+    return sorted(seen.get["days"])
+
+
 def read_parts(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PARTS).parquet(path)
 
@@ -53,10 +60,7 @@ def replace_parts(readings: DataFrame, arrival_days: list[dt.date], path: str) -
         before = stored.select("bucket_day", "arrival_day").distinct().collect()
     parts = minute_parts(readings).withColumns({"bucket_day": utc_date(F.col("bucket_ts")), "arrival_day": utc_date(F.col("arrival_minute"))})
     parts = _with_marks(parts, {c: [r[c] for r in before] for c in ("bucket_day", "arrival_day")})
-    store.overwrite_partitions(parts.hint("rebalance", "bucket_day", "arrival_day"), path, ["bucket_day", "arrival_day"])
-    if not store.path_exists(spark, path):
-        return []
-    return days_of(read_parts(spark, path).where(F.col("arrival_day").isin(arrival_days)), F.col("bucket_day"))
+    return write_days(parts.hint("rebalance", "bucket_day", "arrival_day"), path, ["bucket_day", "arrival_day"], "bucket_day")
 
 
 def replace_buckets(parts: DataFrame, bucket_days: list[dt.date], path: str) -> None:
@@ -65,11 +69,10 @@ def replace_buckets(parts: DataFrame, bucket_days: list[dt.date], path: str) ->
     Each file holds a range of monitors of one day, in order, so a reader of some monitors
     skips the other files and pages by their statistics.
     """
-    sums = parts.where(F.col("bucket_day").isin(bucket_days) & (F.col("vehicle_count") > 0)).groupBy("monitor_id", "bucket_ts", "bucket_day").agg(
-        F.sum("speed_sum").alias("speed_sum"), F.sum("vehicle_count").alias("vehicle_count"))
     order = ["bucket_day", "monitor_id", "bucket_ts"]
-    rows = _with_marks(sums, {"bucket_day": bucket_days}).repartitionByRange("bucket_day", "monitor_id").sortWithinPartitions(*order)
-    store.overwrite_partitions(rows, path, ["bucket_day"])
+    known = _with_marks(parts.where(F.col("bucket_day").isin(bucket_days)), {"bucket_day": bucket_days})
+    sums = known.repartitionByRange("bucket_day", "monitor_id").groupBy(*order).agg(F.sum("speed_sum").alias("speed_sum"), F.sum("vehicle_count").alias("vehicle_count"))
+    store.overwrite_partitions(sums.sortWithinPartitions(*order), path, ["bucket_day"])
 
 
 def revisions(parts: DataFrame) -> DataFrame:

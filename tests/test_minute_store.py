@@ -67,9 +67,9 @@ def test_files_of_a_day_hold_ranges_of_monitors(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     ranges = []
     for file in store.read_buckets(spark, f"{root}/speed_buckets").inputFiles():
-        column = pq.read_table(file.removeprefix("file:"), columns=["monitor_id"])["monitor_id"].to_pylist()
-        assert [m for m in column if m] == sorted(m for m in column if m)
-        ranges.append((min(m for m in column if m), max(m for m in column if m)))
+        monitors = [m for m in pq.read_table(file.removeprefix("file:"), columns=["monitor_id"])["monitor_id"].to_pylist() if m]
+        assert monitors == sorted(monitors)
+        ranges.append((monitors[0], monitors[-1]))
     ranges.sort()
     assert len(ranges) > 2 and all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
 
