@@ -109,7 +109,7 @@ def test_main_text(spark):
     pages = [(i, f"http://a.org/{i}", PAGE.replace("{i}", str(i))) for i in range(12)]
     pages += [(50, None, None), (51, "http://b.org/", ""), (52, "http://b.org/x", "<div id=main>Plain <i>te</i>xt</div><div class=sidebar>No</div>"), (53, "x", "no markup")]
     found = {r["page_id"]: r["text"] for r in extraction.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
-    assert {i: found[i] for i in range(12)} == {i: f"Title {i}\nFirst & second line é {i}" for i in range(12)}
+    assert {i: found[i] for i in range(12)} == {i: f"Title {i}\nShare this page\nFirst & second line é {i}\nSame text" for i in range(12)}
     assert [found[i] for i in range(50, 54)] == ["", "", "Plain text", "no markup"]
 
 
