@@ -11,6 +11,8 @@ MAX_CLASS = 10
 CLEAR_FROM_CLASS = 4
 # A bucket with no vehicles is read as free flow when it feeds a feature vector.
 FREE_FLOW_SPEED = 60.0
+# Sent by sensors in place of a speed when they fail.
+ERROR_SPEED = 999
 
 
 def average_speed(speed_sum: Column | str, vehicle_count: Column | str) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from jamcast.functions.speed import average_speed, is_clear, speed_class
 from jamcast.functions.timekeys import bucket_start, utc_date
+from jamcast.session import settled
 
 BUCKET_COLUMNS = ["monitor_id", "bucket_ts", "speed_sum", "vehicle_count", "bucket_day"]
 
@@ -184,7 +185,8 @@ def sensor_silence_gaps(buckets: DataFrame, min_gap_minutes: int = 15) -> DataFr
     day, found on a one-row-per-monitor-day summary.  No task holds a monitor's whole
     history.
     """
-    b = buckets.select("monitor_id", "bucket_ts", utc_date(F.col("bucket_ts")).alias("_day"))
+    # Stored once, as the pairs inside days and those across them both need it.
+    b = settled(buckets.select("monitor_id", "bucket_ts", utc_date(F.col("bucket_ts")).alias("_day")))
     in_day = Window.partitionBy("monitor_id", "_day").orderBy("bucket_ts")
     within = b.select("monitor_id", F.lag("bucket_ts").over(in_day).alias("last_seen"), "bucket_ts")
     days = b.groupBy("monitor_id", "_day").agg(F.min("bucket_ts").alias("_first"), F.max("bucket_ts").alias("_last"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from jamcast.functions.messages import VALID, parsed_fields
 from jamcast.functions.timekeys import seconds_between, utc_date
+from jamcast.session import settled
 
 MESSAGE_KEY = ["topic", "topic_partition", "record_offset"]
 
@@ -100,9 +101,10 @@ def late_reading_report(readings: DataFrame, delay_seconds: int = 60, offsets_pe
     task ever holds a whole topic partition, however large or hot it is.
     """
     part = ["topic", "topic_partition"]
-    base = readings.select(*part, "record_offset", "monitor_id", "event_ts").withColumn(
+    # Stored once: both the chunks and their maxima are made from these narrow rows.
+    base = settled(readings.select(*part, "record_offset", "monitor_id", "event_ts").withColumn(
         "_chunk", F.floor(F.col("record_offset") / F.lit(offsets_per_chunk))
-    )
+    ))
     chunk_max = base.groupBy(*part, "_chunk").agg(F.max("event_ts").alias("_chunk_max"))
     earlier_chunks = Window.partitionBy(*part).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carried = chunk_max.select(*part, "_chunk", F.max("_chunk_max").over(earlier_chunks).alias("_carry"))

@@ -26,8 +26,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jamcast.functions.speed import FREE_FLOW_SPEED, average_speed, speed_class
-from jamcast.operators.buckets import bucket_averages, minute_parts
+from jamcast.functions.speed import ERROR_SPEED, FREE_FLOW_SPEED, average_speed, speed_class
+from jamcast.operators.buckets import bucket_averages, minute_parts, sensor_silence_gaps
+from jamcast.session import settled
 
 DEFAULT_LAGS = 3
 SAMPLE_COLUMNS = ["monitor_id", "bucket_ts", "features", "speed_class"]
@@ -73,7 +74,8 @@ def forward_features(avgs: DataFrame, layout: DataFrame, label_owners: DataFrame
     """Vectors for every owner's own buckets, by pushing each bucket to the places that read it.
 
     avgs: (monitor_id, bucket_ts, avg_speed); layout: owner layout rows; label_owners:
-    (owner_id) whose own buckets are the anchors.  One join against a small role table
+    (owner_id) whose own buckets are the anchors; where owners are no monitors, role_monitor
+    names the monitor.  One join against a small role table
     sends every bucket both to the feature slots it fills (k = 1..lags buckets later) and,
     for owners, to its own label (k = 0), so the bucket table is read once.
     Returns (owner_id, anchor_ts, label_avg, features, observed_slots, n_neighbors, lags).
@@ -83,7 +85,7 @@ def forward_features(avgs: DataFrame, layout: DataFrame, label_owners: DataFrame
     ).unionByName(
         label_owners.select(
             "owner_id",
-            F.col("owner_id").alias("role_monitor"),
+            F.col("role_monitor" if "role_monitor" in label_owners.columns else "owner_id").alias("role_monitor"),
             F.lit(None).cast("int").alias("pos"),
             F.lit(None).cast("int").alias("n_neighbors"),
             F.lit(0).alias("lags"),
@@ -363,3 +365,24 @@ def corridor_minute_speed(buckets: DataFrame, neighbors: DataFrame) -> DataFrame
             (F.sum("speed_sum") / F.sum("vehicle_count")).cast("double").alias("avg_speed"),
         )
     )
+
+
+def estimate_silent_minutes(readings: DataFrame, neighbors: DataFrame, min_gap_minutes: int = 15) -> DataFrame:
+    """Speed at valid targets in the minutes they were silent, from the other monitors on their list.
+
+    The neighbours' joint speed is scaled by how fast the target usually is beside them, in
+    minutes that both observed.  Readings of the sensors' error code count as a sign of life,
+    not as speeds.  Without neighbours in a minute, or without a common minute, the estimate is null.
+    """
+    measured = F.col("speed") != ERROR_SPEED
+    seen = settled(readings.groupBy("monitor_id", F.date_trunc("minute", "event_ts").alias("bucket_ts")).agg(
+        F.sum(F.when(measured, F.col("speed"))).cast("long").alias("speed_sum"), F.count_if(measured).alias("vehicle_count")))
+    around = corridor_minute_speed(seen, neighbors.where("neighbor_id != target_id")).select(
+        F.col("target_id").alias("monitor_id"), "bucket_ts", F.col("reporting_monitors").cast("long").alias("neighbors"), F.col("avg_speed").alias("around"))
+    level = bucket_averages(seen).join(around, ["monitor_id", "bucket_ts"]).groupBy("monitor_id").agg(
+        F.try_divide(F.avg("avg_speed"), F.avg("around")).alias("level"))
+    minute = F.expr("INTERVAL 1 MINUTE")
+    silent = sensor_silence_gaps(seen, min_gap_minutes).join(target_owners(neighbors), F.col("monitor_id") == F.col("owner_id")).select(
+        "monitor_id", F.explode(F.sequence(F.col("last_seen") + minute, F.col("next_seen") - minute, minute)).alias("bucket_ts"))
+    return silent.join(around, ["monitor_id", "bucket_ts"], "left").join(level, "monitor_id", "left").select(
+        "monitor_id", "bucket_ts", F.coalesce("neighbors", F.lit(0)).cast("long").alias("neighbors"), (F.col("around") * F.col("level")).alias("estimated_speed"))

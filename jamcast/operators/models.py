@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -23,6 +23,8 @@ from pyspark.sql.types import (
 )
 
 from jamcast.functions.speed import speed_class
+from jamcast.operators.buckets import bucket_averages
+from jamcast.operators.features import forward_features
 
 NUM_CLASSES = 11
 BUCKET_SECONDS = 60
@@ -176,9 +178,6 @@ def score_vectors(vectors: DataFrame, registry: DataFrame) -> DataFrame:
 
 def score_samples(buckets: DataFrame, runs: DataFrame, min_accuracy: float = 0.0, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Predicted and true class of every observed bucket of each monitor with a usable registered model."""
-    from jamcast.operators.buckets import bucket_averages
-    from jamcast.operators.features import forward_features
-
     registry = usable_registry(runs, min_accuracy)
     avgs = bucket_averages(buckets)
     owners = registry.where(F.col("usable")).select(F.col("monitor_id").alias("owner_id"))
@@ -381,3 +380,25 @@ def model_drift_report(registry: DataFrame, scored: DataFrame) -> DataFrame:
     return compared.select(
         "monitor_id", "model_version", F.col("accuracy").alias("training_accuracy"), "new_minutes", "correct", "recent_accuracy",
         (F.col("accuracy") - F.col("recent_accuracy") > 1e-6).alias("needs_retraining"))
+
+
+def champion_models(buckets: DataFrame, runs: DataFrame, min_accuracy: float = 0.0, lookback_minutes: int = 60) -> DataFrame:
+    """All usable accepted models of each monitor, scored on the same minutes; one of them is its champion.
+
+    Minutes that any of the monitor's models may have learned from, up to lookback_minutes
+    before its training, are left out for all of them.  The champion is right most often; on
+    ties the latest training wins, then the greatest run_id.
+    """
+    candidates = runs.where(accepted(F.col("accuracy"), min_accuracy) & run_issue().isNull()).withColumn("owner_id", F.col("run_id").cast("string"))
+    layout = model_layout(candidates.withColumns({"monitor_id": F.col("owner_id"), "usable": F.lit(True)}))
+    vectors = forward_features(bucket_averages(buckets), layout, candidates.select("owner_id", F.col("monitor_id").alias("role_monitor")))
+    trainings = candidates.groupBy("monitor_id").agg(F.collect_list("trained_at").alias("trainings"))
+    models = candidates.select("owner_id", "monitor_id", "weights", "intercepts").join(trainings, "monitor_id")
+    seen = F.exists("trainings", lambda t: F.col("anchor_ts").between(F.timestamp_add("MINUTE", F.lit(-lookback_minutes), t), t))
+    tested = with_predicted_class(vectors.join(models, "owner_id").where(~seen), "features", "weights", "intercepts")
+    right = F.count_if(F.col("predicted_class") == speed_class("label_avg"))
+    counts = tested.groupBy("owner_id").agg(F.count("*").alias("minutes"), right.alias("correct"))
+    best = Window.partitionBy("monitor_id").orderBy(F.desc("correct"), F.desc("trained_at"), F.desc("run_id"))
+    return candidates.join(counts, "owner_id", "left").fillna(0, ["minutes", "correct"]).select(
+        "run_id", "monitor_id", "model_version", "minutes", "correct", F.try_divide("correct", "minutes").alias("accuracy"),
+        (F.row_number().over(best) == 1).alias("is_champion"))

@@ -74,10 +74,12 @@ def suggest_neighbor_lists(buckets: DataFrame, places: int = 4, reach: int = 10,
         F.explode(F.sequence(F.col("block") - 1, F.col("block") + 1)).alias("block"), F.col("avg_speed").alias("neighbor_speed"))
     distance = F.abs(F.col("monitor_id").cast("int") - F.col("neighbor_id").cast("int"))
     varies = (F.col("own_low") < F.col("own_high")) & (F.col("neighbor_low") < F.col("neighbor_high"))
+    # corr() itself fails on a series that never varies.
+    correlation = F.try_divide(F.covar_pop("own_speed", "neighbor_speed"), F.stddev_pop("own_speed") * F.stddev_pop("neighbor_speed"))
     pairs = (
         own.join(earlier, ["block", "bucket_ts"]).where(distance.between(1, reach))
         .groupBy("monitor_id", "neighbor_id")
-        .agg(F.count("*").alias("observations"), F.corr("own_speed", "neighbor_speed").alias("correlation"),
+        .agg(F.count("*").alias("observations"), correlation.alias("correlation"),
              F.min("own_speed").alias("own_low"), F.max("own_speed").alias("own_high"),
              F.min("neighbor_speed").alias("neighbor_low"), F.max("neighbor_speed").alias("neighbor_high"))
         .where((F.col("observations") >= min_observations) & varies)

@@ -245,6 +245,18 @@ def tune_monitor_models(spark: SparkSession, data_dir: str, store_dir: str | Non
     return ranked.select("monitor_id", "fit_intercept", "reg_param", F.col("n_train").cast("long"), F.col("n_test").cast("long"), "accuracy", "chosen")
 
 
+def select_champion_models(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Compare all accepted models of each monitor on the same minutes.
+
+    The best ones are stored as model rows in `<store>/champions`, which prediction can read
+    in place of the model history to roll a worse newer model back.
+    """
+    root, runs = store_dir or run_folder(spark, "champions"), model_runs(spark, data_dir)
+    compared = settled(M.champion_models(minute_buckets(spark, data_dir, root), runs))
+    runs.join(compared.where("is_champion").select("run_id"), "run_id", "left_semi").write.mode("overwrite").parquet(f"{root}/champions")
+    return compared
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 # Model runs with acceptance (min_accuracy 0.0) and layout issue; registry = newest accepted run.
@@ -372,3 +384,34 @@ TRAINABLE_MONITORS_SQL = r"""
 SELECT monitor_id, count(*) FILTER (WHERE in_train) AS n_train, count(*) FILTER (WHERE NOT in_train) AS n_test
 FROM (SELECT monitor_id, """ + _SPLIT + " AS in_train FROM (" + TRAINING_SAMPLES_SQL + r"""))
 GROUP BY monitor_id HAVING count(*) FILTER (WHERE in_train) > 0"""
+
+SELECT_CHAMPION_MODELS_SQL = "WITH" + MINUTE_BUCKETS_CTE + REGISTRY_CTE + r""",
+candidates AS (SELECT * FROM runs_checked WHERE accepted AND issue IS NULL),
+tests AS (
+  SELECT c.monitor_id, c.bucket_utc, c.speed_class FROM cmap c
+  WHERE NOT EXISTS (SELECT 1 FROM candidates r WHERE r.monitor_id = c.monitor_id
+    AND c.bucket_utc BETWEEN timezone('UTC', r.trained_at) - INTERVAL 60 MINUTE AND timezone('UTC', r.trained_at))
+),
+places AS (
+  SELECT run_id, monitor_id, lags, default_speed, len(neighbor_ids) AS n, unnest(neighbor_ids) AS neighbor_id, unnest(range(len(neighbor_ids))) AS pos
+  FROM candidates
+),
+lookups AS (SELECT p.*, t.bucket_utc, unnest(range(1, p.lags + 1)) AS k FROM places p JOIN tests t USING (monitor_id)),
+run_vectors AS (
+  SELECT l.run_id, l.bucket_utc, list(coalesce(c.avg_speed, l.default_speed) ORDER BY (l.lags - l.k) * l.n + l.pos) AS x
+  FROM lookups l LEFT JOIN cmap c ON c.monitor_id = l.neighbor_id AND c.bucket_utc = l.bucket_utc - INTERVAL (l.k) MINUTE
+  GROUP BY ALL
+),
+run_margins AS (
+  SELECT r.run_id, r.monitor_id, v.bucket_utc,
+    list_concat([0.0], list_transform(range(1, 11), lambda c: list_inner_product(r.weights[c], v.x) + r.intercepts[c])) AS m
+  FROM run_vectors v JOIN candidates r USING (run_id)
+),
+counts AS (
+  SELECT run_id, count(*) AS minutes,
+    count(*) FILTER (WHERE list_position(list_transform(m, lambda z: z >= list_max(m) - 1e-9), true) - 1 = t.speed_class) AS correct
+  FROM run_margins JOIN tests t USING (monitor_id, bucket_utc) GROUP BY run_id
+)
+SELECT run_id, monitor_id, model_version, coalesce(minutes, 0) AS minutes, coalesce(correct, 0) AS correct, correct / minutes AS accuracy,
+  row_number() OVER (PARTITION BY monitor_id ORDER BY coalesce(correct, 0) DESC, trained_at DESC, run_id DESC) = 1 AS is_champion
+FROM candidates LEFT JOIN counts USING (run_id)"""

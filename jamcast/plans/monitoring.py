@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamcast.operators import buckets as B
+from jamcast.operators import features as FT
 from jamcast.operators import incidents as IN
 from jamcast.operators import models as M
 from jamcast.operators import neighbors as NB
@@ -15,6 +16,7 @@ from jamcast.plans.forecasts import PARSED_REQUESTS_CTE
 from jamcast.plans.ingest import MINUTE_BUCKETS_CTE, minute_buckets, readings, stored_buckets
 from jamcast.plans.legacy import MERGE_LEGACY_BUCKETS_SQL, stored_history
 from jamcast.plans.models import SCORE_SAMPLES_CTE, latest_models, score_samples
+from jamcast.session import run_folder
 from jamcast.sources.tables import forecast_requests, live_requests
 
 
@@ -33,6 +35,13 @@ def suggest_neighbor_lists(spark: SparkSession, data_dir: str, store_dir: str |
     return NB.suggest_neighbor_lists(stored_buckets(spark, data_dir, store_dir))
 
 
+def estimate_silent_minutes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Estimated speeds of silent sensors, kept in `<store>/speed_estimates`, apart from the observed buckets."""
+    path = f"{store_dir or run_folder(spark, 'estimates')}/speed_estimates"
+    FT.estimate_silent_minutes(readings(spark, data_dir), neighbors(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def model_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.model_drift_report(latest_models(spark, data_dir), score_samples(spark, data_dir))
 
@@ -100,3 +109,23 @@ leads AS (
 SELECT CAST(sent_utc AS DATE) AS request_day, source, count(*) AS requests, min(lead_s) AS min_lead_seconds,
   quantile_disc(lead_s, 0.5) AS median_lead_seconds, max(lead_s) AS max_lead_seconds, count(*) FILTER (WHERE ok) AS answerable
 FROM leads GROUP BY ALL"""
+
+ESTIMATE_SILENT_MINUTES_SQL = "WITH" + MINUTE_BUCKETS_CTE + VALID_LISTS_CTE + r""",
+measured AS (
+  SELECT monitor_id, date_trunc('minute', event_utc) AS bucket_utc, sum(speed) AS s, count(*) AS n FROM readings WHERE speed <> 999 GROUP BY ALL
+),
+around AS (
+  SELECT nb.target_id, m.bucket_utc, count(*) AS neighbors, sum(m.s) / sum(m.n) AS speed
+  FROM measured m JOIN nb ON nb.neighbor_id = m.monitor_id AND nb.neighbor_id <> nb.target_id GROUP BY ALL
+),
+levels AS (
+  SELECT a.target_id, avg(m.s / m.n) / nullif(avg(a.speed), 0) AS level
+  FROM around a JOIN measured m ON m.monitor_id = a.target_id AND m.bucket_utc = a.bucket_utc GROUP BY a.target_id
+),
+seen AS (SELECT monitor_id, bucket_utc, lag(bucket_utc) OVER (PARTITION BY monitor_id ORDER BY bucket_utc) AS last_utc FROM buckets),
+silent AS (
+  SELECT monitor_id, unnest(generate_series(last_utc + INTERVAL 1 MINUTE, bucket_utc - INTERVAL 1 MINUTE, INTERVAL 1 MINUTE)) AS bucket_utc
+  FROM seen WHERE bucket_utc - last_utc > INTERVAL 15 MINUTE AND monitor_id IN (SELECT target_id FROM nb)
+)
+SELECT s.monitor_id, timezone('UTC', s.bucket_utc) AS bucket_ts, coalesce(a.neighbors, 0) AS neighbors, a.speed * l.level AS estimated_speed
+FROM silent s LEFT JOIN around a ON a.target_id = s.monitor_id AND a.bucket_utc = s.bucket_utc LEFT JOIN levels l ON l.target_id = s.monitor_id"""

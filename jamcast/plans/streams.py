@@ -13,9 +13,11 @@ from jamcast import schemas
 from jamcast.functions.messages import encode_legacy_payload
 from jamcast.functions.timekeys import utc_date
 from jamcast.operators import models as M
+from jamcast.operators.buckets import congestion_map
 from jamcast.plans.forecasts import NEXT_MINUTE_FORECAST_SQL
 from jamcast.plans.ingest import (
-    BACKFILL_MINUTE_BUCKETS_SQL, MINUTE_BUCKETS_CTE, READINGS_CTE, REFERENCE_WINDOW_BUCKETS_SQL, ingest_messages, readings, stored_readings,
+    BACKFILL_MINUTE_BUCKETS_SQL, MINUTE_BUCKETS_CTE, READINGS_CTE, REFERENCE_WINDOW_BUCKETS_SQL, ingest_messages, readings, stored_buckets,
+    stored_readings,
 )
 from jamcast.plans.models import REGISTRY_CTE
 from jamcast.session import run_folder
@@ -108,6 +110,14 @@ def answer_live_requests(spark: SparkSession, data_dir: str, store_dir: str | No
     return answers.read_answers(spark, path)
 
 
+def replay_live_forecasts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """How the running forecaster would have done over the whole history, from the minute store."""
+    root = store_dir or run_folder(spark, "replay")
+    cmap = congestion_map(stored_buckets(spark, data_dir, root))
+    parts = minutes.read_parts(spark, f"{root}/minute_parts").where("vehicle_count > 0")
+    return answers.replay_forecasts(cmap, stored_readings(spark, f"{root}/messages"), model_runs(spark, data_dir), parts)
+
+
 def publish(readings_df: DataFrame) -> DataFrame:
     """(source_topic, source_partition, source_offset, payload, event_ts) in the older units' message format."""
     return readings_df.select(
@@ -163,11 +173,8 @@ SELECT a.monitor_id, timezone('UTC', a.bucket_utc) AS alert_ts, b.avg_speed AS p
 FROM cmap a JOIN cmap b ON b.monitor_id = a.monitor_id AND b.bucket_utc = a.bucket_utc - INTERVAL 1 MINUTE
 WHERE b.speed_class >= 4 AND a.speed_class < 4"""
 
-ANSWER_LIVE_REQUESTS_SQL = "WITH" + READINGS_CTE + REGISTRY_CTE + r""",
-live AS (
-  SELECT DISTINCT request_id, monitor_id, date_trunc('minute', timezone('UTC', target_ts)) AS target_utc, submitted_at
-  FROM live_requests
-),
+# Answers to the requests in `live` (request_id, monitor_id, target_utc, submitted_at): `known` with the models, `scored` with the classes.
+LIVE_ANSWERS_CTE = r""",
 known AS (
   SELECT l.*, r.model_version, r.neighbor_ids, r.lags, r.default_speed, r.weights, r.intercepts, r.issue
   FROM live l LEFT JOIN runs_checked r ON r.monitor_id = l.monitor_id AND r.accepted AND r.trained_at <= l.submitted_at
@@ -194,6 +201,24 @@ margins AS (
 scored AS (
   SELECT request_id, CAST(list_position(list_transform(m, lambda z: z >= list_max(m) - 1e-9), true) - 1 AS INTEGER) AS predicted_class
   FROM margins
-)
+)"""
+
+ANSWER_LIVE_REQUESTS_SQL = "WITH" + READINGS_CTE + REGISTRY_CTE + r""",
+live AS (
+  SELECT DISTINCT request_id, monitor_id, date_trunc('minute', timezone('UTC', target_ts)) AS target_utc, submitted_at
+  FROM live_requests
+)""" + LIVE_ANSWERS_CTE + r"""
 SELECT request_id, monitor_id, timezone('UTC', target_utc) AS target_ts, model_version, predicted_class, predicted_class >= 4 AS is_clear
 FROM known LEFT JOIN scored USING (request_id)"""
+
+REPLAY_LIVE_FORECASTS_SQL = "WITH" + MINUTE_BUCKETS_CTE + REGISTRY_CTE + r""",
+live AS (
+  SELECT row_number() OVER () AS request_id, monitor_id, bucket_utc AS target_utc, timezone('UTC', bucket_utc) AS submitted_at, speed_class AS observed
+  FROM cmap
+)""" + LIVE_ANSWERS_CTE + r"""
+SELECT monitor_id, CAST(target_utc AS DATE) AS forecast_day, count(*) AS minutes, count(predicted_class) AS forecasts,
+  count(*) FILTER (WHERE predicted_class = observed) AS class_hits,
+  count(*) FILTER (WHERE predicted_class >= 4 AND observed < 4) AS missed_jams,
+  count(*) FILTER (WHERE predicted_class < 4 AND observed >= 4) AS false_alarms,
+  count(*) FILTER (WHERE predicted_class = observed) / nullif(count(predicted_class), 0) AS accuracy
+FROM known LEFT JOIN scored USING (request_id) GROUP BY ALL"""

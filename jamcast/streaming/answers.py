@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamcast.functions.speed import is_clear
+from jamcast.functions.timekeys import utc_date
 from jamcast.operators.features import features_as_known
 from jamcast.operators.models import accepted, model_layout, run_issue, with_predicted_class
 from jamcast.session import settled
@@ -61,3 +62,18 @@ def answer_batch(batch: DataFrame, batch_id: int, readings: DataFrame, runs: Dat
 
 def read_answers(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(f"{ANSWERS}, batch_id long").parquet(path).drop("batch_id")
+
+
+def replay_forecasts(cmap: DataFrame, readings: DataFrame, runs: DataFrame, parts: DataFrame | None = None) -> DataFrame:
+    """The running forecaster's record per monitor and day, had it been asked for every observed minute as it began.
+
+    cmap: the congestion map, which rests on all readings.  Forecasts only use what was known at their minute.
+    """
+    minutes = cmap.select(F.concat_ws("|", F.unix_seconds("bucket_ts"), "monitor_id").alias("request_id"), "monitor_id", F.col("bucket_ts").alias("target_ts"),
+                          F.col("bucket_ts").alias("submitted_at"))
+    answered = answer_requests(minutes, readings, runs, parts).select("monitor_id", F.col("target_ts").alias("bucket_ts"), "predicted_class", F.col("is_clear").alias("clear_forecast"))
+    known = F.col("predicted_class").isNotNull()
+    return cmap.join(answered, ["monitor_id", "bucket_ts"], "left").groupBy("monitor_id", utc_date(F.col("bucket_ts")).alias("forecast_day")).agg(
+        F.count("*").alias("minutes"), F.count_if(known).alias("forecasts"), F.count_if(F.col("predicted_class") == F.col("speed_class")).alias("class_hits"),
+        F.count_if(F.col("clear_forecast") & ~F.col("is_clear")).alias("missed_jams"), F.count_if(~F.col("clear_forecast") & F.col("is_clear")).alias("false_alarms"),
+    ).withColumn("accuracy", F.try_divide("class_hits", "forecasts"))

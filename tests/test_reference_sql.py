@@ -74,10 +74,13 @@ CASES_MORE = [
     ("forecast_verification", forecasts.forecast_verification, forecasts.FORECAST_VERIFICATION_SQL),
     ("speed_against_history", monitoring.speed_against_history, monitoring.SPEED_AGAINST_HISTORY_SQL),
     ("suggest_neighbor_lists", monitoring.suggest_neighbor_lists, monitoring.SUGGEST_NEIGHBOR_LISTS_SQL),
+    ("estimate_silent_minutes", monitoring.estimate_silent_minutes, monitoring.ESTIMATE_SILENT_MINUTES_SQL),
     ("model_drift_report", monitoring.model_drift_report, monitoring.MODEL_DRIFT_REPORT_SQL),
     ("request_latency_report", monitoring.request_latency_report, monitoring.REQUEST_LATENCY_REPORT_SQL),
     ("stream_reference_windows", streams.stream_reference_windows, streams.STREAM_REFERENCE_WINDOWS_SQL),
     ("answer_live_requests", streams.answer_live_requests, streams.ANSWER_LIVE_REQUESTS_SQL),
+    ("replay_live_forecasts", streams.replay_live_forecasts, streams.REPLAY_LIVE_FORECASTS_SQL),
+    ("select_champion_models", models.select_champion_models, models.SELECT_CHAMPION_MODELS_SQL),
     ("console_verdict_report", forecasts.console_verdict_report, forecasts.CONSOLE_VERDICT_REPORT_SQL),
 ]
 
