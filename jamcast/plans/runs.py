@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from jamcast.operators import features as FT
 from jamcast.operators import models as M
-from jamcast.operators.requests import parse_requests
+from jamcast.operators import shared as SH
+from jamcast.operators.buckets import bucket_averages
+from jamcast.operators.requests import parse_requests, valid_request_minutes
 from jamcast.plans import defaults
 from jamcast.plans.features import neighbors
 from jamcast.plans.forecasts import run_predictions
@@ -83,3 +85,21 @@ def daily_forecast_run(spark: SparkSession, data_dir: str, day: str = defaults.S
         (F.col("target_ts") >= day_start) & (F.col("target_ts") < F.timestamp_add("DAY", F.lit(1), day_start))
     ).select("request_id")
     return run_predictions(buckets, history, requests.join(todays, "request_id", "left_semi"), root)
+
+
+def train_shared_model(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Fit one classifier on the samples of all monitors, and use it where a monitor has no usable model.
+
+    The model is stored in `<store>/shared_model`.  Valid requests that the prediction job
+    leaves without a class are forecast with it, in `<store>/shared_forecasts`.  Returns its
+    accuracy per monitor beside that of the monitor's own model.
+    """
+    root, nb, runs = store_dir or run_folder(spark, "shared"), neighbors(spark, data_dir), model_runs(spark, data_dir)
+    buckets = settled(minute_buckets(spark, data_dir, root))
+    samples = settled(SH.with_summary(M.train_test_split(FT.history_samples(buckets, nb)), nb, "bucket_ts").drop("features"))
+    SH.fit_shared_model(samples).write.mode("overwrite").parquet(f"{root}/shared_model")
+    model = spark.read.schema(SH.SHARED_MODEL).parquet(f"{root}/shared_model")
+    usable = M.usable_registry(runs).where("usable")
+    asked = valid_request_minutes(parse_requests(forecast_requests(spark, data_dir))).join(usable, "monitor_id", "left_anti")
+    SH.forecast_shared(asked, nb, bucket_averages(buckets), model).write.mode("overwrite").parquet(f"{root}/shared_forecasts")
+    return SH.evaluate_shared(samples, model, M.model_accuracy(M.score_samples(buckets, runs)), usable)
