@@ -8,7 +8,6 @@ the largest remaining share decides.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,7 +25,6 @@ LEAST_SHARE = 1 / 20_000
 GRAM_BYTES = 4
 SLOTS = 1 << 19
 PROBES = 3
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -122,7 +120,7 @@ def identify_language(documents: DataFrame, model: LanguageFilter) -> DataFrame:
 
     def predict(batch: pa.RecordBatch) -> pa.RecordBatch:
         fitted = shared.value
-        letters = np.array([bool(t and _LETTER.search(t)) for t in batch.column("text").to_pylist()])
+        letters = np.array([any(map(str.isalpha, t or "")) for t in batch.column("text").to_pylist()])
         if not fitted.languages:
             letters[:] = False
             best, score = np.zeros(len(letters), np.int64), np.zeros(len(letters))

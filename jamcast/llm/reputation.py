@@ -41,14 +41,28 @@ def _after_scheme(url: Column) -> Column:
     return F.when(at > 0, F.substring(url, at + 3, F.length(url))).otherwise("")
 
 
+# Second labels under which the registries of countries sell names, as in co.uk or or.jp.
+SECOND_LEVELS = "ac ad asn co com ed edu firm gen go gob gouv gov govt id ind info ltd me mil muni ne net nhs nom or org plc sch school web".split()
+_SECOND = "|".join(SECOND_LEVELS)
+_ADDRESS = r"^(?:\[.*\]|[0-9]{1,3}(?:\.[0-9]{1,3}){3})$"
+
+
+def _name(host: Column) -> Column:
+    """The host without a user, a port or a last dot."""
+    return F.regexp_replace(host, r"^.*@|\.?(?::[0-9]*)?$", "")
+
+
 def suffix(host: Column) -> Column:
-    """The public suffix: the last label, or the last two for the likes of co.uk."""
-    return F.regexp_extract(host, r"((?:^|\b(?:com?|org|net|ac|gov|edu)\.)[a-z]{2}|[^.]*)$", 1)
+    """The public suffix: the last label, or the last two for the likes of co.uk; addresses have none."""
+    name = _name(host)
+    return F.when(F.regexp_like(name, F.lit(_ADDRESS)), "").otherwise(F.regexp_extract(name, rf"((?:^|\b(?:{_SECOND})\.)[a-z]{{2}}|[^.]*)$", 1))
 
 
 def registered_domain(host: Column) -> Column:
-    """The public suffix and the label before it."""
-    return F.regexp_extract(host, r"([^.]*\.(?:(?:com?|org|net|ac|gov|edu)\.[a-z]{2}|[^.]*)|[^.]*)$", 1)
+    """The public suffix and the label before it; an address stands for itself."""
+    name = _name(host)
+    domain = F.regexp_extract(name, rf"([^.]*\.(?:(?:{_SECOND})\.[a-z]{{2}}|[^.]*)|[^.]*)$", 1)
+    return F.when(F.regexp_like(name, F.lit(_ADDRESS)), name).otherwise(domain)
 
 
 def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> tuple[Column, Column]:

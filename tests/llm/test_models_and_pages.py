@@ -159,3 +159,17 @@ def test_domains_of_hosts(spark):
     from pyspark.sql import functions as F
     rows = spark.createDataFrame([(h,) for h in hosts], "h string").select(reputation.registered_domain(F.col("h")), reputation.suffix(F.col("h"))).collect()
     assert [tuple(r) for r in rows] == [("example.com", "com"), ("shop.co.uk", "co.uk"), ("shop.co.uk", "co.uk"), ("localhost", "localhost"), ("", ""), ("x.de", "de")]
+
+
+def test_domains_of_odd_hosts(spark):
+    hosts = {"a.bad.org:8080": ("bad.org", "org"), "10.0.0.1": ("10.0.0.1", ""), "10.0.0.1:80": ("10.0.0.1", ""), "[::1]:80": ("[::1]", ""), "x.or.jp": ("x.or.jp", "or.jp"),
+             "me@x.de.": ("x.de", "de"), "www.x.gob.mx:": ("x.gob.mx", "gob.mx"), "co.uk": ("co.uk", "co.uk")}
+    from pyspark.sql import functions as F
+    rows = spark.createDataFrame([(h,) for h in hosts], "h string").select("h", reputation.registered_domain(F.col("h")), reputation.suffix(F.col("h"))).collect()
+    assert {r[0]: tuple(r[1:]) for r in rows} == hosts
+
+
+def test_numbers_are_no_letters(spark):
+    model = language.fit_language_filter(spark.createDataFrame([(i, "kela moro tisa", "aa") for i in range(9)], "doc_id long, text string, lang string"))
+    frame = spark.createDataFrame([(1, "½ ² Ⅷ"), (2, "½ kela moro")], "doc_id long, text string")
+    assert {r["doc_id"]: r["lang_pred"] for r in language.identify_language(frame, model).collect()} == {1: "und", 2: "aa"}
