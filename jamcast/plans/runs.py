@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from jamcast.operators import features as FT
 from jamcast.operators import models as M
+from jamcast.operators import horizons as HZ
 from jamcast.operators import shared as SH
 from jamcast.operators.buckets import bucket_averages
 from jamcast.operators.requests import parse_requests, valid_request_minutes
@@ -16,6 +17,7 @@ from jamcast.plans import defaults
 from jamcast.plans.features import neighbors
 from jamcast.plans.forecasts import run_predictions
 from jamcast.plans.ingest import ingest_messages, minute_buckets
+from jamcast.plans.legacy import stored_history
 from jamcast.plans.models import train_and_register
 from jamcast.session import run_folder, settled
 from jamcast.sources import store
@@ -103,3 +105,20 @@ def train_shared_model(spark: SparkSession, data_dir: str, store_dir: str | None
     asked = valid_request_minutes(parse_requests(forecast_requests(spark, data_dir))).join(usable, "monitor_id", "left_anti")
     SH.forecast_shared(asked, nb, bucket_averages(buckets), model).write.mode("overwrite").parquet(f"{root}/shared_forecasts")
     return SH.evaluate_shared(samples, model, M.model_accuracy(M.score_samples(buckets, runs)), usable)
+
+
+def train_horizon_models(spark: SparkSession, data_dir: str, store_dir: str | None = None, trained_at: dt.datetime | None = None) -> DataFrame:
+    """Fit models that forecast up to twelve hours ahead, from the stored bucket history.
+
+    Models are stored in `<store>/horizon_models` with their horizon; the accuracies of every
+    run are added to `<store>/horizon_evaluations`.  Returns those of this run.
+    """
+    root, nb = store_dir or run_folder(spark, "horizons"), neighbors(spark, data_dir)
+    when = F.lit(trained_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)).cast("timestamp")
+    history = settled(stored_history(spark, data_dir, root))
+    labels = M.train_test_split(FT.minute_labels(history, nb).drop("label_avg"))
+    fitted, scores = HZ.horizon_models(labels, history, nb)
+    run = F.date_format(when, "yyyyMMddHHmmss")
+    for frame, name in ((fitted, "horizon_models"), (settled(scores), "horizon_evaluations")):
+        store.overwrite_partitions(frame.withColumns({"trained_at": when, "run": run}), f"{root}/{name}", ["run"])
+    return spark.read.parquet(f"{root}/horizon_evaluations").where(F.col("trained_at") == when).select(*scores.columns)
