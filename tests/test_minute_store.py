@@ -17,7 +17,7 @@ from .helpers import raw_df, ts
 
 
 def _raw(spark, readings):
-    """Raw records of (monitor, speed, event time, arrival time); a speed of None makes a rejected message."""
+    """Raw records of made-up (monitor, speed, event time, arrival time); a speed of None makes a message that is corrupted on purpose."""
     rows = []
     for offset, (monitor, speed, event, arrival) in enumerate(readings):
         payload = f'{{"monitorId":"{monitor}","speed":{speed},"eventTime":"{event.replace(" ", "T")}.000Z"}}' if speed is not None else "{broken"

@@ -158,7 +158,7 @@ def test_merged_hours_change_nothing_and_bound_the_files(spark, monkeypatch):
 def test_a_rejected_record_is_quarantined_once(spark):
     root = tempfile.mkdtemp(prefix="rejects-", dir=spark.sparkContext.getCheckpointDir().replace("file:", ""))
     good, bad = raw_rows(BATCHES[0])[:2]
-    bad = (*bad[:4], "{broken", bad[5])
+    bad = (*bad[:4], "{broken", bad[5])  # corrupted on purpose, for the test
     raw_df(spark, [good, bad]).coalesce(1).write.parquet(f"{root}/src/a")
     raw_df(spark, [bad]).coalesce(1).write.parquet(f"{root}/src/b")
     _run(spark, f"{root}/src", f"{root}/store", f"{root}/ck")
