@@ -183,7 +183,7 @@ def train_and_register_models(spark: SparkSession, data_dir: str, as_of: str = d
     when = trained_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     root = store_dir or run_folder(spark, "train")
     return train_and_register(
-        spark, minute_buckets(spark, data_dir), monitor_links(spark, data_dir), model_runs(spark, data_dir),
+        spark, minute_buckets(spark, data_dir, root), monitor_links(spark, data_dir), model_runs(spark, data_dir),
         root, as_of, when, min_accuracy,
     )
 
@@ -207,7 +207,7 @@ def retrain_flagged_models(spark: SparkSession, data_dir: str, store_dir: str |
     """
     when = trained_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     runs, links = model_runs(spark, data_dir), monitor_links(spark, data_dir)
-    buckets = settled(minute_buckets(spark, data_dir))
+    buckets = settled(minute_buckets(spark, data_dir, store_dir))
     scored = settled(M.score_samples(buckets, runs))
     flagged = settled(flagged_models(runs, links, scored))
     samples = FT.history_samples(buckets, NB.neighbor_table(links)).join(flagged.select("monitor_id"), "monitor_id", "left_semi")
