@@ -18,7 +18,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jamcast.llm.words import map_texts
@@ -54,13 +54,14 @@ def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and fingerprint (as a signed long) of every whole text; null counts as empty."""
+    """doc_id, digest of the text and fingerprint (as a signed long) of every whole text; null counts as empty."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         prints = np.array([fingerprint(t or "", shingle_words) for t in batch.column("text").to_pylist()], np.uint64)
-        return pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(prints.view(np.int64))], ["doc_id", "print"])
+        return pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), batch.column("digest"), pa.array(prints.view(np.int64))],
+                                          ["doc_id", "digest", "print"])
 
-    return map_texts(documents.select("doc_id", "text"), run, "doc_id long, print long")
+    return map_texts(documents.select("doc_id", F.xxhash64("text").alias("digest"), "text"), run, "doc_id long, digest long, print long")
 
 
 def _signed(value: int) -> Column:
@@ -118,6 +119,18 @@ def near_links(prints: DataFrame, components: DataFrame) -> DataFrame:
     return outside.join(others, "cell").filter((F.col("component_a") != F.col("component_b")) & close).select("a", "b").distinct()
 
 
+def _grouped(hashed: DataFrame) -> DataFrame:
+    """print, the component of linked fingerprints and the component's smallest doc_id."""
+    distinct = settled(hashed.groupBy("print").agg(F.min("doc_id").alias("first")))
+    sure = connected_components(_sure_links(distinct.select("print")))
+    close = near_links(distinct.select("print"), sure)
+    links = sure.select(F.col("node").alias("a"), F.col("component").alias("b")).union(close)
+    groups = connected_components(links).withColumnRenamed("node", "print")
+    grouped = distinct.join(groups, "print", "left").withColumn("component", F.coalesce("component", "print"))
+    least = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
+    return grouped.join(least, "component").select("print", "component", "component_id")
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """doc_id, fingerprint and the smallest doc_id of the documents reachable over links.
 
@@ -126,18 +139,19 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
     component has no other.
     """
     hashed = settled(fingerprints(documents, shingle_words))
-    distinct = settled(hashed.groupBy("print").agg(F.min("doc_id").alias("first")))
-    sure = connected_components(_sure_links(distinct.select("print")))
-    close = near_links(distinct.select("print"), sure)
-    links = sure.select(F.col("node").alias("a"), F.col("component").alias("b")).union(close)
-    groups = connected_components(links).withColumnRenamed("node", "print")
-    grouped = distinct.join(groups, "print", "left").withColumn("component", F.coalesce("component", "print"))
-    least = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = grouped.join(least, "component").select("print", "component_id")
-    return hashed.join(named, "print").select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+    return hashed.join(_grouped(hashed), "print").select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """The rows of one document of each group, that with the smallest doc_id; all columns stay."""
-    extra = near_duplicates(documents, shingle_words).filter("doc_id != component_id").select("doc_id").distinct()
-    return documents.join(extra, "doc_id", "left_anti").select(*documents.columns)
+    """One row of each group, with all its columns: that with the smallest doc_id.
+
+    A null doc_id comes last.  Of rows that share the doc_id, one stays; each row is grouped
+    by its own text, whatever other rows have its doc_id.
+    """
+    hashed = settled(fingerprints(documents, shingle_words))
+    order = F.struct(F.col("doc_id").isNull(), F.coalesce("doc_id", F.lit(0)).alias("id"), "digest")
+    first = hashed.join(_grouped(hashed), "print").groupBy("component").agg(F.min(order).alias("first")).select("first.id", "first.digest")
+    # Equal texts are in one group, so a null that meets a true 0 here leaves one row as well.
+    rows = documents.select(F.struct("*").alias("document"), F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"), F.xxhash64("text").alias("digest"))
+    number = F.row_number().over(Window.partitionBy("id", "digest").orderBy(F.col("document.doc_id").asc_nulls_last()))
+    return rows.join(first, ["id", "digest"], "left_semi").withColumn("number", number).filter("number = 1").select("document.*")

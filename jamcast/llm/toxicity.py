@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from jamcast.llm.words import NOT_ALPHANUMERIC, lower, map_texts, slices, split, text_bytes
 
-# Bounds of the fit: labelled documents read, and words kept as features.
+# Bound of the fit: labelled documents read.  Their words bound the number of features.
 SAMPLE_DOCUMENTS = 20_000
-MAX_FEATURES = 2000
 # A word is a feature if toxic texts use it more often than chance by this many deviations.
 LEAST_DEVIATIONS = 6.0
 RIDGE = 0.001
@@ -104,12 +103,14 @@ def fit_severity(documents: DataFrame, grades: DataFrame, graded: bool = True) -
 
     grades: doc_id and grade, an integer from 0 (clean) up; with graded=False it is 0 or 1
     only, and graded_by_features tells how bad a toxic text is.  Null grades are ignored.
-    Without a document above grade 0 the model rejects nothing.
+    Texts with one doc_id share its grade; repeated rows count once.  Without documents both
+    at and above grade 0 there is nothing to tell apart, and the model rejects nothing.
     """
     labelled = grades.filter(F.col("grade").isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("grade").cast("long").alias("grade"))
     share = min(1.0, SAMPLE_DOCUMENTS / max(1, labelled.count()))
     chance = F.pmod(F.xxhash64("doc_id", F.lit("severity")), F.lit(1 << 20)) / float(1 << 20)
     sample = documents.select("doc_id", "text").join(F.broadcast(labelled.filter(chance < share)), "doc_id")
+    sample = sample.select(F.xxhash64("doc_id", "text").alias("row"), "grade", "text").dropDuplicates(["row"])
 
     def distinct_terms(batch: pa.RecordBatch) -> pa.RecordBatch:
         terms, owner = term_hashes(batch.column("text"))
@@ -119,30 +120,28 @@ def fit_severity(documents: DataFrame, grades: DataFrame, graded: bool = True) -
         first[1:] = (terms[1:] != terms[:-1]) | (owner[1:] != owner[:-1])
         bounds = np.searchsorted(owner[first], np.arange(batch.num_rows + 1))
         lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(terms[first]))
-        return pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), batch.column("grade"), lists], ["doc_id", "grade", "terms"])
+        return pa.RecordBatch.from_arrays([batch.column("row"), batch.column("grade"), lists], ["row", "grade", "terms"])
 
     # The sample has a bounded size, so its terms are kept for the two passes below.
-    texts = map_texts(sample, distinct_terms, "doc_id long, grade long, terms array<long>").persist()
+    texts = map_texts(sample, distinct_terms, "row long, grade long, terms array<long>").persist()
     try:
         totals = texts.agg(F.count("*").alias("n"), F.coalesce(F.sum((F.col("grade") > 0).cast("long")), F.lit(0)).alias("toxic"), F.max("grade").alias("top")).first()
         n, toxic = totals["n"], totals["toxic"]
         if not toxic or toxic == n:
-            return SeverityModel(np.empty(0, np.int64), np.empty(0), np.full(max(1, totals["top"] or 0), 35.0 if not toxic else -35.0))
+            return SeverityModel(np.empty(0, np.int64), np.empty(0), np.full(max(1, totals["top"] or 0), 35.0))
         rate = toxic / n
         used = F.explode("terms").alias("term")
         words = texts.select((F.col("grade") > 0).cast("long").alias("toxic"), used).groupBy("term").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic"))
         deviations = (F.col("toxic") - F.col("n") * rate) / F.sqrt(F.col("n") * rate * (1 - rate))
-        top = words.withColumn("deviations", deviations).filter(F.col("deviations") >= LEAST_DEVIATIONS).orderBy(F.desc("deviations"), "term").limit(MAX_FEATURES)
-        features = np.sort(top.select("term").toArrow().column("term").to_numpy())
+        marking = words.filter(deviations >= LEAST_DEVIATIONS).select("term")
+        features = np.sort(marking.toArrow().column("term").to_numpy())
         if not len(features):
             return SeverityModel(features, np.empty(0), np.full(totals["top"], 35.0))
-        wanted = F.broadcast(top.select("term"))
-        grade = texts.select("doc_id", "grade").toArrow().sort_by("doc_id")
-        pairs = texts.select("doc_id", used).join(wanted, "term").toArrow()
+        grade = texts.select("row", "grade").toArrow().sort_by("row")
+        pairs = texts.select("row", used).join(F.broadcast(marking), "term").toArrow()
     finally:
         texts.unpersist()
-    ids = grade.column("doc_id").to_numpy()
-    rows, columns = np.searchsorted(ids, pairs.column("doc_id").to_numpy()), np.searchsorted(features, pairs.column("term").to_numpy())
+    rows, columns = np.searchsorted(grade.column("row").to_numpy(), pairs.column("row").to_numpy()), np.searchsorted(features, pairs.column("term").to_numpy())
     target = grade.column("grade").to_numpy()
     weights, thresholds = fit_ordinal(rows, columns, target if graded else graded_by_features(target, rows), len(features))
     return SeverityModel(features, weights, thresholds)

@@ -52,8 +52,18 @@ def test_severity_rises_with_grade(spark):
     assert mean[0] < 0.3 < mean[1] < 1.5 < mean[2] and not found[1000]["toxic"] and not found[1001]["toxic"]
     kept = toxicity.drop_toxic(frame, model)
     assert kept.columns == frame.columns and {r["doc_id"] for r in kept.collect()} == {i for i, r in found.items() if not r["toxic"]}
-    none = toxicity.fit_severity(frame, spark.createDataFrame([], "doc_id long, grade long"))
-    assert toxicity.drop_toxic(frame, none).count() == frame.count()
+    # Without labels, or with toxic ones only, there is nothing to tell apart.
+    for labels in ([], [(i, 1) for i in range(50)]):
+        none = toxicity.fit_severity(frame, spark.createDataFrame(labels, "doc_id long, grade long"))
+        assert toxicity.drop_toxic(frame, none).count() == frame.count()
+
+
+def test_texts_with_one_doc_id_are_separate_samples(spark):
+    """The marking words are made up for the test."""
+    rows = [(i % 100, f"word{i} {'grim' if i % 2 else 'calm'} day", i) for i in range(400)]
+    frame = spark.createDataFrame(rows * 2, "doc_id long, text string, row int")
+    model = toxicity.fit_severity(frame, spark.createDataFrame([(i, i % 2) for i in range(100)], "doc_id long, grade long"))
+    assert {(r["doc_id"] % 2 == 1) == r["toxic"] for r in toxicity.grade_severity(frame, model).collect()} == {True}
 
 
 ITEM = "A train leaves at 9 and meets Anna after 120 km near the old bridge. How many hours does Anna wait there?"

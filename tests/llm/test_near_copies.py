@@ -62,6 +62,17 @@ def test_groups_equal_all_pairs(spark, texts):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(expected.values()))
 
 
+def test_one_row_of_each_group_stays(spark):
+    text = "the quick brown fox jumps over the lazy dog near the old stone bridge in the north"
+    rows = [(3, text, 1), (3, text, 2), (None, text, 3), (4, text, 4), (None, "some other words", 5), (None, "some other words", 6), (4, "a text of its own", 7),
+            (0, "yet another text", 8), (None, "yet another text", 9), (8, None, 10), (9, "", 11)]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, digest int"))
+    assert kept.columns == ["doc_id", "text", "digest"]
+    found = sorted(tuple(r)[:2] for r in kept.collect() if r["doc_id"] is not None)
+    assert found == [(0, "yet another text"), (3, text), (4, "a text of its own"), (8, None)]
+    assert [r["text"] for r in kept.collect() if r["doc_id"] is None] == ["some other words"]
+
+
 def test_links_are_all_pairs_within_four_bits(spark):
     rng = random.Random(8)
     prints = {0, (1 << 64) - 1}
