@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jamcast.functions.speed import FREE_FLOW_SPEED
+from jamcast.functions.speed import FREE_FLOW_SPEED, is_clear
 from jamcast.functions.timekeys import bucket_start
 from jamcast.operators import models as M
 from jamcast.operators.features import corridor_minute_speed
@@ -21,6 +21,8 @@ from jamcast.session import settled
 
 HORIZONS = (1, 5, 15, 60, 240, 720)
 DAY_MINUTES = 24 * 60
+# Lengths in seconds of the periods whose average speeds a model reads.
+PERIODS = (600, 3600)
 
 
 def period_speeds(buckets: DataFrame, neighbors: DataFrame, seconds: int) -> DataFrame:
@@ -32,23 +34,33 @@ def period_speeds(buckets: DataFrame, neighbors: DataFrame, seconds: int) -> Dat
     return group.join(own, ["monitor_id", "bucket_ts"], "left").withColumnRenamed("bucket_ts", "period_ts")
 
 
+def _periods_read() -> list[tuple[str, int, Column]]:
+    """Name, length and start of each period read for a row of bucket_ts and horizon_minutes."""
+    known_until = F.timestamp_add("MINUTE", -F.col("horizon_minutes"), F.col("bucket_ts"))
+    return [
+        ("recent", 600, F.timestamp_add("MINUTE", F.lit(-10), bucket_start(known_until, 600))),
+        ("hour", 3600, F.timestamp_add("HOUR", F.lit(-1), bucket_start(known_until, 3600))),
+        ("yesterday", 3600, F.timestamp_add("MINUTE", F.lit(-DAY_MINUTES), bucket_start(F.col("bucket_ts"), 3600))),
+    ]
+
+
+def _vector(speeds: list[str]) -> Column:
+    """The speeds, free flow where unknown, and the time of day of bucket_ts."""
+    hours = F.hour("bucket_ts") + F.minute("bucket_ts") / 60.0
+    turns = [50 * wave(hours * (n * math.pi / 12)) for n in (1, 2, 3) for wave in (F.sin, F.cos)]
+    return F.array(*(F.coalesce(s, F.lit(FREE_FLOW_SPEED)) for s in speeds), *turns)
+
+
 def with_horizon_features(anchors: DataFrame, buckets: DataFrame, neighbors: DataFrame) -> DataFrame:
     """Adds features to rows of monitor_id, bucket_ts and horizon_minutes; speeds not known by then count as free flow."""
-    minutes = {name: period_speeds(buckets, neighbors, seconds) for name, seconds in (("recent", 600), ("hour", 3600))}
-    known_until = F.timestamp_add("MINUTE", -F.col("horizon_minutes"), F.col("bucket_ts"))
-    reads: dict[str, tuple[str, Column]] = {
-        "recent": ("recent", F.timestamp_add("MINUTE", F.lit(-10), bucket_start(known_until, 600))),
-        "hour": ("hour", F.timestamp_add("HOUR", F.lit(-1), bucket_start(known_until, 3600))),
-        "yesterday": ("hour", F.timestamp_add("MINUTE", F.lit(-DAY_MINUTES), bucket_start(F.col("bucket_ts"), 3600))),
-    }
+    periods = {seconds: period_speeds(buckets, neighbors, seconds) for seconds in PERIODS}
     out, speeds = anchors, []
-    for name, (table, period) in reads.items():
-        found = minutes[table].select("monitor_id", F.col("period_ts").alias("period"), F.col("own_speed").alias(f"{name}_own"), F.col("group_speed").alias(f"{name}_group"))
+    for name, seconds, period in _periods_read():
+        found = periods[seconds].select(
+            "monitor_id", F.col("period_ts").alias("period"), F.col("own_speed").alias(f"{name}_own"), F.col("group_speed").alias(f"{name}_group"))
         out = out.withColumn("period", period).join(found, ["monitor_id", "period"], "left").drop("period")
         speeds += [f"{name}_own", f"{name}_group"]
-    hours = F.hour("bucket_ts") + F.minute("bucket_ts") / 60.0
-    turns = [50 * wave(hours * (n * math.pi / 12)) for n in (1, 2, 3) for wave in (F.sin, F.cos)]
-    return out.withColumn("features", F.array(*(F.coalesce(s, F.lit(FREE_FLOW_SPEED)) for s in speeds), *turns)).drop(*speeds)
+    return out.withColumn("features", _vector(speeds)).drop(*speeds)
 
 
 def horizon_models(labels: DataFrame, buckets: DataFrame, neighbors: DataFrame, horizons: Sequence[int] = HORIZONS,
@@ -70,3 +82,70 @@ def horizon_models(labels: DataFrame, buckets: DataFrame, neighbors: DataFrame,
     return fitted, fitted.select(*key).join(constant, "monitor_id").join(scores, key, "left").select(
         *key, F.col("train").alias("n_train"), F.col("test").alias("n_test"), F.try_divide(F.coalesce("correct", F.lit(0)), "test").alias("accuracy"),
         F.try_divide("guessed", "test").alias("baseline_accuracy"))
+
+
+def arrivals(readings: DataFrame, legacy: DataFrame) -> DataFrame:
+    """How the merged bucket history came about: monitor_id, bucket_ts, at, speed_sum and vehicle_count to add then.
+
+    A legacy minute is known when it has ended.  The first reading of the same minute takes
+    its place, so the legacy sums are taken off again at that moment.
+    """
+    minute = ["monitor_id", "bucket_ts"]
+    single = readings.select("monitor_id", F.date_trunc("minute", "event_ts").alias("bucket_ts"), F.col("arrival_ts").alias("at"),
+                             F.col("speed").cast("long").alias("speed_sum"), F.lit(1).cast("long").alias("vehicle_count"))
+    old = legacy.select(*minute, F.timestamp_add("MINUTE", F.lit(1), F.col("bucket_ts")).alias("at"), "speed_sum", "vehicle_count")
+    first = single.groupBy(*minute).agg(F.min("at").alias("first"))
+    replaced = old.join(first, minute).select(*minute, F.greatest("at", "first").alias("at"), (-F.col("speed_sum")).alias("speed_sum"), (-F.col("vehicle_count")).alias("vehicle_count"))
+    return single.unionByName(old).unionByName(replaced)
+
+
+def with_features_as_known(anchors: DataFrame, arrived: DataFrame, neighbors: DataFrame) -> DataFrame:
+    """The features of with_horizon_features as they stood at each row's known_at.
+
+    anchors: monitor_id, bucket_ts, horizon_minutes and known_at, each combination once;
+    arrived: see arrivals.  Lookups and arrivals of one monitor and period are put in order of
+    time, and a running sum gives each lookup the period as it stood then.
+    """
+    reads = F.explode(F.array(*(F.struct(F.lit(name).alias("name"), F.lit(seconds).alias("seconds"), period.alias("period"))
+                                for name, seconds, period in _periods_read()))).alias("read")
+    wanted = anchors.select(F.struct("monitor_id", "bucket_ts", "horizon_minutes", "known_at").alias("anchor"), reads)
+    listed = neighbors.select(F.col("target_id").alias("owner"), F.col("neighbor_id").alias("monitor_id"), F.lit(True).alias("listed"))
+    lookups = wanted.select("anchor", "read", F.col("anchor.monitor_id").alias("owner")).join(listed, "owner").drop("owner").unionByName(
+        wanted.select("anchor", "read", F.col("anchor.monitor_id").alias("monitor_id"), F.lit(False).alias("listed")))
+    place = ["monitor_id", "seconds", "period"]
+    lookups = lookups.select("monitor_id", "read.seconds", "read.period", F.col("anchor.known_at").alias("at"), "anchor", "read.name", "listed")
+    periods = F.inline(F.array(*(F.struct(F.lit(s).alias("seconds"), bucket_start(F.col("bucket_ts"), s).alias("period")) for s in PERIODS)))
+    sums = arrived.select("monitor_id", "at", "speed_sum", "vehicle_count", periods).join(lookups.select(*place).distinct(), place, "left_semi")
+    so_far = Window.partitionBy(*place).orderBy("at")  # takes in arrivals of the same instant
+    found = sums.unionByName(lookups, allowMissingColumns=True).withColumns(
+        {c: F.sum(c).over(so_far) for c in ("speed_sum", "vehicle_count")}).where("anchor IS NOT NULL")
+
+    def speed(name: str, group: bool) -> Column:
+        mine = (F.col("name") == name) & (F.col("listed") == group)
+        return F.try_divide(F.sum(F.when(mine, F.col("speed_sum"))), F.sum(F.when(mine, F.col("vehicle_count"))))
+
+    names = [name for name, _, _ in _periods_read()]
+    speeds = [f"{name}_{part}" for name in names for part in ("own", "group")]
+    known = found.groupBy("anchor").agg(*(speed(name, part == "group").alias(f"{name}_{part}") for name in names for part in ("own", "group")))
+    # As in period_speeds, a monitor's own speed counts only beside one of its group.
+    own = {f"{name}_own": F.when(F.col(f"{name}_group").isNotNull(), F.col(f"{name}_own")) for name in names}
+    return known.withColumns(own).select("anchor.*", *speeds).withColumn("features", _vector(speeds)).drop(*speeds)
+
+
+def answer_ahead(requests: DataFrame, fitted: DataFrame, arrived: DataFrame, neighbors: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
+    """Answer each request with the model of the smallest horizon that reaches from its submission to its target.
+
+    requests: source, request_id, monitor_id, target_ts, submitted_at; fitted: one model per
+    monitor_id and horizon_minutes.  Horizon, class and verdict are null without such a model.
+    """
+    lead = F.unix_micros("target_ts") - F.unix_micros("submitted_at")
+    horizon = F.coalesce(*(F.when(lead <= h * 60_000_000, F.lit(h)) for h in sorted(horizons)))
+    key = ["monitor_id", "horizon_minutes"]
+    asked = requests.withColumn("horizon_minutes", horizon).withColumnsRenamed({"target_ts": "bucket_ts", "submitted_at": "known_at"})
+    anchors = asked.select(*key, "bucket_ts", "known_at").distinct().join(fitted.select(*key), key, "left_semi")
+    vectors = with_features_as_known(anchors, arrived, neighbors).join(fitted.select(*key, "weights", "intercepts"), key)
+    classes = M.with_predicted_class(vectors, "features", "weights", "intercepts").select(*key, "bucket_ts", "known_at", "predicted_class")
+    answered = asked.join(classes, [*key, "bucket_ts", "known_at"], "left")
+    return answered.select("source", "request_id", "monitor_id", F.col("bucket_ts").alias("target_ts"),
+                           F.when(F.col("predicted_class").isNotNull(), F.col("horizon_minutes")).alias("horizon_minutes"),
+                           "predicted_class", is_clear("predicted_class").alias("is_clear"))

@@ -22,6 +22,23 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def submitted_requests(typed: DataFrame, live: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The valid requests of both sources, each request_id of a source once, and the rejected ones with their reason.
+
+    Valid: source, request_id, monitor_id, target_ts (a minute) and submitted_at.
+    """
+    submitted = typed.select("request_id", "submitted_at").dropDuplicates(["request_id"])
+    parsed = parse_requests(typed)
+    reason = F.when(F.coalesce("monitor_id", F.lit("")) == "", F.lit(NO_MONITOR)).when(F.col("target_ts").isNull(), F.lit(BAD_TIME))
+    checked = live.withColumn("reason", reason)
+    columns = ["request_id", "monitor_id", F.date_trunc("minute", "target_ts").alias("target_ts")]
+    valid = [frame.where("reason IS NULL").dropDuplicates(["request_id"]) for frame in (parsed, checked)]
+    requests = valid[0].join(submitted, "request_id").select(F.lit("typed").alias("source"), *columns, "submitted_at").union(
+        valid[1].select(F.lit("live").alias("source"), *columns, "submitted_at"))
+    rejected = parsed.select(F.lit("typed").alias("source"), *columns, "reason").union(checked.select(F.lit("live").alias("source"), *columns, "reason"))
+    return requests, rejected.where("reason IS NOT NULL").distinct()
+
+
 def valid_request_minutes(parsed: DataFrame) -> DataFrame:
     """Distinct (monitor_id, target_ts) of valid requests: requests for one monitor and minute share a row."""
     return parsed.where(F.col("reason").isNull()).select("monitor_id", "target_ts").distinct()

@@ -48,11 +48,7 @@ def model_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lead times of the typed and the live requests."""
-    submitted = forecast_requests(spark, data_dir).select("request_id", "submitted_at").dropDuplicates(["request_id"])
-    typed = RQ.parse_requests(forecast_requests(spark, data_dir)).where("reason IS NULL").dropDuplicates(["request_id"]).join(submitted, "request_id")
-    live = live_requests(spark, data_dir).where("monitor_id != '' AND target_ts IS NOT NULL").dropDuplicates(["request_id"])
-    columns = ["request_id", "monitor_id", F.date_trunc("minute", "target_ts").alias("target_ts"), "submitted_at"]
-    requests = typed.select(F.lit("typed").alias("source"), *columns).union(live.select(F.lit("live").alias("source"), *columns))
+    requests, _ = RQ.submitted_requests(forecast_requests(spark, data_dir), live_requests(spark, data_dir))
     return RQ.request_latency_report(requests, neighbors(spark, data_dir), readings(spark, data_dir))
 
 

@@ -12,16 +12,16 @@ from jamcast.operators import models as M
 from jamcast.operators import horizons as HZ
 from jamcast.operators import shared as SH
 from jamcast.operators.buckets import bucket_averages
-from jamcast.operators.requests import parse_requests, valid_request_minutes
+from jamcast.operators.requests import parse_requests, submitted_requests, valid_request_minutes
 from jamcast.plans import defaults
 from jamcast.plans.features import neighbors
 from jamcast.plans.forecasts import run_predictions
-from jamcast.plans.ingest import ingest_messages, minute_buckets
-from jamcast.plans.legacy import stored_history
+from jamcast.plans.ingest import ingest_messages, minute_buckets, stored_readings
+from jamcast.plans.legacy import stored_history, unpack_legacy_buckets
 from jamcast.plans.models import train_and_register
 from jamcast.session import run_folder, settled
 from jamcast.sources import store
-from jamcast.sources.tables import forecast_requests, model_runs, monitor_links, sensor_messages
+from jamcast.sources.tables import forecast_requests, live_requests, model_runs, monitor_links, sensor_messages
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str, fit_intercept: bool = False,
@@ -122,3 +122,24 @@ def train_horizon_models(spark: SparkSession, data_dir: str, store_dir: str | No
     for frame, name in ((fitted, "horizon_models"), (settled(scores), "horizon_evaluations")):
         store.overwrite_partitions(frame.withColumns({"trained_at": when, "run": run}), f"{root}/{name}", ["run"])
     return spark.read.parquet(f"{root}/horizon_evaluations").where(F.col("trained_at") == when).select(*scores.columns)
+
+
+def answer_requests_ahead(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Answer typed and live requests as of their submission, up to twelve hours before the target minute.
+
+    Uses the messages and horizon models in store_dir; what is missing there is ingested or
+    trained first.  Answers go to `<store>/answers_ahead`, rejected requests with their reason
+    to `<store>/rejected_ahead`.
+    """
+    root, nb = store_dir or run_folder(spark, "ahead"), neighbors(spark, data_dir)
+    if not store.path_exists(spark, f"{root}/messages"):
+        ingest_messages(sensor_messages(spark, data_dir), root)
+    if not store.path_exists(spark, f"{root}/horizon_models"):
+        train_horizon_models(spark, data_dir, root)
+    trained = spark.read.parquet(f"{root}/horizon_models").groupBy("monitor_id", "horizon_minutes")
+    fitted = settled(trained.agg(F.max_by(F.struct("weights", "intercepts"), "trained_at").alias("model")).select("monitor_id", "horizon_minutes", "model.*"))
+    requests, rejected = submitted_requests(forecast_requests(spark, data_dir), live_requests(spark, data_dir))
+    arrived = HZ.arrivals(stored_readings(spark, f"{root}/messages"), unpack_legacy_buckets(spark, data_dir))
+    rejected.write.mode("overwrite").parquet(f"{root}/rejected_ahead")
+    HZ.answer_ahead(settled(requests), fitted, arrived, nb).write.mode("overwrite").parquet(f"{root}/answers_ahead")
+    return spark.read.parquet(f"{root}/answers_ahead")
