@@ -176,3 +176,18 @@ def test_an_archive_read_in_parts_equals_the_batch_result(spark):
     assert len([p for p in query.recentProgress if p["numInputRows"]]) == len(batches)
     found = {(r.monitor_id, r.bucket_ts.strftime("%H:%M")): (r.speed_sum, r.vehicle_count) for r in SI.read_bucket_log(spark, f"{root}/store/bucket_log").collect()}
     assert found == _batch_result(spark, batches)
+
+
+def test_sliding_windows_remember_a_record_once(spark):
+    root = tempfile.mkdtemp(prefix="windows-", dir=spark.sparkContext.getCheckpointDir().replace("file:", ""))
+    # The first file moves the watermark to 20:59:05, so 20:59:01 is late for the window that ends at 20:59:00 but not for the next two.
+    batches = [[("0005", 80, "2019-01-26 21:00:05")], [("0005", 30, "2019-01-26 20:59:01"), ("0006", 50, "2019-01-26 20:58:44")]]
+    _write_batches(spark, f"{root}/src", batches)
+    raw = archive_stream(spark, f"{root}/src/*", max_files_per_trigger=1)
+    query = SI.start_window_ingest(raw, root, f"{root}/ck", {"availableNow": True})
+    query.awaitTermination()
+    progress = [p for p in query.recentProgress if p.stateOperators]
+    remembered = [op.numRowsUpdated for p in progress for op in p.stateOperators if op.operatorName == "dedupe"]
+    assert remembered == [1, 1]
+    rows = {(r.monitor_id, r.window_end.strftime("%H:%M:%S"), r.speed_sum) for r in SI.read_window_log(spark, f"{root}/window_log").collect()}
+    assert rows == {("0005", "21:00:20", 80), ("0005", "20:59:20", 30)}
