@@ -2,7 +2,10 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from jamcast import schemas
+from jamcast.functions.messages import parsed_fields
 from jamcast.operators import decode as D
 
 from .helpers import ts
@@ -122,3 +125,18 @@ def test_pattern_path_equals_json_path(spark):
     assert a == b
     assert [x[4] for x in a] == [None] * 5
     assert a[3][3] == dt.datetime(2019, 1, 26, 21, 0)
+
+
+def test_usual_messages_are_matched_once(spark):
+    # Made-up payloads: the units' three shapes, and one that has to be parsed.
+    payloads = [
+        '{"monitorId":"0015","speed":"035"}',
+        '{"monitorId":"0005","speed":35,"lane":"2","eventTime":"2019-01-26T20:59:05.123Z"}',
+        '{"eventTime":"2019-01-26T20:59:05Z","speed":0,"monitorId":"0006","lane":""}',
+        '{"monitorId":"0007","speed":7,"lane":"2","eventTime":"yesterday"}',
+    ]
+    parsed = parsed_fields(spark.createDataFrame([(p,) for p in payloads], "payload string"))
+    rows = {r.monitor_id: (r.speed, r.at, r.reason) for r in parsed.withColumn("at", F.date_format("payload_event_ts", "HH:mm:ss.SSS")).collect()}
+    assert rows == {"0015": (35, None, None), "0005": (35, "20:59:05.123", None), "0006": (0, "20:59:05.000", None), "0007": (7, None, None)}
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("eventTime") and plan.count("RLIKE(payload") + plan.count("regexp_extract(payload") <= 2
