@@ -73,8 +73,8 @@ def horizon_models(labels: DataFrame, buckets: DataFrame, neighbors: DataFrame,
     key = ["monitor_id", "horizon_minutes"]
     ahead = labels.withColumn("horizon_minutes", F.explode(F.array(*map(F.lit, horizons))))
     samples = settled(with_horizon_features(ahead, buckets, neighbors))
-    fitted = settled(M.fit_models(samples.where("in_train"), M.NUM_CLASSES, True, reg_param, group_cols=tuple(key)))
-    scores = M.evaluate(samples.where("NOT in_train").select(*key, "features", "speed_class"), fitted, key)
+    tested = settled(M.fit_and_test(samples, key, [(True, reg_param)]))
+    fitted, scores = tested.select(*key, "weights", "intercepts", "n_train"), tested.select(*key, "correct")
     classes = labels.groupBy("monitor_id", "speed_class").agg(F.count_if("in_train").alias("train"), F.count_if(~F.col("in_train")).alias("test"))
     all_classes = Window.partitionBy("monitor_id")
     guess = F.max_by("test", F.struct("train", -F.col("speed_class"))).over(all_classes)

@@ -9,6 +9,8 @@ fit, one small optimisation per monitor, runs in Python via applyInPandas.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -220,27 +222,24 @@ def trainable_monitors(split: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- fit
 
 
-def _softmax_loss_grad(W: np.ndarray, X: np.ndarray, y: np.ndarray, k: int, fit_intercept: bool, reg: float):
+def _softmax_loss_grad(W: np.ndarray, Xt: np.ndarray, sums: np.ndarray, reg: float):
     """Mean negative log-likelihood of the pivot softmax and its gradient.
 
-    W has shape (k - 1, d + 1); the last column is the intercept (kept at zero when unused).
+    W has shape (k - 1, d + 1); Xt (d + 1, n) holds a sample per column, its last row is 1, or 0
+    without an intercept.  sums (k - 1, d + 1) adds up the samples of each class but the pivot.
     """
-    n = X.shape[0]
-    Xa = np.hstack([X, np.ones((n, 1))]) if fit_intercept else np.hstack([X, np.zeros((n, 1))])
-    margins = np.hstack([np.zeros((n, 1)), Xa @ W.T])
-    top = margins.max(axis=1, keepdims=True)
-    ex = np.exp(margins - top)
-    z = ex.sum(axis=1, keepdims=True)
-    logp = margins - top - np.log(z)
-    loss = -logp[np.arange(n), y].mean()
-    p = ex / z
-    p[np.arange(n), y] -= 1.0
-    grad = p[:, 1:].T @ Xa / n
+    n = Xt.shape[1]
+    margins = W @ Xt
+    top = np.maximum(margins.max(axis=0), 0.0)
+    margins -= top
+    p = np.exp(margins, out=margins)
+    z = p.sum(axis=0) + np.exp(-top)
+    loss = ((top + np.log(z)).sum() - (W * sums).sum()) / n
+    p /= z
+    grad = (p @ Xt.T - sums) / n
     if reg > 0:
         loss += 0.5 * reg * float((W[:, :-1] ** 2).sum())
         grad[:, :-1] += reg * W[:, :-1]
-    if not fit_intercept:
-        grad[:, -1] = 0.0
     return loss, grad
 
 
@@ -256,9 +255,10 @@ def fit_softmax(X: np.ndarray, y: np.ndarray, num_classes: int = NUM_CLASSES, fi
     n, d = X.shape
     std = X.std(axis=0, ddof=1) if n > 1 else np.zeros(d)
     scale = np.where(std > 0, 1.0 / np.where(std > 0, std, 1.0), 0.0)
-    Xs = X * scale
+    Xt = np.vstack([(X * scale).T, np.full((1, n), float(fit_intercept))])
+    sums = np.stack([Xt[:, y == c].sum(axis=1) for c in range(1, num_classes)])
     W = np.zeros((num_classes - 1, d + 1))
-    f, g = _softmax_loss_grad(W, Xs, y, num_classes, fit_intercept, reg_param)
+    f, g = _softmax_loss_grad(W, Xt, sums, reg_param)
     s_hist, y_hist = [], []
     for _ in range(max_iter):
         q = g.ravel().copy()
@@ -280,7 +280,7 @@ def fit_softmax(X: np.ndarray, y: np.ndarray, num_classes: int = NUM_CLASSES, fi
         step = 1.0
         while True:
             W_new = W + step * direction
-            f_new, g_new = _softmax_loss_grad(W_new, Xs, y, num_classes, fit_intercept, reg_param)
+            f_new, g_new = _softmax_loss_grad(W_new, Xt, sums, reg_param)
             if f_new <= f + 1e-4 * step * slope or step < 1e-10:
                 break
             step *= 0.5
@@ -309,6 +309,10 @@ MODEL_FIT_SCHEMA = StructType(
 )
 
 
+def _samples(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    return np.concatenate(pdf["features"].to_list()).astype(float).reshape(len(pdf), -1), pdf["speed_class"].to_numpy(dtype=int)
+
+
 def fit_models(train_rows: DataFrame, num_classes: int = NUM_CLASSES, fit_intercept: bool = False,
                reg_param: float = 0.0, max_iter: int = 100, group_cols: tuple[str, ...] = ("monitor_id",)) -> DataFrame:
     """Fit one classifier per group of (group_cols, features, speed_class) training rows, all groups in one job.
@@ -322,8 +326,7 @@ def fit_models(train_rows: DataFrame, num_classes: int = NUM_CLASSES, fit_interc
         schema = StructType([train_rows.schema[k]] + schema.fields)
 
     def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        X = np.vstack([np.asarray(v, dtype=float) for v in pdf["features"]])
-        y = pdf["speed_class"].to_numpy(dtype=int)
+        X, y = _samples(pdf)
         W, b = fit_softmax(X, y, num_classes, fit_intercept, reg_param, max_iter)
         row = {k: pdf[k].iloc[0] for k in keys}
         row.update(weights=[list(map(float, r)) for r in W], intercepts=list(map(float, b)), n_train=len(pdf))
@@ -336,6 +339,34 @@ def fit_models(train_rows: DataFrame, num_classes: int = NUM_CLASSES, fit_interc
     return rows.groupBy(*keys).applyInPandas(fit_group, schema)
 
 
+def fit_and_test(split: DataFrame, keys: list[str], settings: Sequence[tuple[bool, float]], num_classes: int = NUM_CLASSES) -> DataFrame:
+    """Fit each group's classifier once per setting on its training rows, and count its right predictions on the others.
+
+    split: keys, features, speed_class and in_train; settings: pairs of fit_intercept and
+    reg_param.  The samples of a group are read once for all settings.  Groups without a
+    training row have no model.  Returns keys, fit_intercept, reg_param, weights, intercepts,
+    n_train, n_test and correct.
+    """
+    fields = "fit_intercept boolean, reg_param double, weights array<array<double>>, intercepts array<double>, n_train int, n_test long, correct long"
+    schema = StructType([split.schema[k] for k in keys] + StructType.fromDDL(fields).fields)
+
+    def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
+        train = pdf["in_train"].to_numpy(dtype=bool)
+        rows = []
+        if train.any():
+            X, y = _samples(pdf)
+            for fit_intercept, reg_param in settings:
+                W, b = fit_softmax(X[train], y[train], num_classes, fit_intercept, reg_param)
+                margins = np.hstack([np.zeros((len(X), 1)), X @ W.T + b])[~train]
+                predicted = (margins >= margins.max(axis=1, keepdims=True) - TIE_TOLERANCE).argmax(axis=1)
+                rows.append([*pdf[keys].iloc[0], fit_intercept, reg_param, W.tolist(), b.tolist(), int(train.sum()), len(predicted), int((predicted == y[~train]).sum())])
+        return pd.DataFrame(rows, columns=schema.names)
+
+    # As in fit_models, the fits keep their own tasks.
+    parts = int(split.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return split.select(*keys, "features", "speed_class", "in_train").repartition(parts, *keys).groupBy(*keys).applyInPandas(fit_group, schema)
+
+
 def evaluate(test_vectors: DataFrame, fitted: DataFrame, keys: list[str]) -> DataFrame:
     """Right predictions per fitted model on its test rows: (keys, n_test, correct)."""
     joined = test_vectors.join(fitted.select(*keys, "weights", "intercepts"), keys)

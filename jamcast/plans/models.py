@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import functools
 import itertools
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -82,15 +81,19 @@ def fit_and_evaluate(split: DataFrame, valid_lists: DataFrame, trained_at: dt.da
 def fit_and_evaluate_stored(split: DataFrame, valid_lists: DataFrame, trained_at: dt.datetime, lags: int = defaults.LAGS,
                             default_speed: float = 60.0, bucket_seconds: int = 60, fit_intercept: bool = False,
                             reg_param: float = 0.0, min_accuracy: float = defaults.MIN_ACCURACY) -> tuple[DataFrame, DataFrame]:
-    """fit_and_evaluate over samples that are already stored, so that several fits can share them."""
-    fitted = settled(M.fit_models(split.where(F.col("in_train")), M.NUM_CLASSES, fit_intercept, reg_param))
-    test = split.where(~F.col("in_train")).select("monitor_id", "features", "speed_class")
-    scores = M.evaluate(test, fitted, ["monitor_id"])
+    """fit_and_evaluate over samples that are already stored."""
+    tested = settled(M.fit_and_test(split, ["monitor_id"], [(fit_intercept, reg_param)]))
+    models = model_rows(tested, valid_lists, trained_at, lags, default_speed, bucket_seconds).drop("fit_intercept", "reg_param")
+    return models, evaluation_rows(models, min_accuracy)
+
+
+def model_rows(tested: DataFrame, valid_lists: DataFrame, trained_at: dt.datetime, lags: int = defaults.LAGS,
+               default_speed: float = 60.0, bucket_seconds: int = 60) -> DataFrame:
+    """Fitted models in the stored layout, with n_test, accuracy and the settings they were fitted with."""
     ts = F.lit(trained_at).cast("timestamp")
     lists = valid_lists.select(F.col("target_id").alias("monitor_id"), "neighbor_ids")
-    models = (
-        fitted.join(scores, "monitor_id", "left")
-        .join(lists, "monitor_id", "left")
+    return (
+        tested.join(lists, "monitor_id", "left")
         .select(
             "monitor_id",
             model_version(F.col("monitor_id"), ts).alias("model_version"),
@@ -103,11 +106,17 @@ def fit_and_evaluate_stored(split: DataFrame, valid_lists: DataFrame, trained_at
             "weights",
             "intercepts",
             F.col("n_train").cast("int").alias("n_train"),
-            F.coalesce(F.col("n_test"), F.lit(0)).cast("int").alias("n_test"),
+            F.col("n_test").cast("int").alias("n_test"),
             F.when(F.col("n_test") > 0, (F.col("correct") / F.col("n_test")).cast("double")).alias("accuracy"),
+            "fit_intercept",
+            "reg_param",
         )
     )
-    evaluations = models.select(
+
+
+def evaluation_rows(models: DataFrame, min_accuracy: float = defaults.MIN_ACCURACY) -> DataFrame:
+    """What the evaluation log holds of each fitted model."""
+    return models.select(
         "monitor_id",
         "model_version",
         "trained_at",
@@ -116,7 +125,6 @@ def fit_and_evaluate_stored(split: DataFrame, valid_lists: DataFrame, trained_at
         "accuracy",
         M.accepted(F.col("accuracy"), min_accuracy).alias("accepted"),
     )
-    return models, evaluations
 
 
 def fit_monitor_models(spark: SparkSession, data_dir: str, as_of: str = defaults.AS_OF,
@@ -231,17 +239,13 @@ def tune_monitor_models(spark: SparkSession, data_dir: str, store_dir: str | Non
     when = trained_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     root, links = store_dir or run_folder(spark, "tune"), monitor_links(spark, data_dir)
     history = merge_legacy_buckets(spark, data_dir, root)
-    split = settled(M.train_test_split(FT.history_samples(history, NB.neighbor_table(links))))
-    tried = []
-    for intercept, penalty in itertools.product((False, True), (0.0, 0.01, 0.1)):
-        models, _ = fit_and_evaluate_stored(split, NB.valid_targets(links), when, fit_intercept=intercept, reg_param=penalty)
-        tried.append(models.withColumns({"fit_intercept": F.lit(intercept), "reg_param": F.lit(penalty)}))
+    split = M.train_test_split(FT.history_samples(history, NB.neighbor_table(links)))
+    settings = list(itertools.product((False, True), (0.0, 0.01, 0.1)))
+    tried = model_rows(M.fit_and_test(split, ["monitor_id"], settings), NB.valid_targets(links), when)
     best_first = Window.partitionBy("monitor_id").orderBy(F.desc_nulls_last("accuracy"), "fit_intercept", "reg_param")
-    ranked = settled(functools.reduce(DataFrame.union, tried).withColumn("chosen", F.row_number().over(best_first) == 1))
+    ranked = settled(tried.withColumn("chosen", F.row_number().over(best_first) == 1))
     chosen = ranked.where("chosen").drop("fit_intercept", "reg_param", "chosen")
-    evaluations = chosen.select("monitor_id", "model_version", "trained_at", F.col("n_train").cast("long"), F.col("n_test").cast("long"),
-                                "accuracy", M.accepted(F.col("accuracy")).alias("accepted"))
-    register_models(chosen, evaluations, model_runs(spark, data_dir), root, when)
+    register_models(chosen, evaluation_rows(chosen), model_runs(spark, data_dir), root, when)
     return ranked.select("monitor_id", "fit_intercept", "reg_param", F.col("n_train").cast("long"), F.col("n_test").cast("long"), "accuracy", "chosen")
 
 

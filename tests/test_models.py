@@ -105,3 +105,19 @@ def test_grouped_fit_one_model_per_group(spark):
     assert set(fitted) == {"0003", "0004"}
     assert all(len(r.weights) == 10 and len(r.weights[0]) == 6 and r.n_train == 30 for r in fitted.values())
     assert all(v == 0.0 for r in fitted.values() for v in r.intercepts)
+
+
+def test_all_settings_are_fitted_and_tested_in_one_pass(spark):
+    rng = np.random.default_rng(5)
+    rows = [(m, [float(v) for v in x], int(x[0] > 50) + 3, i % 5 < 3) for m in ("0005", "0006") for i, x in enumerate(rng.uniform(20, 80, (60, 3)))]
+    rows.append(("0007", [60.0, 60.0, 60.0], 6, False))
+    split = spark.createDataFrame(rows, "monitor_id string, features array<double>, speed_class int, in_train boolean")
+    settings = [(False, 0.0), (True, 0.1)]
+    found = M.fit_and_test(split, ["monitor_id"], settings)
+    assert str(found._jdf.queryExecution().executedPlan()).count("FlatMapGroupsInPandas") == 1
+    got = {(r.monitor_id, r.fit_intercept, r.reg_param): (r.n_train, r.n_test, r.correct) for r in found.collect()}
+    for intercept, penalty in settings:
+        fitted = M.fit_models(split.where("in_train"), fit_intercept=intercept, reg_param=penalty)
+        for r in M.evaluate(split.where("NOT in_train"), fitted, ["monitor_id"]).collect():
+            assert got.pop((r.monitor_id, intercept, penalty)) == (36, r.n_test, r.correct)
+    assert not got
