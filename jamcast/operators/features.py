@@ -11,9 +11,10 @@ earlier value, and nothing at or after T is read.
 
 Two plans build the same vectors:
 
-* forward_features: every observed bucket is pushed forward to the (owner, T, slot)
-  places that use it, and grouped by (owner, T).  One join with the (small) layout and
-  one shuffle; used when anchors are the owners' own buckets (training history, scoring).
+* forward_features: each monitor's buckets are packed into rows of an hour, which go to the
+  owners that read them and are grouped by (owner, hour).  One join with the (small) layout,
+  and few rows to shuffle; used when anchors are the owners' own buckets (training history,
+  scoring).
 * anchored_features: every anchor looks up its lags x L buckets with an equi-join.  Used
   when anchors are few and arbitrary (forecast requests); anchors without any data still
   get a full vector of defaults.
@@ -31,6 +32,8 @@ from jamcast.operators.buckets import bucket_averages, minute_parts, sensor_sile
 from jamcast.session import settled
 
 DEFAULT_LAGS = 3
+# Buckets of a monitor that travel together in one row.
+SERIES_SPAN = 60
 SAMPLE_COLUMNS = ["monitor_id", "bucket_ts", "features", "speed_class"]
 
 
@@ -71,13 +74,13 @@ def _assemble(grouped: DataFrame, params: DataFrame) -> DataFrame:
 
 
 def forward_features(avgs: DataFrame, layout: DataFrame, label_owners: DataFrame, bucket_seconds: int = 60) -> DataFrame:
-    """Vectors for every owner's own buckets, by pushing each bucket to the places that read it.
+    """Vectors for every owner's own buckets, from the packed series of the monitors they read.
 
     avgs: (monitor_id, bucket_ts, avg_speed); layout: owner layout rows; label_owners:
     (owner_id) whose own buckets are the anchors; where owners are no monitors, role_monitor
-    names the monitor.  One join against a small role table
-    sends every bucket both to the feature slots it fills (k = 1..lags buckets later) and,
-    for owners, to its own label (k = 0), so the bucket table is read once.
+    names the monitor.  One join against a small role table sends every block of buckets
+    both to the owners whose features it fills, in its own and the following blocks, and to
+    the owner it labels, so the bucket table is read once.
     Returns (owner_id, anchor_ts, label_avg, features, observed_slots, n_neighbors, lags).
     """
     roles = layout.select(
@@ -92,25 +95,34 @@ def forward_features(avgs: DataFrame, layout: DataFrame, label_owners: DataFrame
             F.lit(True).alias("is_label"),
         )
     )
-    k = F.explode(F.sequence(F.when(F.col("is_label"), 0).otherwise(1), F.col("lags"))).alias("k")
-    fanned = (
-        avgs.join(roles, avgs["monitor_id"] == roles["role_monitor"])
-        .select("owner_id", "pos", "n_neighbors", "lags", "is_label", "bucket_ts", "avg_speed", k)
-        .select(
-            "owner_id",
-            F.timestamp_add("SECOND", F.col("k") * F.lit(bucket_seconds), F.col("bucket_ts")).alias("anchor_ts"),
-            F.when(~F.col("is_label"), _slot(F.col("lags"), F.col("k"), F.col("n_neighbors"), F.col("pos"))).alias("slot"),
-            F.when(~F.col("is_label"), F.col("avg_speed")).alias("avg_speed"),
-            F.when(F.col("is_label"), F.col("avg_speed")).alias("label_avg"),
-        )
-    )
-    grouped = (
-        fanned.groupBy("owner_id", "anchor_ts")
-        .agg(F.max("label_avg").alias("label_avg"), _observed_slots())
-        .where(F.col("label_avg").isNotNull())
-    )
-    return _assemble(grouped, owner_params(layout)).select(
-        "owner_id", "anchor_ts", "label_avg", "features", "observed_slots", "n_neighbors", "lags"
+    span = F.lit(SERIES_SPAN)
+    number = F.floor(F.unix_seconds("bucket_ts") / F.lit(bucket_seconds))
+    entry = F.struct(F.pmod(number, span).cast("int").alias("place"), "avg_speed")
+    series = avgs.groupBy("monitor_id", F.floor(number / span).alias("block")).agg(F.map_from_entries(F.collect_list(entry)).alias("seen")).select(
+        "monitor_id", "block", F.transform(F.sequence(F.lit(0), span - 1), lambda i: F.try_element_at(F.col("seen"), i)).alias("speeds"))
+    later = F.explode(F.sequence(F.lit(0), F.ceil(F.col("lags") / span).cast("int"))).alias("later")
+    sent = series.join(roles, F.col("monitor_id") == F.col("role_monitor")).select("owner_id", "block", "pos", "n_neighbors", "is_label", "speeds", later)
+    part = F.struct((F.col("later") * F.col("n_neighbors") + F.col("pos")).alias("part"), "speeds")
+    blocks = sent.groupBy("owner_id", (F.col("block") + F.col("later")).alias("block")).agg(
+        F.any_value(F.when(F.col("is_label"), F.col("speeds")), F.lit(True)).alias("own"),
+        F.map_from_entries(F.collect_list(F.when(~F.col("is_label"), part))).alias("parts"))
+    anchors = blocks.where("own IS NOT NULL").join(owner_params(layout), "owner_id").select(
+        "owner_id", "block", "parts", "n_neighbors", "lags", "default_speed", F.posexplode("own").alias("place", "label_avg")).where("label_avg IS NOT NULL")
+
+    def observed(slot: Column) -> Column:
+        at = F.col("place") - F.col("lags") + F.floor(slot / F.col("n_neighbors")).cast("int")
+        earlier = -F.floor(at / span).cast("int")
+        return F.get(F.try_element_at(F.col("parts"), earlier * F.col("n_neighbors") + F.pmod(slot, F.col("n_neighbors"))), at + earlier * span)
+
+    found = F.transform(F.sequence(F.lit(0), F.col("lags") * F.col("n_neighbors") - 1), observed)
+    return anchors.select(
+        "owner_id",
+        F.timestamp_seconds((F.col("block") * span + F.col("place")) * F.lit(bucket_seconds)).alias("anchor_ts"),
+        "label_avg",
+        F.transform(found, lambda v: F.coalesce(v, F.col("default_speed"))).alias("features"),
+        F.size(F.array_compact(found)).cast("long").alias("observed_slots"),
+        "n_neighbors",
+        "lags",
     )
 
 

@@ -108,3 +108,21 @@ def test_radius_table(spark):
         "0005": ["0003", "0004", "0005", "0006", "0007"],
         "9998": ["9996", "9997", "9998", "9999", "10000"],
     }
+
+
+def test_vectors_reach_back_over_hours_and_move_few_rows(spark):
+    start = ts("2019-01-26 00:00:00")
+    rows = [(m, start + dt.timedelta(minutes=i), float(i + v)) for v, m in ((0, "0001"), (1000, "0002")) for i in range(180) if i % 7]
+    avgs = spark.createDataFrame(rows, "monitor_id string, bucket_ts timestamp, avg_speed double")
+    layout = FT.target_layout(NB.neighbor_table(links_df(spark, {"0001": ["0002", "0001"]})), lags=70)
+    owners = spark.createDataFrame([("0001",)], "owner_id string")
+    vectors = FT.forward_features(avgs, layout, owners)
+    known = {(m, t): v for m, t, v in rows}
+    got = {r.anchor_ts.replace(tzinfo=dt.timezone.utc): r for r in vectors.collect()}
+    assert set(got) == {t for m, t, _ in rows if m == "0001"}
+    for t, r in got.items():
+        seen = [known.get((m, t - dt.timedelta(minutes=k))) for k in range(70, 0, -1) for m in ("0002", "0001")]
+        assert r.features == [60.0 if v is None else v for v in seen]
+        assert r.observed_slots == sum(v is not None for v in seen)
+    # Buckets travel by the hour, not once for every place in a vector.
+    assert "timestampadd" not in str(vectors._jdf.queryExecution().optimizedPlan()).lower()
