@@ -33,6 +33,13 @@ BUCKET_SECONDS = 60
 TIE_TOLERANCE = 1e-9
 SPLIT_SEED = 11
 TRAIN_PERCENT = 60
+# A fit computes its curvature anew after this many steps, over blocks of this many samples.
+CURVATURE_STEPS = 5
+CURVATURE_BLOCK = 4096
+# With more weights than this, inverting the curvature takes longer than plain steps.
+CURVATURE_WEIGHTS = 600
+# Keeps the curvature invertible where classes or features are missing.
+LEAST_CURVATURE = 1e-8
 
 BAD_NEIGHBORS = "bad_neighbors"
 BAD_LAYOUT = "bad_layout"
@@ -223,7 +230,7 @@ def trainable_monitors(split: DataFrame) -> DataFrame:
 
 
 def _softmax_loss_grad(W: np.ndarray, Xt: np.ndarray, sums: np.ndarray, reg: float):
-    """Mean negative log-likelihood of the pivot softmax and its gradient.
+    """Mean negative log-likelihood of the pivot softmax, its gradient and the class probabilities.
 
     W has shape (k - 1, d + 1); Xt (d + 1, n) holds a sample per column, its last row is 1, or 0
     without an intercept.  sums (k - 1, d + 1) adds up the samples of each class but the pivot.
@@ -240,7 +247,26 @@ def _softmax_loss_grad(W: np.ndarray, Xt: np.ndarray, sums: np.ndarray, reg: flo
     if reg > 0:
         loss += 0.5 * reg * float((W[:, :-1] ** 2).sum())
         grad[:, :-1] += reg * W[:, :-1]
-    return loss, grad
+    return loss, grad, p
+
+
+def _inverse_curvature(p: np.ndarray, Xt: np.ndarray, reg: float) -> np.ndarray:
+    """Inverse of the second derivatives of the loss where the class probabilities are p.
+
+    The samples are added up in blocks, so the products take little memory however many there are.
+    """
+    (k, n), d = p.shape, len(Xt)
+    total = np.zeros((k * d, k * d))
+    for start in range(0, n, CURVATURE_BLOCK):
+        x = Xt[:, start:start + CURVATURE_BLOCK]
+        weighted = (p[:, None, start:start + CURVATURE_BLOCK] * x).reshape(k * d, -1)
+        total -= weighted @ weighted.T
+        own = weighted @ x.T
+        for c in range(0, k * d, d):
+            total[c:c + d, c:c + d] += own[c:c + d]
+    penalty = np.full((k, d), reg + LEAST_CURVATURE)
+    penalty[:, -1] = LEAST_CURVATURE
+    return np.linalg.inv(total / n + np.diag(penalty.ravel()))
 
 
 def fit_softmax(X: np.ndarray, y: np.ndarray, num_classes: int = NUM_CLASSES, fit_intercept: bool = False,
@@ -249,7 +275,10 @@ def fit_softmax(X: np.ndarray, y: np.ndarray, num_classes: int = NUM_CLASSES, fi
 
     Features are scaled by their standard deviation without centring; constant features
     get weight 0.  Starting from zero weights with a descent line search, the training
-    likelihood never falls below that of the all-zero model.
+    likelihood never falls below that of the all-zero model.  The speeds of neighbours and of
+    successive minutes rise and fall together, which gradients alone follow slowly.  So every
+    few steps the loss's true curvature is computed, and the steps start from it, unless the
+    list of neighbours is so long that this would cost more than it saves.
     Returns (weights (k-1, d), intercepts (k-1,)).
     """
     n, d = X.shape
@@ -258,21 +287,24 @@ def fit_softmax(X: np.ndarray, y: np.ndarray, num_classes: int = NUM_CLASSES, fi
     Xt = np.vstack([(X * scale).T, np.full((1, n), float(fit_intercept))])
     sums = np.stack([Xt[:, y == c].sum(axis=1) for c in range(1, num_classes)])
     W = np.zeros((num_classes - 1, d + 1))
-    f, g = _softmax_loss_grad(W, Xt, sums, reg_param)
-    s_hist, y_hist = [], []
-    for _ in range(max_iter):
+    f, g, p = _softmax_loss_grad(W, Xt, sums, reg_param)
+    inverse, history = None, []
+    for i in range(max_iter):
+        if i % CURVATURE_STEPS == 0 and W.size <= CURVATURE_WEIGHTS:
+            inverse, history = _inverse_curvature(p, Xt, reg_param), []
         q = g.ravel().copy()
         alphas = []
-        for s, yv in reversed(list(zip(s_hist, y_hist))):
-            rho = 1.0 / float(yv @ s)
+        for s, yv, rho in reversed(history):
             a = rho * float(s @ q)
-            alphas.append((rho, a))
+            alphas.append(a)
             q -= a * yv
-        if s_hist:
-            q *= float(s_hist[-1] @ y_hist[-1]) / float(y_hist[-1] @ y_hist[-1])
-        for (s, yv), (rho, a) in zip(zip(s_hist, y_hist), reversed(alphas)):
-            b = rho * float(yv @ q)
-            q += (a - b) * s
+        if inverse is not None:
+            q = inverse @ q
+        elif history:
+            s, yv, rho = history[-1]
+            q /= rho * float(yv @ yv)
+        for (s, yv, rho), a in zip(history, reversed(alphas)):
+            q += (a - rho * float(yv @ q)) * s
         direction = -q.reshape(W.shape)
         slope = float((g * direction).sum())
         if slope >= 0:
@@ -280,7 +312,7 @@ def fit_softmax(X: np.ndarray, y: np.ndarray, num_classes: int = NUM_CLASSES, fi
         step = 1.0
         while True:
             W_new = W + step * direction
-            f_new, g_new = _softmax_loss_grad(W_new, Xt, sums, reg_param)
+            f_new, g_new, p = _softmax_loss_grad(W_new, Xt, sums, reg_param)
             if f_new <= f + 1e-4 * step * slope or step < 1e-10:
                 break
             step *= 0.5
@@ -288,12 +320,9 @@ def fit_softmax(X: np.ndarray, y: np.ndarray, num_classes: int = NUM_CLASSES, fi
             break
         s_vec, y_vec = (W_new - W).ravel(), (g_new - g).ravel()
         W, improvement, f, g = W_new, f - f_new, f_new, g_new
-        if float(s_vec @ y_vec) > 1e-12:
-            s_hist.append(s_vec)
-            y_hist.append(y_vec)
-            if len(s_hist) > memory:
-                s_hist.pop(0)
-                y_hist.pop(0)
+        curvature = float(s_vec @ y_vec)
+        if curvature > 1e-12:
+            history = [*history, (s_vec, y_vec, 1.0 / curvature)][-memory:]
         if improvement <= tol * max(abs(f), 1.0) or np.abs(g).max() < tol:
             break
     return W[:, :-1] * scale, W[:, -1].copy()

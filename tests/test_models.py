@@ -93,6 +93,15 @@ def test_fit_never_worse_than_zero_weights():
         assert all(math.isfinite(v) for v in W.ravel())
 
 
+def test_fit_needs_few_steps_on_speeds_that_move_together():
+    rng = np.random.default_rng(3)
+    road = 50 + np.cumsum(rng.normal(0, 3, 900)).clip(-40, 40)
+    X = road[:, None] + rng.normal(0, 2, (900, 12))
+    y = np.clip((road + rng.normal(0, 8, 900)) // 10, 0, 10).astype(int)
+    few, many = (M.fit_softmax(X, y, 11, True, 0.001, max_iter=steps, tol=1e-12) for steps in (25, 2000))
+    assert _log_likelihood(X, y, *few) >= _log_likelihood(X, y, *many) - 1e-3 * len(y)
+
+
 def test_grouped_fit_one_model_per_group(spark):
     rng = np.random.default_rng(5)
     rows = []
