@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,16 +52,44 @@ def _vector(speeds: list[str]) -> Column:
     return F.array(*(F.coalesce(s, F.lit(FREE_FLOW_SPEED)) for s in speeds), *turns)
 
 
-def with_horizon_features(anchors: DataFrame, buckets: DataFrame, neighbors: DataFrame) -> DataFrame:
-    """Adds features to rows of monitor_id, bucket_ts and horizon_minutes; speeds not known by then count as free flow."""
-    periods = {seconds: period_speeds(buckets, neighbors, seconds) for seconds in PERIODS}
-    out, speeds = anchors, []
+def _speeds_around(buckets: DataFrame, neighbors: DataFrame) -> DataFrame:
+    """Per monitor and hour, the speeds of all periods from one hour before it to one hour after.
+
+    They are a map from length in seconds and start in minutes after the hour.
+    """
+    periods = reduce(DataFrame.unionByName, (period_speeds(buckets, neighbors, s).withColumn("seconds", F.lit(s)) for s in PERIODS))
+    sent = periods.withColumn("hour", F.explode(F.array(*(F.timestamp_add("HOUR", F.lit(k), F.date_trunc("hour", "period_ts")) for k in (-1, 0, 1)))))
+    entry = F.struct(_place("seconds", "period_ts", "hour").alias("place"), F.struct("own_speed", "group_speed").alias("speeds"))
+    return sent.groupBy("monitor_id", "hour").agg(F.map_from_entries(F.collect_list(entry)).alias("around"))
+
+
+def _place(seconds: Column | str, period: Column | str, hour: Column | str) -> Column:
+    return F.struct(F.col(seconds) if isinstance(seconds, str) else seconds, F.timestamp_diff("MINUTE", hour, period).alias("minutes"))
+
+
+def with_horizon_features(anchors: DataFrame, buckets: DataFrame, neighbors: DataFrame, horizons: Sequence[int] | None = None) -> DataFrame:
+    """Adds features to rows of monitor_id, bucket_ts and horizon_minutes; speeds not known by then count as free flow.
+
+    With `horizons`, rows come without a horizon and are taken once for each.  All minutes of
+    a monitor's hour look up their speeds together, so the joins handle hours, not minutes.
+    """
+    key = ["monitor_id", "asked_hour"] + ([] if horizons else ["horizon_minutes"])
+    rest = [c for c in anchors.columns if c not in key]
+    hours = anchors.withColumn("asked_hour", F.date_trunc("hour", "bucket_ts")).groupBy(*key).agg(F.collect_list(F.struct(*rest)).alias("rows"))
+    if horizons:
+        hours = hours.withColumn("horizon_minutes", F.explode(F.array(*map(F.lit, horizons))))
+    around = _speeds_around(buckets, neighbors)
+    known_hour = F.date_trunc("hour", F.timestamp_add("MINUTE", -F.col("horizon_minutes"), F.col("asked_hour")))
+    day_before = F.timestamp_add("MINUTE", F.lit(-DAY_MINUTES), F.col("asked_hour"))
+    joined = hours.withColumns({"known_hour": known_hour, "day_before": day_before})
+    for hour in ("known_hour", "day_before"):
+        joined = joined.join(around.select("monitor_id", F.col("hour").alias(hour), F.col("around").alias(f"{hour}_speeds")), ["monitor_id", hour], "left")
+    out, speeds = joined.select("*", F.inline("rows")), []
     for name, seconds, period in _periods_read():
-        found = periods[seconds].select(
-            "monitor_id", F.col("period_ts").alias("period"), F.col("own_speed").alias(f"{name}_own"), F.col("group_speed").alias(f"{name}_group"))
-        out = out.withColumn("period", period).join(found, ["monitor_id", "period"], "left").drop("period")
-        speeds += [f"{name}_own", f"{name}_group"]
-    return out.withColumn("features", _vector(speeds)).drop(*speeds)
+        hour = "day_before" if name == "yesterday" else "known_hour"
+        out = out.withColumn(name, F.try_element_at(f"{hour}_speeds", _place(F.lit(seconds).alias("seconds"), period, hour)))
+        speeds += [f"{name}.own_speed", f"{name}.group_speed"]
+    return out.withColumn("features", _vector(speeds)).select(*anchors.columns, *(["horizon_minutes"] if horizons else []), "features")
 
 
 def horizon_models(labels: DataFrame, buckets: DataFrame, neighbors: DataFrame, horizons: Sequence[int] = HORIZONS,
@@ -71,8 +100,7 @@ def horizon_models(labels: DataFrame, buckets: DataFrame, neighbors: DataFrame,
     that is most frequent in the target's training rows, the lowest on ties.
     """
     key = ["monitor_id", "horizon_minutes"]
-    ahead = labels.withColumn("horizon_minutes", F.explode(F.array(*map(F.lit, horizons))))
-    samples = settled(with_horizon_features(ahead, buckets, neighbors))
+    samples = with_horizon_features(labels, buckets, neighbors, horizons)
     tested = settled(M.fit_and_test(samples, key, [(True, reg_param)]))
     fitted, scores = tested.select(*key, "weights", "intercepts", "n_train"), tested.select(*key, "correct")
     classes = labels.groupBy("monitor_id", "speed_class").agg(F.count_if("in_train").alias("train"), F.count_if(~F.col("in_train")).alias("test"))

@@ -21,6 +21,16 @@ def test_features_end_with_the_horizon(spark):
     assert found == {1: [60, 33, 22, 22, 11, 11], 5: [60, 33, 22, 22, 11, 11], 15: [60, 60, 22, 22, 11, 11], 60: [60, 60, 22, 22, 11, 11], 240: [60, 60, 60, 60, 11, 11]}
 
 
+def test_rows_taken_at_every_horizon_have_the_same_features(spark):
+    links = NB.neighbor_table(links_df(spark, {"0002": ["0001", "0002"]}))
+    made = buckets_df(spark, [(m, f"2019-01-{d} {h:02}:{i:02}", 10 * h + i + d, 1) for m in ("0001", "0002") for d in (25, 26) for h in (8, 9, 21, 22) for i in (5, 25, 59)])
+    labels = made.where("monitor_id = '0002'").select("monitor_id", "bucket_ts")
+    single = labels.withColumn("horizon_minutes", F.explode(F.array(*map(F.lit, HZ.HORIZONS))))
+    together, apart = (sorted(map(tuple, f.select("monitor_id", "bucket_ts", "horizon_minutes", "features").collect())) for f in (
+        HZ.with_horizon_features(labels, made, links, HZ.HORIZONS), HZ.with_horizon_features(single, made, links)))
+    assert together == apart and len(together) == labels.count() * len(HZ.HORIZONS)
+
+
 def test_counts_and_baseline(spark, sf0001, tmp_path):
     found = runs.train_horizon_models(spark, sf0001, str(tmp_path)).collect()
     history = legacy.stored_history(spark, sf0001, str(tmp_path))
