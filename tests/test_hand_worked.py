@@ -61,6 +61,15 @@ def test_suggested_neighbors(spark):
     assert by_place == {1: ("0001", 39, 1.0), 2: ("0003", 39, -1.0)}
 
 
+def test_pairs_are_added_up_over_midnight_and_block_borders(spark):
+    """Each pair has one row however many minutes it shares, and the last minute of a day counts for the next."""
+    day = 1440
+    made = [(9, day - 1, 3.0), (9, day, 5.0), (9, 2 * day - 1, 1.0), (10, day, 2.0), (10, day + 1, 4.0), (10, 2 * day, -1.0), (25, day, 9.0)]
+    found = NB.speeds_a_minute_apart(spark.createDataFrame(made, "number long, minute long, speed double"), 10)
+    assert sorted(rows(found, "monitor", "near", "observations", "own", "neighbor", "products", "own_low", "neighbor_high")) == [
+        (10, 9, 3, 5.0, 9.0, 3 * 2 + 5 * 4 - 1, -1.0, 5.0)]
+
+
 def test_confusion_drift_and_verification(spark):
     runs = runs_df(spark, model(1, "a", 4, "2019-01-26 10:00:30", 0.5))
     buckets = buckets_df(spark, [("a", "2019-01-26 10:00", 45, 1), ("a", "2019-01-26 10:01", 42, 1), ("a", "2019-01-26 10:02", 75, 1), ("a", "2019-01-26 10:03", 5, 1)])
